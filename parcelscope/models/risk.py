@@ -8,11 +8,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.labels import flag
@@ -77,26 +77,8 @@ def score_orders(fact: DataFrame, model: RiskModel, start: str = SCORING_START)
     label = F.col(model.label)
     orders = _encode(materialize(fact.select(*model.fact_columns).where(label.isNotNull())), model)
     is_earlier = F.col("purchase_ts") < F.lit(start).cast("timestamp_ntz")
-    earlier, later = orders.where(is_earlier), orders.where(~is_earlier)
-    size, positives = earlier.agg(F.count("*"), F.count_if(label == 1)).first()
-
-    if 0 < positives < size:
-        class_size = F.when(label == 1, positives).otherwise(size - positives)
-        features = Pipeline(
-            stages=[
-                CountVectorizer(inputCol="levels", outputCol="kinds", vocabSize=MAX_LEVELS),
-                VectorAssembler(inputCols=["amounts", "kinds"], outputCol="features"),
-            ]
-        ).fit(earlier)
-        training = features.transform(earlier).select(
-            "features", label.alias("label"), (size / 2 / class_size).alias("weight")
-        )
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=SHRINKAGE / size, tol=1e-4
-        ).fit(materialize(training))
-        scored = regression.transform(features.transform(later))
-    else:
-        scored = later.withColumn("prediction", F.lit(THRESHOLD))
+    fitted, later = _fit(orders.where(is_earlier), label), orders.where(~is_earlier)
+    scored = fitted.transform(later) if fitted else later.withColumn("prediction", F.lit(THRESHOLD))
 
     # Six places hide the noise of floating-point sums, so reruns give the same scores.
     risk = F.round("prediction", 6)
@@ -132,6 +114,30 @@ def score_and_report(fact: DataFrame, model: RiskModel, start: str = SCORING_STA
     return scores
 
 
+def _fit(orders: DataFrame, label: Column) -> PipelineModel | None:
+    """The regression on encoded orders, or ``None`` if their label or all their inputs are alike."""
+    size, positives = orders.agg(F.count("*"), F.count_if(label == 1)).first()
+    if not 0 < positives < size:
+        return None
+    kinds = CountVectorizer(inputCol="levels", outputCol="kinds", vocabSize=MAX_LEVELS).fit(orders)
+    inputs = [kinds, VectorAssembler(inputCols=["amounts", "kinds"], outputCol="inputs")]
+    weight = size / 2 / F.when(label == 1, positives).otherwise(size - positives)
+    training = materialize(
+        PipelineModel(inputs)
+        .transform(orders)
+        .select("inputs", label.alias("label"), weight.alias("weight"))
+    )
+
+    # A constant input escapes the penalty, and Spark then falls back to an inexact solver.
+    varying = VarianceThresholdSelector(featuresCol="inputs", outputCol="features").fit(training)
+    if not varying.selectedFeatures:
+        return None
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=SHRINKAGE / size, tol=1e-4
+    )
+    return PipelineModel([*inputs, varying, regression.fit(varying.transform(training))])
+
+
 def _encode(orders: DataFrame, model: RiskModel) -> DataFrame:
     """Adds the category ``levels`` of an order and its ``amounts``.
 

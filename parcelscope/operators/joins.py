@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from parcelscope.functions.columns import ColumnLike, all_of
 from parcelscope.sources.files import input_bytes, size_setting
 
-SAMPLE_BYTES = 16 * 1024 * 1024
+# Hundreds of rows per shuffle partition: enough to notice a key that would fill one.
+SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 MAX_HOT_KEYS = 1_000
+
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
 _SALT = "_salt"
 
 
 def is_small(frame: DataFrame) -> bool:
     """Whether all that a frame reads fits under the session's broadcast threshold."""
     limit = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return input_bytes(frame) <= limit
+    size = input_bytes(frame)
+    return size is not None and size <= limit
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -30,12 +35,12 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
     They are estimated from a sample. A mistake costs balance, never rows.
     """
-    fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), 1e-6))
-    sample = rows.select(key).sample(fraction, seed=0)
+    partitions, size = shuffle_partitions(rows), input_bytes(rows)
+    fraction = SAMPLE_BYTES_PER_PARTITION * partitions / size if size else 0.01
+    sample = rows.select(key).sample(min(fraction, 1.0), seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
     top = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(MAX_HOT_KEYS + 1).collect()
-    halves = 2 * shuffle_partitions(rows)
-    return [row[key] for row in top[1:] if row.n * halves > top[0].n]
+    return [row[key] for row in top[1:] if row.n * 2 * partitions > top[0].n]
 
 
 def salted_join(
@@ -48,11 +53,11 @@ def salted_join(
 ) -> DataFrame:
     """Join with the rows of each ``hot`` key spread over all partitions by ``spread_by``.
 
-    Only the hot keys' lookup rows are copied, once per partition; all other keys join as usual.
+    Only the hot keys' lookup rows are copied, once per salt; all other keys join as usual.
     """
     if not hot:
         return rows.join(lookup, key, how)
-    shards = shuffle_partitions(rows)
+    shards = SALTS_PER_PARTITION * shuffle_partitions(rows)
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(shards))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0))

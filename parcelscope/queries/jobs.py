@@ -85,7 +85,8 @@ def publish_star_to_database(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the star, replace it in the configured SQL database, and compare what comes back."""
-    warehouse, database = Warehouse.at(spark, target), Database.from_settings(spark)
+    database = Database.from_settings(spark, or_embedded=True)
+    warehouse = Warehouse.at(spark, target)
     loads.load_analytics(warehouse, RawFolder(spark, data_dir), None, DIMENSIONS, enforce=False)
     return materialize(receipts.database_receipt(loads.publish_star(warehouse, database), database))
 

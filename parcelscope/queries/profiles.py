@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import named
 from parcelscope.operators import exploration, profiling, sketches
 from parcelscope.operators.frames import stack, union_all
 from parcelscope.sources.raw import RawFolder
@@ -24,6 +25,19 @@ SKEW_PRONE_COLUMNS = {
     "raw_order_items": ["seller_id", "product_id"],
 }
 
+# Each reference between raw tables: the referring table and column, then what they point to.
+LINKS = (
+    ("raw_orders", "customer_id", "raw_customers", "customer_id"),
+    ("raw_order_items", "order_id", "raw_orders", "order_id"),
+    ("raw_order_items", "product_id", "raw_products", "product_id"),
+    ("raw_order_items", "seller_id", "raw_sellers", "seller_id"),
+    ("raw_order_payments", "order_id", "raw_orders", "order_id"),
+    ("raw_order_reviews", "order_id", "raw_orders", "order_id"),
+    ("raw_customers", "customer_zip_code_prefix", "raw_geolocation", "geolocation_zip_code_prefix"),
+    ("raw_sellers", "seller_zip_code_prefix", "raw_geolocation", "geolocation_zip_code_prefix"),
+    ("raw_products", "product_category_name", "raw_category_translation", "product_category_name"),
+)
+
 
 def raw_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing values and exactly repeated rows of all nine raw tables, column by column."""
@@ -60,6 +74,18 @@ def fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumnRenamed("n_keys", "n_orders")
 
 
+def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each link between raw tables, the rows a plain join would leave unmatched or multiply."""
+    raw = RawFolder(spark, data_dir)
+
+    def audit(table: str, column: str, target: str, target_column: str) -> DataFrame:
+        partners = raw[target].select(F.col(target_column).alias(column))
+        link = {"table_name": F.lit(table), "column_name": F.lit(column), "refers_to": F.lit(target)}
+        return profiling.join_expansion(raw[table], partners, column).select(*named(link), "*")
+
+    return union_all(audit(*link) for link in LINKS)
+
+
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product categories that the translation table lacks."""
     raw = RawFolder(spark, data_dir)

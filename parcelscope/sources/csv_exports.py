@@ -78,13 +78,13 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether an export is large and can safely be cut into splits at any line break.
+    """Whether an export has large files that can safely be cut at any line break.
 
     Otherwise each file is parsed from start to end by one task, which is always right. A line
     with an odd number of quotes, or a carriage return inside it, shows a field that spans lines.
     """
     split_bytes = files.size_setting(lines.sparkSession, "spark.sql.files.maxPartitionBytes")
-    if files.input_bytes(lines) <= split_bytes:
+    if lines.where(F.col("_metadata.file_size") > split_bytes).isEmpty():
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     spans_lines = (quotes % 2 == 1) | F.instr("value", "\r").between(1, F.length("value") - 1)

@@ -30,18 +30,22 @@ class Database:
     batch_rows: int = 10_000
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database at ``spark.parcelscope.jdbc.url``, its sibling settings being the options.
 
-        Without that setting a local session gets an embedded database, which only this process
-        can see; on a cluster the setting is required.
+        Without that setting, ``or_embedded`` gives a local session a trial database that only this
+        process can see. On a cluster the setting is always required.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, options.pop("url", None) or _embedded_url(spark), options)
+        if "url" in options:
+            return cls(spark, options.pop("url"), options)
+        if or_embedded and spark.sparkContext.master.partition("[")[0] == "local":
+            return cls(spark, _embedded_url(spark))
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table that :meth:`replace_tables` published, read in parallel."""
@@ -118,8 +122,6 @@ def _drop_if_exists(connection, name: str) -> None:
 @cache
 def _embedded_url(spark: SparkSession) -> str:
     """A Derby database inside this process, kept in the application's scratch folder."""
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
     folder = urlparse(scratch_folder(spark)).path
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return f"jdbc:derby:{folder}/star;create=true"

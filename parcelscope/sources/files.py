@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark reports for a source without statistics.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -54,10 +57,11 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     storage.deleteOnExit(location)
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The stored size of everything a frame reads, from metadata alone; huge if it is unknown."""
+def input_bytes(frame: DataFrame) -> int | None:
+    """The stored size of everything a frame reads, from metadata alone; ``None`` if unknown."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def size_setting(spark: SparkSession, name: str) -> int:

@@ -9,6 +9,7 @@ goes to a new folder, and one small file, created last, says which folders are c
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -90,13 +91,16 @@ class TableStore:
 
     def select_statement(self, name: str) -> str:
         """SQL that reads the table's current files, to define a view with."""
-        table = self._table(name)
-        if not table.folders:
-            return _no_rows(table.columns)
+        table, conditions = self._table(name), defaultdict(list)
+        for folder in table.folders:
+            load, *partition = folder.split("/")
+            conditions[load].append(" AND ".join(partition) or "true")
         columns = ", ".join(f"`{column}`" for column in table.columns)
-        base = f"{self.root}/{name}"
-        paths = f"{base}/{{{','.join(table.folders)}}}"
-        return f"SELECT {columns} FROM parquet.`{paths}` WITH ('basePath' = '{base}')"
+        selects = (
+            f"SELECT {columns} FROM parquet.`{self.root}/{name}/{load}` WHERE {' OR '.join(current)}"
+            for load, current in conditions.items()
+        )
+        return " UNION ALL ".join(selects) or _no_rows(table.columns)
 
     def unused_folders(self, keep_releases: int = 2) -> list[str]:
         """Data folders that no recent release refers to, for a retention job to remove.
