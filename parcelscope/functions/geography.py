@@ -70,8 +70,10 @@ def state_region(code: ColumnLike, states: Mapping[str, State] = STATES) -> Colu
     return F.when(as_column(code).isNotNull(), region)
 
 
-def haversine_km(lat_a: ColumnLike, lng_a: ColumnLike, lat_b: ColumnLike, lng_b: ColumnLike) -> Column:
-    """Great-circle distance between two points in degrees, to two places; null if one is missing."""
+def haversine_km(
+    lat_a: ColumnLike, lng_a: ColumnLike, lat_b: ColumnLike, lng_b: ColumnLike
+) -> Column:
+    """Great-circle distance to two places, from degrees; null if a coordinate is missing."""
 
     def haversine(start: ColumnLike, end: ColumnLike) -> Column:
         return F.pow(F.sin(F.radians(as_column(end) - as_column(start)) / 2), 2)

@@ -24,6 +24,12 @@ def total_money(amount: ColumnLike) -> Column:
     return from_hundredths(F.sum(F.rint(as_column(amount) * 100).cast("long")))
 
 
+def weighted_count(weight: ColumnLike, where: Column | None = None) -> Column:
+    """How many rows some pre-counted rows stand for, or those ``where`` a condition holds."""
+    counted = as_column(weight) if where is None else F.when(where, as_column(weight))
+    return F.coalesce(F.sum(counted), F.lit(0))
+
+
 def mean(value: ColumnLike) -> Column:
     """The unrounded mean as a double. ``avg`` would cut a decimal mean to six places."""
     return F.try_divide(F.sum(value).cast("double"), F.count(value))

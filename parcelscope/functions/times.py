@@ -21,6 +21,16 @@ def parse_time(text: ColumnLike) -> Column:
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def midnight(day: str) -> Column:
+    """The start of a day given as ``yyyy-MM-dd``."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
+def epoch_seconds(moment: ColumnLike) -> Column:
+    """A moment as a number that sorts the same way."""
+    return seconds_between(midnight("1970-01-01"), moment)
+
+
 def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Wall-clock seconds. ``timestamp_diff`` would apply the session's daylight saving."""
     return (as_column(end) - as_column(start)).cast("long")

@@ -5,12 +5,13 @@ together tells slow origins from slow destinations::
 
     minimise  sum((lead time - mean - seller - destination)^2) + penalty * sum(effect^2)
 
-Given the destination effects, each seller's effect has a closed form. Substituting it leaves a
-linear system over the destinations, solved by preconditioned conjugate gradients. Both sets of
-effects stay in DataFrames throughout; a step collects four numbers.
+Orders are first reduced to *lanes*, one row per seller and destination. Given the destination
+effects, each seller's effect has a closed form. Substituting it leaves a linear system over the
+destinations, solved by preconditioned conjugate gradients. Both sets of effects stay in
+DataFrames throughout; a step collects four numbers.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,33 @@ from parcelscope.sources.scratch import materialize
 MAX_STEPS = 500
 
 
+@dataclass(frozen=True)
+class _Lanes:
+    """Per lane, its ``n`` orders and their ``surplus``: the days they took beyond the mean."""
+
+    rows: DataFrame
+    penalty: float
+    grouped_by_seller: bool = False
+
+    def with_destination(self, destinations: DataFrame, column: str) -> DataFrame:
+        """The lanes with one column of their destination."""
+        lookup = destinations.select("destination", column)
+        return lookup_join(self.rows, lookup, "destination", spread_by="seller")
+
+    def absorbed(self, lanes: DataFrame, days: Column) -> DataFrame:
+        """Per destination, how much of its lanes' ``days`` the best seller effects account for."""
+        if self.grouped_by_seller:
+            seller = Window.partitionBy("seller")
+            effect = F.sum(days).over(seller) / (F.sum("n").over(seller) + self.penalty)
+            explained = lanes.withColumn("seller_effect", effect)
+        else:
+            effect = F.sum(days) / (F.sum("n") + self.penalty)
+            sellers = lanes.groupBy("seller").agg(effect.alias("seller_effect"))
+            explained = lookup_join(self.rows, sellers, "seller", spread_by="destination")
+        total = F.sum(F.col("n") * F.col("seller_effect"))
+        return explained.groupBy("destination").agg(total.alias("absorbed"))
+
+
 def origin_destination_effects(
     orders: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8
 ) -> DataFrame:
@@ -30,39 +58,22 @@ def origin_destination_effects(
     ``penalty`` pulls members with few orders towards the mean, like that many average orders.
     The fit ends when no destination's equation is off by more than ``tolerance`` days.
     """
-    cells = materialize(
-        orders.groupBy(
-            F.col("seller_principal_id").alias("seller"),
-            F.col("customer_zip_prefix").alias("destination"),
-        )
+    ends = {"seller_principal_id": "seller", "customer_zip_prefix": "destination"}
+    totals = materialize(
+        orders.withColumnsRenamed(ends)
+        .dropna(subset=[*ends.values(), "lead_time_dias"])
+        .groupBy(*ends.values())
         .agg(F.count("*").alias("n"), F.sum("lead_time_dias").cast("double").alias("days"))
-        .dropna()
-    )
-    mean = cells.agg(F.try_divide(F.sum("days"), F.sum("n"))).first()[0] or 0.0
-    cells = cells.withColumn("surplus", F.col("days") - F.col("n") * mean).drop("days")
-    weight = F.sum("n") + penalty
-
-    unexplained = F.col("surplus") - F.col("n") * F.col("by_seller")
-    start = materialize(
-        _spread_over_sellers(cells, cells, F.col("surplus"), penalty)
-        .groupBy("destination")
-        .agg(F.sum("n").alias("orders"), F.sum(unexplained).alias("residual"))
     )
-    if is_small(start):
-        # A seller has at most one cell per destination, so few destinations mean no seller is
-        # too large for a task. Cells are then grouped by seller once and never shuffled again.
-        grouped = cells.drop("surplus").repartition("seller").sortWithinPartitions("seller").cache()
-        try:
-            destinations = _solve(start, grouped, _absorbed_in_place, penalty, tolerance)
-        finally:
-            grouped.unpersist()
-    else:
-        destinations = _solve(start, cells, _spread_over_sellers, penalty, tolerance)
-
-    fitted = lookup_join(cells, destinations.select("destination", "effect"), "destination", "seller")
-    sellers = fitted.groupBy("seller").agg(
-        F.sum("n").alias("orders"),
-        (F.sum(F.col("surplus") - F.col("n") * F.col("effect")) / weight).alias("effect"),
+    mean = totals.agg(F.try_divide(F.sum("days"), F.sum("n"))).first()[0] or 0.0
+    lanes = _Lanes(totals.withColumn("surplus", F.col("days") - F.col("n") * mean), penalty)
+
+    destinations = _destination_effects(lanes, tolerance)
+    unexplained = F.sum(F.col("surplus") - F.col("n") * F.col("effect"))
+    sellers = (
+        lanes.with_destination(destinations, "effect")
+        .groupBy("seller")
+        .agg(F.sum("n").alias("orders"), (unexplained / (F.sum("n") + penalty)).alias("effect"))
     )
     adjusted = (F.col("effect") + mean).alias("adjusted_lead_time")
     roles = {
@@ -72,44 +83,40 @@ def origin_destination_effects(
     return stack(roles, "role")
 
 
-def _spread_over_sellers(
-    cells: DataFrame, loaded: DataFrame, load: Column, penalty: float
-) -> DataFrame:
-    """The cells with ``by_seller``, the effect with which their seller absorbs ``load``."""
-    effects = loaded.groupBy("seller").agg((F.sum(load) / (F.sum("n") + penalty)).alias("by_seller"))
-    return lookup_join(cells, effects, "seller", "destination")
-
+def _destination_effects(lanes: _Lanes, tolerance: float) -> DataFrame:
+    """Each destination's ``orders`` and ``effect``."""
+    start = materialize(
+        lanes.rows.groupBy("destination")
+        .agg(F.sum("n").alias("orders"), F.sum("surplus").alias("surplus"))
+        .join(lanes.absorbed(lanes.rows, F.col("surplus")), "destination")
+        .select("destination", "orders", (F.col("surplus") - F.col("absorbed")).alias("residual"))
+    )
+    if not is_small(start):
+        return _conjugate_gradients(lanes, start, tolerance)
 
-def _absorbed_in_place(
-    cells: DataFrame, loaded: DataFrame, load: Column, penalty: float
-) -> DataFrame:
-    """The same for cells that are already grouped by seller."""
-    seller = Window.partitionBy("seller")
-    effect = F.sum(load).over(seller) / (F.sum("n").over(seller) + penalty)
-    return loaded.select(*cells.columns, effect.alias("by_seller"))
+    # A seller has at most one lane per destination, so few destinations mean that no seller is too
+    # large for a task. The lanes are then grouped by seller once, and no step shuffles them again.
+    narrow = lanes.rows.select("seller", "destination", "n")
+    grouped = narrow.repartition("seller").sortWithinPartitions("seller").cache()
+    try:
+        return _conjugate_gradients(_Lanes(grouped, lanes.penalty, True), start, tolerance)
+    finally:
+        grouped.unpersist()
 
 
-def _solve(
-    start: DataFrame, cells: DataFrame, absorb: Callable, penalty: float, tolerance: float
-) -> DataFrame:
-    """Conjugate gradients from zero effects; returns each destination's ``orders`` and ``effect``."""
-    weight = F.col("orders") + penalty
+def _conjugate_gradients(lanes: _Lanes, start: DataFrame, tolerance: float) -> DataFrame:
+    weight = F.col("orders") + lanes.penalty
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
     state = start.withColumns({"effect": F.lit(0.0), "direction": residual / weight})
     for _ in range(MAX_STEPS):
-        pushed = lookup_join(cells, state.select("destination", "direction"), "destination", "seller")
-        absorbed = (
-            absorb(cells, pushed, F.col("n") * direction, penalty)
-            .groupBy("destination")
-            .agg(F.sum(F.col("n") * F.col("by_seller")).alias("absorbed"))
-        )
+        moved = lanes.with_destination(state, "direction")
         state = materialize(
-            state.join(absorbed, "destination")
+            state.join(lanes.absorbed(moved, F.col("n") * direction), "destination")
             .withColumn("response", weight * direction - F.col("absorbed"))
             .drop("absorbed")
         )
         # The next residual's size follows from these sums too, which saves a pass per step.
-        worst, size, curvature, recoil = state.agg(
+        worst, residual_size, curvature, response_size = state.agg(
             F.max(F.abs(residual) / weight),
             F.sum(residual * residual / weight),
             F.sum(direction * response),
@@ -117,14 +124,14 @@ def _solve(
         ).first()
         if worst is None or worst <= tolerance:
             return state
-        step = size / curvature
-        carry = max(step * recoil / curvature - 1, 0.0)
+        step = residual_size / curvature
+        momentum = max(step * response_size / curvature - 1, 0.0)
         remaining = residual - step * response
         state = state.withColumns(
             {
                 "effect": F.col("effect") + step * direction,
                 "residual": remaining,
-                "direction": remaining / weight + carry * direction,
+                "direction": remaining / weight + momentum * direction,
             }
         )
     raise ArithmeticError(f"The effects did not converge in {MAX_STEPS} steps")

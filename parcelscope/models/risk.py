@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.labels import flag
+from parcelscope.functions.numbers import weighted_count
+from parcelscope.functions.times import midnight
 from parcelscope.operators.imputation import CHECKOUT_COLUMNS
 from parcelscope.operators.ranks import centred_rank, value_counts, with_ranks
 from parcelscope.sources.scratch import materialize
@@ -76,7 +78,7 @@ def score_orders(fact: DataFrame, model: RiskModel, start: str = SCORING_START)
     """
     label = F.col(model.label)
     orders = _encode(materialize(fact.select(*model.fact_columns).where(label.isNotNull())), model)
-    is_earlier = F.col("purchase_ts") < F.lit(start).cast("timestamp_ntz")
+    is_earlier = F.col("purchase_ts") < midnight(start)
     fitted, later = _fit(orders.where(is_earlier), label), orders.where(~is_earlier)
     scored = fitted.transform(later) if fitted else later.withColumn("prediction", F.lit(THRESHOLD))
 
@@ -90,12 +92,8 @@ def score_orders(fact: DataFrame, model: RiskModel, start: str = SCORING_START)
 def model_quality(scores: DataFrame, label: str) -> DataFrame:
     """One row with the precision, recall, F1 and exact area under the ROC curve of some scores."""
     weight, actual, alerted = F.col("n"), F.col(label) == 1, F.col("value") >= THRESHOLD
-
-    def count(condition):
-        return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
-
-    positives, negatives = count(actual), count(~actual)
-    alerts, hits = count(alerted), count(actual & alerted)
+    positives, negatives = weighted_count(weight, actual), weighted_count(weight, ~actual)
+    alerts, hits = weighted_count(weight, alerted), weighted_count(weight, actual & alerted)
     rank_lead = F.sum(F.when(actual, weight * centred_rank()))
     return with_ranks(value_counts(scores, ["risk"], [label])).agg(
         (positives + negatives).alias("orders"),
@@ -115,7 +113,7 @@ def score_and_report(fact: DataFrame, model: RiskModel, start: str = SCORING_STA
 
 
 def _fit(orders: DataFrame, label: Column) -> PipelineModel | None:
-    """The regression on encoded orders, or ``None`` if their label or all their inputs are alike."""
+    """The regression on encoded orders, or ``None`` if their labels or their inputs never vary."""
     size, positives = orders.agg(F.count("*"), F.count_if(label == 1)).first()
     if not 0 < positives < size:
         return None

@@ -11,24 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.operators.frames import as_rows
-from parcelscope.operators.joins import restrict
 from parcelscope.sources.schemas import ORDER_COLUMNS
 
 KEY = "order_id"
 
 
-def merge_changes(stored: DataFrame, arrivals: DataFrame, combine: Column) -> DataFrame:
-    """The change set of merging ``arrivals``, which have the stored table's columns.
+def merge_changes(known: DataFrame, arrivals: DataFrame, combine: Column) -> DataFrame:
+    """The change set of merging ``arrivals`` with the stored rows ``known`` for their orders.
 
     ``combine`` aggregates an order's stored row and its arrivals to the new row, as a struct.
     It must not depend on the order of the rows, nor on how often one is repeated.
     """
-    row = F.struct(*stored.columns)
-    known = restrict(stored, arrivals, KEY).withColumn("_stored", F.lit(True))
+    old = F.max(F.when(F.col("_stored"), F.struct(*known.columns)))
     return _changed(
-        known.unionByName(arrivals, allowMissingColumns=True)
+        known.withColumn("_stored", F.lit(True))
+        .unionByName(arrivals, allowMissingColumns=True)
         .groupBy(KEY)
-        .agg(F.max(F.when(F.col("_stored"), row)).alias("old"), combine.alias("new"))
+        .agg(old.alias("old"), combine.alias("new"))
     )
 
 

@@ -105,7 +105,8 @@ def density_curve(counts: DataFrame, points: int = 200) -> DataFrame:
     point = F.explode(F.sequence(F.lit(1), F.lit(points)))
     x = F.col("min") + (F.col("max") - F.col("min")) * (F.col("point") - 1) / (points - 1)
     kernels = (
-        counts.join(shapes.withColumn("bandwidth", bandwidth), "variable")
+        counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, "value")
+        .join(shapes.withColumn("bandwidth", bandwidth), "variable")
         .withColumn("point", point)
         .withColumn("x", x)
     )
@@ -121,6 +122,14 @@ def sample_rows(frame: DataFrame, key: str, size: int = 5_000, seed: int = 42) -
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
     The rows with the smallest seeded hash of their unique ``key`` are drawn, so the sample does
-    not depend on row order or file layout, and each task keeps no more than ``size`` rows.
+    not depend on row order or file layout. A first pass finds how many bits those hashes have.
+    Without it, every one of thousands of tasks would send in ``size`` candidates.
     """
-    return frame.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    bits = F.floor(F.log2(ticket + 1.0))
+    candidates, most_bits = 0, 0
+    for most_bits, rows in sorted(frame.groupBy(bits).count().collect()):
+        candidates += rows
+        if candidates >= size:
+            break
+    return frame.where(bits <= most_bits).orderBy(ticket, key).limit(size)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.geography import haversine_km
 from parcelscope.functions.labels import bad_review_flag, flag
-from parcelscope.functions.times import days_between, weekday_number
+from parcelscope.functions.times import days_between, midnight, weekday_number
 from parcelscope.operators.joins import is_small, lookup_join
 from parcelscope.operators.rollups import rollup_items, rollup_payments
 from parcelscope.operators.staging import Staging
@@ -59,7 +59,7 @@ def is_delivered(since: str = ANALYSIS_START) -> Column:
     return (
         (F.col("order_status") == "delivered")
         & F.col("delivered_ts").isNotNull()
-        & (F.col("purchase_ts") >= F.lit(since).cast("timestamp_ntz"))
+        & (F.col("purchase_ts") >= midnight(since))
     )
 
 
@@ -154,7 +154,8 @@ def fact_orders(
 
 def shipping_distance(raw: Tables) -> DataFrame:
     """The distance between the postal centroids of each order's customer and principal seller."""
-    return fact_orders(raw, ["order_id", "customer_zip_prefix", "seller_zip_prefix", "distancia_km"])
+    prefixes = ["customer_zip_prefix", "seller_zip_prefix"]
+    return fact_orders(raw, ["order_id", *prefixes, "distancia_km"])
 
 
 def _centroids(geolocation: DataFrame) -> DataFrame:

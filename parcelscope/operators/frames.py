@@ -1,6 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -28,3 +28,14 @@ def literal_rows(spark: SparkSession, name: str, values: Sequence[Any]) -> DataF
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into several, one per mapping of the same columns."""
     return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
+
+
+def per_column(
+    frame: DataFrame,
+    columns: Iterable[str],
+    label: str,
+    figures: Callable[[Column], Mapping[str, Column]],
+) -> DataFrame:
+    """One row per column, named under ``label``, with its aggregate ``figures``, in one scan."""
+    rows = ({label: F.lit(name), **figures(F.col(f"`{name}`"))} for name in columns)
+    return frame.agg(as_rows(rows))

@@ -47,7 +47,7 @@ def impute_products(products: DataFrame) -> DataFrame:
 
 def purchase_time_features(fact: DataFrame) -> DataFrame:
     """Each order's checkout attributes, with the median distance where its own is unknown."""
+    columns = ["order_id", *CHECKOUT_COLUMNS]
+    columns.insert(columns.index("distancia_km") + 1, "distance_imputed")
     features = impute_median(fact, ["distancia_km"])
-    split = CHECKOUT_COLUMNS.index("distancia_km") + 1
-    imputed = (F.col("n_imputed") > 0).alias("distance_imputed")
-    return features.select("order_id", *CHECKOUT_COLUMNS[:split], imputed, *CHECKOUT_COLUMNS[split:])
+    return features.withColumn("distance_imputed", F.col("n_imputed") > 0).select(*columns)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnLike, all_of
@@ -39,10 +39,19 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     fraction = SAMPLE_BYTES_PER_PARTITION * partitions / size if size else 0.01
     sample = rows.select(key).sample(min(fraction, 1.0), seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
-    top = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(MAX_HOT_KEYS + 1).collect()
+    repeated = counts.where(F.col("n") > 1)
+    top = repeated.orderBy(F.desc("is_total"), F.desc("n")).limit(MAX_HOT_KEYS + 1).collect()
     return [row[key] for row in top[1:] if row.n * 2 * partitions > top[0].n]
 
 
+def row_origin(key: str) -> Column:
+    """A value to spread rows by where some may be exact copies of each other.
+
+    Copies differ only in the input split that holds them, and that is the same on a retry.
+    """
+    return F.xxhash64(key, F.spark_partition_id())
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -91,13 +100,18 @@ def lookup_join(
 
 
 def restrict(table: DataFrame, to: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``to``.
+    """The rows of a ``table`` with one row per key whose key occurs in ``to``.
 
     While the keys are few, Spark broadcasts them and the large table is filtered, not shuffled.
     """
     return table.join(to.select(key).distinct(), key, "left_semi")
 
 
+def restrict_details(details: DataFrame, to: DataFrame, key: str) -> DataFrame:
+    """:func:`restrict` for a table in which one key may have any number of rows."""
+    return lookup_join(details, to.select(key).distinct(), key, row_origin(key), "left_semi")
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

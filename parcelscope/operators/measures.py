@@ -8,7 +8,7 @@ from enum import IntEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelscope.functions.numbers import TWO_PLACES, mean
+from parcelscope.functions.numbers import from_hundredths
 
 
 class View(IntEnum):
@@ -45,8 +45,16 @@ class Targets:
     avg_score: tuple[float, float] = (4.2, 3.8)
 
 
-def _total(amount: Column) -> Column:
-    return F.sum(amount).cast(TWO_PLACES)
+def _decimal_total(value: str) -> Measure:
+    """Decimals are summed as whole hundredths, which is as exact and several times faster."""
+    return Measure(lambda hundredths: from_hundredths(F.sum(hundredths)), f"bigint(100 * {value})")
+
+
+def _decimal_mean(value: str, view: View = View.DESTINATION) -> Measure:
+    def aggregate(hundredths: Column) -> Column:
+        return F.try_divide(F.sum(hundredths), F.count(hundredths) * 100)
+
+    return Measure(aggregate, _decimal_total(value).value, view)
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -70,29 +78,29 @@ def _rating(meets: Callable, limits: tuple[float, float]) -> Callable[[Column],
 
 ORDER_MEASURES = {
     "orders": Measure(F.count, "1"),
-    "late_rate": Measure(mean, "flag_atraso"),
-    "avg_score": Measure(mean, "review_score"),
-    "bad_review_rate": Measure(mean, "flag_review_ruim"),
-    "promoter_rate": Measure(mean, "int(review_score = 5)"),
+    "late_rate": Measure(F.avg, "flag_atraso"),
+    "avg_score": Measure(F.avg, "review_score"),
+    "bad_review_rate": Measure(F.avg, "flag_review_ruim"),
+    "promoter_rate": Measure(F.avg, "int(review_score = 5)"),
     "reviews": Measure(F.count, "review_score"),
-    "avg_lead_time": Measure(mean, "lead_time_dias"),
-    "avg_delay": Measure(mean, "if(flag_atraso = 1, atraso_dias, null)"),
-    "avg_promised_days": Measure(mean, "prazo_prometido_dias"),
-    "avg_ticket": Measure(mean, "valor_pago"),
-    "avg_freight": Measure(mean, "frete_total"),
-    "avg_weight": Measure(mean, "peso_total_g"),
-    "avg_items": Measure(mean, "qtd_itens"),
-    "avg_installments": Measure(mean, "max_parcelas"),
-    "avg_distance": Measure(mean, "distancia_km"),
-    "revenue": Measure(_total, "valor_pago"),
-    "revenue_at_risk": Measure(_total, "if(flag_atraso = 1, valor_pago, null)"),
+    "avg_lead_time": _decimal_mean("lead_time_dias"),
+    "avg_delay": _decimal_mean("if(flag_atraso = 1, atraso_dias, null)"),
+    "avg_promised_days": _decimal_mean("prazo_prometido_dias"),
+    "avg_ticket": _decimal_mean("valor_pago"),
+    "avg_freight": _decimal_mean("frete_total"),
+    "avg_weight": Measure(F.avg, "peso_total_g"),
+    "avg_items": Measure(F.avg, "qtd_itens"),
+    "avg_installments": Measure(F.avg, "max_parcelas"),
+    "avg_distance": _decimal_mean("distancia_km"),
+    "revenue": _decimal_total("valor_pago"),
+    "revenue_at_risk": _decimal_total("if(flag_atraso = 1, valor_pago, null)"),
     "score_class": Measure(_colour, "coalesce(review_score, 3) - 3"),
     "delivery_class": Measure(_colour, "if(flag_atraso = 1, -1, 1)"),
     "origin_orders": Measure(F.count, "1", View.ORIGIN),
-    "origin_late_rate": Measure(mean, "flag_atraso", View.ORIGIN),
-    "origin_lead_time": Measure(mean, "lead_time_dias", View.ORIGIN),
-    "late_rate_prev_quarter": Measure(mean, "flag_atraso", View.A_QUARTER_LATER),
-    "avg_score_prev_quarter": Measure(mean, "review_score", View.A_QUARTER_LATER),
+    "origin_late_rate": Measure(F.avg, "flag_atraso", View.ORIGIN),
+    "origin_lead_time": _decimal_mean("lead_time_dias", View.ORIGIN),
+    "late_rate_prev_quarter": Measure(F.avg, "flag_atraso", View.A_QUARTER_LATER),
+    "avg_score_prev_quarter": Measure(F.avg, "review_score", View.A_QUARTER_LATER),
 }
 
 # These count rows of the customer dimension, so only customer attributes group or filter them.

@@ -6,18 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from parcelscope.functions.columns import ColumnLike, as_column
-from parcelscope.functions.numbers import percent
-from parcelscope.operators.frames import as_rows, literal_rows, stack
+from parcelscope.functions.columns import ColumnLike
+from parcelscope.functions.numbers import percent, weighted_count
+from parcelscope.operators.frames import as_rows, literal_rows, per_column, stack
 from parcelscope.operators.joins import join_groups
 from parcelscope.operators.ranks import quantile, value_counts, with_ranks
 
 
-def _total(weight: ColumnLike, where: Column | None = None) -> Column:
-    counted = as_column(weight) if where is None else F.when(where, as_column(weight))
-    return F.coalesce(F.sum(counted), F.lit(0))
-
-
 def _rows_per(table: DataFrame, keys: Sequence[ColumnLike], name: str = "n_rows") -> DataFrame:
     return table.groupBy(*keys).agg(F.count("*").alias(name))
 
@@ -37,18 +32,11 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_profile(table: DataFrame) -> DataFrame:
     """Per column, the table's rows and the column's nulls."""
-    rows = F.count("*")
-    columns = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                rows.alias("n_rows"),
-                (rows - F.count(_column(name))).alias("n_null"),
-            )
-            for name in table.columns
-        )
-    )
-    return table.agg(columns.alias("columns")).select(F.inline("columns"))
+
+    def figures(value: Column) -> dict[str, Column]:
+        return {"n_rows": F.count("*"), "n_null": F.count_if(value.isNull())}
+
+    return per_column(table, table.columns, "column_name", figures)
 
 
 def audit(table: DataFrame) -> DataFrame:
@@ -58,10 +46,10 @@ def audit(table: DataFrame) -> DataFrame:
     ``has_nulls`` goes by the rounded percentage, so it ignores a vanishing share.
     """
     names = table.columns
-    nulls = F.array(*(_total("_copies", _column(name).isNull()) for name in names))
+    nulls = F.array(*(weighted_count("_copies", _column(name).isNull()) for name in names))
     totals = _rows_per(table, list(map(_column, names)), "_copies").agg(
-        _total("_copies").alias("n_rows"),
-        _total(F.col("_copies") - 1).alias("duplicate_rows"),
+        weighted_count("_copies").alias("n_rows"),
+        weighted_count(F.col("_copies") - 1).alias("duplicate_rows"),
         F.map_from_arrays(F.lit(names), nulls).alias("nulls"),
     )
     null_pct = percent("n_null", "n_rows", 2)
@@ -100,9 +88,9 @@ def content_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("n_rows"),
-            _total("n", value.isNull()).alias("n_null"),
+            weighted_count("n", value.isNull()).alias("n_null"),
             F.count(value).alias("n_distinct"),
-            _total(F.col("n") * F.length(value)).alias("n_chars"),
+            weighted_count(F.col("n") * F.length(value)).alias("n_chars"),
         )
     )
     catalogue = stacked.sparkSession.range(1, numPartitions=1).select(
@@ -130,11 +118,10 @@ def key_cardinality(table: DataFrame, key: str) -> DataFrame:
 def value_distribution(table: DataFrame, column: str) -> DataFrame:
     """The rows with each non-null ``value``, and their share of all rows, null or not."""
     counts = _rows_per(table, [F.col(column).alias("value")])
-    share = F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar()
-    # Filtering on a figure, not on the key, keeps both uses of the counts on one shuffle.
-    return counts.withColumn("share", F.when(F.col("value").isNotNull(), share)).dropna(
-        subset=["share"]
-    )
+    all_rows = counts.agg(F.sum("n_rows")).scalar()
+    share = F.when(F.col("value").isNotNull(), F.col("n_rows") / all_rows)
+    # A filter on the value would be pushed into the scan, and the total would need a second one.
+    return counts.withColumn("share", share).dropna(subset=["share"])
 
 
 def distribution_by_group(table: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -163,16 +150,16 @@ def join_expansion(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     matched = _rows_per(left, [key]).join(_rows_per(right, [key], "partners"), key, "left")
     return matched.agg(
-        _total("n_rows").alias("rows_before"),
-        _total(F.col("n_rows") * F.coalesce("partners", F.lit(1))).alias("rows_after"),
-        _total("n_rows", F.col("partners").isNull()).alias("rows_unmatched"),
+        weighted_count("n_rows").alias("rows_before"),
+        weighted_count(F.col("n_rows") * F.coalesce("partners", F.lit(1))).alias("rows_after"),
+        weighted_count("n_rows", F.col("partners").isNull()).alias("rows_unmatched"),
     )
 
 
 def fanout_profile(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """How many rows a key has in each table: the extremes, the exact median, and how often > 1."""
     sizes = stack({name: _rows_per(table, [key]) for name, table in tables.items()}, "table_name")
-    multi = _total("n", F.col("value") > 1)
+    multi = weighted_count("n", F.col("value") > 1)
     found = (
         with_ranks(value_counts(sizes, ["n_rows"], ["table_name"]), ["table_name"])
         .groupBy("table_name", "variable")

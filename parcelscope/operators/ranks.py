@@ -17,6 +17,7 @@ from parcelscope.operators.joins import is_small, join_groups, shuffle_partition
 from parcelscope.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+MAX_RANGES = 2_000
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +38,7 @@ def with_ranks(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     if is_small(counts):
         return counts.withColumns(_positions(keys, "value"))
 
-    ranges = max(shuffle_partitions(counts), 2)
+    ranges = min(max(shuffle_partitions(counts), 2), MAX_RANGES)
     cutter = QuantileDiscretizer(
         numBuckets=ranges, inputCol="value", outputCol="range", relativeError=0.1 / ranges
     )

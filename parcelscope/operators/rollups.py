@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.columns import named
 from parcelscope.functions.labels import category_or_unknown
 from parcelscope.functions.numbers import TWO_PLACES, total_money
-from parcelscope.operators.joins import lookup_join
+from parcelscope.operators.joins import lookup_join, row_origin
 
 
 def _largest(amount: str, position: str, *fields: str) -> Column:
@@ -33,10 +33,8 @@ def rollup_items(items: DataFrame, products: DataFrame | None = None) -> DataFra
     if products is None:
         principal = _largest("price", "order_item_id", "seller_id")
     else:
-        # Exact copies of one row differ only in the split that holds them, also on a retry.
-        origin = F.xxhash64("order_id", F.spark_partition_id())
         details = products.select("product_id", "categoria_en", "product_weight_g")
-        items = lookup_join(items, details, "product_id", spread_by=origin)
+        items = lookup_join(items, details, "product_id", spread_by=row_origin("order_id"))
         principal = _largest("price", "order_item_id", "seller_id", "categoria_en")
         figures["peso_total_g"] = F.sum(F.coalesce("product_weight_g", F.lit(0.0)))
         figures["categoria_principal"] = category_or_unknown(principal["categoria_en"])

@@ -11,9 +11,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import ColumnLike, as_column, first_match, translate
+from parcelscope.functions.columns import ColumnLike, as_column, first_match
+from parcelscope.functions.numbers import weighted_count
 from parcelscope.functions.probability import chi_square_tail, correlation_tail, normal_tail
-from parcelscope.operators.frames import as_rows
+from parcelscope.operators.frames import as_rows, per_column
 from parcelscope.operators.joins import lookup_join
 from parcelscope.operators.ranks import centred_rank, quantiles, value_counts, with_ranks
 from parcelscope.sources.scratch import materialize
@@ -35,23 +36,18 @@ def _magnitude(size: Column, scale: dict[str, float]) -> Column:
     return first_match([*cases, (size.isNotNull(), LARGE_EFFECT)]).alias("magnitude")
 
 
-def _count(weight: ColumnLike) -> Column:
-    return F.coalesce(F.sum(weight), F.lit(0))
-
-
 def normality_test(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The D'Agostino-Pearson test for each column. It needs eight values that are not all equal."""
 
-    def moments(name: str) -> Column:
-        testable = (F.count(name) >= 8) & (F.min(name) < F.max(name))
-        return F.struct(
-            F.lit(name).alias("variable"),
-            F.count(name).alias("n"),
-            F.when(testable, F.skewness(name)).alias("skewness"),
-            F.when(testable, F.kurtosis(name)).alias("kurtosis"),
-        )
+    def moments(value: Column) -> dict[str, Column]:
+        testable = (F.count(value) >= 8) & (F.min(value) < F.max(value))
+        return {
+            "n": F.count(value),
+            "skewness": F.when(testable, F.skewness(value)),
+            "kurtosis": F.when(testable, F.kurtosis(value)),
+        }
 
-    rows = frame.agg(F.array(*map(moments, columns)).alias("rows")).select(F.inline("rows"))
+    rows = per_column(frame, columns, "variable", moments)
     # The normal scores of skewness and kurtosis: D'Agostino, Belanger and D'Agostino (1990).
     # beta2 - 3 and W^2 - 1 are written out, since subtracting would lose their digits at large n.
     scores = rows.selectExpr(
@@ -81,8 +77,8 @@ def _rank_sum_test(counts: DataFrame, in_a: Column, by: Sequence[str], sides: in
         with_ranks(counts, by)
         .groupBy(*by)
         .agg(
-            _count(F.when(in_a, weight)).alias("n_a"),
-            _count(F.when(~in_a, weight)).alias("n_b"),
+            weighted_count(weight, in_a).alias("n_a"),
+            weighted_count(weight, ~in_a).alias("n_b"),
             F.sum(F.when(in_a, weight * rank)).alias("lead"),
             F.sum(weight * rank * rank).alias("spread"),
         )
@@ -146,7 +142,7 @@ def kruskal_wallis(frame: DataFrame, value: str, group: str) -> DataFrame:
             F.sum(weight * rank * rank).alias("spread"),
         )
     )
-    k, n = F.count("*"), _count("n")
+    k, n = F.count("*"), weighted_count("n")
     # Rank variance between the groups over all rank variance, which corrects for ties.
     h = (n - 1) * F.try_divide(F.sum(F.col("lead") ** 2 / weight), F.sum("spread"))
     test = groups.agg(
@@ -209,17 +205,16 @@ def contingency_table(frame: DataFrame, row: str, column: str) -> DataFrame:
     if not totals:
         return cells.selectExpr(row, column, "count AS observed", "double(count) AS expected")
 
-    n = sum(totals.values())
-    wide = cells.groupBy(row).agg(
-        F.sum("count").cast("double").alias("size"),
-        F.array(*(_count(F.when(F.col(column) == c, F.col("count"))) for c in totals)).alias("all"),
-    )
-    long = as_rows(
-        {column: F.lit(value).cast(cells.schema[column].dataType), "observed": F.col("all")[index]}
-        for index, value in enumerate(totals)
+    n, kind = sum(totals.values()), cells.schema[column].dataType
+    classes = (
+        {
+            column: F.lit(value).cast(kind),
+            "observed": weighted_count("count", F.col(column) == value),
+            "expected": F.sum("count").cast("double") * total / n,
+        }
+        for value, total in totals.items()
     )
-    expected = F.col("size") * translate(column, totals) / n
-    return wide.select(row, "size", long).select(row, column, "observed", expected.alias("expected"))
+    return cells.groupBy(row).agg(as_rows(classes))
 
 
 def rate_by_group(table: DataFrame, flag: str, group: str) -> DataFrame:
@@ -234,7 +229,7 @@ def chi_square(frame: DataFrame, row: str, column: str) -> DataFrame:
     A table with one degree of freedom gets Yates's correction.
     """
     gap, expected = F.abs(F.col("observed") - F.col("expected")), F.col("expected")
-    classes = (
+    rows = (
         contingency_table(frame, row, column)
         .groupBy(row)
         .agg(
@@ -247,8 +242,8 @@ def chi_square(frame: DataFrame, row: str, column: str) -> DataFrame:
     height, width = F.count("*"), F.coalesce(F.max("width"), F.lit(1))
     dof = (height - 1) * (width - 1)
     chi2 = F.when(dof == 1, F.sum("corrected")).when(dof > 1, F.sum("plain"))
-    test = classes.agg(
-        _count("n").alias("n"),
+    test = rows.agg(
+        weighted_count("n").alias("n"),
         dof.cast("int").alias("dof"),
         chi2.alias("chi2"),
         F.sqrt(F.try_divide(chi2, F.sum("n") * (F.least(height, width) - 1))).alias("cramers_v"),
@@ -271,6 +266,7 @@ def spearman(frame: DataFrame, x: str, y: str) -> DataFrame:
     weight, rank_x, rank_y = F.col("weight"), F.col(f"{x}_rank"), F.col(f"{y}_rank")
     scale = F.sqrt(F.sum(weight * rank_x * rank_x) * F.sum(weight * rank_y * rank_y))
     rho = F.try_divide(F.sum(weight * rank_x * rank_y), scale)
-    test = ranked.agg(_count(weight).alias("n"), F.when(F.sum(weight) > 2, rho).alias("rho"))
+    n = weighted_count(weight)
+    test = ranked.agg(n.alias("n"), F.when(n > 2, rho).alias("rho"))
     p_value = correlation_tail(F.col("rho"), F.col("n") - 2).alias("p_value")
     return test.select("n", "rho", p_value, _magnitude(F.abs("rho"), CORRELATION_SCALE))

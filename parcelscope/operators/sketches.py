@@ -6,50 +6,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.operators.frames import per_column
+
 # 2^14 registers give a standard error of 0.8%.
 CARDINALITY_BITS = 14
 
 
-def _per_column(table: DataFrame, sketches: Mapping[str, Column]) -> DataFrame:
-    """One row per column with its exact ``n_values`` and its ``sketch``, from a single scan."""
-    rows = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            sketch.alias("sketch"),
-        )
-        for name, sketch in sketches.items()
-    )
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
 def approx_cardinality(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An estimate of each column's distinct values, never more than its non-null values."""
 
-    def estimate(name: str) -> Column:
+    def figures(value: Column) -> dict[str, Column]:
         # Hashed first, since the sketch takes few types and would skip empty text.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, CARDINALITY_BITS))
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, CARDINALITY_BITS))
+        return {"n_values": F.count(value), "approx_distinct": F.least(estimate, F.count(value))}
 
-    estimates = _per_column(table, {name: estimate(name) for name in columns})
-    distinct = F.least("sketch", "n_values").alias("approx_distinct")
-    return estimates.select("column_name", "n_values", distinct)
+    return per_column(table, columns, "column_name", figures)
 
 
 def approx_heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Every value with at least ``share`` of a column's values, and none with under half of it.
 
-    The frequent-items sketch is sized so that no count is off by over an eighth of ``share``,
-    whatever the data; values are reported from three quarters of ``share``.
+    A frequent-items sketch is off by at most 3.5 / (items tracked) of the values, whatever the
+    data. It is sized to make that an eighth of ``share``, and reports from three quarters of it.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(28 / share)
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(3.5 * 8 / share))
 
-    def frequent(name: str) -> Column:
-        text = F.col(name).cast("string")
-        return F.call_function("approx_top_k", text, F.lit(reported), F.lit(tracked))
+    def figures(value: Column) -> dict[str, Column]:
+        frequent = F.call_function("approx_top_k", value.cast("string"), reported, tracked)
+        return {"n_values": F.count(value), "frequent": frequent}
 
-    candidates = _per_column(table, {name: frequent(name) for name in columns}).select(
-        "column_name", F.inline("sketch").alias("key_value", "approx_rows"), "n_values"
+    candidates = per_column(table, columns, "column_name", figures).select(
+        "column_name", F.inline("frequent").alias("key_value", "approx_rows"), "n_values"
     )
     heavy = F.col("approx_rows") >= F.col("n_values") * (0.75 * share)
     return candidates.where(F.col("key_value").isNotNull() & heavy)

@@ -1,10 +1,13 @@
 """The staging layer: raw tables typed, normalised and reduced to one row per key."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.labels import category_or_unknown
-from parcelscope.functions.times import parse_time, seconds_between
+from parcelscope.functions.times import epoch_seconds, parse_time
 from parcelscope.operators.joins import lookup_join
 from parcelscope.sources.raw import Tables
 
@@ -44,7 +47,7 @@ def review_rank() -> Column:
     That is the one created last. A review without a date counts as the newest, and ties go to
     the lowest id, so the choice never depends on row order.
     """
-    age = seconds_between("review_ts", F.lit("1970-01-01").cast("timestamp_ntz"))
+    age = -epoch_seconds("review_ts")
     review = F.struct(age.alias("age"), "review_id", "review_score", "review_ts")
     return F.when(F.col("review_id").isNotNull(), review)
 
@@ -104,12 +107,15 @@ STAGED_TABLES = {
 }
 
 
+@dataclass(frozen=True)
 class Staging:
-    """The staged tables, each derived from the raw ones when it is asked for."""
+    """The staged tables, each derived from the raw ones on request unless it is ``ready``."""
 
-    def __init__(self, raw: Tables):
-        self.raw = raw
+    raw: Tables
+    ready: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.ready:
+            return self.ready[name]
         stage, inputs = STAGED_TABLES[name]
         return stage(*(self.raw[table] for table in inputs))

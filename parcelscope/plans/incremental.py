@@ -1,19 +1,19 @@
-"""Keeping the orders and the fact current between full loads, at a cost set by what changed."""
+"""Keeping the orders and the fact current between full loads."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.times import parse_time, seconds_between
+from parcelscope.functions.times import epoch_seconds, parse_time
 from parcelscope.operators.changes import KEY, differences
 from parcelscope.operators.fact import fact_orders
-from parcelscope.operators.joins import restrict
-from parcelscope.operators.staging import STAGED_TABLES, Staging
+from parcelscope.operators.joins import restrict, restrict_details
+from parcelscope.operators.staging import Staging
 from parcelscope.operators.star import DIMENSIONS, FACT
 from parcelscope.plans.loads import write_dimensions
-from parcelscope.plans.upserts import MONTH, apply_changes, month_partition, upsert
+from parcelscope.plans.upserts import MONTH, apply_changes, month_partition, stored_rows, upsert
 from parcelscope.sources.raw import Tables
 from parcelscope.sources.schemas import ORDER_COLUMNS
-from parcelscope.sources.scratch import materialize
+from parcelscope.sources.scratch import materialize, scratch_scope
 from parcelscope.sources.store import TableStore
 
 ORDERS = "current_orders"
@@ -31,6 +31,7 @@ def start_orders(store: TableStore, orders: DataFrame) -> None:
     store.publish()
 
 
+@scratch_scope()
 def merge_order_updates(store: TableStore, updates: DataFrame) -> None:
     """Merge a batch of later exports, so that each order holds its highest revision, whole.
 
@@ -54,7 +55,7 @@ def stored_orders(store: TableStore) -> DataFrame:
 
 def export_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
     """A backlog of updates cut into equal spans of export time, the oldest first."""
-    moment = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), "exported_at")
+    moment = epoch_seconds("exported_at")
     first, last = updates.agg(F.min(moment), F.max(moment)).first()
     if first is None:
         return []
@@ -62,6 +63,7 @@ def export_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
     return [updates.where(span == number) for number in range(batches)]
 
 
+@scratch_scope()
 def refresh_fact(
     store: TableStore, raw: Tables, affected: DataFrame, centroids: DataFrame | None = None
 ) -> None:
@@ -72,24 +74,26 @@ def refresh_fact(
     affected orders before it is joined. Pass the staged ``centroids`` to skip the points too.
     """
     ids = materialize(affected.select(KEY).distinct())
+    subset = _tables_of(raw, ids)
+    staging = Staging(subset, {} if centroids is None else {"geolocation": centroids})
+    changes = differences(stored_rows(store, FACT, ids), fact_orders(subset, staging=staging))
+    if apply_changes(store, FACT, changes) is not None:
+        write_dimensions(store, [name for name in DIMENSIONS if name in store])
+        store.publish()
+
+
+def _tables_of(raw: Tables, ids: DataFrame) -> dict[str, DataFrame]:
+    """The raw tables with only the rows that the given orders lead to."""
     orders = materialize(restrict(raw["raw_orders"], ids, KEY))
-    items = materialize(restrict(raw["raw_order_items"], ids, KEY))
-    subset = {
+    items = materialize(restrict_details(raw["raw_order_items"], ids, KEY))
+    return {
         "raw_orders": orders,
         "raw_order_items": items,
-        "raw_order_payments": restrict(raw["raw_order_payments"], ids, KEY),
-        "raw_order_reviews": restrict(raw["raw_order_reviews"], ids, KEY),
+        "raw_order_payments": restrict_details(raw["raw_order_payments"], ids, KEY),
+        "raw_order_reviews": restrict_details(raw["raw_order_reviews"], ids, KEY),
         "raw_customers": restrict(raw["raw_customers"], orders, "customer_id"),
         "raw_products": restrict(raw["raw_products"], items, "product_id"),
         "raw_sellers": restrict(raw["raw_sellers"], items, "seller_id"),
         "raw_category_translation": raw["raw_category_translation"],
         "raw_geolocation": raw["raw_geolocation"],
     }
-    staging = {name: Staging(subset)[name] for name in STAGED_TABLES}
-    if centroids is not None:
-        staging["geolocation"] = centroids
-
-    changes = differences(restrict(store[FACT], ids, KEY), fact_orders(subset, staging=staging))
-    if apply_changes(store, FACT, changes) is not None:
-        write_dimensions(store, [name for name in DIMENSIONS if name in store])
-        store.publish()

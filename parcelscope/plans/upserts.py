@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from parcelscope.functions.columns import ColumnLike
 from parcelscope.functions.times import month_number
 from parcelscope.operators.changes import KEY, merge_changes, signed_rows
+from parcelscope.operators.joins import is_small, restrict
 from parcelscope.sources.scratch import materialize
-from parcelscope.sources.store import TableStore
+from parcelscope.sources.store import Partition, TableStore
 
 MONTH = "month"
 
@@ -22,10 +23,18 @@ def month_partition(moment: ColumnLike) -> Column:
     return F.coalesce(month_number(moment), F.lit(0)).alias(MONTH)
 
 
+def stored_rows(store: TableStore, name: str, orders: DataFrame) -> DataFrame:
+    """A table's rows for some orders. Of the months that hold none, only the ids are read."""
+    table = store[name]
+    if not is_small(table):
+        table = store.read_partitions(name, _partitions(store, name, restrict(table, orders, KEY)))
+    return restrict(table, orders, KEY)
+
+
 def apply_changes(store: TableStore, name: str, changes: DataFrame) -> DataFrame | None:
     """Insert, replace and delete rows by a change set. Returns it, or ``None`` if it is empty."""
     changes = materialize(changes)
-    touched = signed_rows(changes).select(*store.partition_columns(name)).distinct().collect()
+    touched = _partitions(store, name, signed_rows(changes))
     if not touched:
         return None
     kept = store.read_partitions(name, touched).join(changes.select(KEY), KEY, "left_anti")
@@ -36,4 +45,9 @@ def apply_changes(store: TableStore, name: str, changes: DataFrame) -> DataFrame
 
 def upsert(store: TableStore, name: str, arrivals: DataFrame, combine: Column) -> DataFrame | None:
     """Merge arriving rows into a table; see :func:`merge_changes` and :func:`apply_changes`."""
-    return apply_changes(store, name, merge_changes(store[name], arrivals, combine))
+    changes = merge_changes(stored_rows(store, name, arrivals), arrivals, combine)
+    return apply_changes(store, name, changes)
+
+
+def _partitions(store: TableStore, name: str, rows: DataFrame) -> list[Partition]:
+    return rows.select(*store.partition_columns(name)).distinct().collect()

@@ -72,7 +72,7 @@ def freight_lead_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_lead_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 5,000 orders for plotting freight against lead time."""
-    fact = fact_with(spark, data_dir, "order_id", "frete_total", "lead_time_dias")
+    fact = reusable_fact(spark, data_dir, "order_id", "frete_total", "lead_time_dias")
     return distributions.sample_rows(hypotheses.freight_and_lead_time(fact), "order_id")
 
 

@@ -7,9 +7,10 @@ scratch space that is cleared when the application ends.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.functions.times import month_label, parse_time
+from parcelscope.functions.times import midnight, month_label, parse_time
 from parcelscope.operators.changes import KEY, current_orders
 from parcelscope.operators.quality import fact_checks, quality_report
+from parcelscope.operators.staging import Staging
 from parcelscope.operators.star import DIMENSIONS, FACT, Star, order_dimension_attributes
 from parcelscope.plans import incremental, loads, receipts
 from parcelscope.queries._inputs import fact_with
@@ -109,14 +110,16 @@ def fact_incremental_refresh(
     folder = RawFolder(spark, data_dir)
     raw = {name: folder[name] for name in RAW_SCHEMAS}
     updates, all_reviews = folder["raw_order_updates"], raw["raw_order_reviews"]
-    answered = parse_time("review_answer_timestamp") < F.lit(as_of).cast("timestamp_ntz")
+    answered = parse_time("review_answer_timestamp") < midnight(as_of)
+    centroids = materialize(Staging(raw)["geolocation"].drop("uf"))
 
     earlier = raw | {"raw_order_reviews": all_reviews.where(answered)}
-    analytics = loads.load_fact(Warehouse.at(spark, target), earlier)
+    staging = Staging(earlier, {"geolocation": centroids})
+    analytics = loads.load_fact(Warehouse.at(spark, target), earlier, staging)
 
     current = raw | {"raw_orders": current_orders(raw["raw_orders"], updates)}
-    late_reviews = all_reviews.where(~answered.eqNullSafe(True))
-    incremental.refresh_fact(analytics, current, updates.select(KEY).union(late_reviews.select(KEY)))
+    affected = updates.select(KEY).union(all_reviews.where(~answered.eqNullSafe(True)).select(KEY))
+    incremental.refresh_fact(analytics, current, affected, centroids)
     return analytics[FACT]
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import named
 from parcelscope.operators import exploration, profiling, sketches
 from parcelscope.operators.frames import stack, union_all
 from parcelscope.sources.raw import RawFolder
@@ -25,7 +24,7 @@ SKEW_PRONE_COLUMNS = {
     "raw_order_items": ["seller_id", "product_id"],
 }
 
-# Each reference between raw tables: the referring table and column, then what they point to.
+# Each link between raw tables: a table and its column, then the table and column they point to.
 LINKS = (
     ("raw_orders", "customer_id", "raw_customers", "customer_id"),
     ("raw_order_items", "order_id", "raw_orders", "order_id"),
@@ -80,8 +79,9 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def audit(table: str, column: str, target: str, target_column: str) -> DataFrame:
         partners = raw[target].select(F.col(target_column).alias(column))
-        link = {"table_name": F.lit(table), "column_name": F.lit(column), "refers_to": F.lit(target)}
-        return profiling.join_expansion(raw[table], partners, column).select(*named(link), "*")
+        link = {"table_name": table, "column_name": column, "points_to": target}
+        names = (F.lit(text).alias(name) for name, text in link.items())
+        return profiling.join_expansion(raw[table], partners, column).select(*names, "*")
 
     return union_all(audit(*link) for link in LINKS)
 

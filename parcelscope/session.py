@@ -25,7 +25,8 @@ MAX_CONCURRENT_JOBS = 8
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("parcelscope").config(map=SETTINGS | dict(settings or {}))
+    options = SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("parcelscope").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 # What Spark reports for a source without statistics.
@@ -48,14 +50,20 @@ def create_text(spark: SparkSession, path: str, text: str, draft: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed again when this Spark application ends."""
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a new folder that goes when the application ends, or when the result is called."""
     storage, location = _locate(spark, path)
     if storage.exists(location):
         raise FileExistsError(path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
 
+    def remove() -> None:
+        storage.delete(location, True)
+        storage.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def input_bytes(frame: DataFrame) -> int | None:
     """The stored size of everything a frame reads, from metadata alone; ``None`` if unknown."""

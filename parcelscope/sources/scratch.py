@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,12 +25,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new empty folder under ``spark.checkpoint.dir``.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else the application.
+    """
     folder = f"{_shared_folder(spark).rstrip('/')}/parcelscope-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
+    remove = files.create_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block when it ends.
+
+    For work that stores its result elsewhere, such as one batch of a stream that runs for months.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, and continue from the written copy.
 

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder deletes it first, so a stopped job loses the table. Here every write
 goes to a new folder, and one small file, created last, says which folders are current::
 
-    <root>/<table>/load=<id>/[<partition>=<value>/]part-*.parquet
+    <root>/<table>/load=<release>-<id>/[<partition>=<value>/]part-*.parquet
     <root>/_releases/0000000007.json
 """
 
@@ -70,7 +70,9 @@ class TableStore:
         folders = self._write(name, frame, partition_by)
         self._tables[name] = _Table(_column_types(frame.schema), partition_by, folders)
 
-    def write_partitions(self, name: str, frame: DataFrame, partitions: Iterable[Partition]) -> None:
+    def write_partitions(
+        self, name: str, frame: DataFrame, partitions: Iterable[Partition]
+    ) -> None:
         """Replace some partitions with the rows of ``frame``, leaving the others' files alone."""
         table = self._table(name)
         kept = set(table.folders).difference(table.folders_of(partitions))
@@ -97,15 +99,15 @@ class TableStore:
             conditions[load].append(" AND ".join(partition) or "true")
         columns = ", ".join(f"`{column}`" for column in table.columns)
         selects = (
-            f"SELECT {columns} FROM parquet.`{self.root}/{name}/{load}` WHERE {' OR '.join(current)}"
-            for load, current in conditions.items()
+            f"SELECT {columns} FROM parquet.`{self.root}/{name}/{load}` WHERE {' OR '.join(kept)}"
+            for load, kept in conditions.items()
         )
         return " UNION ALL ".join(selects) or _no_rows(table.columns)
 
     def unused_folders(self, keep_releases: int = 2) -> list[str]:
         """Data folders that no recent release refers to, for a retention job to remove.
 
-        Ask while no load is running: the folders of an unpublished load are listed too.
+        It is safe to ask during a load: folders that may yet be published are not listed.
         """
         recent = [self._tables, *(tables for _, tables in self._releases(last=keep_releases))]
         used = {
@@ -118,7 +120,7 @@ class TableStore:
             path
             for name, table in self._tables.items()
             for path in self._data_folders(name, "*", table.partition_by)
-            if path not in used
+            if path not in used and _intended_release(path) <= self._number
         ]
 
     def _table(self, name: str) -> _Table:
@@ -145,11 +147,15 @@ class TableStore:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*columns)
 
     def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
-        base, load = f"{self.root}/{name}/", str(uuid.uuid4())
+        base, load = f"{self.root}/{name}/", f"{self._number + 1}-{uuid.uuid4().hex}"
         frame.write.partitionBy(*partition_by).parquet(f"{base}load={load}")
         return [path.removeprefix(base) for path in self._data_folders(name, load, partition_by)]
 
 
+def _intended_release(path: str) -> int:
+    return int(path.rpartition("/load=")[2].partition("-")[0])
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 

@@ -13,7 +13,7 @@ from parcelscope.functions.labels import flag
 from parcelscope.functions.times import quarter_label
 from parcelscope.operators.changes import KEY, adjust_totals, latest_revisions, signed_rows
 from parcelscope.operators.fact import is_delivered, late_flag
-from parcelscope.operators.joins import lookup_join, restrict
+from parcelscope.operators.joins import lookup_join, restrict, restrict_details
 from parcelscope.operators.rollups import rollup_payments
 from parcelscope.operators.staging import stage_orders
 from parcelscope.plans.upserts import MONTH, month_partition, upsert
@@ -48,7 +48,8 @@ def track_revenue_at_risk(
     def apply_batch(batch: DataFrame) -> None:
         orders = materialize(latest_revisions(batch))
         customers = restrict(raw["raw_customers"], orders, "customer_id")
-        entries = _entries(orders, customers, restrict(raw["raw_order_payments"], orders, KEY))
+        payments = restrict_details(raw["raw_order_payments"], orders, KEY)
+        entries = _entries(orders, customers, payments)
         newest = F.max_by(F.struct(*entries.columns), "revision")
         changes = upsert(store, LEDGER, materialize(entries), newest)
         if changes is not None:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelscope.sources.scratch import scratch_scope
 from parcelscope.sources.store import TableStore
 
 
@@ -21,10 +22,15 @@ def start_into(
     With ``every``, such as ``"10 minutes"``, the query keeps running; without, it stops once it
     has caught up. After a stop Spark repeats the last batch, so ``apply_batch`` must be idempotent.
     """
+
+    def run(batch: DataFrame, _number: int) -> None:
+        with scratch_scope():
+            apply_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(run)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

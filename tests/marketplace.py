@@ -51,8 +51,8 @@ class Marketplace:
 
     def update(self, key, revision, bought="2018-03-01", late=-5.0, **details):
         row = {"order_status": "delivered"} | order_times(bought, late) | details
-        exported = datetime(2018, 9, 1) + timedelta(days=revision)
-        self.add("raw_order_updates", key, f"c-{key}", revision=revision, exported_at=exported, **row)
+        row |= {"revision": revision, "exported_at": datetime(2018, 9, 1) + timedelta(revision)}
+        self.add("raw_order_updates", key, f"c-{key}", **row)
 
     def item(self, key, price, freight=1.0, product=None, seller=None, position=None):
         self.add("raw_order_items", key, position or self._next(), product, seller, price, freight)
@@ -94,7 +94,7 @@ class Marketplace:
 
 
 def fill_with_odd_rows(market: Marketplace) -> None:
-    """Nulls, copies, ties, dangling references and unreadable times in every table."""
+    """Nulls, copies, ties, unknown ids and unreadable times in every table."""
     market.seller("s1", " sp ", 1)
     market.seller("s2", "ZZ", 2)
     market.seller("s3", None)
@@ -102,9 +102,11 @@ def fill_with_odd_rows(market: Marketplace) -> None:
     market.product("p2", "Cozinha ", weight=0.0)
     market.product("p3")
     market.add("raw_category_translation", "sinos", None)
-    for prefix, lat, lng in [(1, 0, 0), (1, 0, 0), (1, 3, None), (2, None, 5), (None, 1, 1), (3, 9, 9)]:
+    points = [(1, 0, 0), (1, 0, 0), (1, 3, None), (2, None, 5), (None, 1, 1), (3, 9, 9)]
+    for prefix, lat, lng in points:
         market.point(prefix, lat, lng, "sp" if lat else "TO")
 
+    review_dates = ["2018-09-01 00:00:00", "sem data", "2018-09-02 00:00:00"]
     states = ["SP", "rj ", None, "ZZ", "SP", "MG\t"]
     for number, late in enumerate([-15, -7, -1, 0, 0.004, 0.3, 1, 7, 15, 15.01, 90, -19, -3, 2]):
         key = f"o{number}"
@@ -119,7 +121,7 @@ def fill_with_odd_rows(market: Marketplace) -> None:
             kind = [None, "credit_card", "Boleto", "voucher"][(number + line) % 4]
             market.payment(key, None if number == 4 else 33.33, kind, line or None)
         for line in range((number + 1) % 3):
-            created = ["2018-09-01 00:00:00", "sem data", "2018-09-02 00:00:00"][(number + line) % 3]
+            created = review_dates[(number + line) % 3]
             market.review(key, (number + line) % 6 or None, created, answered=bought)
 
     for _ in range(3):

@@ -1,5 +1,4 @@
 import csv
-import itertools
 
 import pytest
 from hypothesis import example, given
@@ -35,10 +34,9 @@ def write_file(path, lines, encoding="utf-8", **dialect):
     return str(path)
 
 
-@pytest.mark.parametrize(
-    ("ending", "quoting", "encoding"),
-    list(itertools.product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL], ["utf-8", "utf-8-sig"])),
-)
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 def test_files_of_other_writers_load_unchanged(spark, tmp_path, ending, quoting, encoding):
     lines = [SCHEMA.names, *table_of(AWKWARD)]
     path = write_file(tmp_path / "t.csv", lines, encoding, lineterminator=ending, quoting=quoting)

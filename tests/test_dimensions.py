@@ -21,7 +21,7 @@ def test_any_calendar_can_be_given_period_labels(spark):
 
 
 def test_geography_covers_both_roles_and_unknown_codes(spark):
-    fact = spark.createDataFrame([("SP", "ZZ"), ("SP", None)], "uf_cliente string, uf_seller string")
+    fact = spark.createDataFrame([("SP", "ZZ"), ("SP", None)], ["uf_cliente", "uf_seller"])
     assert len(STATES) == 27
     assert sorted(rows(dimensions.dim_geography(fact))) == [
         ("SP", "São Paulo", "Sudeste", -22.19, -48.79),

@@ -90,8 +90,8 @@ def test_a_sample_ignores_layout_and_follows_its_seed(spark):
 
 
 def test_the_scatter_sample_represents_all_orders(spark, large_dir):
-    columns, counted = "order_id, frete_total, lead_time_dias", "frete_total >= 0 AND lead_time_dias > 0"
-    everything = fact_rows(large_dir, columns, counted)
+    counted = "frete_total IS NOT NULL AND lead_time_dias > 0"
+    everything = fact_rows(large_dir, "order_id, frete_total, lead_time_dias", counted)
     sample = rows(analysis.freight_lead_sample(spark, large_dir))
     assert len(set(sample)) == 5_000 and set(sample) <= set(everything)
     for column in (1, 2):

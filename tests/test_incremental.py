@@ -63,8 +63,8 @@ def test_batches_cover_every_update_once(raw):
     assert [batch.count() for batch in incremental.export_batches(updates, 3)] == [4, 0, 3]
 
 
-def test_a_refresh_equals_a_rebuild_and_touches_only_what_changed(spark, raw, tmp_path, monkeypatch):
-    warehouse = Warehouse(spark, tmp_path / "warehouse", "refreshed_")
+def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, raw, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", "live_")
     loads.load_analytics(warehouse, raw, dimensions=DIMENSIONS)
     updates = raw["raw_order_updates"]
     current = {name: raw[name] for name in RAW_SCHEMAS}
@@ -88,9 +88,9 @@ def test_a_refresh_equals_a_rebuild_and_touches_only_what_changed(spark, raw, tm
     refresh()
     assert files() == after
 
-    fact = spark.table("refreshed_analytics.fact_orders")
+    fact = spark.table("live_analytics.fact_orders")
     assert_matches_sql(fact, raw.folder, "fact_incremental_refresh")
-    months = keyed(spark.table("refreshed_analytics.mart_logistics"), "order_id", "mes_compra")
+    months = keyed(spark.table("live_analytics.mart_logistics"), "order_id", "mes_compra")
     assert months == {"untouched": 1, "now_delivered": 4, "moved": 6, "new": 7}
-    people = keyed(spark.table("refreshed_analytics.dim_cliente"), "customer_unique_id", "n_pedidos")
+    people = keyed(spark.table("live_analytics.dim_cliente"), "customer_unique_id", "n_pedidos")
     assert people == {"untouched": 1, "now_delivered": 1, "moved": 2}

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from parcelscope import cli
@@ -51,7 +53,7 @@ def test_the_raw_layer_is_a_faithful_copy_also_after_a_rerun(spark, tiny_dir, cs
     assert_same_rows(first, second)
     for name in RAW_SCHEMAS:
         exported = RawFolder(spark, tiny_dir)[name].replace("", None)
-        assert sorted(rows(spark.table(f"raw.{name}")), key=repr) == sorted(rows(exported), key=repr)
+        assert Counter(rows(spark.table(f"raw.{name}"))) == Counter(rows(exported))
 
 
 def test_a_rebuild_after_a_stop_equals_a_clean_one(spark, tiny_dir, csv_dir, tmp_path, monkeypatch):
@@ -69,7 +71,8 @@ def test_a_rebuild_after_a_stop_equals_a_clean_one(spark, tiny_dir, csv_dir, tmp
 
     receipt = jobs.warehouse_rebuild(spark, csv_dir, tmp_path).collect()
     assert len(receipt) == 23 and all(row.checks_passed for row in receipt)
-    assert all(spark.table(f"{row.layer}.{row.table_name}").count() == row.n_rows for row in receipt)
+    for layer, name, n_rows, _ in receipt:
+        assert spark.table(f"{layer}.{name}").count() == n_rows
     assert_published(spark, tiny_dir)
 
 
@@ -82,7 +85,9 @@ def test_the_steps_also_run_one_command_at_a_time(spark, tiny_dir, csv_dir, tmp_
     assert_published(spark, tiny_dir)
 
     spark.sql("DROP VIEW analytics.mart_logistics")
-    statement = "SELECT rota FROM analytics.mart_logistics JOIN dashboard.fact_orders USING (order_id)"
+    statement = (
+        "SELECT rota FROM analytics.mart_logistics JOIN dashboard.fact_orders USING (order_id)"
+    )
     assert cli.main(["sql", root, statement, "--output", str(tmp_path / "out")]) == 0
     orders = spark.table("analytics.fact_orders").count()
     assert spark.read.parquet(str(tmp_path / "out")).count() == orders

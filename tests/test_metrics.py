@@ -53,7 +53,7 @@ def sample_star(spark, tiny_dir):
     ],
 )
 def test_filters_hold_together_and_lists_mean_any(star, filters, expected):
-    assert "".join(sorted(row.order_id for row in slice_orders(star, filters).collect())) == expected
+    assert sorted(row.order_id for row in slice_orders(star, filters).collect()) == list(expected)
     coverage = metrics(star, ["orders", "total_orders", "selection_coverage"], filters=filters)
     assert only(coverage) == (len(expected), 5, len(expected) / 5)
 
@@ -123,7 +123,8 @@ def test_a_mixed_group_has_no_colour(star):
 
 
 def test_a_given_dimension_is_used_instead_of_the_default(star):
-    custom = Star(star.fact, {"dim_pagamento": dimensions.dim_payment(star.fact, {"boleto": "Slip"})})
+    payments = dimensions.dim_payment(star.fact, {"boleto": "Slip"})
+    custom = Star(star.fact, {"dim_pagamento": payments})
     labels = keyed(join_star(custom, ["descricao"]), "order_id", "descricao")
     assert labels == dict.fromkeys("abcd", "Slip") | {"e": None}
 

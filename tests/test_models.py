@@ -40,7 +40,8 @@ def test_effects_on_the_sample_tables_are_the_optimum(spark, data_dir):
 
 def test_effects_with_a_dominant_pair_islands_and_nulls(spark, either_size):
     shipments = [("hot", 1, 9.0)] * 3_000 + [("island", 9, 40.0)] * 500
-    shipments += [("hot", 2, 1.0), ("b", 2, -3.0), ("b", 3, 8.0), (None, 1, 99.0), ("b", None, 99.0)]
+    shipments += [("hot", 2, 1.0), ("b", 2, -3.0), ("b", 3, 8.0)]
+    shipments += [(None, 1, 99.0), ("b", None, 99.0)]
     frame = spark.createDataFrame(shipments, SHIPMENT)
     assert_ridge_optimum(origin_destination_effects(frame), shipments)
     assert origin_destination_effects(frame.limit(0)).isEmpty()
@@ -100,7 +101,8 @@ def test_held_out_orders_are_ranked_well(spark, large_dir, caplog, query, label,
     with caplog.at_level(logging.INFO, "parcelscope"):
         scores = query(spark, large_dir).collect()
     later = f"purchase_ts >= '2018-06-01' AND {label} IS NOT NULL"
-    assert sorted(row[:2] for row in scores) == sorted(fact_rows(large_dir, f"order_id, {label}", later))
+    expected = fact_rows(large_dir, f"order_id, {label}", later)
+    assert sorted(row[:2] for row in scores) == sorted(expected)
     assert all(0 <= row.risk <= 1 and row.predicted == (row.risk >= 0.5) for row in scores)
     assert area_under_roc(scores) >= least_area
     assert "f1" in caplog.text and "roc_auc" in caplog.text

@@ -30,11 +30,12 @@ def untruncated_plans(spark):
 
 @pytest.fixture(scope="module")
 def stored_star(spark, tiny_dir):
-    return Star(loads.load_fact(Warehouse.at(spark, None), RawFolder(spark, tiny_dir))["fact_orders"])
+    analytics = loads.load_fact(Warehouse.at(spark, None), RawFolder(spark, tiny_dir))
+    return Star(analytics["fact_orders"])
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_step_pairs_all_rows_gathers_a_group_or_leaves_the_jvm(spark, tiny_dir, monkeypatch, name):
+def test_no_step_uses_an_operator_that_cannot_scale(spark, tiny_dir, monkeypatch, name):
     frame_class, plans = type(spark.range(0)), []
     write = frame_class.write.fget
 

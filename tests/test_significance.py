@@ -102,7 +102,8 @@ def test_normality_on_a_known_example_and_on_too_little(spark):
     weights = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
     data = [(weight, 1, weight if weight < 170 else None) for weight in weights]
     frame = spark.createDataFrame(data, "known long, constant long, seven long")
-    tests = keyed(significance.normality_test(frame, frame.columns), "variable", "n", "k2", "p_value")
+    result = significance.normality_test(frame, frame.columns)
+    tests = keyed(result, "variable", "n", "k2", "p_value")
     assert tests["known"] == to_six_places((11, 13.034263, 0.001478))
     assert (tests["constant"], tests["seven"]) == ((11, None, None), (7, None, None))
 
@@ -132,7 +133,7 @@ def test_the_four_hypotheses_match_brute_force(spark, data_dir, freights, either
         "H3": (analysis.payment_review_chi_square, "chi2"),
         "H4": (analysis.freight_lead_correlation, "rho"),
     }
-    summary = {row.hypothesis: row for row in analysis.hypothesis_summary(spark, data_dir).collect()}
+    summary = {row[0]: row for row in analysis.hypothesis_summary(spark, data_dir).collect()}
     assert summary.keys() == expected.keys()
     for name, (query, statistic) in alone.items():
         row, single = summary[name], only(query(spark, data_dir))
@@ -142,7 +143,8 @@ def test_the_four_hypotheses_match_brute_force(spark, data_dir, freights, either
 
 
 def test_pairwise_state_tests_match_brute_force(spark, data_dir, freights, either_size):
-    tests = {row[:2]: row for row in analysis.freight_state_pairwise_tests(spark, data_dir).collect()}
+    result = analysis.freight_state_pairwise_tests(spark, data_dir)
+    tests = {row[:2]: row for row in result.collect()}
     assert sorted(tests) == list(combinations(freights, 2))
     for (a, b), test in tests.items():
         u, p = brute_force.mann_whitney(freights[a], freights[b], two_sided=True)

@@ -49,7 +49,8 @@ def test_route_quantiles_are_within_one_percent_of_their_rank(spark, large_dir):
     routes = defaultdict(list)
     for *route, days in fact_rows(large_dir, "uf_seller, uf_cliente, lead_time_dias"):
         routes[tuple(route)].append(float(days))
-    found = {row[:2]: row[2:] for row in rows(analysis.approx_lead_time_quantiles(spark, large_dir))}
+    result = analysis.approx_lead_time_quantiles(spark, large_dir)
+    found = {row[:2]: row[2:] for row in rows(result)}
     assert found.keys() == routes.keys()
     for route, (n, *estimates) in found.items():
         days = sorted(routes[route])

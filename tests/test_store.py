@@ -1,6 +1,7 @@
 import pytest
 
-from parcelscope.sources.scratch import materialize
+from parcelscope.sources import files
+from parcelscope.sources.scratch import materialize, scratch_scope
 from parcelscope.sources.store import TableStore
 from tests.support import rows
 
@@ -60,12 +61,13 @@ def test_the_second_of_two_writers_is_refused(spark, reopen):
     assert ids(reopen()["t"]) == [0]
 
 
-def test_only_folders_of_old_releases_are_unused(spark, reopen):
+def test_old_releases_are_unused_but_a_running_load_is_not(spark, reopen):
     store, folders = reopen(), []
     for number in range(3):
         store.write("t", numbers(spark, number, number + 1))
         store.publish()
         folders.append(store["t"].inputFiles()[0].split("/")[-2])
+    store.write("t", numbers(spark, 8, 9))
     assert [path.split("/")[-1] for path in reopen().unused_folders(keep_releases=2)] == folders[:1]
 
 
@@ -74,6 +76,15 @@ def test_a_missing_table_is_named(reopen):
         reopen()["orders"]
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize(spark.range(2)).inputFiles()[0]
+        assert files.find(spark, inside)
+    after = materialize(spark.range(3))
+    assert (before.count(), files.find(spark, inside), after.count()) == (1, [], 3)
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     written = materialize(spark.range(3)).inputFiles()
