@@ -5,18 +5,23 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from parcelscope.operators.quality import QualityError, fact_checks, quality_gate
+from parcelscope.operators.quality import fact_checks, quality_gate
 from parcelscope.operators.star import FACT
-from parcelscope.plans import loads
+from parcelscope.plans import incremental, loads
 from parcelscope.queries import analysis, business, jobs, pages, profiles, tables
 from parcelscope.session import get_spark
 from parcelscope.sources.database import Database
+from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.warehouse import LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Failures whose message says it all: a failed check, a missing table, path or setting, a bad value.
+EXPECTED_ERRORS = (AnalysisException, LookupError, OSError, RuntimeError, ValueError)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
     for module in (tables, business, pages, profiles, analysis, jobs)
@@ -60,6 +65,13 @@ def publish(warehouse: Warehouse) -> None:
     loads.publish_star(warehouse, Database.from_settings(warehouse.spark))
 
 
+def refresh(warehouse: Warehouse, data_dir: str, reviews_since: str) -> None:
+    """Apply a raw folder's order updates, and its reviews from a day on, to the stored star."""
+    incremental.catch_up(
+        warehouse.layer("analytics"), RawFolder(warehouse.spark, data_dir), reviews_since
+    )
+
+
 def check(warehouse: Warehouse) -> None:
     """Fail if the stored fact fails a quality check."""
     quality_gate(warehouse.layer("analytics")[FACT], fact_checks())
@@ -78,9 +90,12 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
-def query(name: str, data_dir: str) -> DataFrame:
-    """Run a ready-made query on a folder of raw tables."""
-    return QUERIES[name](get_spark(), data_dir)
+def query(name: str, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run a ready-made query on raw tables. Jobs and streams keep their tables in --target."""
+    if target and "target" not in inspect.signature(QUERIES[name]).parameters:
+        raise ValueError(f"{name} keeps no tables; use --output to store its result")
+    options = {"target": target} if target else {}
+    return QUERIES[name](get_spark(), data_dir, **options)
 
 
 def queries() -> None:
@@ -89,19 +104,21 @@ def queries() -> None:
         print(f"{name:32} {function.__doc__}")
 
 
-LOAD_COMMANDS = (rebuild, ingest, staging, analytics, dimensions, dashboard, publish)
+LOAD_COMMANDS = (rebuild, ingest, staging, analytics, dimensions, dashboard, publish, refresh)
 READ_COMMANDS = (check, unused, sql, query, queries)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parcelscope")
+    parser.add_argument("--traceback", action="store_true", help="show where an error arose")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*LOAD_COMMANDS, *READ_COMMANDS):
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
         subparser.set_defaults(command=command, output=None, rows=50)
-        for argument in inspect.signature(command).parameters:
-            choices = QUERIES if argument == "name" else None
-            subparser.add_argument(argument, metavar=argument.upper(), choices=choices)
+        for name, parameter in inspect.signature(command).parameters.items():
+            flag = name if parameter.default is parameter.empty else f"--{name}"
+            choices = QUERIES if name == "name" else None
+            subparser.add_argument(flag, metavar=name.upper(), choices=choices)
         if command in (sql, query):
             subparser.add_argument("--output", help="write the result to this new Parquet folder")
             subparser.add_argument("--rows", type=int, default=50, help="rows to show otherwise")
@@ -111,15 +128,16 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
     arguments = vars(_parser().parse_args(argv))
-    command, output, rows = (arguments.pop(name) for name in ("command", "output", "rows"))
+    command, traceback = arguments.pop("command"), arguments.pop("traceback")
+    output, rows = arguments.pop("output"), arguments.pop("rows")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelscope").setLevel(logging.INFO)
     if "warehouse" in arguments:
         arguments["warehouse"] = Warehouse(get_spark(), arguments["warehouse"])
     try:
         result = command(**arguments)
-    except QualityError as error:
-        log.error("%s", error)
+    except EXPECTED_ERRORS as error:
+        log.error("%s", error, exc_info=traceback)
         return 1
     if output:
         result.write.parquet(output)

@@ -3,6 +3,8 @@
 Nothing here depends on the session's time zone or locale.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def parse_time(text: ColumnLike) -> Column:
 
 def midnight(day: str) -> Column:
     """The start of a day given as ``yyyy-MM-dd``."""
-    return F.lit(day).cast("timestamp_ntz")
+    return F.lit(date.fromisoformat(day).isoformat()).cast("timestamp_ntz")
 
 
 def epoch_seconds(moment: ColumnLike) -> Column:

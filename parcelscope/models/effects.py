@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators.frames import stack
-from parcelscope.operators.joins import is_small, lookup_join
+from parcelscope.operators.joins import is_small, lookup_join, shuffle_partitions
+from parcelscope.sources.files import input_bytes
 from parcelscope.sources.scratch import materialize
 
 MAX_STEPS = 500
+LEAST_BYTES_PER_TASK = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,12 @@ class _Lanes:
 
 
 def origin_destination_effects(
-    orders: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8
+    orders: DataFrame, penalty: float = 10.0, tolerance: float = 1e-7
 ) -> DataFrame:
     """The mean lead time plus the effect of each principal seller and each postal prefix.
 
     ``penalty`` pulls members with few orders towards the mean, like that many average orders.
-    The fit ends when no destination's equation is off by more than ``tolerance`` days.
+    Every effect is within ``tolerance`` days of the optimum.
     """
     ends = {"seller_principal_id": "seller", "customer_zip_prefix": "destination"}
     totals = materialize(
@@ -97,7 +99,8 @@ def _destination_effects(lanes: _Lanes, tolerance: float) -> DataFrame:
     # A seller has at most one lane per destination, so few destinations mean that no seller is too
     # large for a task. The lanes are then grouped by seller once, and no step shuffles them again.
     narrow = lanes.rows.select("seller", "destination", "n")
-    grouped = narrow.repartition("seller").sortWithinPartitions("seller").cache()
+    tasks = min(shuffle_partitions(narrow), 1 + input_bytes(narrow) // LEAST_BYTES_PER_TASK)
+    grouped = narrow.repartition(tasks, "seller").sortWithinPartitions("seller").cache()
     try:
         return _conjugate_gradients(_Lanes(grouped, lanes.penalty, True), start, tolerance)
     finally:
@@ -117,12 +120,13 @@ def _conjugate_gradients(lanes: _Lanes, start: DataFrame, tolerance: float) -> D
         )
         # The next residual's size follows from these sums too, which saves a pass per step.
         worst, residual_size, curvature, response_size = state.agg(
-            F.max(F.abs(residual) / weight),
+            F.max(F.abs(residual)),
             F.sum(residual * residual / weight),
             F.sum(direction * response),
             F.sum(response * response / weight),
         ).first()
-        if worst is None or worst <= tolerance:
+        # Each equation's diagonal exceeds the rest of it by the penalty, which bounds the error.
+        if worst is None or worst / lanes.penalty <= tolerance:
             return state
         step = residual_size / curvature
         momentum = max(step * response_size / curvature - 1, 0.0)

@@ -1,10 +1,10 @@
 """Keeping the orders and the fact current between full loads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.times import epoch_seconds, parse_time
-from parcelscope.operators.changes import KEY, differences
+from parcelscope.functions.times import epoch_seconds, midnight, parse_time
+from parcelscope.operators.changes import KEY, current_orders, differences
 from parcelscope.operators.fact import fact_orders
 from parcelscope.operators.joins import restrict, restrict_details
 from parcelscope.operators.staging import Staging
@@ -12,7 +12,7 @@ from parcelscope.operators.star import DIMENSIONS, FACT
 from parcelscope.plans.loads import write_dimensions
 from parcelscope.plans.upserts import MONTH, apply_changes, month_partition, stored_rows, upsert
 from parcelscope.sources.raw import Tables
-from parcelscope.sources.schemas import ORDER_COLUMNS
+from parcelscope.sources.schemas import ORDER_COLUMNS, RAW_SCHEMAS
 from parcelscope.sources.scratch import materialize, scratch_scope
 from parcelscope.sources.store import TableStore
 
@@ -63,6 +63,22 @@ def export_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
     return [updates.where(span == number) for number in range(batches)]
 
 
+def answered_before(day: str) -> Column:
+    """Whether a raw review is known to have been answered before a day."""
+    return F.coalesce(parse_time("review_answer_timestamp") < midnight(day), F.lit(False))
+
+
+def catch_up(
+    store: TableStore, raw: Tables, reviews_since: str, centroids: DataFrame | None = None
+) -> None:
+    """Refresh a stored fact for all order updates in ``raw`` and its reviews from a day on."""
+    updates = raw["raw_order_updates"]
+    new_reviews = raw["raw_order_reviews"].where(~answered_before(reviews_since))
+    current = {name: raw[name] for name in RAW_SCHEMAS}
+    current["raw_orders"] = current_orders(raw["raw_orders"], updates)
+    refresh_fact(store, current, updates.select(KEY).union(new_reviews.select(KEY)), centroids)
+
+
 @scratch_scope()
 def refresh_fact(
     store: TableStore, raw: Tables, affected: DataFrame, centroids: DataFrame | None = None

@@ -7,8 +7,7 @@ scratch space that is cleared when the application ends.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.functions.times import midnight, month_label, parse_time
-from parcelscope.operators.changes import KEY, current_orders
+from parcelscope.functions.times import month_label
 from parcelscope.operators.quality import fact_checks, quality_report
 from parcelscope.operators.staging import Staging
 from parcelscope.operators.star import DIMENSIONS, FACT, Star, order_dimension_attributes
@@ -107,19 +106,15 @@ def fact_incremental_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: str = "2018-08-01"
 ) -> DataFrame:
     """Store the fact with the reviews answered before ``as_of``, then catch up on all changes."""
-    folder = RawFolder(spark, data_dir)
-    raw = {name: folder[name] for name in RAW_SCHEMAS}
-    updates, all_reviews = folder["raw_order_updates"], raw["raw_order_reviews"]
-    answered = parse_time("review_answer_timestamp") < midnight(as_of)
+    raw = RawFolder(spark, data_dir)
+    earlier = {name: raw[name] for name in RAW_SCHEMAS}
+    answered = incremental.answered_before(as_of)
+    earlier["raw_order_reviews"] = raw["raw_order_reviews"].where(answered)
     centroids = materialize(Staging(raw)["geolocation"].drop("uf"))
-
-    earlier = raw | {"raw_order_reviews": all_reviews.where(answered)}
     staging = Staging(earlier, {"geolocation": centroids})
-    analytics = loads.load_fact(Warehouse.at(spark, target), earlier, staging)
 
-    current = raw | {"raw_orders": current_orders(raw["raw_orders"], updates)}
-    affected = updates.select(KEY).union(all_reviews.where(~answered.eqNullSafe(True)).select(KEY))
-    incremental.refresh_fact(analytics, current, affected, centroids)
+    analytics = loads.load_fact(Warehouse.at(spark, target), earlier, staging)
+    incremental.catch_up(analytics, raw, as_of, centroids)
     return analytics[FACT]
 
 

@@ -116,16 +116,17 @@ class TableStore:
             for name, table in tables.items()
             for folder in table.folders
         }
-        return [
-            path
-            for name, table in self._tables.items()
-            for path in self._data_folders(name, "*", table.partition_by)
-            if path not in used and _intended_release(path) <= self._number
-        ]
+        unused = []
+        for name, table in self._tables.items():
+            for load in files.find(self.spark, f"{self.root}/{name}/load=*"):
+                if _intended_release(load) <= self._number:
+                    folders = set(self._data_folders(load, table.partition_by))
+                    unused += sorted(folders - used) if folders & used else [load]
+        return unused
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise KeyError(f"No table {name} has been published under {self.root}")
+            raise LookupError(f"No table {name} has been published under {self.root}")
         return self._tables[name]
 
     def _releases(self, last: int) -> Iterator[tuple[int, dict[str, _Table]]]:
@@ -134,9 +135,8 @@ class TableStore:
             tables = {name: _Table(**table) for name, table in release["tables"].items()}
             yield release["number"], tables
 
-    def _data_folders(self, name: str, load: str, partition_by: Sequence[str]) -> list[str]:
-        levels = "".join(f"/{column}=*" for column in partition_by)
-        return files.find(self.spark, f"{self.root}/{name}/load={load}{levels}")
+    def _data_folders(self, load: str, partition_by: Sequence[str]) -> list[str]:
+        return files.find(self.spark, load + "".join(f"/{column}=*" for column in partition_by))
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         columns, base = self._table(name).columns, f"{self.root}/{name}"
@@ -147,13 +147,14 @@ class TableStore:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*columns)
 
     def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
-        base, load = f"{self.root}/{name}/", f"{self._number + 1}-{uuid.uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(f"{base}load={load}")
-        return [path.removeprefix(base) for path in self._data_folders(name, load, partition_by)]
+        base = f"{self.root}/{name}/"
+        load = f"{base}load={self._number + 1}-{uuid.uuid4().hex}"
+        frame.write.partitionBy(*partition_by).parquet(load)
+        return [path.removeprefix(base) for path in self._data_folders(load, partition_by)]
 
 
-def _intended_release(path: str) -> int:
-    return int(path.rpartition("/load=")[2].partition("-")[0])
+def _intended_release(load: str) -> int:
+    return int(load.rpartition("/load=")[2].partition("-")[0])
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -98,6 +98,12 @@ def test_a_ready_made_query_runs_from_the_command_line(spark, tiny_dir, capsys):
     assert "6-Sáb" in capsys.readouterr().out
 
 
+def test_a_stored_fact_is_refreshed_from_the_command_line(spark, tiny_dir, tmp_path):
+    assert cli.main(["query", "fact_orders", tiny_dir, "--target", str(tmp_path)]) == 0
+    assert cli.main(["refresh", str(tmp_path), tiny_dir, "2018-08-01"]) == 0
+    assert_matches_sql(spark.table("analytics.fact_orders"), tiny_dir, "fact_incremental_refresh")
+
+
 def test_a_fact_that_fails_a_check_is_not_published(spark, market, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     market.order("good")

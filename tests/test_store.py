@@ -71,8 +71,19 @@ def test_old_releases_are_unused_but_a_running_load_is_not(spark, reopen):
     assert [path.split("/")[-1] for path in reopen().unused_folders(keep_releases=2)] == folders[:1]
 
 
+def test_replaced_partitions_and_abandoned_loads_are_unused(spark, reopen):
+    store = reopen()
+    store.write("t", numbers(spark, 0, 2), ["part"])
+    store.publish()
+    reopen().write("t", numbers(spark, 0, 3), ["part"])
+    store.write_partitions("t", numbers(spark, 3, 4), [(0,)])
+    store.publish()
+    unused = [path.split("/")[-1][:6] for path in reopen().unused_folders(keep_releases=1)]
+    assert unused == ["part=0", "load=2"]
+
+
 def test_a_missing_table_is_named(reopen):
-    with pytest.raises(KeyError, match="No table orders"):
+    with pytest.raises(LookupError, match="No table orders"):
         reopen()["orders"]
 
 
