@@ -150,5 +150,8 @@ def _encode(orders: DataFrame, model: RiskModel) -> DataFrame:
             scaled = F.coalesce(F.asinh(F.col(name).cast("double")), F.lit(0.0))
             amounts += [scaled, scaled * scaled, F.col(name).isNull().cast("double")]
     return orders.withColumns(
-        {"levels": F.array(*levels), "amounts": array_to_vector(F.array(*amounts))}
+        {
+            "levels": F.array(*levels).cast("array<string>"),
+            "amounts": array_to_vector(F.array(*amounts).cast("array<double>")),
+        }
     )

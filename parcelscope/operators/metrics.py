@@ -53,6 +53,11 @@ class Breakdown:
     by: Sequence[str] = ()
     filters: Filters = field(default_factory=dict)
 
+    @property
+    def groups_customers(self) -> bool:
+        """Whether it counts customers and its groups are sets of customers."""
+        return bool(self.aggregates(CUSTOMER_MEASURES)) and set(self.by) <= _CUSTOMER_COLUMNS
+
     def aggregates(self, catalogue: Mapping[str, Measure]) -> dict[str, Measure]:
         """The entries of ``catalogue`` that this breakdown needs."""
         return {n: catalogue[n] for n in base_measures(self.measures) if n in catalogue}
@@ -92,11 +97,10 @@ def evaluate(
     parts = list(breakdowns.values())
     wanted = _unique(part.measures for part in parts)
     bases = base_measures(wanted)
-    orders = _order_views(star, parts)
     if any(name in CUSTOMER_MEASURES for name in bases):
-        figures = _aggregate_both_grains(orders, star.customers, parts)
+        figures = _aggregate_both_grains(star, parts)
     else:
-        figures = _aggregate(orders, parts, ORDER_MEASURES)
+        figures = _aggregate(_order_views(star, parts), parts, ORDER_MEASURES)
     if TOTAL_ORDERS in bases:
         figures = figures.withColumn(TOTAL_ORDERS, star.fact.agg(F.count("*")).scalar())
 
@@ -155,9 +159,10 @@ def _aggregate(
     # A blank row, null in every value, makes a group appear without changing its figures.
     totals = [index for index, part in enumerate(parts) if not part.by]
     if totals:
-        copies = copies.unionByName(literal_rows(rows.sparkSession, _NUMBER, totals), True)
+        blanks = literal_rows(rows.sparkSession, _NUMBER, totals)
+        copies = copies.unionByName(blanks, allowMissingColumns=True)
     if required_groups is not None:
-        copies = copies.unionByName(required_groups, True)
+        copies = copies.unionByName(required_groups, allowMissingColumns=True)
 
     keys = {
         name: F.when(number.isin([i for i, p in enumerate(parts) if name in p.by]), F.col(name))
@@ -169,21 +174,17 @@ def _aggregate(
     return groups.where(~only_earlier_orders | number.isin(totals)).drop(_VIEW)
 
 
-def _aggregate_both_grains(
-    orders: DataFrame, customers: DataFrame, parts: Sequence[Breakdown]
-) -> DataFrame:
+def _aggregate_both_grains(star: Star, parts: Sequence[Breakdown]) -> DataFrame:
     """Order measures, each group joined to the customer measures of its customer attributes."""
     customer_parts = [part.for_customers() for part in parts]
     keys = [_NUMBER, *_unique(part.by for part in customer_parts)]
-    people = customers.withColumn(_VIEW, F.lit(View.DESTINATION.value))
-    base = _aggregate(people, customer_parts, CUSTOMER_MEASURES)
+    customers = star.customers.withColumn(_VIEW, F.lit(View.DESTINATION.value))
+    base = _aggregate(customers, customer_parts, CUSTOMER_MEASURES)
+    if all(part.groups_customers and not part.aggregates(ORDER_MEASURES) for part in parts):
+        return base
 
     # A group of customers stays even when the filters leave none of its orders.
-    may_lose_groups = [
-        index
-        for index, part in enumerate(parts)
-        if part.filters and part.aggregates(CUSTOMER_MEASURES) and set(part.by) <= _CUSTOMER_COLUMNS
-    ]
-    required = base.where(F.col(_NUMBER).isin(may_lose_groups)).select(*keys)
-    figures = _aggregate(orders, parts, ORDER_MEASURES, required if may_lose_groups else None)
+    filtered = [index for index, part in enumerate(parts) if part.groups_customers and part.filters]
+    required = base.where(F.col(_NUMBER).isin(filtered)).select(*keys) if filtered else None
+    figures = _aggregate(_order_views(star, parts), parts, ORDER_MEASURES, required)
     return join_groups(figures, base, keys, "left")

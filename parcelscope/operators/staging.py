@@ -59,10 +59,18 @@ def stage_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def stage_geolocation(points: DataFrame) -> DataFrame:
-    """One centroid and state per postal prefix. Repeated and stray points all count."""
-    return points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix")).agg(
-        F.avg("geolocation_lat").alias("lat"),
-        F.avg("geolocation_lng").alias("lng"),
+    """One centroid and the greatest state per postal prefix. Repeated and stray points all count.
+
+    A maximum of text makes Spark sort its input, so the points are first summed up per state.
+    """
+    axes = {"lat": "geolocation_lat", "lng": "geolocation_lng"}
+    prefix = F.col("geolocation_zip_code_prefix").alias("zip_prefix")
+    per_state = points.groupBy(prefix, "geolocation_state").agg(
+        *(F.sum(column).alias(f"{axis}_total") for axis, column in axes.items()),
+        *(F.count(column).alias(f"{axis}_points") for axis, column in axes.items()),
+    )
+    return per_state.groupBy("zip_prefix").agg(
+        *(F.try_divide(F.sum(f"{a}_total"), F.sum(f"{a}_points")).alias(a) for a in axes),
         F.max("geolocation_state").alias("uf"),
     )
 

@@ -18,6 +18,8 @@ SETTINGS_PREFIX = "spark.parcelscope.jdbc."
 SHARD = "read_shard"
 SHARDS = 1024
 
+LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -59,8 +61,7 @@ class Database:
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace all the tables in one transaction, or none of them.
 
-        Rows are loaded into new side tables and counted first, since a task that is retried after
-        its commit inserts its rows twice. Readers see the old tables until the final swap.
+        Rows are loaded into new side tables; readers see the old tables until the final swap.
         """
         load = uuid.uuid4().hex[:8]
         incoming = {name: f"{name}_{load}" for name in tables}
@@ -81,12 +82,17 @@ class Database:
         return reader.options(fetchsize=self.batch_rows, **self.options, **options).load()
 
     def _load(self, name: str, table: DataFrame) -> None:
+        """Fill a side table. A task retried after its commit inserts twice; then start over."""
         sharded = table.withColumn(SHARD, F.pmod(F.hash(table.columns[0]), F.lit(SHARDS)))
         writer = sharded.write.format("jdbc").options(url=self.url, dbtable=name, **self.options)
-        writer.options(numPartitions=self.connections, batchsize=self.batch_rows).save()
-        loaded, expected = self.query(f"SELECT COUNT(*) AS n FROM {name}").first()[0], table.count()
-        if loaded != expected:
-            raise RuntimeError(f"{name} received {loaded} rows instead of {expected}")
+        writer = writer.options(numPartitions=self.connections, batchsize=self.batch_rows)
+        expected = table.count()
+        for _ in range(LOAD_ATTEMPTS):
+            writer.save(mode="overwrite")
+            (loaded,) = self.query(f"SELECT COUNT(*) AS n FROM {name}").first()
+            if loaded == expected:
+                return
+        raise RuntimeError(f"{name} received {loaded} rows instead of {expected}")
 
     def _rename(self, old: str, new: str) -> str:
         if self.url.startswith("jdbc:derby:"):

@@ -149,6 +149,9 @@ class TableStore:
     def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
         base = f"{self.root}/{name}/"
         load = f"{base}load={self._number + 1}-{uuid.uuid4().hex}"
+        if partition_by:
+            # Saves every task writing a small file to every partition; large ones are still split.
+            frame = frame.hint("rebalance", *partition_by)
         frame.write.partitionBy(*partition_by).parquet(load)
         return [path.removeprefix(base) for path in self._data_folders(load, partition_by)]
 

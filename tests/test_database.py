@@ -3,6 +3,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from parcelscope.queries import jobs
@@ -41,6 +42,19 @@ def test_a_failed_load_changes_no_table_and_leaves_none_behind(spark, database):
     assert table_names(database) == before
 
 
+def test_rows_inserted_twice_are_loaded_again(spark, database, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice_once(writer, mode):
+        monkeypatch.undo()
+        save(writer, mode=mode)
+        save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    database.replace_tables({"retried": spark.range(3)})
+    assert sorted(rows(database["retried"])) == [(0,), (1,), (2,)]
+
+
 def test_the_database_comes_from_the_session_settings(spark):
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_settings(spark)

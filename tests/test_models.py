@@ -140,6 +140,18 @@ def test_orders_with_missing_or_unseen_inputs_are_scored(market):
     assert 0 < risks["SP"] < risks["never seen"] == risks["None"] < risks["AM"] < 1
 
 
+def test_an_outcome_that_one_input_decides_still_gives_usable_risks(spark):
+    orders = spark.range(20_000).selectExpr(
+        "string(id) AS order_id",
+        "make_timestamp_ntz(if(id % 7 = 0, 2019, 2017), 1, 1, 0, 0, 0) AS purchase_ts",
+        "id % 1000 AS distancia_km",
+        "int(distancia_km > 900) AS flag_atraso",
+    )
+    scores = risk.score_orders(orders, risk.RiskModel("flag_atraso", ["distancia_km"])).collect()
+    assert all(0 <= row.risk <= 1 for row in scores)
+    assert area_under_roc(scores) > 0.99
+
+
 @pytest.mark.parametrize("delays", [[], [-1, -2], [-1, 1]], ids=["none", "one class", "all alike"])
 def test_a_history_that_teaches_nothing_gives_even_odds(market, delays):
     for number, late in enumerate(delays):
