@@ -9,7 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml.feature import (
+    CountVectorizer,
+    VarianceThresholdSelector,
+    VectorAssembler,
+    VectorSizeHint,
+)
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -149,9 +154,10 @@ def _encode(orders: DataFrame, model: RiskModel) -> DataFrame:
         else:
             scaled = F.coalesce(F.asinh(F.col(name).cast("double")), F.lit(0.0))
             amounts += [scaled, scaled * scaled, F.col(name).isNull().cast("double")]
-    return orders.withColumns(
-        {
-            "levels": F.array(*levels).cast("array<string>"),
-            "amounts": array_to_vector(F.array(*amounts).cast("array<double>")),
-        }
+    encoded = orders.select(
+        "*",
+        F.array(*levels).cast("array<string>").alias("levels"),
+        array_to_vector(F.array(*amounts).cast("array<double>")).alias("amounts"),
     )
+    size = VectorSizeHint(inputCol="amounts", size=len(amounts), handleInvalid="optimistic")
+    return size.transform(encoded)

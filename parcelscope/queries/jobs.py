@@ -77,7 +77,7 @@ def dashboard_model_refresh(
 ) -> DataFrame:
     """Store the star, refresh the dashboard's model, and look up every order's attributes in it."""
     warehouse = Warehouse.at(spark, target)
-    loads.load_analytics(warehouse, RawFolder(spark, data_dir), None, DIMENSIONS, enforce=False)
+    loads.load_fact(warehouse, RawFolder(spark, data_dir), dimensions=DIMENSIONS)
     return order_dimension_attributes(Star.stored(loads.load_dashboard_model(warehouse)))
 
 
@@ -87,7 +87,7 @@ def publish_star_to_database(
     """Store the star, replace it in the configured SQL database, and compare what comes back."""
     database = Database.from_settings(spark, or_embedded=True)
     warehouse = Warehouse.at(spark, target)
-    loads.load_analytics(warehouse, RawFolder(spark, data_dir), None, DIMENSIONS, enforce=False)
+    loads.load_fact(warehouse, RawFolder(spark, data_dir), dimensions=DIMENSIONS)
     return materialize(receipts.database_receipt(loads.publish_star(warehouse, database), database))
 
 

@@ -152,6 +152,12 @@ def test_an_outcome_that_one_input_decides_still_gives_usable_risks(spark):
     assert area_under_roc(scores) > 0.99
 
 
+def test_without_later_orders_there_is_nothing_to_score(market):
+    market.order("late", late=3, state="AM")
+    market.order("punctual")
+    assert risk.score_and_report(market.fact(), risk.LATE_DELIVERY).isEmpty()
+
+
 @pytest.mark.parametrize("delays", [[], [-1, -2], [-1, 1]], ids=["none", "one class", "all alike"])
 def test_a_history_that_teaches_nothing_gives_even_odds(market, delays):
     for number, late in enumerate(delays):
