@@ -133,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelscope").setLevel(logging.INFO)
     if "warehouse" in arguments:
-        arguments["warehouse"] = Warehouse(get_spark(), arguments["warehouse"])
+        arguments["warehouse"] = Warehouse.at(get_spark(), arguments["warehouse"])
     try:
         result = command(**arguments)
     except EXPECTED_ERRORS as error:

@@ -81,6 +81,10 @@ class Star:
             if wanted and table in self.tables:
                 lookup = self.tables[table].select(key, *wanted)
                 orders = lookup_join(orders, lookup, key, "order_id")
+                if table == CALENDAR:
+                    # A date moved on by a quarter can lie beyond the stored calendar's last day.
+                    filled = {n: F.coalesce(n, derive(F.col(key))) for n, derive in wanted.items()}
+                    orders = orders.withColumns(filled)
             elif wanted:
                 orders = dimensions.describe_keys(orders, key, wanted)
         if names := [name for name in missing if name in dimensions.CUSTOMER_ATTRIBUTES]:

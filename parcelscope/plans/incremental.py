@@ -7,8 +7,9 @@ from parcelscope.functions.times import epoch_seconds, midnight, parse_time
 from parcelscope.operators.changes import KEY, current_orders, differences
 from parcelscope.operators.fact import fact_orders
 from parcelscope.operators.joins import restrict, restrict_details
+from parcelscope.operators.quality import fact_checks, quality_gate
 from parcelscope.operators.staging import Staging
-from parcelscope.operators.star import DIMENSIONS, FACT
+from parcelscope.operators.star import FACT
 from parcelscope.plans.loads import write_dimensions
 from parcelscope.plans.upserts import MONTH, apply_changes, month_partition, stored_rows, upsert
 from parcelscope.sources.raw import Tables
@@ -44,8 +45,9 @@ def merge_order_updates(store: TableStore, updates: DataFrame) -> None:
         F.when(F.max("revision") == 0, "kept").when(was_exported, "updated").otherwise("inserted")
     )
     newest = F.max_by(F.struct(*arrivals.columns), "revision").withField("outcome", outcome)
-    if upsert(store, ORDERS, arrivals, newest) is not None:
-        store.publish()
+    with store.all_or_nothing():
+        if upsert(store, ORDERS, arrivals, newest) is not None:
+            store.publish()
 
 
 def stored_orders(store: TableStore) -> DataFrame:
@@ -69,32 +71,46 @@ def answered_before(day: str) -> Column:
 
 
 def catch_up(
-    store: TableStore, raw: Tables, reviews_since: str, centroids: DataFrame | None = None
+    store: TableStore,
+    raw: Tables,
+    reviews_since: str,
+    centroids: DataFrame | None = None,
+    enforce: bool = True,
 ) -> None:
     """Refresh a stored fact for all order updates in ``raw`` and its reviews from a day on."""
     updates = raw["raw_order_updates"]
     new_reviews = raw["raw_order_reviews"].where(~answered_before(reviews_since))
     current = {name: raw[name] for name in RAW_SCHEMAS}
     current["raw_orders"] = current_orders(raw["raw_orders"], updates)
-    refresh_fact(store, current, updates.select(KEY).union(new_reviews.select(KEY)), centroids)
+    affected = updates.select(KEY).union(new_reviews.select(KEY))
+    refresh_fact(store, current, affected, centroids, enforce)
 
 
 @scratch_scope()
 def refresh_fact(
-    store: TableStore, raw: Tables, affected: DataFrame, centroids: DataFrame | None = None
+    store: TableStore,
+    raw: Tables,
+    affected: DataFrame,
+    centroids: DataFrame | None = None,
+    enforce: bool = True,
 ) -> None:
     """Recompute the ``affected`` orders of a stored fact from the current ``raw`` tables.
 
     Orders are inserted, replaced or deleted as a full rebuild would have it, and any dimensions
     stored beside the fact are brought along in the same release. Every input is cut down to the
     affected orders before it is joined. Pass the staged ``centroids`` to skip the points too.
+    Unless ``enforce`` is off, the refreshed fact must pass the quality gate to be published.
     """
     ids = materialize(affected.select(KEY).distinct())
     subset = _tables_of(raw, ids)
     staging = Staging(subset, {} if centroids is None else {"geolocation": centroids})
     changes = differences(stored_rows(store, FACT, ids), fact_orders(subset, staging=staging))
-    if apply_changes(store, FACT, changes) is not None:
-        write_dimensions(store, [name for name in DIMENSIONS if name in store])
+    with store.all_or_nothing():
+        if apply_changes(store, FACT, changes) is None:
+            return
+        if enforce:
+            quality_gate(store[FACT], fact_checks())
+        write_dimensions(store)
         store.publish()
 
 

@@ -114,7 +114,7 @@ def fact_incremental_refresh(
     staging = Staging(earlier, {"geolocation": centroids})
 
     analytics = loads.load_fact(Warehouse.at(spark, target), earlier, staging)
-    incremental.catch_up(analytics, raw, as_of, centroids)
+    incremental.catch_up(analytics, raw, as_of, centroids, enforce=False)
     return analytics[FACT]
 
 
@@ -144,7 +144,7 @@ def stream_satisfaction_by_delivery(
     """Stream the orders and reviews not yet seen into monthly scores by delivery status."""
     raw, store = RawFolder(spark, data_dir), _store(spark, target)
     satisfaction.track_satisfaction(
-        store, raw.stream("raw_orders"), raw.stream("raw_order_reviews"), raw["raw_customers"]
+        store, raw.stream("raw_orders"), raw.stream("raw_order_reviews"), raw
     ).awaitTermination()
     return satisfaction.satisfaction_by_delivery(store)
 

@@ -52,40 +52,49 @@ class Database:
     def __getitem__(self, name: str) -> DataFrame:
         """A table that :meth:`replace_tables` published, read in parallel."""
         bounds = {"partitionColumn": SHARD, "lowerBound": 0, "upperBound": SHARDS}
-        return self._read(dbtable=name, numPartitions=self.connections, **bounds).drop(SHARD)
+        return self._read(dbtable=name, **bounds).drop(SHARD)
 
     def query(self, statement: str) -> DataFrame:
         """The result of a query that the database runs. It comes over one connection."""
         return self._read(query=statement)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all the tables in one transaction, or none of them.
+        """Load the tables under side names, then swap them all in with one transaction.
 
-        Rows are loaded into new side tables; readers see the old tables until the final swap.
+        Where DDL is transactional, as in PostgreSQL, readers see all old tables or all new ones.
+        Elsewhere a swap can fail halfway, so the side tables are kept if it does.
         """
         load = uuid.uuid4().hex[:8]
         incoming = {name: f"{name}_{load}" for name in tables}
         try:
             for name, table in tables.items():
                 self._load(incoming[name], table)
-            with self._transaction() as connection:
-                for name in tables:
-                    _drop_if_exists(connection, name)
-                    connection.createStatement().execute(self._rename(incoming[name], name))
-        finally:
+        except BaseException:
             with self._transaction() as connection:
                 for name in incoming.values():
                     _drop_if_exists(connection, name)
+            raise
+        with self._transaction() as connection:
+            for name in tables:
+                _drop_if_exists(connection, name)
+                connection.createStatement().execute(self._rename(incoming[name], name))
+
+    def _jdbc_options(self, **required: str | int) -> dict[str, str | int]:
+        defaults = {
+            "numPartitions": self.connections,
+            "batchsize": self.batch_rows,
+            "fetchsize": self.batch_rows,
+            "preferTimestampNTZ": "true",
+        }
+        return {**defaults, **self.options, "url": self.url, **required}
 
-    def _read(self, **options: str | int) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True)
-        return reader.options(fetchsize=self.batch_rows, **self.options, **options).load()
+    def _read(self, **required: str | int) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._jdbc_options(**required)).load()
 
     def _load(self, name: str, table: DataFrame) -> None:
         """Fill a side table. A task retried after its commit inserts twice; then start over."""
         sharded = table.withColumn(SHARD, F.pmod(F.hash(table.columns[0]), F.lit(SHARDS)))
-        writer = sharded.write.format("jdbc").options(url=self.url, dbtable=name, **self.options)
-        writer = writer.options(numPartitions=self.connections, batchsize=self.batch_rows)
+        writer = sharded.write.format("jdbc").options(**self._jdbc_options(dbtable=name))
         expected = table.count()
         for _ in range(LOAD_ATTEMPTS):
             writer.save(mode="overwrite")

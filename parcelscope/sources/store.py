@@ -8,9 +8,11 @@ goes to a new folder, and one small file, created last, says which folders are c
 """
 
 import json
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,7 @@ class TableStore:
         self.spark = spark
         self.root = files.qualify(spark, str(root))
         self._number, self._tables = next(self._releases(last=1), (0, {}))
+        self._lock = threading.RLock()
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
@@ -63,7 +66,8 @@ class TableStore:
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Start an empty table, unless it exists."""
-        self._tables.setdefault(name, _Table(_column_types(schema), partition_by))
+        with self._lock:
+            self._tables.setdefault(name, _Table(_column_types(schema), partition_by))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table. Partition columns must be whole numbers and never null."""
@@ -91,6 +95,18 @@ class TableStore:
         )
         self._number = number
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """Forget a block's writes if it fails before publishing them. Blocks take turns."""
+        with self._lock:
+            number, tables = self._number, dict(self._tables)
+            try:
+                yield
+            except BaseException:
+                if self._number == number:
+                    self._tables = tables
+                raise
+
     def select_statement(self, name: str) -> str:
         """SQL that reads the table's current files, to define a view with."""
         table, conditions = self._table(name), defaultdict(list)

@@ -1,6 +1,7 @@
 """A warehouse folder whose layers can also be queried by name in Spark SQL."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,10 @@ from parcelscope.sources.scratch import scratch_folder
 from parcelscope.sources.store import TableStore
 
 LAYERS = ("raw", "staging", "analytics", "dashboard")
+PREFIX_SETTING = "spark.parcelscope.catalogPrefix"
+
+# Every trial run takes over the names with this prefix.
+TRIAL_PREFIX = "trial_"
 
 
 class Layer(TableStore):
@@ -20,12 +25,13 @@ class Layer(TableStore):
 
     def publish(self) -> None:
         """Make all writes current, then point the catalog at them."""
+        self._claim_database()
         super().publish()
         self.register()
 
     def register(self) -> None:
         """Create the database if it is missing and (re)define a name for every table."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+        self._claim_database()
         map_concurrently(
             self.spark, lambda name: self.define_view(name, self.select_statement(name)), self
         )
@@ -42,6 +48,15 @@ class Layer(TableStore):
         """A published table or view, read through the catalog as a SQL user would."""
         return self.spark.table(self.sql_name(name))
 
+    def _claim_database(self) -> None:
+        """Create the database, but never repoint the names of another warehouse."""
+        # Its location holds no data, since dropping a database removes that folder.
+        home = f"{self.root}/_catalog"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{home}'")
+        owner = unquote(self.spark.catalog.getDatabase(f"`{self.database}`").locationUri)
+        if owner != home and not self.database.startswith(TRIAL_PREFIX):
+            raise ValueError(f"Database {self.database} belongs to {owner}; set {PREFIX_SETTING}")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -54,7 +69,9 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
         """The warehouse under ``root``, or a trial one that ends with the application."""
-        return cls(spark, str(root)) if root else cls(spark, scratch_folder(spark), "trial_")
+        if root is None:
+            return cls(spark, scratch_folder(spark), TRIAL_PREFIX)
+        return cls(spark, str(root), spark.conf.get(PREFIX_SETTING, ""))
 
     def layer(self, name: str) -> Layer:
         """Open a layer as it was last published."""

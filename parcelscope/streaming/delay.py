@@ -16,16 +16,13 @@ TABLE = "monthly_delay"
 
 
 def track_monthly_delay(
-    store: TableStore,
-    orders: DataFrame,
-    customers: DataFrame,
-    every: str | None = None,
-    past_orders: DataFrame | None = None,
+    store: TableStore, orders: DataFrame, customers: DataFrame, past_orders: DataFrame | None = None
 ) -> StreamingQuery:
-    """Aggregate a stream of raw orders, in which each order comes once.
+    """Catch up on a stream of raw orders, in which each order comes once, and stop.
 
-    Spark's own state holds one row per month and state, so it stays tiny however long the stream
-    runs. ``past_orders`` show which customers are frequent enough to need spreading in the join.
+    Run it on a schedule: a query that kept running would never see customers added after its
+    start. Spark's own state holds one row per month and state, so it stays tiny. ``past_orders``
+    show which customers are frequent enough to need spreading in the join.
     """
     delivered = delivery_outcomes(stage_orders(orders))
     states = stage_customers(customers).select("customer_id", "uf_cliente")
@@ -45,7 +42,7 @@ def track_monthly_delay(
         store.write(TABLE, all_figures)
         store.publish()
 
-    return start_into(store, TABLE, figures, apply_batch, every, mode="complete")
+    return start_into(store, TABLE, figures, apply_batch, mode="complete")
 
 
 def monthly_delay(store: TableStore) -> DataFrame:

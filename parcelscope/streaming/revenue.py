@@ -41,9 +41,10 @@ def track_revenue_at_risk(
     if LEDGER not in store:
         orders = raw["raw_orders"].withColumn("revision", F.lit(0).cast("long"))
         entries = _entries(orders, raw["raw_customers"], raw["raw_order_payments"])
-        store.write(LEDGER, entries, [MONTH])
-        store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
-        _book(store, store[LEDGER].withColumn("sign", F.lit(1)))
+        with store.all_or_nothing():
+            store.write(LEDGER, entries, [MONTH])
+            store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
+            _book(store, store[LEDGER].withColumn("sign", F.lit(1)))
 
     def apply_batch(batch: DataFrame) -> None:
         orders = materialize(latest_revisions(batch))

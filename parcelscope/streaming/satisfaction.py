@@ -17,6 +17,7 @@ from parcelscope.operators.fact import delivered_orders, late_flag
 from parcelscope.operators.joins import lookup_join, restrict
 from parcelscope.operators.staging import dated_reviews, review_rank, stage_orders
 from parcelscope.plans.upserts import MONTH, month_partition, upsert
+from parcelscope.sources.raw import Tables
 from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
 from parcelscope.streaming.sink import start_into
@@ -37,13 +38,12 @@ _TABLE_SCHEMA = (
 
 
 def track_satisfaction(
-    store: TableStore,
-    orders: DataFrame,
-    reviews: DataFrame,
-    customers: DataFrame,
-    every: str | None = None,
+    store: TableStore, orders: DataFrame, reviews: DataFrame, raw: Tables, every: str | None = None
 ) -> StreamingQuery:
-    """Match streams of raw orders and raw reviews, counting orders of known ``customers``."""
+    """Match streams of raw orders and raw reviews.
+
+    An order counts if its customer is in ``raw`` when it arrives; that is read anew for each batch.
+    """
     deliveries = delivered_orders(stage_orders(orders)).select(
         KEY,
         "customer_id",
@@ -53,7 +53,7 @@ def track_satisfaction(
     events = deliveries.unionByName(dated_reviews(reviews), allowMissingColumns=True)
     store.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA), [MONTH])
     store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
-    return start_into(store, TABLE, events, lambda batch: _apply(store, batch, customers), every)
+    return start_into(store, TABLE, events, lambda batch: _apply(store, batch, raw), every)
 
 
 def satisfaction_by_delivery(store: TableStore) -> DataFrame:
@@ -61,11 +61,11 @@ def satisfaction_by_delivery(store: TableStore) -> DataFrame:
     return store[TABLE].drop("score_total", "bad_reviews")
 
 
-def _apply(store: TableStore, events: DataFrame, customers: DataFrame) -> None:
+def _apply(store: TableStore, events: DataFrame, raw: Tables) -> None:
     events = materialize(events)
     is_review = F.col("review_id").isNotNull()
     deliveries = events.where(~is_review)
-    known = restrict(customers.select("customer_id"), deliveries, "customer_id")
+    known = restrict(raw["raw_customers"].select("customer_id"), deliveries, "customer_id")
     counted = lookup_join(deliveries, known, "customer_id", KEY, "left_semi")
     arrivals = counted.unionByName(events.where(is_review)).drop("customer_id")
 

@@ -24,7 +24,7 @@ def start_into(
     """
 
     def run(batch: DataFrame, _number: int) -> None:
-        with scratch_scope():
+        with store.all_or_nothing(), scratch_scope():
             apply_batch(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -81,7 +81,8 @@ class Marketplace:
                 folder = self.folder / f"{name}.parquet"
                 folder.mkdir(parents=True, exist_ok=True)
                 table = pa.Table.from_pylist(self._pending.pop(name, []), to_arrow_schema(schema))
-                pq.write_table(table, folder / f"part-{self._saves}.parquet")
+                pq.write_table(table, folder / "_unfinished")
+                (folder / "_unfinished").rename(folder / f"part-{self._saves}.parquet")
         self._saves += 1
         return RawFolder(self.spark, self.folder)
 

@@ -55,6 +55,12 @@ def test_rows_inserted_twice_are_loaded_again(spark, database, monkeypatch):
     assert sorted(rows(database["retried"])) == [(0,), (1,), (2,)]
 
 
+def test_given_options_replace_the_defaults(spark, database):
+    tuned = Database(spark, database.url, {"fetchsize": "5", "numPartitions": "2"})
+    tuned.replace_tables({"tuned": spark.range(20)})
+    assert (tuned["tuned"].count(), tuned["tuned"].rdd.getNumPartitions()) == (20, 2)
+
+
 def test_the_database_comes_from_the_session_settings(spark):
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_settings(spark)

@@ -1,6 +1,7 @@
 import pytest
 
 from parcelscope.operators.changes import current_orders
+from parcelscope.operators.quality import QualityError
 from parcelscope.operators.star import DIMENSIONS
 from parcelscope.plans import incremental, loads
 from parcelscope.sources.schemas import RAW_SCHEMAS
@@ -63,6 +64,16 @@ def test_batches_cover_every_update_once(raw):
     assert [batch.count() for batch in incremental.export_batches(updates, 3)] == [4, 0, 3]
 
 
+def test_a_refresh_that_spoils_the_fact_is_not_published(spark, market, tmp_path):
+    market.order("fine")
+    market.update("fine", 1, late=-30)
+    analytics = loads.load_fact(Warehouse(spark, tmp_path / "warehouse", "gated_"), market.save())
+    with pytest.raises(QualityError):
+        incremental.catch_up(analytics, market.save(), "2018-01-01")
+    for fact in (analytics["fact_orders"], analytics.relation("fact_orders")):
+        assert rows(fact, "lead_time_dias") == [(15,)]
+
+
 def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, raw, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path / "warehouse", "live_")
     loads.load_analytics(warehouse, raw, dimensions=DIMENSIONS)

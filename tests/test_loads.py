@@ -10,7 +10,7 @@ from parcelscope.sources.csv_exports import write_export
 from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.schemas import RAW_SCHEMAS
 from parcelscope.sources.store import TableStore
-from parcelscope.sources.warehouse import Warehouse
+from parcelscope.sources.warehouse import LAYERS, Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, only, rows
 
 # The published relations, with the statement that each must equal.
@@ -43,6 +43,12 @@ def assert_published(spark, raw_folder):
         assert_matches_sql(spark.sql(f"SELECT * FROM {relation}"), raw_folder, statement)
 
 
+@pytest.fixture(autouse=True)
+def empty_catalog(spark):
+    for layer in LAYERS:
+        spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
+
+
 @pytest.fixture(scope="module")
 def csv_dir(spark, tiny_dir, tmp_path_factory):
     return export(RawFolder(spark, tiny_dir), tmp_path_factory.mktemp("csv"))
@@ -84,7 +90,7 @@ def test_the_steps_also_run_one_command_at_a_time(spark, tiny_dir, csv_dir, tmp_
     assert capsys.readouterr().out == ""
     assert_published(spark, tiny_dir)
 
-    spark.sql("DROP VIEW analytics.mart_logistics")
+    spark.sql("DROP DATABASE analytics CASCADE")
     statement = (
         "SELECT rota FROM analytics.mart_logistics JOIN dashboard.fact_orders USING (order_id)"
     )
@@ -121,6 +127,26 @@ def test_a_fact_that_fails_a_check_is_not_published(spark, market, tmp_path):
     assert cli.main(["check", warehouse.root]) == 1
 
 
+def test_a_new_fact_brings_the_stored_dimensions_along(spark, market, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a warehouse"))
+    market.order("first")
+    loads.load_fact(warehouse, market.save(), dimensions=["dim_cliente"])
+    market.order("second")
+    loads.load_analytics(warehouse, market.save())
+    assert spark.table("analytics.dim_cliente").count() == 2
+
+
+def test_a_second_warehouse_cannot_take_over_the_names_of_the_first(spark, market, tmp_path):
+    market.order("only")
+    raw = market.save()
+    loads.load_staging(Warehouse(spark, tmp_path / "first"), raw)
+    with pytest.raises(ValueError, match="belongs to .*first"):
+        loads.load_staging(Warehouse(spark, tmp_path / "second"), raw)
+    loads.load_staging(Warehouse(spark, tmp_path / "second", "second_"), raw)
+    assert "/first/" in spark.table("staging.orders").inputFiles()[0]
+    assert "/second/" in spark.table("second_staging.orders").inputFiles()[0]
+
+
 def test_an_incomplete_export_is_refused(spark, tmp_path):
     (tmp_path / "raw_orders.csv").touch()
     with pytest.raises(FileNotFoundError, match="raw_order_items"):

@@ -81,6 +81,13 @@ def test_earlier_dates_are_read_even_outside_the_filter(star):
     assert earlier_score({"ano_mes": "2017-06", "uf_cliente": "BA"}) is None
 
 
+def test_a_stored_calendar_does_not_cut_the_previous_quarter_short(star):
+    fact = star.fact.where("mes_compra <= 6")
+    stored = Star(fact, {"dim_date": dimensions.dim_date(fact)})
+    quarters = dashboard.quarter_over_quarter(stored)
+    assert keyed(quarters, "ano_trimestre", "avg_score_prev_quarter")["2017-T2"] == 3.0
+
+
 def test_geography_serves_as_destination_and_as_origin(star):
     regions = metrics(star, ["orders", "origin_orders", "origin_late_rate"], ["regiao"])
     assert keyed(regions, "regiao", "orders", "origin_orders", "origin_late_rate") == {

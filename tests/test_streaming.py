@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from parcelscope.queries import jobs
 from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.store import TableStore
-from parcelscope.streaming import reviews
+from parcelscope.streaming import revenue, reviews, satisfaction
 from tests.support import assert_matches_sql, rows
 
 STREAMS = [
@@ -90,6 +90,51 @@ def test_withdrawn_revenue_is_unknown_again_and_empty_quarters_vanish(market, ca
     ]
 
 
+def test_a_failed_batch_is_replayed_in_full_on_the_same_store(spark, market, tmp_path, monkeypatch):
+    store = TableStore(spark, tmp_path / "tables")
+
+    def run():
+        raw = market.save()
+        updates = raw.stream("raw_order_updates")
+        revenue.track_revenue_at_risk(store, updates, raw).awaitTermination()
+
+    def stop_between_ledger_and_figures(*_):
+        raise InterruptedError
+
+    first_wave(market)
+    run()
+    second_wave(market)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TableStore, "write", stop_between_ledger_and_figures)
+        run()
+    run()
+    assert_matches_sql(revenue.revenue_at_risk(store), market.folder, "stream_revenue_at_risk")
+
+
+def test_running_streams_share_a_store_and_see_new_customers(spark, market, tmp_path):
+    first_wave(market)
+    raw, store = market.save(), TableStore(spark, tmp_path / "tables")
+    orders, scores = raw.stream("raw_orders"), raw.stream("raw_order_reviews")
+    running = [
+        satisfaction.track_satisfaction(store, orders, scores, raw, "1 second"),
+        reviews.track_latest_review(store, scores, "1 second"),
+    ]
+    for query in running:
+        query.processAllAvailable()
+    market.add("raw_customers", "newcomer", "newcomer")
+    market.save()
+    market.order("new", "2018-08-01", score=3, customer_id="newcomer")
+    market.save()
+    for query in running:
+        query.processAllAvailable()
+        query.stop()
+
+    published = TableStore(spark, tmp_path / "tables")
+    figures = satisfaction.satisfaction_by_delivery(published)
+    assert_matches_sql(figures, market.folder, "stream_satisfaction_by_delivery")
+    assert_matches_sql(reviews.latest_review(published), market.folder, "stream_latest_review")
+
+
 def test_a_backlog_gives_the_same_table_in_several_batches(spark, tiny_dir, tmp_path):
     backlog = RawFolder(spark, tiny_dir)["raw_order_reviews"].repartition(3)
     backlog.write.parquet(str(tmp_path / "raw_order_reviews.parquet"))
