@@ -25,7 +25,9 @@ def parse_time(text: ColumnLike) -> Column:
 
 def midnight(day: str) -> Column:
     """The start of a day given as ``yyyy-MM-dd``."""
-    return F.lit(date.fromisoformat(day).isoformat()).cast("timestamp_ntz")
+    if date.fromisoformat(day).isoformat() != day:
+        raise ValueError(f"Write the day {day!r} as yyyy-MM-dd")
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def epoch_seconds(moment: ColumnLike) -> Column:

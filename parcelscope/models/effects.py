@@ -68,7 +68,8 @@ def origin_destination_effects(
         .agg(F.count("*").alias("n"), F.sum("lead_time_dias").cast("double").alias("days"))
     )
     mean = totals.agg(F.try_divide(F.sum("days"), F.sum("n"))).first()[0] or 0.0
-    lanes = _Lanes(totals.withColumn("surplus", F.col("days") - F.col("n") * mean), penalty)
+    surplus = F.col("days") - F.col("n") * mean
+    lanes = _Lanes(totals.withColumn("surplus", surplus).drop("days"), penalty)
 
     destinations = _destination_effects(lanes, tolerance)
     unexplained = F.sum(F.col("surplus") - F.col("n") * F.col("effect"))
@@ -87,30 +88,32 @@ def origin_destination_effects(
 
 def _destination_effects(lanes: _Lanes, tolerance: float) -> DataFrame:
     """Each destination's ``orders`` and ``effect``."""
-    start = materialize(
-        lanes.rows.groupBy("destination")
-        .agg(F.sum("n").alias("orders"), F.sum("surplus").alias("surplus"))
-        .join(lanes.absorbed(lanes.rows, F.col("surplus")), "destination")
-        .select("destination", "orders", (F.col("surplus") - F.col("absorbed")).alias("residual"))
+    destinations = materialize(
+        lanes.rows.groupBy("destination").agg(
+            F.sum("n").alias("orders"), F.sum("surplus").alias("surplus")
+        )
     )
-    if not is_small(start):
-        return _conjugate_gradients(lanes, start, tolerance)
+    if not is_small(destinations):
+        return _conjugate_gradients(lanes, destinations, tolerance)
 
     # A seller has at most one lane per destination, so few destinations mean that no seller is too
     # large for a task. The lanes are then grouped by seller once, and no step shuffles them again.
-    narrow = lanes.rows.select("seller", "destination", "n")
-    tasks = min(shuffle_partitions(narrow), 1 + input_bytes(narrow) // LEAST_BYTES_PER_TASK)
-    grouped = narrow.repartition(tasks, "seller").sortWithinPartitions("seller").cache()
+    tasks = min(shuffle_partitions(lanes.rows), 1 + input_bytes(lanes.rows) // LEAST_BYTES_PER_TASK)
+    grouped = lanes.rows.repartition(tasks, "seller").sortWithinPartitions("seller").cache()
     try:
-        return _conjugate_gradients(_Lanes(grouped, lanes.penalty, True), start, tolerance)
+        return _conjugate_gradients(_Lanes(grouped, lanes.penalty, True), destinations, tolerance)
     finally:
         grouped.unpersist()
 
 
-def _conjugate_gradients(lanes: _Lanes, start: DataFrame, tolerance: float) -> DataFrame:
+def _conjugate_gradients(lanes: _Lanes, destinations: DataFrame, tolerance: float) -> DataFrame:
     weight = F.col("orders") + lanes.penalty
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
-    state = start.withColumns({"effect": F.lit(0.0), "direction": residual / weight})
+    state = materialize(
+        destinations.join(lanes.absorbed(lanes.rows, F.col("surplus")), "destination")
+        .select("destination", "orders", (F.col("surplus") - F.col("absorbed")).alias("residual"))
+        .withColumns({"effect": F.lit(0.0), "direction": residual / weight})
+    )
     for _ in range(MAX_STEPS):
         moved = lanes.with_destination(state, "direction")
         state = materialize(

@@ -152,7 +152,8 @@ def dim_customer(fact: DataFrame) -> DataFrame:
         figures.append(score.cast(TWO_PLACES).alias("nota_media"))
     if "valor_pago" in fact.columns:
         figures.append(F.sum("valor_pago").cast(TWO_PLACES).alias("valor_total"))
-    customers = fact.groupBy("customer_unique_id").agg(*figures)
+    known = fact.where(F.col("customer_unique_id").isNotNull())
+    customers = known.groupBy("customer_unique_id").agg(*figures)
     return enrich_customers(customers.withColumn("recorrente", labels.flag(F.col("n_pedidos") > 1)))
 
 

@@ -10,7 +10,7 @@ from parcelscope.functions.labels import bad_review_flag, flag
 from parcelscope.functions.times import days_between, midnight, weekday_number
 from parcelscope.operators.joins import is_small, lookup_join
 from parcelscope.operators.rollups import rollup_items, rollup_payments
-from parcelscope.operators.staging import Staging
+from parcelscope.operators.staging import Staging, stage_orders
 from parcelscope.sources.raw import Tables
 from parcelscope.sources.scratch import materialize
 
@@ -123,7 +123,10 @@ def fact_orders(
     The three joins on ``order_id`` are adjacent, so they share one shuffle of the orders and
     take each rollup as its aggregation left it.
     """
-    staging = Staging(raw) if staging is None else staging
+    if staging is None:
+        # Valid times sort like their text, and a filter on the text lets Parquet skip old orders.
+        recent = raw["raw_orders"].where(F.col("order_purchase_timestamp") >= since)
+        staging = Staging(raw, {"orders": stage_orders(recent)})
 
     def wants(names: Collection[str]) -> bool:
         return any(column in names for column in columns)

@@ -95,7 +95,7 @@ def lookup_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     sampled = rows if keys_like is None else keys_like
-    hot = [] if sampled.isStreaming else hot_keys(sampled, key)
+    hot = [] if sampled.isStreaming or is_small(rows) else hot_keys(sampled, key)
     return salted_join(rows, lookup, key, hot, spread_by, how)
 
 

@@ -11,24 +11,32 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # These only affect speed: every job gives the same result in a session without them.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. Leave ``master`` unset under ``spark-submit``."""
-    options = SETTINGS | dict(settings or {})
+    """The active session, or a new one. Leave ``master`` unset under ``spark-submit``.
+
+    The default settings give way to any that the cluster or the caller has chosen.
+    """
+    options = STARTUP_SETTINGS | dict(settings or {})
     builder = SparkSession.builder.appName("parcelscope").config(map=options)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark
 
 
 def map_concurrently(

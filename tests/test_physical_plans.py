@@ -53,6 +53,7 @@ def test_a_report_reads_only_its_own_tables_and_columns(spark, tiny_dir):
     assert set(re.findall(r"(raw_\w+)\.parquet", plan)) == {"raw_orders", "raw_customers"}
     assert "ReadSchema: struct<customer_id:string>" in plan
     assert "order_approved_at" not in plan
+    assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01)" in plan
 
 
 def test_the_fact_scans_each_table_once_and_shuffles_orders_by_id_once(
