@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import ColumnLike, as_column, first_match, translate
+from parcelscope.functions.columns import ColumnLike, any_of, as_column, first_match, translate
 
 UNKNOWN_CATEGORY = "unknown"
 HIGHEST_BAD_SCORE = 3
@@ -153,9 +153,8 @@ def segment(category: ColumnLike, rules: Mapping[str, Sequence[str]] = SEGMENT_K
     """The first segment with a keyword anywhere in the lower-cased name; null without a name."""
     name = F.lower(category)
     cases = (
-        (name.rlike("|".join(rf"\Q{keyword}\E" for keyword in keywords)), label)
+        (any_of(name.contains(keyword) for keyword in keywords), label)
         for label, keywords in rules.items()
-        if keywords
     )
     return F.when(name.isNotNull(), first_match(cases, OTHER_SEGMENT))
 

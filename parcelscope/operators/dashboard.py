@@ -150,6 +150,14 @@ CUSTOMER_VALUE_PAGE = {
     "customer_type": revenue_by_customer_type,
 }
 
+PAGES = {
+    "executive": EXECUTIVE_PAGE,
+    "logistics": LOGISTICS_PAGE,
+    "satisfaction": SATISFACTION_PAGE,
+    "geography": GEOGRAPHY_PAGE,
+    "customer_value": CUSTOMER_VALUE_PAGE,
+}
+
 
 def _per_breakdown(values: Mapping[str, Column]) -> Column:
     return first_match((F.col("breakdown") == name, value) for name, value in values.items())
@@ -185,6 +193,12 @@ def page(star: Star, visuals: Mapping[str, Visual], filters: Filters | None = No
     return rows.where(F.col("label").isNotNull() | F.col("visual").isin(with_blanks))
 
 
+def all_pages(star: Star, filters: Filters | None = None) -> DataFrame:
+    """The figures of every page under one selection, as the shared filter panel applies it."""
+    figures = {name: page(star, visuals, filters).drop("colour") for name, visuals in PAGES.items()}
+    return stack(figures, "page")
+
+
 def slicer_values(
     star: Star, fields: Sequence[str] = SLICERS, filters: Filters | None = None
 ) -> DataFrame:

@@ -123,9 +123,10 @@ def fact_orders(
     The three joins on ``order_id`` are adjacent, so they share one shuffle of the orders and
     take each rollup as its aggregation left it.
     """
+    raw_orders = raw["raw_orders"]
     if staging is None:
         # Valid times sort like their text, and a filter on the text lets Parquet skip old orders.
-        recent = raw["raw_orders"].where(F.col("order_purchase_timestamp") >= since)
+        recent = raw_orders.where(F.col("order_purchase_timestamp") >= since)
         staging = Staging(raw, {"orders": stage_orders(recent)})
 
     def wants(names: Collection[str]) -> bool:
@@ -134,13 +135,12 @@ def fact_orders(
     centroids = _centroids(staging["geolocation"]) if wants({"distancia_km"}) else None
     customers = _locate(staging["customers"], "customer", centroids)
     orders = delivery_outcomes(staging["orders"], since)
-    fact = lookup_join(
-        orders, customers, "customer_id", "order_id", "inner", keys_like=raw["raw_orders"]
-    )
+    fact = lookup_join(orders, customers, "customer_id", "order_id", "inner", keys_like=raw_orders)
 
     if wants(_FROM_ITEMS | _FROM_PRODUCTS | _FROM_SELLERS):
+        items = raw["raw_order_items"]
         products = staging["products"] if wants(_FROM_PRODUCTS) else None
-        fact = fact.join(rollup_items(raw["raw_order_items"], products), "order_id", "left")
+        fact = fact.join(rollup_items(items, products), "order_id", "left")
     if wants(_FROM_PAYMENTS):
         fact = fact.join(rollup_payments(raw["raw_order_payments"]), "order_id", "left")
     if wants(_FROM_REVIEWS):
@@ -148,7 +148,7 @@ def fact_orders(
     if wants(_FROM_SELLERS):
         sellers = _locate(staging["sellers"], "seller", centroids)
         sold = fact.withColumn("seller_id", F.col("seller_principal_id"))
-        fact = lookup_join(sold, sellers, "seller_id", "order_id", keys_like=raw["raw_order_items"])
+        fact = lookup_join(sold, sellers, "seller_id", "order_id", keys_like=items)
     if centroids is not None:
         distance = haversine_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
         fact = fact.withColumn("distancia_km", distance)

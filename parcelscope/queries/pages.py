@@ -94,6 +94,13 @@ def customer_value_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.page(Star(fact), dashboard.CUSTOMER_VALUE_PAGE)
 
 
+def sliced_dashboard(
+    spark: SparkSession, data_dir: str, filters: Filters = SAVED_SELECTIONS["peak_southeast"]
+) -> DataFrame:
+    """Every figure of all five pages under one selection, by default the south-east's peak."""
+    return dashboard.all_pages(Star(reusable_fact(spark, data_dir, *FACT_COLUMNS)), filters)
+
+
 def sliced_kpis(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Filters] = SAVED_SELECTIONS
 ) -> DataFrame:

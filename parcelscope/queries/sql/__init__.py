@@ -23,7 +23,7 @@ def statement(name: str) -> str:
 def standalone(text: str) -> str:
     """A statement preceded by the results that its ``-- uses:`` line names, and by theirs.
 
-    On that line, ``table=result`` lets a result stand in for a raw table from there on.
+    On that line, ``name=result`` lets a result stand in for that name from there on.
     """
     definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in _used_by(text).items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text
@@ -37,6 +37,7 @@ def _used_by(text: str) -> dict[str, str]:
     first_line, used = text.partition("\n")[0], {}
     for entry in first_line.removeprefix(_USES).split() if first_line.startswith(_USES) else []:
         name, _, stand_in = entry.partition("=")
-        body = f"SELECT * FROM {stand_in}\n" if stand_in else _text(name)
-        used |= _used_by(body) | {name: body}
+        body = f"{_USES} {stand_in}\nSELECT * FROM {stand_in}\n" if stand_in else _text(name)
+        for needed, definition in (_used_by(body) | {name: body}).items():
+            used.setdefault(needed, definition)
     return used

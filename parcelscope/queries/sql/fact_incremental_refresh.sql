@@ -1,2 +1,2 @@
--- uses: merge_order_updates raw_orders=merge_order_updates fact_orders
+-- uses: raw_orders=merge_order_updates fact_orders
 SELECT * FROM fact_orders

@@ -1,4 +1,4 @@
--- uses: labelled_orders
+-- uses: selected_orders
 -- Every figure of the orders, for each attribute that a report or a visual groups by.
 WITH long AS (
     SELECT *, unnest(map_entries(MAP {
@@ -10,7 +10,7 @@ WITH long AS (
         'region': regiao_cliente, 'origin_region': regiao_seller, 'route': rota,
         'frequency': faixa_pedidos, 'experience': situacao_cliente, 'customer_type': tipo_cliente
     }), recursive := true)
-    FROM labelled_orders
+    FROM selected_orders
     UNION ALL BY NAME
     SELECT 'total' AS key, 'total' AS value
 )

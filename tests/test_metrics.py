@@ -1,6 +1,7 @@
 import pytest
 
 from parcelscope.operators import dashboard, dimensions
+from parcelscope.operators.dashboard import PAGES
 from parcelscope.operators.fact import fact_orders
 from parcelscope.operators.measures import Targets
 from parcelscope.operators.metrics import metrics
@@ -10,14 +11,6 @@ from parcelscope.sources.scratch import materialize
 from tests.marketplace import Marketplace
 from tests.support import assert_same_rows, keyed, only, rows
 
-PAGES = {
-    "executive": dashboard.EXECUTIVE_PAGE,
-    "logistics": dashboard.LOGISTICS_PAGE,
-    "satisfaction": dashboard.SATISFACTION_PAGE,
-    "geography": dashboard.GEOGRAPHY_PAGE,
-    "customer_value": dashboard.CUSTOMER_VALUE_PAGE,
-}
-
 
 @pytest.fixture(scope="module")
 def star(spark, tmp_path_factory):
