@@ -46,7 +46,7 @@ def merge_order_updates(store: TableStore, updates: DataFrame) -> None:
     )
     newest = F.max_by(F.struct(*arrivals.columns), "revision").withField("outcome", outcome)
     with store.all_or_nothing():
-        if upsert(store, ORDERS, arrivals, newest) is not None:
+        if upsert(store, ORDERS, arrivals, newest):
             store.publish()
 
 
@@ -106,7 +106,7 @@ def refresh_fact(
     staging = Staging(subset, {} if centroids is None else {"geolocation": centroids})
     changes = differences(stored_rows(store, FACT, ids), fact_orders(subset, staging=staging))
     with store.all_or_nothing():
-        if apply_changes(store, FACT, changes) is None:
+        if not apply_changes(store, FACT, changes):
             return
         if enforce:
             quality_gate(store[FACT], fact_checks())

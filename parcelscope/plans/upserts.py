@@ -2,7 +2,7 @@
 
 The tables are partitioned by month, since corrections cluster in recent months. Only months that
 lose or gain a row are rewritten. Nothing is published here: the caller does that once, so a
-table and the figures that depend on it change together.
+table and whatever is derived from it change together.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,19 +31,19 @@ def stored_rows(store: TableStore, name: str, orders: DataFrame) -> DataFrame:
     return restrict(table, orders, KEY)
 
 
-def apply_changes(store: TableStore, name: str, changes: DataFrame) -> DataFrame | None:
-    """Insert, replace and delete rows by a change set. Returns it, or ``None`` if it is empty."""
+def apply_changes(store: TableStore, name: str, changes: DataFrame) -> bool:
+    """Insert, replace and delete rows by a change set. Returns whether anything changed."""
     changes = materialize(changes)
     touched = _partitions(store, name, signed_rows(changes))
     if not touched:
-        return None
+        return False
     kept = store.read_partitions(name, touched).join(changes.select(KEY), KEY, "left_anti")
     added = changes.where(F.col("new").isNotNull()).select("new.*")
     store.write_partitions(name, kept.unionByName(added), touched)
-    return changes
+    return True
 
 
-def upsert(store: TableStore, name: str, arrivals: DataFrame, combine: Column) -> DataFrame | None:
+def upsert(store: TableStore, name: str, arrivals: DataFrame, combine: Column) -> bool:
     """Merge arriving rows into a table; see :func:`merge_changes` and :func:`apply_changes`."""
     changes = merge_changes(stored_rows(store, name, arrivals), arrivals, combine)
     return apply_changes(store, name, changes)

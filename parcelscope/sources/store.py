@@ -83,6 +83,11 @@ class TableStore:
         written = self._write(name, frame, table.partition_by)
         self._tables[name] = replace(table, folders=[*sorted(kept), *written])
 
+    def append(self, name: str, frame: DataFrame) -> int:
+        """Add rows to a table, and return how many folders it now consists of."""
+        self.write_partitions(name, frame, [])
+        return len(self._table(name).folders)
+
     def publish(self) -> None:
         """Make all writes current in one step. Fails if another writer has published since."""
         number = self._number + 1

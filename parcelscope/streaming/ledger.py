@@ -1,0 +1,34 @@
+"""What a stream remembers about each order, so that it can take back an earlier contribution.
+
+Only the stream reads its ledger, and only for the orders of a batch. Entries are therefore just
+appended, and a batch writes no more than what it changed.
+"""
+
+from pyspark.sql import Column, DataFrame
+
+from parcelscope.operators.changes import KEY, merge_changes
+from parcelscope.operators.joins import restrict
+from parcelscope.sources.scratch import materialize
+from parcelscope.sources.store import TableStore
+
+# After this many batches the ledger is rewritten with one entry per order, in few large files.
+MAX_APPENDS = 500
+
+
+def record(store: TableStore, name: str, arrivals: DataFrame, combine: Column) -> DataFrame | None:
+    """Enter arriving rows and return the change set, or ``None`` if they bring nothing new.
+
+    ``combine`` aggregates any entries and arrivals of one order to its current entry, as for
+    :func:`merge_changes`. Nothing is published here.
+    """
+
+    def current(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(KEY).agg(combine.alias("entry")).select("entry.*")
+
+    known = current(restrict(store[name], arrivals, KEY))
+    changes = materialize(merge_changes(known, arrivals, combine))
+    if changes.isEmpty():
+        return None
+    if store.append(name, changes.select("new.*")) > MAX_APPENDS:
+        store.write(name, current(store[name]))
+    return changes

@@ -16,10 +16,10 @@ from parcelscope.operators.fact import is_delivered, late_flag
 from parcelscope.operators.joins import lookup_join, restrict, restrict_details
 from parcelscope.operators.rollups import rollup_payments
 from parcelscope.operators.staging import stage_orders
-from parcelscope.plans.upserts import MONTH, month_partition, upsert
 from parcelscope.sources.raw import Tables
 from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
+from parcelscope.streaming.ledger import record
 from parcelscope.streaming.sink import start_into
 
 LEDGER = "revenue_ledger"
@@ -42,7 +42,7 @@ def track_revenue_at_risk(
         orders = raw["raw_orders"].withColumn("revision", F.lit(0).cast("long"))
         entries = _entries(orders, raw["raw_customers"], raw["raw_order_payments"])
         with store.all_or_nothing():
-            store.write(LEDGER, entries, [MONTH])
+            store.write(LEDGER, entries)
             store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
             _book(store, store[LEDGER].withColumn("sign", F.lit(1)))
 
@@ -52,7 +52,7 @@ def track_revenue_at_risk(
         payments = restrict_details(raw["raw_order_payments"], orders, KEY)
         entries = _entries(orders, customers, payments)
         newest = F.max_by(F.struct(*entries.columns), "revision")
-        changes = upsert(store, LEDGER, materialize(entries), newest)
+        changes = record(store, LEDGER, materialize(entries), newest)
         if changes is not None:
             _book(store, signed_rows(changes))
 
@@ -75,7 +75,6 @@ def _entries(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> Da
         quarter.alias("ano_trimestre"),
         late_flag().alias("flag_atraso"),
         "valor_pago",
-        month_partition("purchase_ts"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelscope.functions.labels import bad_review_flag
 from parcelscope.operators.staging import dated_reviews, review_rank
 from parcelscope.plans.upserts import MONTH, month_partition, upsert
+from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
 from parcelscope.streaming.sink import start_into
 
@@ -23,7 +24,7 @@ def track_latest_review(
     store.create(TABLE, rows.schema, [MONTH])
 
     def apply_batch(batch: DataFrame) -> None:
-        if upsert(store, TABLE, batch, latest) is not None:
+        if upsert(store, TABLE, materialize(batch), latest):
             store.publish()
 
     return start_into(store, TABLE, rows, apply_batch, every)

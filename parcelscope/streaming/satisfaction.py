@@ -16,10 +16,10 @@ from parcelscope.operators.changes import KEY, adjust_totals, signed_rows
 from parcelscope.operators.fact import delivered_orders, late_flag
 from parcelscope.operators.joins import lookup_join, restrict
 from parcelscope.operators.staging import dated_reviews, review_rank, stage_orders
-from parcelscope.plans.upserts import MONTH, month_partition, upsert
 from parcelscope.sources.raw import Tables
 from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
+from parcelscope.streaming.ledger import record
 from parcelscope.streaming.sink import start_into
 
 LEDGER = "satisfaction_ledger"
@@ -29,7 +29,7 @@ _GROUP = ("mes", "situacao")
 _REVIEW = ("review_id", "review_score", "review_ts")
 _LEDGER_SCHEMA = (
     "order_id string, mes date, situacao string,"
-    f" review_id string, review_score bigint, review_ts timestamp_ntz, {MONTH} int"
+    " review_id string, review_score bigint, review_ts timestamp_ntz"
 )
 _TABLE_SCHEMA = (
     "mes date, situacao string, orders bigint, score_total bigint, bad_reviews bigint,"
@@ -51,7 +51,7 @@ def track_satisfaction(
         delivery_status(late_flag()).alias("situacao"),
     )
     events = deliveries.unionByName(dated_reviews(reviews), allowMissingColumns=True)
-    store.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA), [MONTH])
+    store.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA))
     store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
     return start_into(store, TABLE, events, lambda batch: _apply(store, batch, raw), every)
 
@@ -74,9 +74,8 @@ def _apply(store: TableStore, events: DataFrame, raw: Tables) -> None:
         KEY,
         *(F.max(name).alias(name) for name in _GROUP),
         *(review[name].alias(name) for name in _REVIEW),
-        month_partition(F.coalesce(F.max("mes"), F.to_date(review["review_ts"]))),
     )
-    changes = upsert(store, LEDGER, arrivals, entry)
+    changes = record(store, LEDGER, arrivals, entry)
     if changes is None:
         return
 

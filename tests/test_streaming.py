@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from parcelscope.queries import jobs
 from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.store import TableStore
-from parcelscope.streaming import revenue, reviews, satisfaction
+from parcelscope.streaming import ledger, revenue, reviews, satisfaction
 from tests.support import assert_matches_sql, rows
 
 STREAMS = [
@@ -90,6 +90,24 @@ def test_withdrawn_revenue_is_unknown_again_and_empty_quarters_vanish(market, ca
     ]
 
 
+def test_a_ledger_grows_by_its_changes_until_it_is_compacted(
+    spark, market, catch_up, tmp_path, monkeypatch
+):
+    def entries():
+        catch_up(jobs.stream_revenue_at_risk)
+        return TableStore(spark, tmp_path / "tables")[revenue.LEDGER].count()
+
+    monkeypatch.setattr(ledger, "MAX_APPENDS", 3)
+    first_wave(market)
+    assert entries() == 3 + 1
+    second_wave(market)
+    assert entries() == 3 + 1 + 3
+    stale_wave(market)
+    assert entries() == 3 + 1 + 3
+    market.update("rescored", 2, late=4)
+    assert entries() == 4
+
+
 def test_a_failed_batch_is_replayed_in_full_on_the_same_store(spark, market, tmp_path, monkeypatch):
     store = TableStore(spark, tmp_path / "tables")
 
