@@ -22,6 +22,9 @@ from parcelscope.sources import files
 
 Partition = Sequence[int]
 
+# Spark would read these as a glob pattern or as SQL quotes, and so miss the files.
+_SPECIAL_CHARACTERS = "*?[]{}\\'`"
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -47,6 +50,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualify(spark, str(root))
+        if set(self.root) & set(_SPECIAL_CHARACTERS):
+            raise ValueError(f"{self.root} must not contain any of {_SPECIAL_CHARACTERS}")
         self._number, self._tables = next(self._releases(last=1), (0, {}))
         self._lock = threading.RLock()
 

@@ -82,6 +82,11 @@ def test_replaced_partitions_and_abandoned_loads_are_unused(spark, reopen):
     assert unused == ["part=0", "load=2"]
 
 
+def test_a_folder_name_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not contain"):
+        TableStore(spark, tmp_path / "run[1]")
+
+
 def test_a_missing_table_is_named(reopen):
     with pytest.raises(LookupError, match="No table orders"):
         reopen()["orders"]
