@@ -7,4 +7,5 @@ SELECT customer_unique_id, count(*) AS n_pedidos, CAST(bool_or(flag_atraso = 1)
        ['1 pedido', '2 pedidos', '3+ pedidos'][least(n_pedidos, 3)] AS faixa_pedidos,
        if(recorrente = 1, 'Recorrente', 'Único') AS tipo_cliente
 FROM fact_orders
+WHERE customer_unique_id IS NOT NULL
 GROUP BY customer_unique_id

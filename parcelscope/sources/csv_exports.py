@@ -5,7 +5,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,6 +34,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Rejoining lines costs about ten times the work of parsing them, so it pays only for huge files.
+LEAST_SPLITS_TO_REJOIN = 16
+
 
 def find_exports(
     spark: SparkSession, folder: str, names: Mapping[str, Sequence[str]] = EXPORT_NAMES
@@ -56,7 +59,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Empty fields become null and all other text stays as it is. Undeclared columns are kept as
     text. A missing column, a malformed row or a file with a different header fails the load
-    instead of turning into nulls.
+    instead of turning into nulls. Large files are read in parallel, whatever their fields hold.
     """
     lines = spark.read.text(path, lineSep="\n")
     first_line = lines.first()
@@ -65,30 +68,64 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     if missing := [name for name in schema.names if name not in header]:
         raise ValueError(f"{path} lacks the columns {missing}")
 
-    fields = [schema[n] if n in schema.names else StructField(n, StringType()) for n in header]
-    reader = spark.read.schema(StructType(fields)).options(
-        **DIALECT, enforceSchema=False, mode="FAILFAST"
-    )
-    if not _worth_splitting(lines):
+    types = {field.name: field.dataType for field in schema}
+    fields = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    reader = spark.read.schema(fields).options(**DIALECT, enforceSchema=False, mode="FAILFAST")
+    inner_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    if _has_file_over(lines, 1) and lines.where(_has_odd_quotes() | inner_return).isEmpty():
+        rows = reader.csv(path)
+    elif _has_file_over(lines, LEAST_SPLITS_TO_REJOIN):
+        options = {"escape": DIALECT["escape"], "mode": "FAILFAST"}
+        parsed = F.from_csv("value", fields.toDDL(), options).alias("row")
+        rows = _whole_records(lines, header_line).select(parsed).select("row.*")
+    else:
         # Left to detect the separator itself, the parser rewrites CRLF inside quoted fields.
         separator = "\r\n" if header_line.endswith("\r") else "\n"
-        reader = reader.options(multiLine=True, lineSep=separator)
-    extra = [f"`{name}`" for name in header if name not in schema.names]
-    return reader.csv(path).select(*schema.names, *extra)
+        rows = reader.options(multiLine=True, lineSep=separator).csv(path)
+    return rows.select(*schema.names, *(f"`{name}`" for name in header if name not in schema.names))
+
+
+def _has_file_over(lines: DataFrame, splits: int) -> bool:
+    size = splits * files.size_setting(lines.sparkSession, "spark.sql.files.maxPartitionBytes")
+    in_large_files = lines.where(F.col("_metadata.file_size") > size)
+    return files.input_bytes(lines) > size and not in_large_files.isEmpty()
+
 
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
 
-def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether an export has large files that can safely be cut at any line break.
 
-    Otherwise each file is parsed from start to end by one task, which is always right. A line
-    with an odd number of quotes, or a carriage return inside it, shows a field that spans lines.
+def _whole_records(lines: DataFrame, header_line: str) -> DataFrame:
+    """The data records of large files whose fields span lines, which Spark's reader cannot split.
+
+    Such a record starts at a line with an odd number of quotes and ends at the next one. Counting
+    those lines within each split, and then across splits, tells which lines belong together.
     """
-    split_bytes = files.size_setting(lines.sparkSession, "spark.sql.files.maxPartitionBytes")
-    if lines.where(F.col("_metadata.file_size") > split_bytes).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spans_lines = (quotes % 2 == 1) | F.instr("value", "\r").between(1, F.length("value") - 1)
-    return lines.where(spans_lines).isEmpty()
+    place = ["file_path", "file_block_start"]
+    numbered = lines.select(
+        *(f"_metadata.{name}" for name in place),
+        # Only the order within a split is used, and a split is read in the same order on a retry.
+        F.monotonically_increasing_id().alias("line"),
+        _has_odd_quotes().cast("int").alias("odd"),
+        "value",
+    )
+    odd, in_split = F.col("odd"), Window.partitionBy(*place).orderBy("line")
+    in_earlier_splits = F.sum(odd).over(Window.partitionBy(place[0]).orderBy(place[1])) - odd
+    offsets = numbered.groupBy(*place).agg(F.sum(odd).alias("odd"))
+    is_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1)
+    wrong_header = F.raise_error(F.concat("file_path", F.lit(" has a different header")))
+    body = (
+        numbered.withColumns({"so_far": F.sum(odd).over(in_split), "is_header": is_header})
+        .join(offsets.select(*place, in_earlier_splits.alias("offset")), place)
+        .where(F.when(~F.col("is_header"), True).when(F.col("value") != header_line, wrong_header))
+    )
+
+    seen = F.col("offset") + F.col("so_far")
+    is_piece = (odd == 1) | (seen % 2 == 1)
+    text = F.expr("listagg(value, '\n') WITHIN GROUP (ORDER BY file_block_start, line) AS value")
+    rejoined = body.where(is_piece).groupBy("file_path", F.ceil(seen / 2)).agg(text)
+    records = body.where(~is_piece).select("value").union(rejoined.select("value"))
+    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value != ''")
 
 
 def write_export(frame: DataFrame, path: str) -> None:

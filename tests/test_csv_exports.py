@@ -1,10 +1,13 @@
 import csv
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelscope.sources.csv_exports import find_exports, read_export, write_export
@@ -34,13 +37,20 @@ def write_file(path, lines, encoding="utf-8", **dialect):
     return str(path)
 
 
+@pytest.fixture(params=["128m", "1k"], ids=["whole files", "split files"])
+def split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("split_size")
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 def test_files_of_other_writers_load_unchanged(spark, tmp_path, ending, quoting, encoding):
     lines = [SCHEMA.names, *table_of(AWKWARD)]
     path = write_file(tmp_path / "t.csv", lines, encoding, lineterminator=ending, quoting=quoting)
-    assert rows(read_export(spark, path, SCHEMA)) == as_loaded(table_of(AWKWARD))
+    assert rows(read_export(spark, path, SCHEMA).orderBy("n")) == as_loaded(table_of(AWKWARD))
 
 
 @given(values=texts)
@@ -49,7 +59,10 @@ def test_files_of_other_writers_load_unchanged(spark, tmp_path, ending, quoting,
 def test_an_export_reads_back_unchanged(spark, tmp_path_factory, values):
     path = str(tmp_path_factory.mktemp("export") / "t.csv")
     write_export(spark.createDataFrame(table_of(values), SCHEMA), path)
-    assert rows(read_export(spark, path, SCHEMA).orderBy("n")) == as_loaded(table_of(values))
+    for size in ("128m", str(2 + len(repr(values)) // 20)):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            loaded = read_export(spark, path, SCHEMA)
+            assert rows(loaded.orderBy("n")) == as_loaded(table_of(values))
 
 
 def test_columns_are_matched_by_the_header(spark, tmp_path):
@@ -66,16 +79,30 @@ def test_a_broken_export_fails_instead_of_loading_nulls(spark, tmp_path):
         read_export(spark, path, SCHEMA).collect()
 
 
-@pytest.mark.parametrize(("text", "splits"), [('a, "b"', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_unless_fields_span_lines(spark, tmp_path, text, splits):
-    table = table_of([text] * 500)
+@pytest.mark.parametrize("text", ['a, "b"', 'a\n"b"\n\nc', "a\rb", "long\r\n" * 400], ids=len)
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, text):
+    table = table_of([text] * 300)
     path = write_file(tmp_path / "t.csv", [SCHEMA.names, *table])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+    size = str(Path(path).stat().st_size // 20)
+    unmerged = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unmerged):
         loaded = read_export(spark, path, SCHEMA)
-        assert (loaded.rdd.getNumPartitions() > 1) == splits
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 4
         assert rows(loaded.orderBy("n")) == table
 
 
+@pytest.mark.usefixtures("split_size")
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [([["b", "n", "a"], ["x", 1, "y"]], "header"), ([SCHEMA.names, ["x", 1]], "MALFORMED")],
+)
+def test_one_bad_file_fails_the_whole_export(spark, tmp_path, second_file, complaint):
+    write_file(tmp_path / "1.csv", [SCHEMA.names, *table_of(["a\nb"] * 2_000)])
+    write_file(tmp_path / "2.csv", second_file)
+    with pytest.raises((Py4JJavaError, PySparkException), match=complaint):
+        read_export(spark, str(tmp_path), SCHEMA).collect()
+
+
 def test_exports_are_found_by_name(spark, tmp_path):
     for name in ("raw_orders.csv", "shop_sellers_dataset.csv", "notes.csv", "raw_products.txt"):
         (tmp_path / name).touch()
