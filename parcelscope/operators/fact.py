@@ -138,8 +138,10 @@ def fact_orders(
     fact = lookup_join(orders, customers, "customer_id", "order_id", "inner", keys_like=raw_orders)
 
     if wants(_FROM_ITEMS | _FROM_PRODUCTS | _FROM_SELLERS):
-        items = raw["raw_order_items"]
-        products = staging["products"] if wants(_FROM_PRODUCTS) else None
+        items, products = raw["raw_order_items"], None
+        if wants(_FROM_PRODUCTS):
+            translated = wants({"categoria_principal"})
+            products = staging["products"] if translated else raw["raw_products"]
         fact = fact.join(rollup_items(items, products), "order_id", "left")
     if wants(_FROM_PAYMENTS):
         fact = fact.join(rollup_payments(raw["raw_order_payments"]), "order_id", "left")

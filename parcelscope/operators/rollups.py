@@ -21,8 +21,8 @@ def _largest(amount: str, position: str, *fields: str) -> Column:
 def rollup_items(items: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Counts and totals of each order's items, and the seller of its dearest one.
 
-    Given the staged ``products``, it adds the order's weight and the dearest item's category.
-    Repeated rows count each time; a missing weight counts as 0.
+    Given ``products`` it adds the order's weight, and if they are staged the dearest item's
+    category too. Repeated rows count each time; a missing weight counts as 0.
     """
     figures = {
         "qtd_itens": F.count("*"),
@@ -30,13 +30,14 @@ def rollup_items(items: DataFrame, products: DataFrame | None = None) -> DataFra
         "valor_produtos": total_money("price"),
         "frete_total": total_money("freight_value"),
     }
-    if products is None:
-        principal = _largest("price", "order_item_id", "seller_id")
-    else:
-        details = products.select("product_id", "categoria_en", "product_weight_g")
+    is_staged = products is not None and "categoria_en" in products.columns
+    category = ["categoria_en"] if is_staged else []
+    principal = _largest("price", "order_item_id", "seller_id", *category)
+    if products is not None:
+        details = products.select("product_id", "product_weight_g", *category)
         items = lookup_join(items, details, "product_id", spread_by=row_origin("order_id"))
-        principal = _largest("price", "order_item_id", "seller_id", "categoria_en")
         figures["peso_total_g"] = F.sum(F.coalesce("product_weight_g", F.lit(0.0)))
+    if is_staged:
         figures["categoria_principal"] = category_or_unknown(principal["categoria_en"])
     figures["seller_principal_id"] = principal["seller_id"]
     return items.groupBy("order_id").agg(*named(figures))
