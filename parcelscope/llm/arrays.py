@@ -69,6 +69,20 @@ def slices(
             yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by an integer key, cut anew so that no key is split between two batches."""
+    held = None
+    for batch in filter(len, batches):
+        batch = batch if held is None else pa.concat_batches([held, batch])
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        held = batch.slice(cut)
+        if cut:
+            yield batch.slice(0, cut)
+    if held is not None:
+        yield held
+
+
 def rows_of(batches: Iterable[pa.RecordBatch], largest_column: str) -> Iterator[dict]:
     """The rows as dictionaries, converted one slice at a time."""
     for batch in slices(batches, largest_column):
