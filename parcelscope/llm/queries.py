@@ -1,13 +1,24 @@
 """Ready-made runs of each operator over a folder of ``<table>.parquet``.
 
-Each takes ``(spark, data_dir)``. Where an operator's real output is large, the query reports
-sizes and digests of it, by which two runs or two implementations can be compared.
+Where an operator's real output is large, the query reports sizes and digests of it, by which two
+runs or two implementations can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import bpe, exact_dedup, mixing, quality, warc
+from parcelscope.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    quality,
+    secret_scan,
+    toxicity,
+    warc,
+)
 from parcelscope.llm.ranks import read_ranks
 from parcelscope.sources.scratch import scratch_folder
 
@@ -48,6 +59,26 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.classify_quality(docs, trusted_ids(spark, data_dir))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the fixed forms."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return secret_scan.find_secrets(docs, secret_scan.corpus_dictionary(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORMS),
+        F.sha2(listed(of_kinds(*secret_scan.FORMS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.array_max("secrets.log10_guesses").alias("max_log10_guesses"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; report its token count and digests of both results."""
     docs = read_table(spark, data_dir, "documents")
@@ -60,6 +91,37 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by cosine."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and report what can be read back from their ids and masks."""
+    ranks = read_ranks(MULTILINGUAL_RANKS)
+    return chat.digests(chat.read_back(chat.format_chats(turns, ranks), ranks))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that :func:`standard_mix` takes from each document."""
     return standard_mix(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, Jaccard similarity from 0.75."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter of the ids is held out of training, for evaluation."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
