@@ -5,26 +5,18 @@ import logging
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelscope.sources import files
+from parcelscope.sources.schemas import RAW_SCHEMAS
+from parcelscope.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The file names, without ".csv", under which each table may be exported.
-EXPORT_NAMES = {
-    "raw_orders": ("raw_orders", "*_orders_dataset"),
-    "raw_order_items": ("raw_order_items", "*_order_items_dataset"),
-    "raw_order_payments": ("raw_order_payments", "*_order_payments_dataset"),
-    "raw_order_reviews": ("raw_order_reviews", "*_order_reviews_dataset"),
-    "raw_customers": ("raw_customers", "*_customers_dataset"),
-    "raw_sellers": ("raw_sellers", "*_sellers_dataset"),
-    "raw_products": ("raw_products", "*_products_dataset"),
-    "raw_geolocation": ("raw_geolocation", "*_geolocation_dataset"),
-    "raw_category_translation": ("raw_category_translation", "product_category_name_translation"),
-}
+# The file names, without ".csv", under which each table may be exported. Patterns are allowed.
+EXPORT_NAMES = {name: (name,) for name in RAW_SCHEMAS}
 
 # Quotes are escaped by doubling, backslashes are ordinary characters and spaces are data.
 DIALECT = {
@@ -34,8 +26,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Rejoining lines costs about ten times the work of parsing them, so it pays only for huge files.
-LEAST_SPLITS_TO_REJOIN = 16
+# A longer record fails the load: it is far likelier to come from a missing quote than to be real.
+MAX_RECORD_BYTES = 64 * 2**20
+
+# A quote opens a field only at the field's start; anywhere else it is an ordinary character.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!"))[^,]*+'
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def find_exports(
@@ -57,75 +54,110 @@ def find_exports(
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One export with its declared types, its columns matched by the header.
 
-    Empty fields become null and all other text stays as it is. Undeclared columns are kept as
-    text. A missing column, a malformed row or a file with a different header fails the load
-    instead of turning into nulls. Large files are read in parallel, whatever their fields hold.
+    Empty fields become null and all other text stays as it is. Records may end in LF or CRLF.
+    Undeclared columns are kept as text. A missing column, a malformed row, an unclosed quote or a
+    file with a different header fails the load instead of turning into nulls.
+
+    Spark's own reader cannot split a file whose fields span lines. So files of every size are read
+    as lines, in parallel, and only the lines that are not records by themselves are shuffled.
     """
     lines = spark.read.text(path, lineSep="\n")
     first_line = lines.first()
-    header_line = first_line.value if first_line else ",".join(schema.names)
-    header = next(csv.reader([header_line.rstrip("\r")]))
+    header_line = first_line.value.rstrip("\r") if first_line else ",".join(schema.names)
+    header = next(csv.reader([header_line]))
     if missing := [name for name in schema.names if name not in header]:
         raise ValueError(f"{path} lacks the columns {missing}")
 
     types = {field.name: field.dataType for field in schema}
     fields = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    reader = spark.read.schema(fields).options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    inner_return = F.instr("value", "\r").between(1, F.length("value") - 1)
-    if _has_file_over(lines, 1) and lines.where(_has_odd_quotes() | inner_return).isEmpty():
-        rows = reader.csv(path)
-    elif _has_file_over(lines, LEAST_SPLITS_TO_REJOIN):
-        options = {"escape": DIALECT["escape"], "mode": "FAILFAST"}
-        parsed = F.from_csv("value", fields.toDDL(), options).alias("row")
-        rows = _whole_records(lines, header_line).select(parsed).select("row.*")
-    else:
-        # Left to detect the separator itself, the parser rewrites CRLF inside quoted fields.
-        separator = "\r\n" if header_line.endswith("\r") else "\n"
-        rows = reader.options(multiLine=True, lineSep=separator).csv(path)
+    parsed = F.from_csv(_text(), fields.toDDL(), {"escape": DIALECT["escape"], "mode": "FAILFAST"})
+    is_whole = F.col("value").rlike(rf"\A(?:{_FIELD},){{{len(header) - 1}}}+{_FIELD}\z")
+    records = _records(lines, header_line, is_whole & (_text() != header_line))
+    rows = records.where(_text() != "").select(parsed.alias("row")).select("row.*")
     return rows.select(*schema.names, *(f"`{name}`" for name in header if name not in schema.names))
 
 
-def _has_file_over(lines: DataFrame, splits: int) -> bool:
-    size = splits * files.size_setting(lines.sparkSession, "spark.sql.files.maxPartitionBytes")
-    in_large_files = lines.where(F.col("_metadata.file_size") > size)
-    return files.input_bytes(lines) > size and not in_large_files.isEmpty()
+def _text() -> Column:
+    return F.rtrim("value", F.lit("\r"))
 
 
-def _has_odd_quotes() -> Column:
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+def _records(lines: DataFrame, header_line: str, is_record: Column) -> DataFrame:
+    """The data records: the lines that look like one, and the other lines joined up."""
+    pieces = _number_records(_other_lines(lines, is_record))
+    is_unclosed = (F.min("inside") == 1) | (F.sum(F.octet_length("value")) > MAX_RECORD_BYTES)
+    by_record = pieces.groupBy("file_path", "record")
+    faults = by_record.agg(F.max("after_gap").alias("gap"), is_unclosed.alias("unclosed"))
+    gap, unclosed = faults.agg(F.max("gap"), F.max(F.expr("if(unclosed, file_path, null)"))).first()
+    if gap:
+        # Some quoted field holds a line that looks like a record, so no line's looks can be trusted.
+        return _records(lines, header_line, F.lit(False))
+    if unclosed:
+        raise ValueError(f"{unclosed} has a quoted field that is not closed")
 
+    is_header, has_text = F.col("record") == 0, F.col("value").isNotNull()
+    wrong_header = F.raise_error(F.concat("file_path", F.lit(" has a different header")))
+    is_data = F.when(~is_header, has_text).when(~_text().eqNullSafe(header_line), wrong_header)
+    text = F.expr("listagg(value, '\n') WITHIN GROUP (ORDER BY file_block_start, line) AS value")
+    joined = pieces.where(is_data).groupBy("file_path", "record").agg(text)
+    return lines.where(is_record).union(joined.select("value"))
 
-def _whole_records(lines: DataFrame, header_line: str) -> DataFrame:
-    """The data records of large files whose fields span lines, which Spark's reader cannot split.
 
-    Such a record starts at a line with an odd number of quotes and ends at the next one. Counting
-    those lines within each split, and then across splits, tells which lines belong together.
-    """
-    place = ["file_path", "file_block_start"]
+def _other_lines(lines: DataFrame, is_record: Column) -> DataFrame:
+    """The lines that are no record, and without their text each split's first and last record."""
     numbered = lines.select(
-        *(f"_metadata.{name}" for name in place),
+        *(f"_metadata.{name}" for name in _SPLIT),
         # Only the order within a split is used, and a split is read in the same order on a retry.
         F.monotonically_increasing_id().alias("line"),
-        _has_odd_quotes().cast("int").alias("odd"),
-        "value",
+        F.when(~is_record, F.col("value")).alias("value"),
     )
-    odd, in_split = F.col("odd"), Window.partitionBy(*place).orderBy("line")
-    in_earlier_splits = F.sum(odd).over(Window.partitionBy(place[0]).orderBy(place[1])) - odd
-    offsets = numbered.groupBy(*place).agg(F.sum(odd).alias("odd"))
-    is_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1)
-    wrong_header = F.raise_error(F.concat("file_path", F.lit(" has a different header")))
-    body = (
-        numbered.withColumns({"so_far": F.sum(odd).over(in_split), "is_header": is_header})
-        .join(offsets.select(*place, in_earlier_splits.alias("offset")), place)
-        .where(F.when(~F.col("is_header"), True).when(F.col("value") != header_line, wrong_header))
+    groups = numbered.groupBy(*_SPLIT, "value", F.when(F.col("value").isNotNull(), F.col("line")))
+    ends = groups.agg(F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends"))
+    return materialize(ends.select(*_SPLIT, F.explode("ends").alias("line"), "value"))
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Adds each line's ``record`` in its file and whether it ends ``inside`` a quoted field.
+
+    ``after_gap`` marks a record from which a line is missing. Each split is first worked through
+    for both states that it could start in; a pass over the splits then tells which one holds.
+    """
+
+    def ends_inside(prefix: str) -> Column:
+        text = F.concat_ws("", F.lit(prefix), "value")
+        return text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z").cast("int")
+
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    lines = lines.withColumns({"from_outside": ends_inside(""), "from_inside": ends_inside('"')})
+    lines = _carry_states(lines, in_split)
+    states = ["from_outside", "from_inside"]
+    splits = lines.groupBy(*_SPLIT).agg(
+        *(F.max_by(state, "line").alias(state) for state in states),
+        F.array(*(F.count_if(F.col(state) == 0) for state in states)).alias("ended"),
     )
+    start = F.lag("from_outside", 1, 0).over(in_file).cast("int")
+    splits = _carry_states(splits, in_file).withColumn("start", start)
+    ended = F.col("ended")[F.col("start")]
+    starts = splits.select(*_SPLIT, "start", (F.sum(ended).over(in_file) - ended).alias("earlier"))
 
-    seen = F.col("offset") + F.col("so_far")
-    is_piece = (odd == 1) | (seen % 2 == 1)
-    text = F.expr("listagg(value, '\n') WITHIN GROUP (ORDER BY file_block_start, line) AS value")
-    rejoined = body.where(is_piece).groupBy("file_path", F.ceil(seen / 2)).agg(text)
-    records = body.where(~is_piece).select("value").union(rejoined.select("value"))
-    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value != ''")
+    inside = F.array(*states)[F.col("start")]
+    continues = F.coalesce(F.lag(inside).over(in_split), "start") == 1
+    skipped = F.col("value").isNull() | (F.col("line") - F.lag("line").over(in_split) > 1)
+    record = F.col("earlier") + F.sum(1 - inside).over(in_split) - (1 - inside)
+    added = {"inside": inside, "record": record, "after_gap": continues & skipped}
+    return lines.join(starts, _SPLIT).withColumns(added)
+
+
+def _carry_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """From the state after each step alone to the state after all steps up to it.
+
+    A step keeps the state, flips it or sets it, so what counts is the flips since the last setting.
+    """
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    counted = steps.withColumn("flips", F.count_if(outside > inside).over(in_order))
+    setting = F.last(F.when(outside == inside, outside + flips), ignorenulls=True).over(in_order)
+    after = [(F.coalesce(setting, F.lit(start)) + flips) % 2 for start in (0, 1)]
+    return counted.withColumns({"from_outside": after[0], "from_inside": after[1]}).drop("flips")
 
 
 def write_export(frame: DataFrame, path: str) -> None:

@@ -103,11 +103,41 @@ def test_one_bad_file_fails_the_whole_export(spark, tmp_path, second_file, compl
         read_export(spark, str(tmp_path), SCHEMA).collect()
 
 
-def test_exports_are_found_by_name(spark, tmp_path):
-    for name in ("raw_orders.csv", "shop_sellers_dataset.csv", "notes.csv", "raw_products.txt"):
+@pytest.mark.usefixtures("split_size")
+def test_stray_quotes_and_mixed_line_endings_load_alike_at_every_size(spark, tmp_path):
+    spellings = {'tv 32" led': 'tv 32" led', '"two\nlines"': "two\nlines", "x": "x", '","': ","}
+    fields = list(spellings) * 300
+    body = "".join(f"{a},{n},{a}" + ("\r\n", "\n", "\r\n")[n % 3] for n, a in enumerate(fields))
+    (tmp_path / "t.csv").write_bytes(f"a,n,b\n{body}".encode())
+    loaded = read_export(spark, str(tmp_path / "t.csv"), SCHEMA)
+    assert rows(loaded.orderBy("n")) == table_of([spellings[field] for field in fields])
+
+
+@pytest.mark.usefixtures("split_size")
+def test_quoted_lines_that_look_like_records_stay_in_their_field(spark, tmp_path):
+    table = table_of(["plain", "see\nx,1,y\na,n,b\nabove", "x,2,y\n" * 500] * 3)
+    path = write_file(tmp_path / "t.csv", [SCHEMA.names, *table])
+    assert rows(read_export(spark, path, SCHEMA).orderBy("n")) == table
+
+
+@pytest.mark.usefixtures("split_size")
+def test_an_unclosed_quote_is_named_at_every_size(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a,n,b\nx,0,"open\n' + "x,1,y\n" * 2_000)
+    with pytest.raises(ValueError, match="t.csv has a quoted field that is not closed"):
+        read_export(spark, str(tmp_path / "t.csv"), SCHEMA)
+
+
+def test_only_the_lines_of_broken_records_are_set_aside(spark, tmp_path):
+    path = write_file(tmp_path / "t.csv", [SCHEMA.names, *table_of(["a,b"] * 500 + ["a\nb"])])
+    aside = [name for name in read_export(spark, path, SCHEMA).inputFiles() if "parquet" in name]
+    header_three_pieces_and_two_marks = 6
+    assert spark.read.parquet(*aside).count() == header_three_pieces_and_two_marks
+
+
+def test_exports_are_found_by_their_exact_name_or_a_given_one(spark, tmp_path):
+    for name in ("raw_orders.csv", "returned_orders_dataset.csv", "notes.csv", "raw_products.txt"):
         (tmp_path / name).touch()
-    assert sorted(find_exports(spark, str(tmp_path))) == ["raw_orders", "raw_sellers"]
+    assert list(find_exports(spark, str(tmp_path))) == ["raw_orders"]
     assert list(find_exports(spark, str(tmp_path), {"raw_products": ["notes"]})) == ["raw_products"]
-    (tmp_path / "raw_sellers.csv").touch()
     with pytest.raises(ValueError, match="Two exports"):
-        find_exports(spark, str(tmp_path))
+        find_exports(spark, str(tmp_path), {"raw_orders": ["*_orders*"]})
