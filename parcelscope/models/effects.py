@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelscope.operators.frames import stack
 from parcelscope.operators.joins import is_small, lookup_join, shuffle_partitions
 from parcelscope.sources.files import input_bytes
-from parcelscope.sources.scratch import materialize
+from parcelscope.sources.scratch import Succession, materialize
 
 MAX_STEPS = 500
 LEAST_BYTES_PER_TASK = 1024 * 1024
@@ -109,14 +109,15 @@ def _destination_effects(lanes: _Lanes, tolerance: float) -> DataFrame:
 def _conjugate_gradients(lanes: _Lanes, destinations: DataFrame, tolerance: float) -> DataFrame:
     weight = F.col("orders") + lanes.penalty
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
-    state = materialize(
+    states = Succession()
+    state = states.materialize(
         destinations.join(lanes.absorbed(lanes.rows, F.col("surplus")), "destination")
         .select("destination", "orders", (F.col("surplus") - F.col("absorbed")).alias("residual"))
         .withColumns({"effect": F.lit(0.0), "direction": residual / weight})
     )
     for _ in range(MAX_STEPS):
         moved = lanes.with_destination(state, "direction")
-        state = materialize(
+        state = states.materialize(
             state.join(lanes.absorbed(moved, F.col("n") * direction), "destination")
             .withColumn("response", weight * direction - F.col("absorbed"))
             .drop("absorbed")

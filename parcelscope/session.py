@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,8 +45,12 @@ def map_concurrently(
 ) -> list[Result]:
     """Run independent Spark jobs side by side, so that small tables do not idle the cluster.
 
-    The jobs keep the caller's job group and scheduler pool. Results come in the order of ``items``.
+    The jobs keep the caller's job group, scheduler pool and scratch scope. Results come in the
+    order of ``items``.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -1,8 +1,7 @@
 """Intermediate results on the cluster's shared storage, where they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -13,27 +12,13 @@ from parcelscope.sources import files
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelscope-"))
-    return context.getCheckpointDir()
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder under ``spark.checkpoint.dir``.
 
-    It lasts as long as the enclosing :func:`scratch_scope`, or else the application.
+    It lasts as long as the enclosing :func:`scratch_scope`, or else the application. Where no
+    checkpoint folder is set it goes under Spark's warehouse folder, which executors share too.
     """
-    folder = f"{_shared_folder(spark).rstrip('/')}/parcelscope-{uuid.uuid4().hex}"
-    remove = files.create_temporary_folder(spark, folder)
-    if scope := _scope.get():
-        scope.callback(remove)
-    return folder
+    return _new_folder(spark)[0]
 
 
 @contextmanager
@@ -47,13 +32,42 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Compute a frame once, now, and continue from the written copy.
 
     Unlike ``checkpoint()``, the copy is columnar and has a known size, so later steps read only
-    the columns they need and can tell whether it is small enough to broadcast.
+    the columns they need and can tell whether it is small enough to broadcast. ``folder`` is a
+    scratch folder made earlier, for a result that must outlive the current scope.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.mode("append").parquet(folder)
+    folder = folder or scratch_folder(spark)
+    frame.write.mode("append").options(**options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+class Succession:
+    """The states of an iteration. Each is removed as soon as the next has been written."""
+
+    def __init__(self) -> None:
+        self._remove_last: Callable[[], None] = lambda: None
+
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """:func:`materialize`, after which the previous result can no longer be read."""
+        folder, remove = _new_folder(frame.sparkSession)
+        state = materialize(frame, folder)
+        self._remove_last()
+        self._remove_last = remove
+        return state
+
+
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    )
+    folder = f"{shared.rstrip('/')}/parcelscope-{uuid.uuid4().hex}"
+    remove = files.create_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder, remove

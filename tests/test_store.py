@@ -1,7 +1,8 @@
 import pytest
 
+from parcelscope.queries import analysis
 from parcelscope.sources import files
-from parcelscope.sources.scratch import materialize, scratch_scope
+from parcelscope.sources.scratch import Succession, materialize, scratch_scope
 from parcelscope.sources.store import TableStore
 from tests.support import rows
 
@@ -101,6 +102,25 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert (before.count(), files.find(spark, inside), after.count()) == (1, [], 3)
 
 
+@pytest.mark.parametrize("query", [analysis.hypothesis_summary, analysis.risk_model_quality])
+def test_a_scratch_scope_covers_the_jobs_of_other_threads(spark, tiny_dir, monkeypatch, query):
+    made, create = [], files.create_temporary_folder
+    monkeypatch.setattr(
+        files, "create_temporary_folder", lambda *place: made.append(place) or create(*place)
+    )
+    with scratch_scope():
+        query(spark, tiny_dir).collect()
+    assert len(made) > 1 and not any(files.find(*place) for place in made)
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    states = Succession()
+    first = states.materialize(spark.range(2))
+    earlier = first.inputFiles()[0]
+    assert ids(states.materialize(first.selectExpr("id + 1 AS id"))) == [1, 2]
+    assert files.find(spark, earlier) == []
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     written = materialize(spark.range(3)).inputFiles()
