@@ -11,7 +11,6 @@ from parcelscope.sources.files import input_bytes, size_setting
 
 # Hundreds of rows per shuffle partition: enough to notice a key that would fill one.
 SAMPLE_BYTES_PER_PARTITION = 32 * 1024
-MAX_HOT_KEYS = 1_000
 
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
@@ -40,7 +39,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     sample = rows.select(key).sample(min(fraction, 1.0), seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
     repeated = counts.where(F.col("n") > 1)
-    top = repeated.orderBy(F.desc("is_total"), F.desc("n")).limit(MAX_HOT_KEYS + 1).collect()
+    top = repeated.orderBy(F.desc("is_total"), F.desc("n")).limit(2 * partitions + 1).collect()
     return [row[key] for row in top[1:] if row.n * 2 * partitions > top[0].n]
 
 
@@ -94,8 +93,11 @@ def lookup_join(
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    if is_small(rows):
+        return rows.join(lookup, key, how)
     sampled = rows if keys_like is None else keys_like
-    hot = [] if sampled.isStreaming or is_small(rows) else hot_keys(sampled, key)
+    # Rows that found no partner in an earlier outer join have a null key that no stand-in shows.
+    hot = [*hot_keys(sampled, key), *([None] if how == "left" and keys_like is not None else [])]
     return salted_join(rows, lookup, key, hot, spread_by, how)
 
 
