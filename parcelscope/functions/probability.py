@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Smaller probabilities are close to underflow, where their digits mean nothing, and become 0.
 SMALLEST_PROBABILITY = 1e-300
 
-# From here on, a normal score (Wallace, 1959) gives a Student tail more precisely than the beta
-# function can, whose argument 1 - r^2 would round away the digits that matter.
-MANY_DEGREES = 1_000_000
+# Below this r^2, the beta function's argument 1 - r^2 has rounded away half of r's digits. A normal
+# score (Wallace, 1959) is then the more precise way to a Student tail, at any sample size.
+SMALLEST_SQUARE = 1e-8
 
 
 def _special(class_name: str, method: str, *arguments: Column) -> Column:
@@ -41,9 +41,10 @@ def correlation_tail(correlation: Column, degrees: Column) -> Column:
     """The two-sided Student tail of a correlation coefficient; 0 for a perfect one."""
     unexplained = (1 - correlation) * (1 + correlation)
     tail = _special("Beta", "regularizedBeta", unexplained, degrees / 2, F.lit(0.5))
-    z = F.sqrt((0.5 - degrees) * F.log1p(-correlation * correlation))
+    square = correlation * correlation
+    z = F.sqrt((0.5 - degrees - F.try_divide(F.lit(0.125), degrees)) * F.log1p(-square))
     return (
         F.when(unexplained <= 0, 0.0)
-        .when(degrees >= MANY_DEGREES, normal_tail(z, sides=2))
+        .when(square < SMALLEST_SQUARE, normal_tail(z, sides=2))
         .otherwise(_probability(tail))
     )

@@ -80,7 +80,7 @@ def _maximise_likelihood(design: DataFrame, width: int) -> np.ndarray | None:
         best, best_loss, step = best + step, loss, np.linalg.solve(curvature, slope)
         if np.abs(step).max() < FINAL_STEP:
             return best + step
-    return None
+    raise ArithmeticError(f"The odds ratios did not converge in {MAX_STEPS} steps")
 
 
 def _derivatives(design: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

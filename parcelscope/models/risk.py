@@ -9,14 +9,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import (
-    CountVectorizer,
-    VarianceThresholdSelector,
-    VectorAssembler,
-    VectorSizeHint,
-)
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +20,7 @@ from parcelscope.functions.numbers import weighted_count
 from parcelscope.functions.times import midnight
 from parcelscope.operators.imputation import CHECKOUT_COLUMNS
 from parcelscope.operators.ranks import centred_rank, value_counts, with_ranks
-from parcelscope.sources.scratch import materialize
+from parcelscope.sources.scratch import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +38,8 @@ CATEGORICAL = {
     "flag_atraso",
 }
 
-# The most frequent category values get a coefficient; rarer and unseen ones share the baseline.
-MAX_LEVELS = 1_000
+MAX_STEPS = 2_000
+ORDERS_PER_TASK = 500_000
 
 # The ridge penalty in units of one order, so that it fades as the history grows.
 SHRINKAGE = 100.0
@@ -77,18 +72,18 @@ BAD_REVIEW = RiskModel(
 def score_orders(fact: DataFrame, model: RiskModel, start: str = SCORING_START) -> DataFrame:
     """Train on the labelled orders bought before ``start`` and score those bought from then on.
 
-    The model is a ridge logistic regression in which both classes weigh the same. It is fitted by
-    reweighted least squares, which needs a handful of passes where gradient methods need dozens.
-    If the earlier orders show only one class there is nothing to learn, and every risk is 0.5.
+    The model is a ridge logistic regression in which both classes weigh the same. Every category
+    value seen in training gets a coefficient, and unseen ones share the baseline. If the earlier
+    orders show only one class there is nothing to learn, and every risk is 0.5.
     """
     label = F.col(model.label)
     orders = _encode(materialize(fact.select(*model.fact_columns).where(label.isNotNull())), model)
     is_earlier = F.col("purchase_ts") < midnight(start)
     fitted, later = _fit(orders.where(is_earlier), label), orders.where(~is_earlier)
-    scored = fitted.transform(later) if fitted else later.withColumn("prediction", F.lit(THRESHOLD))
+    scored = fitted.transform(later) if fitted else later
 
     # Six places hide the noise of floating-point sums, so reruns give the same scores.
-    risk = F.round("prediction", 6)
+    risk = F.round(vector_to_array("probability")[1], 6) if fitted else F.lit(THRESHOLD)
     return scored.select(
         "order_id", label, risk.alias("risk"), flag(risk >= THRESHOLD).alias("predicted")
     )
@@ -112,33 +107,39 @@ def model_quality(scores: DataFrame, label: str) -> DataFrame:
 
 def score_and_report(fact: DataFrame, model: RiskModel, start: str = SCORING_START) -> DataFrame:
     """The scores of :func:`score_orders`, after logging how well they match what happened."""
-    scores = materialize(score_orders(fact, model, start))
-    log.info("Model of %s: %s", model.label, model_quality(scores, model.label).first().asDict())
+    result = scratch_folder(fact.sparkSession)
+    with scratch_scope():
+        scores = materialize(score_orders(fact, model, start), result)
+        quality = model_quality(scores, model.label).first()
+    log.info("Model of %s: %s", model.label, quality.asDict())
     return scores
 
 
 def _fit(orders: DataFrame, label: Column) -> PipelineModel | None:
-    """The regression on encoded orders, or ``None`` if their labels or their inputs never vary."""
+    """The regression on encoded orders, or ``None`` if their labels never vary."""
     size, positives = orders.agg(F.count("*"), F.count_if(label == 1)).first()
     if not 0 < positives < size:
         return None
-    kinds = CountVectorizer(inputCol="levels", outputCol="kinds", vocabSize=MAX_LEVELS).fit(orders)
-    inputs = [kinds, VectorAssembler(inputCols=["amounts", "kinds"], outputCol="inputs")]
+    levels = orders.select(F.explode("levels")).distinct().collect()
+    vocabulary = sorted(level for (level,) in levels) or [""]
+    kinds = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "kinds")
+    inputs = [kinds, VectorAssembler(inputCols=["amounts", "kinds"], outputCol="features")]
+
+    # A layout that follows from the ids alone makes the solver add up its terms in the same order.
+    tasks = 1 + size // ORDERS_PER_TASK
+    laid_out = orders.repartition(tasks, "order_id").sortWithinPartitions("order_id")
     weight = size / 2 / F.when(label == 1, positives).otherwise(size - positives)
-    training = materialize(
-        PipelineModel(inputs)
-        .transform(orders)
-        .select("inputs", label.alias("label"), weight.alias("weight"))
-    )
-
-    # A constant input escapes the penalty, and Spark then falls back to an inexact solver.
-    varying = VarianceThresholdSelector(featuresCol="inputs", outputCol="features").fit(training)
-    if not varying.selectedFeatures:
-        return None
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=SHRINKAGE / size, tol=1e-4
-    )
-    return PipelineModel([*inputs, varying, regression.fit(varying.transform(training))])
+    training = PipelineModel(inputs).transform(laid_out)
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=SHRINKAGE / size,
+        standardization=False,
+        maxIter=MAX_STEPS,
+        tol=1e-6,
+    ).fit(training.select("features", label.alias("label"), weight.alias("weight")))
+    if regression.summary.totalIterations >= MAX_STEPS:
+        raise ArithmeticError(f"The risk model did not converge in {MAX_STEPS} steps")
+    return PipelineModel([*inputs, regression])
 
 
 def _encode(orders: DataFrame, model: RiskModel) -> DataFrame:

@@ -97,7 +97,7 @@ def origin_destination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.origin_destination_effects(fact_with(spark, data_dir, *columns))
 
 
-def late_delivery_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much one standard deviation of each checkout attribute raises the odds of a delay."""
     fact = fact_with(spark, data_dir, "flag_atraso", *odds.LATENESS_FEATURES)
     return odds.odds_ratios(fact, "flag_atraso", odds.LATENESS_FEATURES)

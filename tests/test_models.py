@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelscope.models import risk
+from parcelscope.models import odds, risk
 from parcelscope.models.effects import origin_destination_effects
 from parcelscope.models.odds import LATENESS_FEATURES, odds_ratios
 from parcelscope.operators.fact import fact_orders
@@ -54,7 +54,7 @@ def test_odds_ratios_make_the_likelihood_stationary(spark, data_dir):
     design = np.c_[np.ones(len(y)), (x - x.mean(0)) / x.std(0)]
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
 
-    terms = keyed(analysis.late_delivery_odds(spark, data_dir), "term", "n", "odds_ratio")
+    terms = keyed(analysis.late_delivery_drivers(spark, data_dir), "term", "n", "odds_ratio")
     assert {n for n, _ in terms.values()} == {len(y)}
     coefficients = np.log([terms[name][1] for name in ("intercept", *LATENESS_FEATURES)])
     slope = design.T @ (weight * (y - 1 / (1 + np.exp(-design @ coefficients))))
@@ -85,6 +85,12 @@ def test_no_odds_ratios_without_a_unique_finite_optimum(spark, data):
     assert ratios(spark, data) == {"intercept": None, "a": None, "b": None}
 
 
+def test_running_out_of_steps_is_an_error_and_not_a_missing_optimum(spark, monkeypatch):
+    monkeypatch.setattr(odds, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        ratios(spark, [(1, 1, 5)] * 3 + [(0, 1, 5), (1, -1, 5)] + [(0, -1, 5)] * 3)
+
+
 def area_under_roc(scores):
     positive, negative = ([row.risk for row in scores if row[1] == label] for label in (1, 0))
     return brute_force.mann_whitney(positive, negative)[0] / (len(positive) * len(negative))
@@ -128,6 +134,19 @@ def test_later_outcomes_and_layout_never_change_a_risk(spark, tiny_dir):
     assert first == second
 
 
+def test_each_of_thousands_of_categories_keeps_its_signal_in_any_layout(spark):
+    orders = spark.range(20_000).selectExpr(
+        "string(id) AS order_id",
+        "make_timestamp_ntz(if(id < 5000, 2019, 2017), 1, 1, 0, 0, 0) AS purchase_ts",
+        "string(id % 5000) AS categoria_principal",
+        "int(id % 2) AS flag_atraso",
+    )
+    model = risk.RiskModel("flag_atraso", ["categoria_principal"])
+    first, second = (risk.score_orders(o, model).collect() for o in (orders, orders.repartition(3)))
+    assert len(first) == 5000 and sorted(first) == sorted(second)
+    assert all(row.risk > 0.5 if row.flag_atraso else row.risk < 0.5 for row in first)
+
+
 def test_orders_with_missing_or_unseen_inputs_are_scored(market):
     for number in range(40):
         state, late = ("AM", 3) if number % 4 == 0 else ("SP", -3)

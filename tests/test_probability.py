@@ -19,6 +19,8 @@ from tests.support import only
         (chi_square_tail, [1e13, 4], 0.0),
         (chi_square_tail, [1_000.0, 999], brute_force.chi_square_tail(1_000.0, 999)),
         (correlation_tail, [0.0, 10], 1.0),
+        (correlation_tail, [9e-5, 1], 1 - 2 / math.pi * math.asin(9e-5)),
+        (correlation_tail, [1.1e-4, 10**9], math.erfc(1.1e-4 * math.sqrt(10**9 / 2))),
         (correlation_tail, [0.02, 10**6], 2 * brute_force.student_tail(20 / 0.9996**0.5, 10**6)),
         (correlation_tail, [0.4, 10**12], 0.0),
         (correlation_tail, [2e-6, 10**12], math.erfc(2 / math.sqrt(2))),
