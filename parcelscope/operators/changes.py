@@ -31,11 +31,11 @@ def merge_changes(known: DataFrame, arrivals: DataFrame, combine: Column) -> Dat
     )
 
 
-def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+def differences(before: DataFrame, after: DataFrame, key: str = KEY) -> DataFrame:
     """The change set that turns the rows ``before`` into the rows ``after``."""
     row = F.struct(*before.columns)
-    old, new = before.select(KEY, row.alias("old")), after.select(KEY, row.alias("new"))
-    return _changed(old.join(new, KEY, "full"))
+    old, new = before.select(key, row.alias("old")), after.select(key, row.alias("new"))
+    return _changed(old.join(new, key, "full"))
 
 
 def signed_rows(changes: DataFrame) -> DataFrame:

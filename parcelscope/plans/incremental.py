@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.times import epoch_seconds, midnight, parse_time
-from parcelscope.operators.changes import KEY, current_orders, differences
+from parcelscope.operators.changes import KEY, current_orders, differences, signed_rows
 from parcelscope.operators.fact import fact_orders
 from parcelscope.operators.joins import restrict, restrict_details
-from parcelscope.operators.quality import fact_checks, quality_gate
+from parcelscope.operators.quality import QualityError
 from parcelscope.operators.staging import Staging
-from parcelscope.operators.star import FACT
-from parcelscope.plans.loads import write_dimensions
-from parcelscope.plans.upserts import MONTH, apply_changes, month_partition, stored_rows, upsert
+from parcelscope.operators.star import CUSTOMER_KEY, CUSTOMERS, DIMENSIONS, FACT
+from parcelscope.plans import tallies
+from parcelscope.plans.upserts import apply_changes, upsert
+from parcelscope.session import map_concurrently
 from parcelscope.sources.raw import Tables
 from parcelscope.sources.schemas import ORDER_COLUMNS, RAW_SCHEMAS
 from parcelscope.sources.scratch import materialize, scratch_scope
@@ -21,14 +22,13 @@ ORDERS = "current_orders"
 
 
 def _order_rows(orders: DataFrame, outcome: str) -> DataFrame:
-    month = month_partition(parse_time("order_purchase_timestamp"))
-    return orders.select(*ORDER_COLUMNS, "revision", F.lit(outcome).alias("outcome"), month)
+    return orders.select(*ORDER_COLUMNS, "revision", F.lit(outcome).alias("outcome"))
 
 
 def start_orders(store: TableStore, orders: DataFrame) -> None:
     """Store a full export as the table that updates are merged into, every row at revision 0."""
     rows = _order_rows(orders.withColumn("revision", F.lit(0).cast("long")), "kept")
-    store.write(ORDERS, rows, [MONTH])
+    store.write(ORDERS, rows, bucket_by=KEY)
     store.publish()
 
 
@@ -39,20 +39,20 @@ def merge_order_updates(store: TableStore, updates: DataFrame) -> None:
     ``outcome`` compares with the full export: ``kept``, ``updated`` or ``inserted``. Batches may
     come in any order and any number of times.
     """
-    arrivals = _order_rows(updates, "inserted")
+    arrivals = materialize(_order_rows(updates, "inserted"))
     was_exported = F.bool_or(F.col("outcome") != "inserted")
     outcome = (
         F.when(F.max("revision") == 0, "kept").when(was_exported, "updated").otherwise("inserted")
     )
     newest = F.max_by(F.struct(*arrivals.columns), "revision").withField("outcome", outcome)
     with store.all_or_nothing():
-        if upsert(store, ORDERS, arrivals, newest):
+        if upsert(store, ORDERS, arrivals, newest) is not None:
             store.publish()
 
 
 def stored_orders(store: TableStore) -> DataFrame:
     """Every order's current row, with its ``revision`` and ``outcome``."""
-    return store[ORDERS].drop(MONTH)
+    return store[ORDERS]
 
 
 def export_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
@@ -98,22 +98,39 @@ def refresh_fact(
 
     Orders are inserted, replaced or deleted as a full rebuild would have it, and any dimensions
     stored beside the fact are brought along in the same release. Every input is cut down to the
-    affected orders before it is joined. Pass the staged ``centroids`` to skip the points too.
+    affected orders before it is joined, and only changed rows are written. Pass the staged
+    ``centroids`` to skip the points too.
+
     Unless ``enforce`` is off, the refreshed fact must pass the quality gate to be published.
     """
     ids = materialize(affected.select(KEY).distinct())
     subset = _tables_of(raw, ids)
     staging = Staging(subset, {} if centroids is None else {"geolocation": centroids})
-    changes = differences(stored_rows(store, FACT, ids), fact_orders(subset, staging=staging))
+    before, after = restrict(store[FACT], ids, KEY), fact_orders(subset, staging=staging)
     with store.all_or_nothing():
-        if not apply_changes(store, FACT, changes):
+        changes = apply_changes(store, FACT, differences(before, after))
+        if changes is None:
             return
-        if enforce:
-            quality_gate(store[FACT], fact_checks())
-        write_dimensions(store)
+        if not enforce:
+            tallies.forget(store, (tallies.CHECKS,))
+        elif failed := tallies.failed_checks(store, signed_rows(changes)):
+            raise QualityError(failed)
+        _refresh_dimensions(store, signed_rows(changes))
         store.publish()
 
 
+def _refresh_dimensions(store: TableStore, signed: DataFrame) -> None:
+    """Rebuild the small dimensions from a tally, and recompute only the persons concerned."""
+    if small := [name for name in DIMENSIONS if name in store and name != CUSTOMERS]:
+        members = tallies.members(store, signed)
+        map_concurrently(store.spark, lambda n: store.write(n, DIMENSIONS[n](members)), small)
+    if CUSTOMERS in store:
+        orders = restrict_details(store[FACT], signed, CUSTOMER_KEY)
+        before = restrict(store[CUSTOMERS], signed, CUSTOMER_KEY)
+        changes = differences(before, DIMENSIONS[CUSTOMERS](orders), CUSTOMER_KEY)
+        apply_changes(store, CUSTOMERS, changes, CUSTOMER_KEY)
+
+
 def _tables_of(raw: Tables, ids: DataFrame) -> dict[str, DataFrame]:
     """The raw tables with only the rows that the given orders lead to."""
     orders = materialize(restrict(raw["raw_orders"], ids, KEY))

@@ -1,53 +1,34 @@
-"""Applying changes to stored tables that hold one row per order.
+"""Applying changes to stored tables that hold one row per key.
 
-The tables are partitioned by month, since corrections cluster in recent months. Only months that
-lose or gain a row are rewritten. Nothing is published here: the caller does that once, so a
-table and whatever is derived from it change together.
+Only the changed rows are written, as a patch. Nothing is published here: the caller does that
+once, so a table and whatever is derived from it change together.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import ColumnLike
-from parcelscope.functions.times import month_number
-from parcelscope.operators.changes import KEY, merge_changes, signed_rows
-from parcelscope.operators.joins import is_small, restrict
+from parcelscope.operators.changes import KEY, merge_changes
 from parcelscope.sources.scratch import materialize
-from parcelscope.sources.store import Partition, TableStore
+from parcelscope.sources.store import DELETED, TableStore
 
-MONTH = "month"
-
-
-def month_partition(moment: ColumnLike) -> Column:
-    """The partition column for a row with that time; rows without one go to month 0."""
-    return F.coalesce(month_number(moment), F.lit(0)).alias(MONTH)
 
+def apply_changes(
+    store: TableStore, name: str, changes: DataFrame, key: str = KEY
+) -> DataFrame | None:
+    """Insert, replace and delete rows by a change set. Returns it, or ``None`` if it is empty."""
+    changes = materialize(changes)
+    if changes.isEmpty():
+        return None
+    values = (f"new.{column}" for column in changes.select("new.*").columns if column != key)
+    store.patch(name, key, changes.select(key, *values, F.col("new").isNull().alias(DELETED)))
+    store.compact_if_due(name)
+    return changes
 
-def stored_rows(store: TableStore, name: str, orders: DataFrame) -> DataFrame:
-    """A table's rows for some orders. Of the months that hold none, only the ids are read."""
-    table = store[name]
-    if not is_small(table):
-        table = store.read_partitions(name, _partitions(store, name, restrict(table, orders, KEY)))
-    return restrict(table, orders, KEY)
 
+def upsert(store: TableStore, name: str, arrivals: DataFrame, combine: Column) -> DataFrame | None:
+    """Merge arriving rows into a table that is bucketed by order.
 
-def apply_changes(store: TableStore, name: str, changes: DataFrame) -> bool:
-    """Insert, replace and delete rows by a change set. Returns whether anything changed."""
-    changes = materialize(changes)
-    touched = _partitions(store, name, signed_rows(changes))
-    if not touched:
-        return False
-    kept = store.read_partitions(name, touched).join(changes.select(KEY), KEY, "left_anti")
-    added = changes.where(F.col("new").isNotNull()).select("new.*")
-    store.write_partitions(name, kept.unionByName(added), touched)
-    return True
-
-
-def upsert(store: TableStore, name: str, arrivals: DataFrame, combine: Column) -> bool:
-    """Merge arriving rows into a table; see :func:`merge_changes` and :func:`apply_changes`."""
-    changes = merge_changes(stored_rows(store, name, arrivals), arrivals, combine)
+    See :func:`merge_changes` for ``combine``, and :func:`apply_changes` for the result.
+    """
+    changes = merge_changes(store.lookup(name, arrivals), arrivals, combine)
     return apply_changes(store, name, changes)
-
-
-def _partitions(store: TableStore, name: str, rows: DataFrame) -> list[Partition]:
-    return rows.select(*store.partition_columns(name)).distinct().collect()

@@ -27,6 +27,12 @@ def find(spark: SparkSession, pattern: str, last: int | None = None) -> list[str
     return [matches[index].getPath().toString() for index in range(first, len(matches))]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything in a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     storage, location = _locate(spark, path)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.sources.schemas import SCHEMAS
 
+# A stream takes a backlog in batches of about this size per shuffle partition.
+BATCH_BYTES_PER_PARTITION = 32 * 2**20
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name: a folder, a warehouse layer or a plain dict."""
@@ -26,8 +29,11 @@ class RawFolder:
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """The table's present and future files as a stream.
 
-        ``options`` go to the file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
+        ``options`` go to the file source, and may set another limit for the batches.
         """
+        if "maxFilesPerTrigger" not in options:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            options.setdefault("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * partitions)
         # Spark streams from a single file only when the path is a glob, hence the braces.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -5,13 +5,16 @@ goes to a new folder, and one small file, created last, says which folders are c
 
     <root>/<table>/load=<release>-<id>/[<partition>=<value>/]part-*.parquet
     <root>/_releases/0000000007.json
+
+A table with one row per key can also be patched: a further folder holds only the changed rows and
+delete markers, and an anti join applies it when the table is read.
 """
 
 import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
@@ -19,8 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelscope.sources import files
+from parcelscope.sources.buckets import read_buckets, rows_with_keys, write_buckets
+
+# True on the rows of a patch that remove their key.
+DELETED = "_deleted"
 
-Partition = Sequence[int]
+# Compacting at this share costs each changed row about four more writes, however large the table.
+MAX_PATCH_SHARE = 0.25
+LEAST_BYTES_TO_COMPACT = 64 * 2**20
+MAX_LOADS = 200
 
 # Spark would read these as a glob pattern or as SQL quotes, and so miss the files.
 _SPECIAL_CHARACTERS = "*?[]{}\\'`"
@@ -31,13 +41,21 @@ class _Table:
     columns: dict[str, str]
     partition_by: Sequence[str]
     folders: Sequence[str] = ()
-
-    def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
-        wanted = {
-            "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
-            for partition in partitions
-        }
-        return [folder for folder in self.folders if folder.partition("/")[2] in wanted]
+    key: str | None = None
+    buckets: int = 0
+    patches: Sequence[str] = ()
+
+    def patched(self, rows: str, patches: str) -> str:
+        """SQL that applies a relation of ``patches``, each row with its ``load``, to ``rows``."""
+        columns = ", ".join(f"`{column}`" for column in self.columns)
+        loads = ", ".join(f"'{_load_of(folder)}'" for folder in self.patches)
+        newest_first = f"PARTITION BY `{self.key}` ORDER BY array_position(array({loads}), load) DESC"
+        return (
+            f"SELECT {columns} FROM {rows} r LEFT ANTI JOIN {patches} p USING (`{self.key}`)"
+            f" UNION ALL SELECT {columns}"
+            f" FROM (SELECT *, row_number() OVER ({newest_first}) AS _age FROM {patches})"
+            f" WHERE _age = 1 AND NOT {DELETED}"
+        )
 
 
 class TableStore:
@@ -59,39 +77,58 @@ class TableStore:
         return iter(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self._table(name).folders)
-
-    def partition_columns(self, name: str) -> Sequence[str]:
-        """The columns by which a table is partitioned."""
-        return self._table(name).partition_by
+        return self._current(name, lambda rows: rows)
 
-    def read_partitions(self, name: str, partitions: Iterable[Partition]) -> DataFrame:
-        """The rows of some partitions, each given as its values of the partition columns."""
-        return self._read(name, self._table(name).folders_of(partitions))
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a bucketed table for the keys in a frame. The table is not shuffled."""
+        table = self._table(name)
+        return self._current(name, lambda rows: rows_with_keys(rows, keys, table.key, table.buckets))
 
-    def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create(self, name: str, schema: StructType, bucket_by: str | None = None) -> None:
         """Start an empty table, unless it exists."""
         with self._lock:
-            self._tables.setdefault(name, _Table(_column_types(schema), partition_by))
+            self._tables.setdefault(name, self._new_table(schema, (), bucket_by))
+
+    def write(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ) -> None:
+        """Replace a whole table, either partitioned or bucketed for :meth:`lookup`.
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace a whole table. Partition columns must be whole numbers and never null."""
-        folders = self._write(name, frame, partition_by)
-        self._tables[name] = _Table(_column_types(frame.schema), partition_by, folders)
+        Partition columns must be whole numbers and never null.
+        """
+        table = self._new_table(frame.schema, partition_by, bucket_by)
+        self._tables[name] = replace(table, folders=self._write(name, frame, table))
 
-    def write_partitions(
-        self, name: str, frame: DataFrame, partitions: Iterable[Partition]
-    ) -> None:
-        """Replace some partitions with the rows of ``frame``, leaving the others' files alone."""
+    def append(self, name: str, frame: DataFrame) -> None:
+        """Add rows to a table, leaving its files alone."""
         table = self._table(name)
-        kept = set(table.folders).difference(table.folders_of(partitions))
-        written = self._write(name, frame, table.partition_by)
-        self._tables[name] = replace(table, folders=[*sorted(kept), *written])
+        folders = [*table.folders, *self._write(name, frame, table)]
+        self._tables[name] = replace(table, folders=folders)
 
-    def append(self, name: str, frame: DataFrame) -> int:
-        """Add rows to a table, and return how many folders it now consists of."""
-        self.write_partitions(name, frame, [])
-        return len(self._table(name).folders)
+    def patch(self, name: str, key: str, rows: DataFrame) -> None:
+        """Insert, replace or, where ``DELETED``, remove one row per key, writing only those."""
+        table = self._table(name)
+        written = self._write(name, rows, replace(table, partition_by=()))
+        self._tables[name] = replace(table, key=key, patches=[*table.patches, *written])
+
+    def compact_if_due(self, name: str) -> None:
+        """Rewrite a table once its patches are a fair share of it, or its loads are too many."""
+        table = self._table(name)
+        base, patches = (
+            sum(files.stored_bytes(self.spark, f"{self.root}/{name}/{folder}") for folder in folders)
+            for folders in (table.folders, table.patches)
+        )
+        loads = {_load_of(folder) for folder in (*table.folders, *table.patches)}
+        if patches > max(MAX_PATCH_SHARE * base, LEAST_BYTES_TO_COMPACT) or len(loads) > MAX_LOADS:
+            self.write(name, self[name], table.partition_by, table.key if table.buckets else None)
+
+    def forget(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next release."""
+        self._tables.pop(name, None)
 
     def publish(self) -> None:
         """Make all writes current in one step. Fails if another writer has published since."""
@@ -128,7 +165,13 @@ class TableStore:
             f"SELECT {columns} FROM parquet.`{self.root}/{name}/{load}` WHERE {' OR '.join(kept)}"
             for load, kept in conditions.items()
         )
-        return " UNION ALL ".join(selects) or _no_rows(table.columns)
+        rows = " UNION ALL ".join(selects) or _no_rows(table.columns)
+        patches = " UNION ALL ".join(
+            f"SELECT {columns}, {DELETED}, '{_load_of(folder)}' AS load"
+            f" FROM parquet.`{self.root}/{name}/{folder}`"
+            for folder in table.patches
+        )
+        return table.patched(f"({rows})", f"({patches})") if patches else rows
 
     def unused_folders(self, keep_releases: int = 2) -> list[str]:
         """Data folders that no recent release refers to, for a retention job to remove.
@@ -137,18 +180,17 @@ class TableStore:
         """
         recent = [self._tables, *(tables for _, tables in self._releases(last=keep_releases))]
         used = {
-            f"{self.root}/{name}/{folder}"
+            f"{self.root}/{name}/load={_load_of(folder)}"
             for tables in recent
             for name, table in tables.items()
-            for folder in table.folders
+            for folder in (*table.folders, *table.patches)
         }
-        unused = []
-        for name, table in self._tables.items():
-            for load in files.find(self.spark, f"{self.root}/{name}/load=*"):
-                if _intended_release(load) <= self._number:
-                    folders = set(self._data_folders(load, table.partition_by))
-                    unused += sorted(folders - used) if folders & used else [load]
-        return unused
+        loads = files.find(self.spark, f"{self.root}/*/load=*")
+        return [x for x in loads if x not in used and _intended_release(x) <= self._number]
+
+    def _new_table(self, schema: StructType, partition_by: Sequence[str], key: str | None) -> _Table:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if key else 0
+        return _Table(_column_types(schema), partition_by, key=key, buckets=buckets)
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
@@ -161,25 +203,42 @@ class TableStore:
             tables = {name: _Table(**table) for name, table in release["tables"].items()}
             yield release["number"], tables
 
-    def _data_folders(self, load: str, partition_by: Sequence[str]) -> list[str]:
-        return files.find(self.spark, load + "".join(f"/{column}=*" for column in partition_by))
-
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        columns, base = self._table(name).columns, f"{self.root}/{name}"
-        if not folders:
-            return self.spark.sql(_no_rows(columns))
+    def _current(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        table = self._table(name)
+        if table.folders:
+            rows = narrow(self._read(name, table.folders, table.columns)).select(*table.columns)
+        else:
+            rows = self.spark.sql(_no_rows(table.columns))
+        if not table.patches:
+            return rows
+        patches = narrow(self._read(name, table.patches, table.columns | {DELETED: "boolean"}))
+        return self.spark.sql(table.patched("{rows}", "{patches}"), rows=rows, patches=patches)
+
+    def _read(self, name: str, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:
+        table, base = self._table(name), f"{self.root}/{name}"
         schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+        if table.buckets:
+            loads = [_load_of(folder) for folder in folders]
+            return read_buckets(self.spark, base, loads, schema, table.key, table.buckets)
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*columns)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
-    def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
-        base = f"{self.root}/{name}/"
+    def _write(self, name: str, frame: DataFrame, table: _Table) -> list[str]:
+        base, partition_by = f"{self.root}/{name}/", table.partition_by
         load = f"{base}load={self._number + 1}-{uuid.uuid4().hex}"
         if partition_by:
             # Saves every task writing a small file to every partition; large ones are still split.
             frame = frame.hint("rebalance", *partition_by)
-        frame.write.partitionBy(*partition_by).parquet(load)
-        return [path.removeprefix(base) for path in self._data_folders(load, partition_by)]
+        if table.buckets:
+            write_buckets(frame, load, table.key, table.buckets)
+        else:
+            frame.write.partitionBy(*partition_by).parquet(load)
+        written = files.find(self.spark, load + "".join(f"/{column}=*" for column in partition_by))
+        return [path.removeprefix(base) for path in written]
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix("load=")
 
 
 def _intended_release(load: str) -> int:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 None of them sets a watermark: a review or a correction may come months late and must still count.
-Per-order state therefore lives in stored tables rather than in executor memory.
+Per-order state therefore lives in stored tables rather than in executor memory. Those tables are
+bucketed by key, so a batch shuffles only its own rows and writes only what it changed.
 """

@@ -3,48 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from parcelscope.functions.numbers import mean
 from parcelscope.functions.times import period_start
+from parcelscope.operators.changes import KEY, adjust_totals
 from parcelscope.operators.fact import delivery_outcomes
 from parcelscope.operators.joins import lookup_join
-from parcelscope.operators.staging import stage_customers, stage_orders
+from parcelscope.operators.staging import stage_orders
+from parcelscope.sources.raw import RawFolder
+from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
+from parcelscope.streaming.lookups import customer_states
 from parcelscope.streaming.sink import start_into
 
 TABLE = "monthly_delay"
 
+_TABLE_SCHEMA = (
+    "mes date, uf_cliente string, orders bigint, late_orders bigint, lead_time decimal(28,2),"
+    " late_rate double, avg_lead_time double, batch bigint"
+)
+
 
 def track_monthly_delay(
-    store: TableStore, orders: DataFrame, customers: DataFrame, past_orders: DataFrame | None = None
+    store: TableStore, orders: DataFrame, raw: RawFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Catch up on a stream of raw orders, in which each order comes once, and stop.
+    """Add up a stream of raw orders, in which each order comes once, by the states in ``raw``.
 
-    Run it on a schedule: a query that kept running would never see customers added after its
-    start. Spark's own state holds one row per month and state, so it stays tiny. ``past_orders``
-    show which customers are frequent enough to need spreading in the join.
+    The totals carry the number of the last batch in them, so a replayed batch is not added again.
     """
+    month = period_start("purchase_ts", "month").alias("mes")
     delivered = delivery_outcomes(stage_orders(orders))
-    states = stage_customers(customers).select("customer_id", "uf_cliente")
-    figures = (
-        lookup_join(delivered, states, "customer_id", "order_id", "inner", keys_like=past_orders)
-        .groupBy(period_start("purchase_ts", "month").alias("mes"), "uf_cliente")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("flag_atraso").alias("late_orders"),
-            mean("flag_atraso").alias("late_rate"),
-            mean("lead_time_dias").alias("avg_lead_time"),
-        )
-    )
-    store.create(TABLE, figures.schema)
+    rows = delivered.select(KEY, "customer_id", month, "flag_atraso", "lead_time_dias")
+    store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
 
-    def apply_batch(all_figures: DataFrame) -> None:
-        store.write(TABLE, all_figures)
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        batch = materialize(batch).withColumn("sign", F.lit(1))
+        if not store[TABLE].where(F.col("batch") >= number).isEmpty():
+            return
+        located = lookup_join(batch, customer_states(store, raw, batch), "customer_id", KEY, "inner")
+        sums = {
+            "orders": F.lit(1),
+            "late_orders": F.col("flag_atraso"),
+            "lead_time": F.col("lead_time_dias"),
+        }
+        figures = adjust_totals(store[TABLE], located, ["mes", "uf_cliente"], sums).withColumns(
+            {
+                "late_rate": F.col("late_orders") / F.col("orders"),
+                "avg_lead_time": F.col("lead_time").cast("double") / F.col("orders"),
+                "batch": F.lit(number).cast("long"),
+            }
+        )
+        store.write(TABLE, figures)
         store.publish()
 
-    return start_into(store, TABLE, figures, apply_batch, mode="complete")
+    return start_into(store, TABLE, rows, apply_batch, every)
 
 
 def monthly_delay(store: TableStore) -> DataFrame:
     """The figures as of the last batch."""
-    return store[TABLE]
+    return store[TABLE].drop("lead_time", "batch")

@@ -13,13 +13,13 @@ from parcelscope.functions.labels import flag
 from parcelscope.functions.times import quarter_label
 from parcelscope.operators.changes import KEY, adjust_totals, latest_revisions, signed_rows
 from parcelscope.operators.fact import is_delivered, late_flag
-from parcelscope.operators.joins import lookup_join, restrict, restrict_details
-from parcelscope.operators.rollups import rollup_payments
+from parcelscope.operators.joins import lookup_join
 from parcelscope.operators.staging import stage_orders
-from parcelscope.sources.raw import Tables
+from parcelscope.plans.upserts import upsert
+from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
-from parcelscope.streaming.ledger import record
+from parcelscope.streaming.lookups import amounts_paid, customer_states
 from parcelscope.streaming.sink import start_into
 
 LEDGER = "revenue_ledger"
@@ -32,7 +32,7 @@ _TABLE_SCHEMA = (
 
 
 def track_revenue_at_risk(
-    store: TableStore, updates: DataFrame, raw: Tables, every: str | None = None
+    store: TableStore, updates: DataFrame, raw: RawFolder, every: str | None = None
 ) -> StreamingQuery:
     """Apply a stream of order revisions on top of the orders, customers and payments in ``raw``.
 
@@ -40,19 +40,15 @@ def track_revenue_at_risk(
     """
     if LEDGER not in store:
         orders = raw["raw_orders"].withColumn("revision", F.lit(0).cast("long"))
-        entries = _entries(orders, raw["raw_customers"], raw["raw_order_payments"])
         with store.all_or_nothing():
-            store.write(LEDGER, entries)
+            store.write(LEDGER, _entries(store, raw, orders), bucket_by=KEY)
             store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
             _book(store, store[LEDGER].withColumn("sign", F.lit(1)))
 
-    def apply_batch(batch: DataFrame) -> None:
-        orders = materialize(latest_revisions(batch))
-        customers = restrict(raw["raw_customers"], orders, "customer_id")
-        payments = restrict_details(raw["raw_order_payments"], orders, KEY)
-        entries = _entries(orders, customers, payments)
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        entries = _entries(store, raw, materialize(latest_revisions(batch)))
         newest = F.max_by(F.struct(*entries.columns), "revision")
-        changes = record(store, LEDGER, materialize(entries), newest)
+        changes = upsert(store, LEDGER, materialize(entries), newest)
         if changes is not None:
             _book(store, signed_rows(changes))
 
@@ -64,12 +60,13 @@ def revenue_at_risk(store: TableStore) -> DataFrame:
     return store[TABLE].drop("paid_orders", "paid_late_orders")
 
 
-def _entries(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def _entries(store: TableStore, raw: RawFolder, orders: DataFrame) -> DataFrame:
     """One ledger entry per order row. An order that does not count has no quarter."""
+    customers = customer_states(store, raw, orders)
     known = customers.select("customer_id", F.lit(True).alias("has_customer"))
     staged = lookup_join(stage_orders(orders, "revision"), known, "customer_id", KEY)
     quarter = F.when(is_delivered() & F.col("has_customer"), quarter_label("purchase_ts"))
-    return staged.join(rollup_payments(payments), KEY, "left").select(
+    return staged.join(amounts_paid(store, raw, orders), KEY, "left").select(
         KEY,
         "revision",
         quarter.alias("ano_trimestre"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelscope.functions.labels import bad_review_flag
+from parcelscope.operators.changes import KEY
 from parcelscope.operators.staging import dated_reviews, review_rank
-from parcelscope.plans.upserts import MONTH, month_partition, upsert
+from parcelscope.plans.upserts import upsert
 from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
 from parcelscope.streaming.sink import start_into
@@ -19,12 +20,12 @@ def track_latest_review(
 ) -> StreamingQuery:
     """Upsert a stream of raw reviews. An older review never replaces a newer one."""
     is_bad = bad_review_flag("review_score").alias("flag_review_ruim")
-    rows = dated_reviews(reviews).select("*", is_bad, month_partition("review_ts"))
+    rows = dated_reviews(reviews).select("*", is_bad)
     latest = F.min_by(F.struct(*rows.columns), review_rank())
-    store.create(TABLE, rows.schema, [MONTH])
+    store.create(TABLE, rows.schema, bucket_by=KEY)
 
-    def apply_batch(batch: DataFrame) -> None:
-        if upsert(store, TABLE, materialize(batch), latest):
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        if upsert(store, TABLE, materialize(batch), latest) is not None:
             store.publish()
 
     return start_into(store, TABLE, rows, apply_batch, every)
@@ -32,4 +33,4 @@ def track_latest_review(
 
 def latest_review(store: TableStore) -> DataFrame:
     """One row per reviewed order, as of the last batch."""
-    return store[TABLE].drop(MONTH)
+    return store[TABLE]

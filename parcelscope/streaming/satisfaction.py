@@ -14,12 +14,13 @@ from parcelscope.functions.labels import bad_review_flag, delivery_status
 from parcelscope.functions.times import period_start
 from parcelscope.operators.changes import KEY, adjust_totals, signed_rows
 from parcelscope.operators.fact import delivered_orders, late_flag
-from parcelscope.operators.joins import lookup_join, restrict
+from parcelscope.operators.joins import lookup_join
 from parcelscope.operators.staging import dated_reviews, review_rank, stage_orders
-from parcelscope.sources.raw import Tables
+from parcelscope.plans.upserts import upsert
+from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.scratch import materialize
 from parcelscope.sources.store import TableStore
-from parcelscope.streaming.ledger import record
+from parcelscope.streaming.lookups import customer_states
 from parcelscope.streaming.sink import start_into
 
 LEDGER = "satisfaction_ledger"
@@ -38,11 +39,15 @@ _TABLE_SCHEMA = (
 
 
 def track_satisfaction(
-    store: TableStore, orders: DataFrame, reviews: DataFrame, raw: Tables, every: str | None = None
+    store: TableStore,
+    orders: DataFrame,
+    reviews: DataFrame,
+    raw: RawFolder,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Match streams of raw orders and raw reviews.
 
-    An order counts if its customer is in ``raw`` when it arrives; that is read anew for each batch.
+    An order counts if its customer is in ``raw`` when it arrives.
     """
     deliveries = delivered_orders(stage_orders(orders)).select(
         KEY,
@@ -51,9 +56,9 @@ def track_satisfaction(
         delivery_status(late_flag()).alias("situacao"),
     )
     events = deliveries.unionByName(dated_reviews(reviews), allowMissingColumns=True)
-    store.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA))
+    store.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA), bucket_by=KEY)
     store.create(TABLE, StructType.fromDDL(_TABLE_SCHEMA))
-    return start_into(store, TABLE, events, lambda batch: _apply(store, batch, raw), every)
+    return start_into(store, TABLE, events, lambda batch, _: _apply(store, batch, raw), every)
 
 
 def satisfaction_by_delivery(store: TableStore) -> DataFrame:
@@ -61,11 +66,11 @@ def satisfaction_by_delivery(store: TableStore) -> DataFrame:
     return store[TABLE].drop("score_total", "bad_reviews")
 
 
-def _apply(store: TableStore, events: DataFrame, raw: Tables) -> None:
+def _apply(store: TableStore, events: DataFrame, raw: RawFolder) -> None:
     events = materialize(events)
     is_review = F.col("review_id").isNotNull()
     deliveries = events.where(~is_review)
-    known = restrict(raw["raw_customers"].select("customer_id"), deliveries, "customer_id")
+    known = customer_states(store, raw, deliveries)
     counted = lookup_join(deliveries, known, "customer_id", KEY, "left_semi")
     arrivals = counted.unionByName(events.where(is_review)).drop("customer_id")
 
@@ -75,7 +80,7 @@ def _apply(store: TableStore, events: DataFrame, raw: Tables) -> None:
         *(F.max(name).alias(name) for name in _GROUP),
         *(review[name].alias(name) for name in _REVIEW),
     )
-    changes = record(store, LEDGER, arrivals, entry)
+    changes = upsert(store, LEDGER, arrivals, entry)
     if changes is None:
         return
 

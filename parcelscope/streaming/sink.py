@@ -13,24 +13,22 @@ def start_into(
     store: TableStore,
     name: str,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
-    """Start handing a stream's batches to ``apply_batch``, with the checkpoint beside the tables.
+    """Start handing numbered batches to ``apply_batch``, with the checkpoint beside the tables.
 
     With ``every``, such as ``"10 minutes"``, the query keeps running; without, it stops once it
     has caught up. After a stop Spark repeats the last batch, so ``apply_batch`` must be idempotent.
     """
 
-    def run(batch: DataFrame, _number: int) -> None:
+    def run(batch: DataFrame, number: int) -> None:
         with store.all_or_nothing(), scratch_scope():
-            apply_batch(batch)
+            apply_batch(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(run)
+        stream.writeStream.foreachBatch(run)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -1,10 +1,13 @@
 """Sessions, comparisons and the DuckDB side of the tests."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.queries import sql
@@ -100,3 +103,23 @@ def assert_matches_sql(frame: DataFrame, folder: str | Path, name: str, ordered=
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_scans(frame: DataFrame) -> list[str]:
+    """The file scans whose rows reach an exchange before any join or key filter has thinned them."""
+
+    def walk(node, exposed: bool) -> list[str]:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return walk(node.initialPlan(), exposed)
+        if name.startswith("Scan parquet"):
+            by_key = re.search(r"(In|EqualTo)\(\w*id,", node.metadata().apply("PushedFilters"))
+            return [node.relation().location().rootPaths().toString()] * (exposed and not by_key)
+        exposed = "Exchange" in name or (exposed and "Join" not in name)
+        return [scan for n in range(children.size()) for scan in walk(children.apply(n), exposed)]
+
+    return walk(frame._jdf.queryExecution().executedPlan(), False)
+
+
+def rows_in_files(uris) -> int:
+    return sum(pq.read_metadata(unquote(urlparse(uri).path)).num_rows for uri in uris)

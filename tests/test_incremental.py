@@ -7,7 +7,7 @@ from parcelscope.plans import incremental, loads
 from parcelscope.sources.schemas import RAW_SCHEMAS
 from parcelscope.sources.store import TableStore
 from parcelscope.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, keyed, rows
+from tests.support import assert_matches_sql, assert_same_rows, keyed, rows, rows_in_files
 
 
 def stop(*_):
@@ -74,7 +74,7 @@ def test_a_refresh_that_spoils_the_fact_is_not_published(spark, market, tmp_path
         assert rows(fact, "lead_time_dias") == [(15,)]
 
 
-def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, raw, tmp_path, monkeypatch):
+def test_a_refresh_equals_a_rebuild_and_rewrites_no_file(spark, raw, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path / "warehouse", "live_")
     loads.load_analytics(warehouse, raw, dimensions=DIMENSIONS)
     updates = raw["raw_order_updates"]
@@ -95,7 +95,7 @@ def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, raw, tmp_path
 
     refresh()
     after = files()
-    assert after & before == {path for path in before if "mes_compra=1/" in path} != set()
+    assert before < after and rows_in_files(after - before) == 4
     refresh()
     assert files() == after
 
@@ -105,3 +105,39 @@ def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, raw, tmp_path
     assert months == {"untouched": 1, "now_delivered": 4, "moved": 6, "new": 7}
     people = keyed(spark.table("live_analytics.dim_cliente"), "customer_unique_id", "n_pedidos")
     assert people == {"untouched": 1, "now_delivered": 1, "moved": 2}
+
+
+def test_changing_one_order_in_every_month_writes_just_those_rows(spark, market, tmp_path):
+    for number in range(240):
+        market.order(f"o{number}", f"2017-{number % 12 + 1:02d}-10")
+    for number in range(12):
+        market.update(f"o{number}", 1, f"2017-{number + 1:02d}-10", late=3)
+    raw, warehouse = market.save(), Warehouse(spark, tmp_path / "warehouse", "sparing_")
+    store = loads.load_fact(warehouse, raw, dimensions=["dim_cliente"])
+    incremental.start_orders(store, raw["raw_orders"])
+    before = {name: set(store[name].inputFiles()) for name in store}
+
+    incremental.catch_up(store, raw, "2018-01-01")
+    incremental.merge_order_updates(store, raw["raw_order_updates"])
+    written = {n: rows_in_files(set(store[n].inputFiles()) - before[n]) for n in before}
+    assert written == {"fact_orders": 12, "dim_cliente": 12, "current_orders": 12}
+
+
+def test_later_refreshes_keep_dimensions_and_the_gate_right_from_tallies(spark, market, tmp_path):
+    for number in range(100):
+        market.order(f"o{number}", paid=1.0, person=f"p{number % 7}")
+    market.order("first_and_far", "2017-01-01", state="AM")
+    warehouse = Warehouse(spark, tmp_path / "warehouse", "tallied_")
+    store = loads.load_fact(warehouse, market.save(), dimensions=DIMENSIONS)
+
+    def refresh(key, **changed):
+        market.update(key, 1, **changed)
+        incremental.catch_up(store, market.save(), "2018-01-01")
+
+    refresh("o1", late=-30)
+    refresh("first_and_far", order_status="canceled")
+    assert rows(store["dim_geografia"], "uf") == [("SP",)]
+    for name, build in DIMENSIONS.items():
+        assert_same_rows(rows(store[name]), rows(build(store["fact_orders"])))
+    with pytest.raises(QualityError, match="lead_time_non_negative"):
+        refresh("o2", order_status="canceled")

@@ -3,8 +3,8 @@ import pytest
 from parcelscope.queries import analysis
 from parcelscope.sources import files
 from parcelscope.sources.scratch import Succession, materialize, scratch_scope
-from parcelscope.sources.store import TableStore
-from tests.support import rows
+from parcelscope.sources.store import DELETED, TableStore
+from tests.support import physical_plan, rows, rows_in_files, shuffled_scans
 
 
 @pytest.fixture
@@ -32,17 +32,41 @@ def test_others_see_all_writes_at_once_and_only_after_publishing(spark, reopen):
     assert (ids(reopen()["a"]), ids(reopen()["b"]), ids(earlier["a"])) == ([5], [7], [0, 1])
 
 
-def test_replacing_partitions_leaves_the_other_files_alone(spark, reopen):
+def patch(store, *changed):
+    rows = store.spark.createDataFrame(list(changed), f"part int, id long, {DELETED} boolean")
+    store.patch("t", "id", rows)
+
+
+@pytest.mark.parametrize("layout", [{"partition_by": ["part"]}, {"bucket_by": "id"}], ids=str)
+def test_the_newest_patch_wins_before_and_after_compacting(spark, reopen, monkeypatch, layout):
     store = reopen()
-    store.write("t", numbers(spark, 0, 6), ["part"])
-    untouched = store.read_partitions("t", [(2,)]).inputFiles()
-    store.write_partitions("t", numbers(spark, 9, 10), [(0,), (1,)])
+    store.write("t", numbers(spark, 0, 4), **layout)
+    untouched = store["t"].inputFiles()
+    patch(store, (None, 0, True), (7, 1, False), (None, 2, True), (7, 9, False))
+    patch(store, (8, 0, False), (8, 1, False), (None, 9, True))
+    store.compact_if_due("t")
     store.publish()
-    stored = reopen()
-    assert sorted(rows(stored["t"])) == [(0, 9), (2, 2), (2, 5)]
-    assert sorted(rows(spark.sql(stored.select_statement("t")))) == [(0, 9), (2, 2), (2, 5)]
+    stored, expected = reopen(), [(0, 3), (8, 0), (8, 1)]
+    assert sorted(rows(stored["t"])) == expected
+    assert sorted(rows(spark.sql(stored.select_statement("t")))) == expected
     assert set(untouched) < set(stored["t"].inputFiles())
 
+    monkeypatch.setattr("parcelscope.sources.store.LEAST_BYTES_TO_COMPACT", 0)
+    stored.compact_if_due("t")
+    assert sorted(rows(stored["t"])) == expected
+    assert rows_in_files(stored["t"].inputFiles()) == 3
+
+
+def test_a_lookup_skips_buckets_for_few_keys_and_shuffles_only_the_keys_for_many(spark, reopen):
+    store = reopen()
+    store.write("t", numbers(spark, 0, 50), bucket_by="id")
+    store.append("t", numbers(spark, 50, 100))
+    patch(store, (7, 60, False), (None, 61, True))
+    few, many = (store.lookup("t", spark.range(60, end)) for end in (61, 200))
+    assert rows(few) == [(7, 60)] and ids(many) == [60, *range(62, 100)]
+    assert "SelectedBucketsCount: 1 out of 8" in physical_plan(few)
+    assert shuffled_scans(many) == []
+
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
 def test_an_empty_table_keeps_its_columns(spark, reopen, partition_by):
@@ -72,15 +96,16 @@ def test_old_releases_are_unused_but_a_running_load_is_not(spark, reopen):
     assert [path.split("/")[-1] for path in reopen().unused_folders(keep_releases=2)] == folders[:1]
 
 
-def test_replaced_partitions_and_abandoned_loads_are_unused(spark, reopen):
+def test_an_abandoned_load_is_unused_but_a_patch_is_not(spark, reopen):
     store = reopen()
     store.write("t", numbers(spark, 0, 2), ["part"])
     store.publish()
-    reopen().write("t", numbers(spark, 0, 3), ["part"])
-    store.write_partitions("t", numbers(spark, 3, 4), [(0,)])
+    abandoned = reopen()
+    abandoned.write("t", numbers(spark, 0, 3), ["part"])
+    patch(store, (1, 0, False))
     store.publish()
-    unused = [path.split("/")[-1][:6] for path in reopen().unused_folders(keep_releases=1)]
-    assert unused == ["part=0", "load=2"]
+    unused = [path.split("/")[-1] for path in reopen().unused_folders(keep_releases=1)]
+    assert unused == [abandoned["t"].inputFiles()[0].split("/")[-3]]
 
 
 def test_a_folder_name_that_reads_as_a_pattern_is_refused(spark, tmp_path):

@@ -1,13 +1,16 @@
 """After every wave of new files, and after any stop, a stream's table equals the batch result."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelscope.queries import jobs
 from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.store import TableStore
-from parcelscope.streaming import ledger, revenue, reviews, satisfaction
-from tests.support import assert_matches_sql, rows
+from parcelscope.streaming import delay, revenue, reviews, satisfaction
+from tests.marketplace import order_times
+from tests.support import assert_matches_sql, rows, rows_in_files, shuffled_scans
 
 STREAMS = [
     jobs.stream_latest_review,
@@ -95,9 +98,9 @@ def test_a_ledger_grows_by_its_changes_until_it_is_compacted(
 ):
     def entries():
         catch_up(jobs.stream_revenue_at_risk)
-        return TableStore(spark, tmp_path / "tables")[revenue.LEDGER].count()
+        return rows_in_files(TableStore(spark, tmp_path / "tables")[revenue.LEDGER].inputFiles())
 
-    monkeypatch.setattr(ledger, "MAX_APPENDS", 3)
+    monkeypatch.setattr("parcelscope.sources.store.MAX_LOADS", 3)
     first_wave(market)
     assert entries() == 3 + 1
     second_wave(market)
@@ -163,3 +166,43 @@ def test_a_backlog_gives_the_same_table_in_several_batches(spark, tiny_dir, tmp_
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
     stored = reviews.latest_review(TableStore(spark, tmp_path / "tables"))
     assert_matches_sql(stored, tiny_dir, "stream_latest_review")
+
+
+def test_a_backlog_is_cut_into_bounded_batches_by_default(spark, market, tmp_path, monkeypatch):
+    monkeypatch.setattr("parcelscope.sources.raw.BATCH_BYTES_PER_PARTITION", 1)
+    for wave in (first_wave, second_wave):
+        wave(market)
+        raw = market.save()
+    store = TableStore(spark, tmp_path / "tables")
+    query = delay.track_monthly_delay(store, raw.stream("raw_orders"), raw)
+    query.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 2
+    assert_matches_sql(delay.monthly_delay(store), market.folder, "stream_monthly_delay")
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_batch_neither_shuffles_history_nor_reads_static_tables_again(
+    spark, market, catch_up, monkeypatch, nothing_is_small, stream
+):
+    first_wave(market)
+    for number in range(20):
+        market.add("raw_customers", f"c-{number}", "person")
+    catch_up(stream)
+    for number in map(str, range(20)):
+        market.add("raw_orders", number, f"c-{number}", "delivered", **order_times("2018-01-01", 1))
+        market.review(number, 4)
+        market.update(number, 1)
+
+    frame_class, shuffled, read = type(spark.range(0)), [], []
+    write = frame_class.write.fget
+
+    def recording(frame):
+        shuffled.extend(shuffled_scans(frame))
+        read.extend(frame.inputFiles())
+        return write(frame)
+
+    monkeypatch.setattr(frame_class, "write", property(recording))
+    catch_up(stream)
+    history = re.compile(r"/tables/(\w+_ledger|latest_review|customer_states|order_payments)/")
+    assert any(map(history.search, read)) and not any(map(history.search, shuffled))
+    assert not [path for path in read if "raw_customers" in path or "raw_order_payments" in path]
