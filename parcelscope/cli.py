@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from parcelscope.operators.quality import fact_checks, quality_gate
-from parcelscope.operators.star import FACT
+from parcelscope.operators.star import FACT, Between, Filters
 from parcelscope.plans import incremental, loads
 from parcelscope.queries import analysis, business, jobs, pages, profiles, tables
 from parcelscope.session import get_spark
@@ -90,14 +90,45 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
-def query(name: str, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run a ready-made query on raw tables. Jobs and streams keep their tables in --target."""
-    if target and "target" not in inspect.signature(QUERIES[name]).parameters:
-        raise ValueError(f"{name} keeps no tables; use --output to store its result")
-    options = {"target": target} if target else {}
+def query(
+    name: str,
+    data_dir: str,
+    target: str | None = None,
+    filters: str | None = None,
+    measures: str | None = None,
+    by: str | None = None,
+    visual: str | None = None,
+    stored: str | None = None,
+) -> DataFrame:
+    """Run a ready-made query on a warehouse or on raw tables. Jobs keep their tables in --target.
+
+    Dashboard queries take --filters such as "uf_cliente=SP,RJ;data=2018-01-01..2018-03-31".
+    """
+    accepted = inspect.signature(QUERIES[name]).parameters
+    options = {"target": target, "visual": visual, "stored": stored}
+    for option, names in {"measures": measures, "by": by}.items():
+        options[option] = None if names is None else list(filter(None, names.split(",")))
+    if filters is not None and "selections" in accepted:
+        options["selections"] = {filters: _parse_filters(filters)}
+    elif filters is not None:
+        options["filters"] = _parse_filters(filters)
+    options = {option: value for option, value in options.items() if value is not None}
+    if refused := [option for option in options if option not in accepted]:
+        raise ValueError(f"{name} takes no --{refused[0]}")
     return QUERIES[name](get_spark(), data_dir, **options)
 
 
+def _parse_filters(text: str) -> Filters:
+    filters = {}
+    for entry in filter(None, text.split(";")):
+        name, is_set, allowed = entry.partition("=")
+        if not is_set:
+            raise ValueError(f"Write the filter {entry!r} as name=a,b or as name=low..high")
+        low, is_range, high = allowed.partition("..")
+        filters[name.strip()] = Between(low, high) if is_range else allowed.split(",")
+    return filters
+
+
 def queries() -> None:
     """List the ready-made queries."""
     for name, function in QUERIES.items():

@@ -1,17 +1,18 @@
 """The tables behind the five dashboard pages, their filters and their comparisons.
 
 A visual can be called on its own, as ``visual(star, filters)``, and gives a wide, sorted table.
-:func:`page` evaluates all visuals of a page in one pass and gives one long table.
+Any number of visuals can also be evaluated in one pass: as one long table by :func:`page` and
+:func:`all_pages`, or as one wide table by :func:`all_visuals`.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import first_match
-from parcelscope.operators.frames import stack
+from parcelscope.functions.columns import first_match, named
+from parcelscope.operators.frames import as_rows, stack
 from parcelscope.operators.measures import TOTAL_ORDERS, Targets
 from parcelscope.operators.metrics import Breakdown, evaluate, metrics
 from parcelscope.operators.star import Filters, Star
@@ -27,6 +28,20 @@ SLICERS = (
     "tipo_cliente",
 )
 
+# The measures that visuals show, in the order of the wide table's columns.
+COUNTS = ("orders", "reviews", "customers")
+FRACTIONS_AND_AMOUNTS = (
+    *("late_rate", "origin_late_rate", "bad_review_rate", "promoter_rate", "repurchase_rate"),
+    *("avg_score", "avg_lead_time", "avg_delay", "avg_promised_days", "avg_ticket", "avg_freight"),
+    *("avg_items", "avg_installments", "avg_distance"),
+    *("revenue", "revenue_at_risk", "revenue_per_customer"),
+)
+
+_RATINGS = {
+    "late_rate": "late_rate_status",
+    "bad_review_rate": "bad_review_status",
+    "avg_score": "score_status",
+}
 _PREVIOUS_QUARTER = (
     "late_rate_prev_quarter",
     "avg_score_prev_quarter",
@@ -40,7 +55,8 @@ class Visual:
     """Measures by one attribute, or a row of cards if there is none.
 
     Rows are sorted by that attribute, by the attribute ``sort_by``, or, if ``ranked``, by the
-    first measure from the highest down. ``colour`` names a measure that classifies each row.
+    first measure from the highest down and then by the attribute. A null attribute comes first.
+    ``colour`` names a measure that classifies each row.
     """
 
     measures: Sequence[str]
@@ -55,15 +71,18 @@ class Visual:
         """The measures shown and the one that colours them."""
         return [*self.measures, *filter(None, [self.colour])]
 
+    def breakdown(self, filters: Filters | None = None) -> Breakdown:
+        """What must be evaluated to draw the visual."""
+        return Breakdown(self.outputs, list(filter(None, [self.by, self.sort_by])), filters or {})
+
     def __call__(self, star: Star, filters: Filters | None = None) -> DataFrame:
+        rows = metrics(star, self.outputs, self.breakdown().by, filters)
         if self.by is None:
-            return metrics(star, self.outputs, filters=filters)
-        rows = metrics(star, self.outputs, [self.by, *filter(None, [self.sort_by])], filters)
+            return rows
         if not self.show_blank:
             rows = rows.where(F.col(self.by).isNotNull())
         ranking = [F.desc(self.measures[0])] if self.ranked else []
-        ordered = rows.orderBy(*ranking, F.asc_nulls_last(self.sort_by or self.by))
-        return ordered.select(self.by, *self.outputs)
+        return rows.orderBy(*ranking, self.sort_by or self.by).select(self.by, *self.outputs)
 
 
 executive_kpis = Visual(["orders", "late_rate", "avg_score", "avg_lead_time", "bad_review_rate"])
@@ -158,45 +177,89 @@ PAGES = {
     "customer_value": CUSTOMER_VALUE_PAGE,
 }
 
+# Every visual under the name ``<page>.<visual>``.
+VISUALS = {f"{name}.{title}": PAGES[name][title] for name in PAGES for title in PAGES[name]}
+
+CARD_COMPARISON_MEASURES = (
+    *executive_kpis.measures,
+    *(f"{name}_prev_quarter" for name in executive_kpis.measures),
+    *_RATINGS.values(),
+)
+QUARTER_OVER_QUARTER = Breakdown(
+    ["orders", "late_rate", "avg_score", "bad_review_rate", *_PREVIOUS_QUARTER, *_RATINGS.values()],
+    ["ano_trimestre"],
+)
+MONTH_VS_PREVIOUS_QUARTER = Breakdown(
+    ["orders", "late_rate", "avg_score", *_PREVIOUS_QUARTER, "late_rate_status"],
+    ["uf_cliente", "ano_mes"],
+)
+
 
 def _per_breakdown(values: Mapping[str, Column]) -> Column:
     return first_match((F.col("breakdown") == name, value) for name, value in values.items())
 
 
+def _rows(star: Star, visuals: Mapping[str, Visual], filters: Filters | None) -> DataFrame:
+    """The evaluated rows of the visuals, each with its ``label`` and ``colour``."""
+    labels = {
+        name: F.col(visual.by).cast("string") if visual.by else F.lit("total")
+        for name, visual in visuals.items()
+    }
+    colours = {name: F.col(visual.colour) for name, visual in visuals.items() if visual.colour}
+    rows = evaluate(star, {name: visual.breakdown(filters) for name, visual in visuals.items()})
+    rows = rows.withColumns({"label": _per_breakdown(labels), "colour": _per_breakdown(colours)})
+    with_blanks = [name for name, visual in visuals.items() if visual.show_blank]
+    return rows.where(F.col("label").isNotNull() | F.col("breakdown").isin(with_blanks))
+
+
+def _page_and_visual(name: str) -> list[Column]:
+    parts = F.split(name, r"\.")
+    return [parts[0].alias("page"), parts[1].alias("visual")]
+
+
 def page(star: Star, visuals: Mapping[str, Visual], filters: Filters | None = None) -> DataFrame:
     """Every figure on a page: ``visual``, ``label``, ``measure``, ``value`` and any ``colour``.
 
     Cards have the label ``total``. No group has a minimum size and no ranking is cut off.
     """
-    breakdowns = {
-        name: Breakdown(visual.outputs, [visual.by] if visual.by else [], filters or {})
-        for name, visual in visuals.items()
-    }
-    labels = {
-        name: F.col(visual.by).cast("string") if visual.by else F.lit("total")
-        for name, visual in visuals.items()
-    }
     figures = {
         name: F.map_from_arrays(
             F.lit(list(visual.measures)), F.array(*visual.measures).cast("array<double>")
         )
         for name, visual in visuals.items()
     }
-    colours = {name: F.col(visual.colour) for name, visual in visuals.items() if visual.colour}
-    rows = evaluate(star, breakdowns).select(
+    return _rows(star, visuals, filters).select(
         F.col("breakdown").alias("visual"),
-        _per_breakdown(labels).alias("label"),
+        "label",
         F.explode(_per_breakdown(figures)).alias("measure", "value"),
-        *([_per_breakdown(colours).alias("colour")] if colours else []),
+        *(["colour"] if any(visual.colour for visual in visuals.values()) else []),
     )
-    with_blanks = [name for name, visual in visuals.items() if visual.show_blank]
-    return rows.where(F.col("label").isNotNull() | F.col("visual").isin(with_blanks))
 
 
 def all_pages(star: Star, filters: Filters | None = None) -> DataFrame:
     """The figures of every page under one selection, as the shared filter panel applies it."""
-    figures = {name: page(star, visuals, filters).drop("colour") for name, visuals in PAGES.items()}
-    return stack(figures, "page")
+    figures = page(star, VISUALS, filters)
+    return figures.select(*_page_and_visual("visual"), "label", "measure", "value")
+
+
+def all_visuals(star: Star, filters: Filters | None = None) -> DataFrame:
+    """Every row of every visual with its ``position``; measures that it does not show are null."""
+
+    def shown(measure: str, kind: str) -> Column:
+        showing = [name for name, visual in VISUALS.items() if measure in visual.measures]
+        return F.when(F.col("breakdown").isin(showing), F.col(measure).cast(kind))
+
+    rank = _per_breakdown({n: F.col(v.measures[0]) for n, v in VISUALS.items() if v.ranked})
+    order = _per_breakdown({n: F.col(v.sort_by) for n, v in VISUALS.items() if v.sort_by})
+    display = Window.partitionBy("breakdown").orderBy(rank.desc(), order, "label")
+    return _rows(star, VISUALS, filters).select(
+        *_page_and_visual("breakdown"),
+        F.row_number().over(display).alias("position"),
+        "label",
+        *named({name: shown(name, "long") for name in COUNTS}),
+        *named({name: shown(name, "double") for name in FRACTIONS_AND_AMOUNTS}),
+        "colour",
+    )
 
 
 def slicer_values(
@@ -217,22 +280,41 @@ def compare_selections(
     return evaluate(star, breakdowns).withColumnRenamed("breakdown", "selection")
 
 
+def cards_vs_previous_quarter(
+    star: Star, selections: Mapping[str, Filters], targets: Targets = Targets()
+) -> DataFrame:
+    """Per selection, each executive card beside the same dates one quarter earlier, and rated."""
+
+    def card(measure: str) -> dict[str, Column]:
+        value, previous = (F.col(n).cast("double") for n in (measure, f"{measure}_prev_quarter"))
+        return {
+            "measure": F.lit(measure),
+            "value": value,
+            "previous": previous,
+            "change": value - previous,
+            "relative_change": F.try_divide(value - previous, previous),
+            "status": F.col(_RATINGS[measure]) if measure in _RATINGS else F.lit(None),
+        }
+
+    parts = {n: Breakdown(CARD_COMPARISON_MEASURES, filters=f) for n, f in selections.items()}
+    cards = as_rows(map(card, executive_kpis.measures))
+    return evaluate(star, parts, targets).select(F.col("breakdown").alias("selection"), cards)
+
+
 def quarter_over_quarter(
     star: Star, filters: Filters | None = None, targets: Targets = Targets()
 ) -> DataFrame:
-    """Each quarter beside the calendar quarter before it, rated against the targets."""
-    current = ["orders", "late_rate", "avg_score", "bad_review_rate"]
-    ratings = ["late_rate_status", "bad_review_status", "score_status"]
-    measures = [*current, *_PREVIOUS_QUARTER, *ratings]
-    return metrics(star, measures, ["ano_trimestre"], filters, targets)
+    """Each quarter, even an unfinished one, beside the whole quarter before it, and rated."""
+    part = QUARTER_OVER_QUARTER
+    return metrics(replace(star, whole_quarters=True), part.measures, part.by, filters, targets)
 
 
 def month_vs_previous_quarter(
     star: Star, filters: Filters | None = None, targets: Targets = Targets()
 ) -> DataFrame:
     """Each destination state's selected months beside the same dates one quarter earlier."""
-    measures = ["orders", "late_rate", "avg_score", *_PREVIOUS_QUARTER, "late_rate_status"]
-    return metrics(star, measures, ["uf_cliente", "ano_mes"], filters, targets)
+    part = MONTH_VS_PREVIOUS_QUARTER
+    return metrics(star, part.measures, part.by, filters, targets)
 
 
 def state_origin_vs_destination(star: Star, filters: Filters | None = None) -> DataFrame:

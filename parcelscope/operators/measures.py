@@ -58,7 +58,8 @@ def _decimal_mean(value: str, view: View = View.DESTINATION) -> Measure:
 
 
 def _ratio(part: Column, whole: Column) -> Column:
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    """Dividing whole hundredths makes equal fractions equal to the last bit."""
+    return F.try_divide((100 * part).cast("double"), (100 * whole).cast("double"))
 
 
 def _colour(lean: Column) -> Column:
@@ -99,8 +100,11 @@ ORDER_MEASURES = {
     "origin_orders": Measure(F.count, "1", View.ORIGIN),
     "origin_late_rate": Measure(F.avg, "flag_atraso", View.ORIGIN),
     "origin_lead_time": _decimal_mean("lead_time_dias", View.ORIGIN),
+    "orders_prev_quarter": Measure(F.count, "1", View.A_QUARTER_LATER),
     "late_rate_prev_quarter": Measure(F.avg, "flag_atraso", View.A_QUARTER_LATER),
     "avg_score_prev_quarter": Measure(F.avg, "review_score", View.A_QUARTER_LATER),
+    "avg_lead_time_prev_quarter": _decimal_mean("lead_time_dias", View.A_QUARTER_LATER),
+    "bad_review_rate_prev_quarter": Measure(F.avg, "flag_review_ruim", View.A_QUARTER_LATER),
 }
 
 # These count rows of the customer dimension, so only customer attributes group or filter them.

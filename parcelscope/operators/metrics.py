@@ -2,17 +2,21 @@
 
 Each order is repeated, inside its task, once per breakdown and view that it counts for. One
 partial aggregation then collapses the copies, so a whole dashboard page costs one scan and one
-small shuffle, and origin or previous-quarter figures need no second scan and no self-join.
+small shuffle. Previous-quarter figures add a scan of the earlier months, matched against the
+selected days of the calendar.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import any_of, named, pick
+from parcelscope.functions.times import period_start
 from parcelscope.operators.dimensions import CUSTOMER_ATTRIBUTES
+from parcelscope.operators.fact import FACT_COLUMNS
 from parcelscope.operators.frames import as_rows, literal_rows
 from parcelscope.operators.joins import join_groups
 from parcelscope.operators.measures import (
@@ -26,23 +30,21 @@ from parcelscope.operators.measures import (
     derived_measures,
 )
 from parcelscope.operators.star import (
+    CALENDAR_COLUMNS,
     CUSTOMER_KEY,
     Filters,
     Star,
     dimension_keys,
     matches,
     prune_months,
+    source_columns,
 )
 
-_NUMBER, _VIEW = "_breakdown", "_view"
+_NUMBER, _VIEW, _ONLY_FOR = "_breakdown", "_view", "_only_for"
 _CUSTOMER_COLUMNS = {CUSTOMER_KEY, *CUSTOMER_ATTRIBUTES}
 
-# Per view, the fact's link to geography and the months by which its purchase date is moved.
-_LINKS = {
-    View.DESTINATION: ("uf_cliente", 0),
-    View.ORIGIN: ("uf_seller", 0),
-    View.A_QUARTER_LATER: ("uf_cliente", 3),
-}
+# The fact's link to geography in the views that keep an order's own date.
+_ROLES = {View.DESTINATION: "uf_cliente", View.ORIGIN: "uf_seller"}
 
 
 @dataclass(frozen=True)
@@ -58,14 +60,32 @@ class Breakdown:
         """Whether it counts customers and its groups are sets of customers."""
         return bool(self.aggregates(CUSTOMER_MEASURES)) and set(self.by) <= _CUSTOMER_COLUMNS
 
+    @property
+    def fact_columns(self) -> set[str]:
+        """The columns of the fact that it reads."""
+        names = [*self.by, *self.filters]
+        for measure in self.aggregates(ORDER_MEASURES).values():
+            names += re.findall(r"\w+", measure.value)
+            names += _ROLES.values() if measure.view == View.ORIGIN else []
+            names += ["data"] if measure.view == View.A_QUARTER_LATER else []
+        names += ["recorrente"] if self.aggregates(CUSTOMER_MEASURES) else []
+        return source_columns(names) & set(FACT_COLUMNS)
+
+    @property
+    def rereads_fact(self) -> bool:
+        """Whether it also needs the calendar, the customers or the total that the fact implies."""
+        names = {*self.by, *self.filters, *base_measures(self.measures)}
+        whole_fact = {*CUSTOMER_ATTRIBUTES, *CUSTOMER_MEASURES, TOTAL_ORDERS}
+        return bool(names & whole_fact) or View.A_QUARTER_LATER in _views(self, ORDER_MEASURES)
+
     def aggregates(self, catalogue: Mapping[str, Measure]) -> dict[str, Measure]:
         """The entries of ``catalogue`` that this breakdown needs."""
         return {n: catalogue[n] for n in base_measures(self.measures) if n in catalogue}
 
-    def for_customers(self) -> "Breakdown":
-        """The same breakdown with only the attributes that reach the customer dimension."""
-        filters = {n: allowed for n, allowed in self.filters.items() if n in _CUSTOMER_COLUMNS}
-        return Breakdown(self.measures, [n for n in self.by if n in _CUSTOMER_COLUMNS], filters)
+    def limited_to(self, columns: set[str]) -> "Breakdown":
+        """The same breakdown with only the attributes that one dimension has."""
+        filters = {name: allowed for name, allowed in self.filters.items() if name in columns}
+        return Breakdown(self.measures, [name for name in self.by if name in columns], filters)
 
 
 def metrics(
@@ -79,8 +99,9 @@ def metrics(
 
     ``by`` and ``filters`` may name any column of the fact or a dimension, or an order label.
     Previous-quarter measures read the dates three months before those selected through the
-    calendar (``data``, ``ano_mes`` and so on), even where a filter excludes them. Origin measures
-    reach geography (``uf``, ``regiao`` and so on) through the seller's state.
+    calendar (``data``, ``ano_mes`` and so on), even where a filter excludes them. A month whose
+    days are all selected gives the whole earlier month. Origin measures reach geography (``uf``,
+    ``regiao`` and so on) through the seller's state.
     """
     breakdown = Breakdown(measures, by, filters or {})
     return evaluate(star, {"": breakdown}, targets).drop("breakdown")
@@ -125,14 +146,57 @@ def _views(part: Breakdown, catalogue: Mapping[str, Measure]) -> list[View]:
 
 def _order_views(star: Star, parts: Sequence[Breakdown]) -> DataFrame:
     """Each order once per view in use, with the attributes that it has in that view."""
-    links = {view: _LINKS[view] for view in _unique(_views(p, ORDER_MEASURES) for p in parts)}
-    shifts = {shift for _, shift in links.values()}
-    fact = prune_months(star.fact, [part.filters for part in parts], shifts)
-    keys = [{_VIEW: F.lit(view.value), **dimension_keys(fact, *links[view])} for view in links]
+    views, selections = _unique(_views(p, ORDER_MEASURES) for p in parts), [p.filters for p in parts]
+    fact = prune_months(star.fact, selections)
+    keys = [
+        {_VIEW: F.lit(view.value), **dimension_keys(fact, role)}
+        for view, role in _ROLES.items()
+        if view in views
+    ]
     orders = fact.withColumns(keys[0]) if len(keys) == 1 else fact.select("*", as_rows(keys))
+    if View.A_QUARTER_LATER in views:
+        earlier = prune_months(star.fact, selections, shift=3).withColumns(
+            keys[0] | {_VIEW: F.lit(View.A_QUARTER_LATER.value)}
+        )
+        # There are at most four of these rows per calendar day and breakdown.
+        days = F.broadcast(_earlier_days(star.calendar, parts))
+        moved = earlier.withColumnRenamed("data", "earlier").join(days, "earlier").drop("earlier")
+        orders = orders.unionByName(moved, allowMissingColumns=True)
     return star.attach(orders, _unique([*part.by, *part.filters] for part in parts))
 
 
+def _earlier_days(calendar: DataFrame, parts: Sequence[Breakdown]) -> DataFrame:
+    """Each ``earlier`` day once per breakdown and group whose selected days lead back to it.
+
+    ``data`` is one of those selected days, and gives the earlier orders that group's attributes.
+    """
+    parts = [part.limited_to(CALENDAR_COLUMNS) for part in parts]
+    month, back = period_start("data", "month"), F.add_months("data", -3)
+    numbers = F.array(*(F.when(matches(p.filters), index) for index, p in enumerate(parts)))
+    group = [F.col(_NUMBER), *_group_keys(parts).values()]
+    is_whole = F.count("*").over(Window.partitionBy(month, *group)) == F.col("days_in_month")
+    whole_month = F.sequence(period_start(back, "month"), F.last_day(back))
+    return (
+        calendar.withColumn("days_in_month", F.count("*").over(Window.partitionBy(month)))
+        .withColumn(_NUMBER, F.explode(F.array_compact(numbers)))
+        .withColumn("earlier", F.when(is_whole, whole_month).otherwise(F.array(back)))
+        .withColumns({"group": F.struct(*group), _ONLY_FOR: F.col(_NUMBER)})
+        .withColumn("earlier", F.explode("earlier"))
+        .groupBy("group", _ONLY_FOR, "earlier")
+        .agg(F.min("data").alias("data"))
+        .drop("group")
+    )
+
+
+def _group_keys(parts: Sequence[Breakdown]) -> dict[str, Column]:
+    """Every grouping attribute, as null in the rows of breakdowns that do not use it."""
+    users = {
+        name: [index for index, part in enumerate(parts) if name in part.by]
+        for name in _unique(part.by for part in parts)
+    }
+    return {name: F.when(F.col(_NUMBER).isin(users[name]), F.col(name)) for name in users}
+
+
 def _aggregate(
     rows: DataFrame,
     parts: Sequence[Breakdown],
@@ -144,10 +208,14 @@ def _aggregate(
     by = _unique(part.by for part in parts)
     number, view = F.col(_NUMBER), F.col(_VIEW)
 
-    counts_for = [
-        view.isin([v.value for v in _views(part, catalogue)]) & matches(part.filters)
-        for part in parts
-    ]
+    def counts_in(index: int, part: Breakdown) -> Column:
+        views = _views(part, catalogue)
+        is_seen = view.isin([each.value for each in views if each in _ROLES])
+        if View.A_QUARTER_LATER in views:
+            is_seen |= F.col(_ONLY_FOR).eqNullSafe(index)
+        return is_seen & matches(part.filters)
+
+    counts_for = [counts_in(index, part) for index, part in enumerate(parts)]
     numbers = F.array(*(F.when(counts, index) for index, counts in enumerate(counts_for)))
     values = {n: F.expr(f"if({_VIEW} = {m.view}, {m.value}, null)") for n, m in measures.items()}
     copies = (
@@ -164,10 +232,7 @@ def _aggregate(
     if required_groups is not None:
         copies = copies.unionByName(required_groups, allowMissingColumns=True)
 
-    keys = {
-        name: F.when(number.isin([i for i, p in enumerate(parts) if name in p.by]), F.col(name))
-        for name in by
-    }
+    keys = _group_keys(parts)
     figures = {name: measure.aggregate(F.col(name)) for name, measure in measures.items()}
     groups = copies.groupBy(_NUMBER, *named(keys)).agg(F.min(_VIEW).alias(_VIEW), *named(figures))
     only_earlier_orders = view.eqNullSafe(View.A_QUARTER_LATER.value)
@@ -176,7 +241,7 @@ def _aggregate(
 
 def _aggregate_both_grains(star: Star, parts: Sequence[Breakdown]) -> DataFrame:
     """Order measures, each group joined to the customer measures of its customer attributes."""
-    customer_parts = [part.for_customers() for part in parts]
+    customer_parts = [part.limited_to(_CUSTOMER_COLUMNS) for part in parts]
     keys = [_NUMBER, *_unique(part.by for part in customer_parts)]
     customers = star.customers.withColumn(_VIEW, F.lit(View.DESTINATION.value))
     base = _aggregate(customers, customer_parts, CUSTOMER_MEASURES)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import labels
 from parcelscope.functions.columns import all_of, any_of
+from parcelscope.functions.times import period_start
 from parcelscope.operators import dimensions
 from parcelscope.operators.joins import lookup_join
-from parcelscope.sources.raw import Tables
+from parcelscope.sources.store import TableStore
 
 FACT = "fact_orders"
 CALENDAR = "dim_date"
@@ -34,8 +35,27 @@ _KEYED = {
     "dim_categoria": ("categoria_principal", {"segmento": labels.segment}),
     "dim_pagamento": ("tipo_pagamento", {"descricao": labels.payment_label}),
 }
+CALENDAR_COLUMNS = {"data", *_KEYED[CALENDAR][1]}
 _CONSTANT_WITHIN_A_MONTH = {"ano", "trimestre", "mes", *dimensions.PERIOD_ATTRIBUTES}
 
+# What each attribute that the fact does not hold is derived from.
+_SOURCES = {
+    "data": ["purchase_ts"],
+    "uf": ["uf_cliente"],
+    **{name: [key] for key, attributes in _KEYED.values() for name in attributes},
+    **dict.fromkeys(dimensions.CUSTOMER_ATTRIBUTES, ["order_id", CUSTOMER_KEY, "flag_atraso"]),
+    "nota_media": ["n_pedidos", "review_score"],
+    "valor_total": ["n_pedidos", "valor_pago"],
+    "data_compra": ["purchase_ts"],
+    "situacao_entrega": ["flag_atraso"],
+    "faixa_atraso": ["atraso_dias"],
+    "faixa_atraso_ord": ["atraso_dias"],
+    "perfil_seller": ["qtd_sellers"],
+    "dia_semana_nome": ["dia_semana_compra"],
+    "rota": ["uf_seller", "uf_cliente"],
+    "uf_cliente_nome": ["uf_cliente"],
+}
+
 
 @dataclass(frozen=True)
 class Between:
@@ -51,15 +71,29 @@ Filters = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Star:
-    """A fact with its dimensions. A dimension that is not given is derived from the fact."""
+    """A fact with its dimensions. A dimension that is not given is derived from the fact.
+
+    With ``whole_quarters`` the calendar runs on to the end of the last purchase's quarter.
+    """
 
     fact: DataFrame
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    whole_quarters: bool = False
 
     @classmethod
-    def stored(cls, tables: Tables) -> "Star":
-        """The star of a warehouse layer that holds the fact and all five dimensions."""
-        return cls(tables[FACT], {name: tables[name] for name in DIMENSIONS})
+    def stored(cls, layer: TableStore) -> "Star":
+        """The star of a warehouse layer, with the dimensions that are stored beside its fact."""
+        return cls(layer[FACT], {name: layer[name] for name in DIMENSIONS if name in layer})
+
+    @property
+    def calendar(self) -> DataFrame:
+        """The days that a selection can choose from."""
+        stored = self.tables.get(CALENDAR)
+        days = dimensions.dim_date(self.fact) if stored is None else stored
+        if not self.whole_quarters:
+            return days
+        ends = F.array("data", F.add_months(period_start("data", "quarter"), 3) - 1)
+        return dimensions.dim_date(days.select(F.explode(ends).alias("purchase_ts")))
 
     @property
     def customers(self) -> DataFrame:
@@ -81,10 +115,6 @@ class Star:
             if wanted and table in self.tables:
                 lookup = self.tables[table].select(key, *wanted)
                 orders = lookup_join(orders, lookup, key, "order_id")
-                if table == CALENDAR:
-                    # A date moved on by a quarter can lie beyond the stored calendar's last day.
-                    filled = {n: F.coalesce(n, derive(F.col(key))) for n, derive in wanted.items()}
-                    orders = orders.withColumns(filled)
             elif wanted:
                 orders = dimensions.describe_keys(orders, key, wanted)
         if names := [name for name in missing if name in dimensions.CUSTOMER_ATTRIBUTES]:
@@ -93,17 +123,20 @@ class Star:
         return orders
 
 
-def dimension_keys(
-    fact: DataFrame, role: str = "uf_cliente", months_later: int = 0
-) -> dict[str, Column]:
+def source_columns(attributes: Iterable[str]) -> set[str]:
+    """The columns of the fact from which the attributes can be derived."""
+    found = (source_columns(_SOURCES[name]) if name in _SOURCES else {name} for name in attributes)
+    return set().union(*found)
+
+
+def dimension_keys(fact: DataFrame, role: str = "uf_cliente") -> dict[str, Column]:
     """An order's keys to the calendar (``data``) and to geography (``uf``), where it has them.
 
     Geography plays two roles: destination through ``uf_cliente``, origin through ``uf_seller``.
     """
     keys = {}
     if "purchase_ts" in fact.columns:
-        day = F.to_date("purchase_ts")
-        keys["data"] = F.add_months(day, months_later) if months_later else day
+        keys["data"] = F.to_date("purchase_ts")
     if role in fact.columns:
         keys["uf"] = F.col(role)
     return keys
@@ -119,16 +152,14 @@ def matches(filters: Filters) -> Column:
     return all_of(_passes(F.col(name), allowed) for name, allowed in filters.items())
 
 
-def prune_months(
-    fact: DataFrame, selections: Collection[Filters], shifts: Collection[int] = (0,)
-) -> DataFrame:
-    """Leave out purchase months that cannot pass any selection when moved by any of ``shifts``.
+def prune_months(fact: DataFrame, selections: Collection[Filters], shift: int = 0) -> DataFrame:
+    """Leave out purchase months that cannot pass any selection when moved ``shift`` months on.
 
     The condition reads only the stored fact's partition columns, so those months are not scanned.
     """
     calendar = _KEYED[CALENDAR][1]
 
-    def conditions(filters: Filters, shift: int) -> Iterable[Column]:
+    def conditions(filters: Filters) -> Iterable[Column]:
         first_day = F.add_months(F.make_date("ano_compra", "mes_compra", F.lit(1)), shift)
         for name, allowed in filters.items():
             if name in _CONSTANT_WITHIN_A_MONTH:
@@ -138,9 +169,7 @@ def prune_months(
 
     if not all(selections) or not {"ano_compra", "mes_compra"} <= set(fact.columns):
         return fact
-    return fact.where(
-        any_of(all_of(conditions(filters, shift)) for filters in selections for shift in shifts)
-    )
+    return fact.where(any_of(all_of(conditions(filters)) for filters in selections))
 
 
 def slice_orders(star: Star, filters: Filters) -> DataFrame:

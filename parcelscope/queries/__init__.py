@@ -1,5 +1,6 @@
 """Ready-made questions. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` is a folder of raw Parquet tables. No warehouse is needed: a query derives just the
-part of the fact that it reads. The ``sql`` folder states the same results in plain SQL.
+``data_dir`` is a stored warehouse or a folder of raw Parquet tables. From a warehouse a query reads
+the stored fact; from raw tables it derives just the part of the fact that it needs. The ``sql``
+folder states the same results in plain SQL.
 """

@@ -1,17 +1,48 @@
-"""Deriving as much of the fact as a query needs, straight from the raw tables."""
+"""Getting as much of the fact as a query needs: stored if there is a warehouse, else derived."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators.fact import fact_orders
-from parcelscope.sources.raw import RawFolder
+from parcelscope.operators.fact import FACT_COLUMNS, fact_orders
+from parcelscope.operators.metrics import Breakdown
+from parcelscope.operators.star import FACT, Star
+from parcelscope.sources import files
+from parcelscope.sources.raw import RawFolder, Tables
 from parcelscope.sources.scratch import materialize
+from parcelscope.sources.warehouse import Layer, Warehouse
+
+
+def stored_layer(spark: SparkSession, data_dir: str, name: str) -> Layer | None:
+    """A layer of the warehouse at ``data_dir``, if that is one and has published the layer."""
+    is_published = files.find(spark, f"{data_dir}/{name}/_releases/*.json", last=1)
+    return Warehouse.at(spark, data_dir).layer(name) if is_published else None
+
 
+def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """A warehouse's raw layer, or else the folder's Parquet tables."""
+    return stored_layer(spark, data_dir, "raw") or RawFolder(spark, data_dir)
 
-def fact_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The fact with only these columns, to be read once."""
-    return fact_orders(RawFolder(spark, data_dir), columns)
+
+def fact_with(spark: SparkSession, data_dir: str, *columns: str, reused: bool = False) -> DataFrame:
+    """The fact with only these columns. If it is derived and ``reused``, it is written out."""
+    analytics = stored_layer(spark, data_dir, "analytics")
+    if analytics and set(columns) <= set(FACT_COLUMNS):
+        return analytics[FACT].select(*columns)
+    fact = fact_orders(raw_tables(spark, data_dir), columns)
+    return materialize(fact) if reused else fact
 
 
 def reusable_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The same written out, for a query that reads it several times."""
-    return materialize(fact_with(spark, data_dir, *columns))
+    """The fact for a query that reads it several times."""
+    return fact_with(spark, data_dir, *columns, reused=True)
+
+
+def star_for(spark: SparkSession, data_dir: str, breakdowns: Iterable[Breakdown]) -> Star:
+    """The stored star, or one with just the columns that the breakdowns read."""
+    if analytics := stored_layer(spark, data_dir, "analytics"):
+        return Star.stored(analytics)
+    parts = list(breakdowns)
+    needed = set().union(*(part.fact_columns for part in parts)) or {"order_id"}
+    columns = [name for name in FACT_COLUMNS if name in needed]
+    return Star(fact_with(spark, data_dir, *columns, reused=any(p.rereads_fact for p in parts)))

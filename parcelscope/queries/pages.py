@@ -1,20 +1,16 @@
 """The dashboard's pages, filters and comparisons."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators import dashboard
-from parcelscope.operators.fact import FACT_COLUMNS
-from parcelscope.operators.metrics import metrics
+from parcelscope.operators.measures import TOTAL_ORDERS
+from parcelscope.operators.metrics import Breakdown, metrics
 from parcelscope.operators.star import Between, Filters, Star
-from parcelscope.queries._inputs import fact_with, reusable_fact
-
-# What it takes to derive the customer dimension from the fact and to link back to it.
-CUSTOMER = ("order_id", "customer_unique_id", "flag_atraso")
-REVIEW = ("review_score", "flag_review_ruim")
-ROUTE = ("uf_seller", "uf_cliente")
+from parcelscope.queries._inputs import fact_with, reusable_fact, star_for
 
 OVERVIEW_MEASURES = (
     *("orders", "reviews", "late_rate", "bad_review_rate", "promoter_rate", "avg_score"),
@@ -43,12 +39,33 @@ SAVED_SELECTIONS = {
     "launch": {"ano": 2016},
 }
 
+# Saved date ranges for comparing the cards with the previous quarter.
+SAVED_PERIODS = {
+    "all": {},
+    "year_2018": {"ano": 2018},
+    "first_quarter": {"data": Between("2017-01-01", "2017-03-31")},
+    "end_of_may": {"data": Between("2018-05-29", "2018-05-31")},
+    "sp_rj": {"data": Between("2018-02-10", "2018-06-30"), "uf_cliente": ["SP", "RJ"]},
+}
+
 
 def _amounts_as_doubles(figures: DataFrame) -> DataFrame:
     amounts = [name for name, kind in figures.dtypes if kind.startswith("decimal")]
     return figures.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
+def _star_to_draw(
+    spark: SparkSession, data_dir: str, visuals: Iterable[dashboard.Visual], filters: Filters | None
+) -> Star:
+    return star_for(spark, data_dir, (visual.breakdown(filters) for visual in visuals))
+
+
+def _page(spark: SparkSession, data_dir: str, name: str, filters: Filters | None) -> DataFrame:
+    visuals = dashboard.PAGES[name]
+    star = _star_to_draw(spark, data_dir, visuals.values(), filters)
+    return dashboard.page(star, visuals, filters)
+
+
 def star_measures(
     spark: SparkSession,
     data_dir: str,
@@ -57,89 +74,113 @@ def star_measures(
     filters: Filters | None = None,
 ) -> DataFrame:
     """Any measures by any attributes; by default all main ones by region, segment and buyer."""
-    star = Star(reusable_fact(spark, data_dir, *FACT_COLUMNS))
+    star = star_for(spark, data_dir, [Breakdown(measures, by, filters or {})])
     return _amounts_as_doubles(metrics(star, measures, by, filters))
 
 
-def executive_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_page(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How is the operation doing? Headline figures, trends, categories and the score mix."""
-    columns = ["purchase_ts", "categoria_principal", "flag_atraso", "lead_time_dias", *REVIEW]
-    return dashboard.page(Star(fact_with(spark, data_dir, *columns)), dashboard.EXECUTIVE_PAGE)
+    return _page(spark, data_dir, "executive", filters)
 
 
-def logistics_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistics_page(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """What causes delays? Delay bands, order profiles, weekdays, states and seller counts."""
-    timing = ["flag_atraso", "atraso_dias", "lead_time_dias", "prazo_prometido_dias"]
-    basket = ["valor_pago", "frete_total", "qtd_itens", "qtd_sellers", "max_parcelas"]
-    columns = [*timing, *basket, "dia_semana_compra", "uf_cliente", "review_score"]
-    return dashboard.page(Star(fact_with(spark, data_dir, *columns)), dashboard.LOGISTICS_PAGE)
+    return _page(spark, data_dir, "logistics", filters)
 
 
-def satisfaction_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def satisfaction_page(
+    spark: SparkSession, data_dir: str, filters: Filters | None = None
+) -> DataFrame:
     """What pulls scores down? Reviews by delivery status, payment, category and delay band."""
-    columns = ["flag_atraso", "atraso_dias", "tipo_pagamento", "categoria_principal", *REVIEW]
-    return dashboard.page(Star(fact_with(spark, data_dir, *columns)), dashboard.SATISFACTION_PAGE)
+    return _page(spark, data_dir, "satisfaction", filters)
 
 
-def geography_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_page(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Where is the trouble? Regions as destination and origin, states and routes."""
-    timing = ["flag_atraso", "atraso_dias", "lead_time_dias"]
-    columns = [*ROUTE, *timing, "frete_total", "distancia_km"]
-    return dashboard.page(Star(fact_with(spark, data_dir, *columns)), dashboard.GEOGRAPHY_PAGE)
+    return _page(spark, data_dir, "geography", filters)
 
 
-def customer_value_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_page(
+    spark: SparkSession, data_dir: str, filters: Filters | None = None
+) -> DataFrame:
     """Who are the customers and what are they worth? Revenue, risk and repurchase."""
-    fact = reusable_fact(spark, data_dir, *CUSTOMER, "purchase_ts", "valor_pago", "review_score")
-    return dashboard.page(Star(fact), dashboard.CUSTOMER_VALUE_PAGE)
+    return _page(spark, data_dir, "customer_value", filters)
 
 
 def sliced_dashboard(
     spark: SparkSession, data_dir: str, filters: Filters = SAVED_SELECTIONS["peak_southeast"]
 ) -> DataFrame:
     """Every figure of all five pages under one selection, by default the south-east's peak."""
-    return dashboard.all_pages(Star(reusable_fact(spark, data_dir, *FACT_COLUMNS)), filters)
+    star = _star_to_draw(spark, data_dir, dashboard.VISUALS.values(), filters)
+    return dashboard.all_pages(star, filters)
+
+
+def dashboard_visuals(
+    spark: SparkSession, data_dir: str, filters: Filters | None = None, visual: str | None = None
+) -> DataFrame:
+    """All visuals as wide rows in display order, or just one such as ``geography.route``."""
+    if visual is None:
+        star = _star_to_draw(spark, data_dir, dashboard.VISUALS.values(), filters)
+        return dashboard.all_visuals(star, filters)
+    if visual not in dashboard.VISUALS:
+        raise ValueError(f"Unknown visual {visual!r}; choose from {list(dashboard.VISUALS)}")
+    draw = dashboard.VISUALS[visual]
+    return draw(_star_to_draw(spark, data_dir, [draw], filters), filters)
 
 
 def sliced_kpis(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Filters] = SAVED_SELECTIONS
 ) -> DataFrame:
     """The headline figures under each selection of filters, and how many orders it covers."""
-    sliced = ["purchase_ts", *ROUTE, "categoria_principal", "tipo_pagamento", *CUSTOMER]
-    fact = reusable_fact(spark, data_dir, *sliced, *REVIEW, "lead_time_dias", "valor_pago")
     measures = ["late_rate", "avg_score", "bad_review_rate", "avg_lead_time", "revenue"]
-    return _amounts_as_doubles(dashboard.compare_selections(Star(fact), selections, measures))
+    parts = (Breakdown([TOTAL_ORDERS, *measures], filters=each) for each in selections.values())
+    star = star_for(spark, data_dir, parts)
+    return _amounts_as_doubles(dashboard.compare_selections(star, selections, measures))
 
 
-def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cards_vs_previous_quarter(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Filters] = SAVED_PERIODS
+) -> DataFrame:
+    """The executive cards under each selection, against the same dates one quarter earlier."""
+    measures = dashboard.CARD_COMPARISON_MEASURES
+    star = star_for(spark, data_dir, (Breakdown(measures, filters=f) for f in selections.values()))
+    return dashboard.cards_vs_previous_quarter(star, selections)
+
+
+def slicer_values(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The values that each dashboard filter offers, with the orders behind each."""
-    sliced = ["purchase_ts", *ROUTE, "categoria_principal", "tipo_pagamento", *CUSTOMER]
-    return dashboard.slicer_values(Star(reusable_fact(spark, data_dir, *sliced)))
+    star = star_for(spark, data_dir, [Breakdown(["orders"], dashboard.SLICERS, filters or {})])
+    return dashboard.slicer_values(star, filters=filters)
 
 
-def sliced_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliced_customer_value(
+    spark: SparkSession, data_dir: str, filters: Filters | None = None
+) -> DataFrame:
     """Revenue per quarter and customer type, over a customer base that no period narrows."""
-    star = Star(reusable_fact(spark, data_dir, *CUSTOMER, "purchase_ts", "valor_pago"))
     base = ["customers", "repeat_customers", "repurchase_rate"]
-    value = ["revenue", "revenue_at_risk", "revenue_per_customer"]
-    return _amounts_as_doubles(metrics(star, [*base, *value], ["ano_trimestre", "tipo_cliente"]))
+    measures = [*base, "revenue", "revenue_at_risk", "revenue_per_customer"]
+    return star_measures(spark, data_dir, measures, ["ano_trimestre", "tipo_cliente"], filters)
 
 
-def quarter_over_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_over_quarter(
+    spark: SparkSession, data_dir: str, filters: Filters | None = None
+) -> DataFrame:
     """Each quarter's late rate and score against the quarter before and against the targets."""
-    fact = fact_with(spark, data_dir, "purchase_ts", "flag_atraso", *REVIEW)
-    return dashboard.quarter_over_quarter(Star(fact))
+    part = replace(dashboard.QUARTER_OVER_QUARTER, filters=filters or {})
+    return dashboard.quarter_over_quarter(star_for(spark, data_dir, [part]), filters)
 
 
-def month_vs_previous_quarter(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
-    """Each state's months of a year against three months earlier, even if that is last year."""
-    fact = fact_with(spark, data_dir, "purchase_ts", "uf_cliente", "flag_atraso", "review_score")
-    return dashboard.month_vs_previous_quarter(Star(fact), {"ano": year})
+def month_vs_previous_quarter(
+    spark: SparkSession, data_dir: str, filters: Filters = SAVED_PERIODS["year_2018"]
+) -> DataFrame:
+    """Each state's months of a period against three months earlier, even if that is last year."""
+    part = replace(dashboard.MONTH_VS_PREVIOUS_QUARTER, filters=filters)
+    return dashboard.month_vs_previous_quarter(star_for(spark, data_dir, [part]), filters)
 
 
 def state_origin_vs_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's orders, late rate and lead time when it receives and when it sends."""
-    fact = fact_with(spark, data_dir, *ROUTE, "flag_atraso", "lead_time_dias")
+    fact = fact_with(spark, data_dir, "uf_seller", "uf_cliente", "flag_atraso", "lead_time_dias")
     return dashboard.state_origin_vs_destination(Star(fact))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import exploration, profiling, sketches
 from parcelscope.operators.frames import stack, union_all
-from parcelscope.sources.raw import RawFolder
+from parcelscope.queries._inputs import raw_tables
 from parcelscope.sources.schemas import RAW_SCHEMAS
 
 ORDER_DETAIL_TABLES = ("raw_order_items", "raw_order_payments", "raw_order_reviews")
@@ -40,23 +40,23 @@ LINKS = (
 
 def raw_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing values and exactly repeated rows of all nine raw tables, column by column."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     return stack({name: profiling.audit(raw[name]) for name in RAW_SCHEMAS}, "table_name")
 
 
 def exploration_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of deliveries, surplus rows per key, and the balance of both outcomes."""
-    return exploration.findings(RawFolder(spark, data_dir))
+    return exploration.findings(raw_tables(spark, data_dir))
 
 
 def volume_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per year and month, which shows the thin launch period and the seasons."""
-    return exploration.volume_by_period(RawFolder(spark, data_dir)["raw_orders"])
+    return exploration.volume_by_period(raw_tables(spark, data_dir)["raw_orders"])
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of every order status and every review score, as exported."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     tables = {"order_status": "raw_orders", "review_score": "raw_order_reviews"}
     as_text = F.col("value").cast("string")
     shares = {
@@ -68,14 +68,14 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many item, payment and review rows an order has, and so how a join would multiply."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     profile = profiling.fanout_profile({n: raw[n] for n in ORDER_DETAIL_TABLES}, "order_id")
     return profile.withColumnRenamed("n_keys", "n_orders")
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between raw tables, the rows a plain join would leave unmatched or multiply."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
 
     def audit(table: str, column: str, target: str, target_column: str) -> DataFrame:
         partners = raw[target].select(F.col(target_column).alias(column))
@@ -88,7 +88,7 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product categories that the translation table lacks."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     return profiling.unmatched_keys(
         raw["raw_products"], raw["raw_category_translation"], "product_category_name"
     )
@@ -96,46 +96,46 @@ def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_day_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered order's delay in whole days; here it is late only from a full day on."""
-    return exploration.whole_day_delay(RawFolder(spark, data_dir)["raw_orders"])
+    return exploration.whole_day_delay(raw_tables(spark, data_dir)["raw_orders"])
 
 
 def late_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the late orders are: count, mean, spread and exact quartiles."""
-    return exploration.late_delay_summary(RawFolder(spark, data_dir)["raw_orders"])
+    return exploration.late_delay_summary(raw_tables(spark, data_dir)["raw_orders"])
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day delays in 60 bins, with the extremes clipped so the bulk stays visible."""
-    return exploration.delay_histogram(RawFolder(spark, data_dir)["raw_orders"])
+    return exploration.delay_histogram(raw_tables(spark, data_dir)["raw_orders"])
 
 
 def best_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's highest score, the quick way to get one review per order."""
-    return exploration.best_review_per_order(RawFolder(spark, data_dir)["raw_order_reviews"])
+    return exploration.best_review_per_order(raw_tables(spark, data_dir)["raw_order_reviews"])
 
 
 def delay_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score, bad-review rate and box-plot figures of late and of on-time raw orders."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     return exploration.delay_vs_review(raw["raw_orders"], raw["raw_order_reviews"])
 
 
 def score_mix_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each score among late and among on-time raw orders."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     return exploration.score_mix_by_delay(raw["raw_orders"], raw["raw_order_reviews"])
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of the large tables' keys, as a cheap check of their grain."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     estimates = {n: sketches.approx_cardinality(raw[n], keys) for n, keys in KEY_COLUMNS.items()}
     return stack(estimates, "table_name")
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal prefixes, sellers and products that are frequent enough to skew a join."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     return union_all(
         sketches.approx_heavy_keys(raw[name], keys) for name, keys in SKEW_PRONE_COLUMNS.items()
     )

@@ -4,59 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import dimensions, fact, imputation, marts, rollups
 from parcelscope.operators.staging import Staging
-from parcelscope.queries._inputs import fact_with, reusable_fact
-from parcelscope.sources.raw import RawFolder
+from parcelscope.queries._inputs import fact_with, raw_tables, reusable_fact
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with a lower-case status and five real timestamps; invalid times are null."""
-    return Staging(RawFolder(spark, data_dir))["orders"]
+    return Staging(raw_tables(spark, data_dir))["orders"]
 
 
 def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest review of each order, since a customer can answer more than once."""
-    return Staging(RawFolder(spark, data_dir))["order_reviews"]
+    return Staging(raw_tables(spark, data_dir))["order_reviews"]
 
 
 def stage_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One centroid per postal prefix, so that matching on a prefix multiplies nothing."""
-    return Staging(RawFolder(spark, data_dir))["geolocation"]
+    return Staging(raw_tables(spark, data_dir))["geolocation"]
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with city, state and postal prefix in one spelling."""
-    return Staging(RawFolder(spark, data_dir))["customers"]
+    return Staging(raw_tables(spark, data_dir))["customers"]
 
 
 def stage_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers with city, state and postal prefix in one spelling."""
-    return Staging(RawFolder(spark, data_dir))["sellers"]
+    return Staging(raw_tables(spark, data_dir))["sellers"]
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with their category in English and Portuguese, ``unknown`` where one is missing."""
-    return Staging(RawFolder(spark, data_dir))["products"]
+    return Staging(raw_tables(spark, data_dir))["products"]
 
 
 def impute_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with missing weights and sizes filled by the median, and how many were filled."""
-    return imputation.impute_products(RawFolder(spark, data_dir)["raw_products"])
+    return imputation.impute_products(raw_tables(spark, data_dir)["raw_products"])
 
 
 def rollup_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's item totals, with the category and seller of its dearest item."""
-    raw = RawFolder(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     return rollups.rollup_items(raw["raw_order_items"], Staging(raw)["products"])
 
 
 def rollup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total paid, with the type and instalments of its largest payment."""
-    return rollups.rollup_payments(RawFolder(spark, data_dir)["raw_order_payments"])
+    return rollups.rollup_payments(raw_tables(spark, data_dir)["raw_order_payments"])
 
 
 def rollup_payments_modal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total paid, with its highest instalments and most frequent payment type."""
-    return rollups.rollup_payments_modal(RawFolder(spark, data_dir)["raw_order_payments"])
+    return rollups.rollup_payments_modal(raw_tables(spark, data_dir)["raw_order_payments"])
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each order travelled, between the postal centroids of its seller and customer."""
-    return fact.shipping_distance(RawFolder(spark, data_dir))
+    return fact.shipping_distance(raw_tables(spark, data_dir))
 
 
 def purchase_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,47 @@ def test_earlier_dates_are_read_even_outside_the_filter(star):
     assert earlier_score({"ano_mes": "2017-06", "uf_cliente": "BA"}) is None
 
 
+@pytest.fixture(scope="module")
+def short_year(spark, tmp_path_factory):
+    """Orders whose lead times are distinct powers of two, so that a total names them."""
+    market = Marketplace(spark, tmp_path_factory.mktemp("short_year"))
+    days = ["2017-09-30", "2017-10-01", "2018-02-27", "2018-02-28", "2018-05-31", "2018-06-01"]
+    for number, day in enumerate([*days, "2018-08-10"]):
+        market.order(day, day, late=2**number - 20)
+    return Star(market.fact())
+
+
+@pytest.mark.parametrize(
+    ("filters", "earlier"),
+    [
+        pytest.param({}, [1, 2, 4, 8, 16], id="up to the end of May"),
+        pytest.param({"ano": 2018}, [2, 4, 8, 16], id="October to May"),
+        pytest.param({"data": Between("2018-05-29", "2018-05-31")}, [8], id="28 February, once"),
+        pytest.param({"data": Between("2018-08-02", "2018-12-31")}, [], id="2 to 10 May"),
+    ],
+)
+def test_only_days_of_the_calendar_are_moved_back(short_year, filters, earlier):
+    measures = ["orders_prev_quarter", "avg_lead_time_prev_quarter"]
+    mean = sum(earlier) / len(earlier) if earlier else None
+    assert only(metrics(short_year, measures, filters=filters)) == (len(earlier), mean)
+
+
+def test_an_unfinished_quarter_is_set_against_the_whole_one_before(short_year):
+    quarters = dashboard.quarter_over_quarter(short_year)
+    assert keyed(quarters, "ano_trimestre", "late_rate_prev_quarter")["2018-T3"] == 0.5
+
+
+def test_a_card_beside_the_previous_quarter(short_year):
+    cards = dashboard.cards_vs_previous_quarter(short_year, {"may": {"ano_mes": "2018-05"}})
+    assert keyed(cards, "measure", "value", "previous", "change", "relative_change", "status") == {
+        "orders": (1, 2, -1, -0.5, None),
+        "late_rate": (0, 0, 0, None, "green"),
+        "avg_score": (None,) * 5,
+        "avg_lead_time": (16, 6, 10, 10 / 6, None),
+        "bad_review_rate": (None,) * 5,
+    }
+
+
 def test_a_stored_calendar_does_not_cut_the_previous_quarter_short(star):
     fact = star.fact.where("mes_compra <= 6")
     stored = Star(fact, {"dim_date": dimensions.dim_date(fact)})

@@ -10,8 +10,9 @@ from parcelscope.operators.fact import fact_orders
 from parcelscope.operators.metrics import metrics
 from parcelscope.operators.star import Between, Star
 from parcelscope.plans import loads
-from parcelscope.queries import business, jobs
+from parcelscope.queries import business, jobs, pages
 from parcelscope.sources.raw import RawFolder
+from parcelscope.sources.scratch import materialize
 from parcelscope.sources.warehouse import Warehouse
 from tests.support import physical_plan, settings
 
@@ -65,9 +66,23 @@ def test_the_fact_scans_each_table_once_and_shuffles_orders_by_id_once(
     orders_and_three_rollups = 4
     by_order = re.findall(r"Exchange hashpartitioning\(order_id#\d+, 8\)", plan)
     assert len(by_order) == orders_and_three_rollups
+    both_sides_of_six_lookups, distinct_sellers = 12, 1
+    assert plan.count("Exchange ") == len(by_order) + both_sides_of_six_lookups + distinct_sellers
     assert "Broadcast" not in plan
 
 
+def test_a_plain_count_by_state_scans_two_tables_and_writes_nothing(spark, tiny_dir):
+    counts = pages.star_measures(spark, tiny_dir, ["orders"], ["uf_cliente"])
+    read = {path.rpartition("/")[2] for path in counts.inputFiles()}
+    assert read == {"raw_orders.parquet", "raw_customers.parquet"}
+
+
+def test_all_five_pages_scan_the_fact_once(stored_star):
+    star = Star(stored_star.fact, {"dim_cliente": materialize(stored_star.customers)})
+    plan = physical_plan(dashboard.all_pages(star, {"uf_cliente": "SP"}))
+    assert len(re.findall(r"FileScan .*/fact_orders/", plan)) == 1
+
+
 def test_a_whole_page_is_one_scan_and_one_shuffle(stored_star):
     plan = physical_plan(dashboard.page(stored_star, dashboard.GEOGRAPHY_PAGE))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
