@@ -4,13 +4,14 @@ Means skip nulls and are rounded from their exact value, half away from zero. Ra
 percentages. Ties in a ranking are broken by the group's key, so every report is repeatable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions import labels
 from parcelscope.functions.columns import ColumnLike, pick
 from parcelscope.functions.numbers import rounded_mean
 from parcelscope.functions.times import period_start
+from parcelscope.operators.frames import stack
 
 # Each figure that a report can show: what it is the mean of, and its decimal places.
 FIGURES = {
@@ -131,3 +132,38 @@ def multi_seller_impact(fact: DataFrame) -> DataFrame:
     profile = labels.seller_profile("qtd_sellers").alias("perfil_seller")
     figures = ["taxa_atraso_pct", "lead_time_medio", "nota_media"]
     return _summarise(fact, [profile], figures).orderBy("perfil_seller")
+
+
+REPORTS = (
+    delay_by_customer_state,
+    satisfaction_by_delivery,
+    monthly_trend,
+    worst_categories,
+    delay_by_seller_state,
+    late_order_profile,
+    delay_by_weekday,
+    payment_type_profile,
+    delay_band_impact,
+    top_routes,
+    quarterly_trend,
+    multi_seller_impact,
+)
+
+
+def all_reports(fact: DataFrame) -> DataFrame:
+    """Every figure of every report as ``report, position, label, measure, value``."""
+
+    def uniform(report: DataFrame) -> DataFrame:
+        key, *measures = report.columns[report.columns.index("pedidos") - 1 :]
+        figures = F.map_from_arrays(F.lit(measures), F.array(*measures).cast("array<double>"))
+        return report.select(
+            # These ids rise along a sorted frame, and so carry the report's own order.
+            F.monotonically_increasing_id().alias("place"),
+            F.col(key).cast("string").alias("label"),
+            figures.alias("figures"),
+        )
+
+    rows = stack({report.__name__: uniform(report(fact)) for report in REPORTS}, "report")
+    position = F.row_number().over(Window.partitionBy("report").orderBy("place"))
+    figures = F.explode("figures").alias("measure", "value")
+    return rows.withColumn("position", position).select("report", "position", "label", figures)

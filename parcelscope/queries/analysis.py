@@ -1,9 +1,11 @@
-"""Distributions, hypothesis tests and models on the fact."""
+"""Cohorts, distributions, hypothesis tests and models on the fact."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.models import effects, odds, risk
 from parcelscope.operators import distributions, hypotheses, significance, sketches
+from parcelscope.operators.cohorts import COHORT_COLUMNS, retention_cohorts
+from parcelscope.operators.delivery_stages import MILESTONES, stage_breakdown
 from parcelscope.operators.frames import stack
 from parcelscope.operators.ranks import value_counts
 from parcelscope.queries._inputs import fact_with, reusable_fact
@@ -13,6 +15,16 @@ FREIGHT_BY_STATE = ("frete_total", "uf_cliente")
 PAYMENT_AND_REVIEW = ("tipo_pagamento", "flag_review_ruim")
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does a late first delivery cost repurchases? Each month's new customers over time."""
+    return retention_cohorts(fact_with(spark, data_dir, *COHORT_COLUMNS))
+
+
+def delivery_stage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do late orders lose their days: in approval, with the seller or with the carrier?"""
+    return stage_breakdown(fact_with(spark, data_dir, "flag_atraso", *MILESTONES))
+
+
 def score_freight_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores in 5 equal bins and order freight in 50."""
     bins = {"review_score": 5, "frete_total": 50}

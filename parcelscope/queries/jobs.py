@@ -1,18 +1,22 @@
 """Jobs that write tables, each run from start to end on a folder of raw tables.
 
-``target`` is the folder to write to. Without one a job is a trial run: it writes to shared
-scratch space that is cleared when the application ends.
+``target`` is the folder to write to, and no fact that fails a quality check is ever published
+there. Without one a job is a trial run: it writes to shared scratch space that is cleared when the
+application ends, and a failed check does not stop it.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.functions.times import month_label
+from parcelscope.operators import reconciliation, reports
 from parcelscope.operators.quality import fact_checks, quality_report
 from parcelscope.operators.staging import Staging
 from parcelscope.operators.star import DIMENSIONS, FACT, Star, order_dimension_attributes
 from parcelscope.plans import incremental, loads, receipts
-from parcelscope.queries._inputs import fact_with
+from parcelscope.queries._inputs import fact_with, raw_tables, stored_layer
 from parcelscope.sources.database import Database
 from parcelscope.sources.raw import RawFolder
 from parcelscope.sources.schemas import RAW_SCHEMAS
@@ -26,6 +30,20 @@ def _store(spark: SparkSession, target: str | None) -> TableStore:
     return TableStore(spark, target or scratch_folder(spark))
 
 
+def _with_fact(
+    spark: SparkSession, data_dir: str, target: str | None, dimensions: Iterable[str] = ()
+) -> Warehouse:
+    warehouse, raw = Warehouse.at(spark, target), raw_tables(spark, data_dir)
+    loads.load_fact(warehouse, raw, dimensions=dimensions, enforce=target is not None)
+    return warehouse
+
+
+def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse's fact. For a folder of raw tables, that of a trial load."""
+    analytics = stored_layer(spark, data_dir, "analytics")
+    return analytics[FACT] if analytics else fact_orders(spark, data_dir)
+
+
 def ingest_raw_csv(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
     """Load a folder of CSV exports into the raw layer, and profile the stored copy."""
     return receipts.raw_receipt(loads.load_raw(Warehouse.at(spark, target), csv_dir))
@@ -34,19 +52,19 @@ def ingest_raw_csv(spark: SparkSession, csv_dir: str, target: str | None = None)
 def warehouse_rebuild(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
     """Run the whole load from CSV exports, and report its rows and whether the checks passed."""
     warehouse = Warehouse.at(spark, target)
-    failed = loads.rebuild(warehouse, csv_dir, enforce=False)
+    failed = loads.rebuild(warehouse, csv_dir, enforce=target is not None)
     return receipts.warehouse_receipt(warehouse).withColumn("checks_passed", F.lit(not failed))
 
 
 def build_staging_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the six staged tables, and report the rows and nulls of each column."""
-    staging = loads.load_staging(Warehouse.at(spark, target), RawFolder(spark, data_dir))
+    staging = loads.load_staging(Warehouse.at(spark, target), raw_tables(spark, data_dir))
     return receipts.staging_receipt(staging)
 
 
 def fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the fact, one row per delivered order, and return the stored table."""
-    return loads.load_fact(Warehouse.at(spark, target), RawFolder(spark, data_dir))[FACT]
+    return _with_fact(spark, data_dir, target).layer("analytics")[FACT]
 
 
 def fact_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +77,15 @@ def build_analytics_layer(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish the fact, the calendar and both marts, and report their totals and the checks."""
-    warehouse = Warehouse.at(spark, target)
-    failed = loads.load_analytics(warehouse, RawFolder(spark, data_dir), enforce=False)
+    warehouse, raw = Warehouse.at(spark, target), raw_tables(spark, data_dir)
+    failed = loads.load_analytics(warehouse, raw, enforce=target is not None)
     receipt = receipts.analytics_receipt(warehouse.layer("analytics"))
     return receipt.withColumn("checks_passed", F.lit(not failed))
 
 
 def build_dimensions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the fact, derive four dimensions from it, and summarise segments and repeat buyers."""
-    warehouse = Warehouse.at(spark, target)
-    loads.load_fact(warehouse, RawFolder(spark, data_dir))
+    warehouse = _with_fact(spark, data_dir, target)
     return receipts.dimensions_receipt(loads.load_dimensions(warehouse))
 
 
@@ -76,8 +93,7 @@ def dashboard_model_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the star, refresh the dashboard's model, and look up every order's attributes in it."""
-    warehouse = Warehouse.at(spark, target)
-    loads.load_fact(warehouse, RawFolder(spark, data_dir), dimensions=DIMENSIONS)
+    warehouse = _with_fact(spark, data_dir, target, DIMENSIONS)
     return order_dimension_attributes(Star.stored(loads.load_dashboard_model(warehouse)))
 
 
@@ -86,11 +102,27 @@ def publish_star_to_database(
 ) -> DataFrame:
     """Store the star, replace it in the configured SQL database, and compare what comes back."""
     database = Database.from_settings(spark, or_embedded=True)
-    warehouse = Warehouse.at(spark, target)
-    loads.load_fact(warehouse, RawFolder(spark, data_dir), dimensions=DIMENSIONS)
+    warehouse = _with_fact(spark, data_dir, target, DIMENSIONS)
     return materialize(receipts.database_receipt(loads.publish_star(warehouse, database), database))
 
 
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All twelve business reports in one run, from a warehouse's stored fact and nothing else."""
+    return reports.all_reports(_stored_fact(spark, data_dir))
+
+
+def fact_reconciliation(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Account for every raw order and cent against the fact, or that of the ``stored`` warehouse."""
+    fact = _stored_fact(spark, stored or data_dir)
+    return reconciliation.reconcile(raw_tables(spark, data_dir), fact)
+
+
+def left_out_orders(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Each order id that the reconciliation does not find in the fact, with the reason."""
+    fact = _stored_fact(spark, stored or data_dir)
+    return reconciliation.left_out_orders(raw_tables(spark, data_dir), fact)
+
+
 def merge_order_updates(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -113,8 +145,9 @@ def fact_incremental_refresh(
     centroids = materialize(Staging(raw)["geolocation"].drop("uf"))
     staging = Staging(earlier, {"geolocation": centroids})
 
-    analytics = loads.load_fact(Warehouse.at(spark, target), earlier, staging)
-    incremental.catch_up(analytics, raw, as_of, centroids, enforce=False)
+    enforce = target is not None
+    analytics = loads.load_fact(Warehouse.at(spark, target), earlier, staging, enforce=enforce)
+    incremental.catch_up(analytics, raw, as_of, centroids, enforce)
     return analytics[FACT]
 
 
@@ -132,9 +165,7 @@ def stream_monthly_delay(
 ) -> DataFrame:
     """Stream the orders not yet seen into monthly delay figures per destination state."""
     raw, store = RawFolder(spark, data_dir), _store(spark, target)
-    delay.track_monthly_delay(
-        store, raw.stream("raw_orders"), raw["raw_customers"], past_orders=raw["raw_orders"]
-    ).awaitTermination()
+    delay.track_monthly_delay(store, raw.stream("raw_orders"), raw).awaitTermination()
     return delay.monthly_delay(store)
 
 

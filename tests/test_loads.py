@@ -4,6 +4,7 @@ import pytest
 
 from parcelscope import cli
 from parcelscope.operators.quality import QualityError
+from parcelscope.operators.star import Between
 from parcelscope.plans import loads
 from parcelscope.queries import jobs
 from parcelscope.sources.csv_exports import write_export
@@ -104,6 +105,51 @@ def test_a_ready_made_query_runs_from_the_command_line(spark, tiny_dir, capsys):
     assert "6-Sáb" in capsys.readouterr().out
 
 
+def test_ready_made_queries_read_only_the_stored_star(spark, tiny_dir, csv_dir, tmp_path, monkeypatch):
+    root, opened, read = str(tmp_path / "warehouse"), set(), TableStore.__getitem__
+    assert cli.main(["rebuild", root, csv_dir]) == 0
+    monkeypatch.setattr(TableStore, "__getitem__", lambda *at: opened.add(at[1]) or read(*at))
+
+    def answer(name, *options):
+        output = str(tmp_path / name)
+        assert cli.main(["query", name, root, *options, "--output", output]) == 0
+        return rows(spark.read.parquet(output))
+
+    filters = {"uf_cliente": ["SP", "RJ"], "data": Between("2017-06-01", "2018-03-31"), "ano": 2018}
+    typed = ["--filters", "uf_cliente=SP,RJ;data=2017-06-01..2018-03-31;ano=2018"]
+    for name, options, arguments in [
+        ("delay_by_weekday", [], []),
+        ("hypothesis_summary", [], []),
+        ("customer_value_page", typed, [filters]),
+        ("kpi_cards_vs_previous_quarter", typed, [{typed[1]: filters}]),
+        ("dashboard_visuals", ["--visual", "geography.route"], [None, "geography.route"]),
+    ]:
+        expected = rows(cli.QUERIES[name](spark, tiny_dir, *arguments))
+        assert_same_rows(answer(name, *options), expected)
+    assert "fact_orders" in opened and not any(name.startswith("raw_") for name in opened)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "fact_orders",
+        "build_analytics_layer",
+        "build_dimensions",
+        "dashboard_model_refresh",
+        "publish_star_to_database",
+        "fact_incremental_refresh",
+        "warehouse_rebuild",
+    ],
+)
+def test_no_job_publishes_a_failing_fact_to_a_named_target(spark, market, tmp_path, caplog, job):
+    market.order("delivered_before_it_was_bought", late=-30)
+    raw, target = market.save(), str(tmp_path / "warehouse")
+    source = export(raw, tmp_path / "csv") if job == "warehouse_rebuild" else raw.folder
+    assert cli.main(["query", job, source, "--target", target]) == 1
+    assert "lead_time_non_negative" in caplog.text
+    assert list(Warehouse(spark, target).layer("analytics")) == []
+
+
 def test_a_stored_fact_is_refreshed_from_the_command_line(spark, tiny_dir, tmp_path):
     assert cli.main(["query", "fact_orders", tiny_dir, "--target", str(tmp_path)]) == 0
     assert cli.main(["refresh", str(tmp_path), tiny_dir, "2018-08-01"]) == 0
