@@ -1,3 +1,3 @@
 """Marketplace delivery, satisfaction and revenue-at-risk analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

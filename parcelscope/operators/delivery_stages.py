@@ -23,8 +23,9 @@ def stage_breakdown(orders: DataFrame) -> DataFrame:
     seconds = dict(zip(STAGES, map(seconds_between, MILESTONES, MILESTONES[1:])))
     is_timed = all_of(duration >= 0 for duration in seconds.values())
     by = {"ano_mes": month_label("purchase_ts"), "situacao_entrega": delivery_status("flag_atraso")}
+    variables = {name: F.when(is_timed, value) for name, value in seconds.items()}
     # A constant rides along as a fourth variable, to count the untimed orders in the same pass.
-    variables = {name: F.when(is_timed, value) for name, value in seconds.items()} | {"any": F.lit(0)}
+    variables["any"] = F.lit(0)
     counts = value_counts(orders.select(*named(by | variables)), list(variables), list(by))
     stages = with_ranks(counts, list(by)).groupBy(*by, "variable")
     stages = stages.agg(

@@ -146,7 +146,8 @@ def _views(part: Breakdown, catalogue: Mapping[str, Measure]) -> list[View]:
 
 def _order_views(star: Star, parts: Sequence[Breakdown]) -> DataFrame:
     """Each order once per view in use, with the attributes that it has in that view."""
-    views, selections = _unique(_views(p, ORDER_MEASURES) for p in parts), [p.filters for p in parts]
+    views = _unique(_views(part, ORDER_MEASURES) for part in parts)
+    selections = [part.filters for part in parts]
     fact = prune_months(star.fact, selections)
     keys = [
         {_VIEW: F.lit(view.value), **dimension_keys(fact, role)}
@@ -158,7 +159,7 @@ def _order_views(star: Star, parts: Sequence[Breakdown]) -> DataFrame:
         earlier = prune_months(star.fact, selections, shift=3).withColumns(
             keys[0] | {_VIEW: F.lit(View.A_QUARTER_LATER.value)}
         )
-        # There are at most four of these rows per calendar day and breakdown.
+        # The calendar bounds these rows: at most a month of them per selected day and breakdown.
         days = F.broadcast(_earlier_days(star.calendar, parts))
         moved = earlier.withColumnRenamed("data", "earlier").join(days, "earlier").drop("earlier")
         orders = orders.unionByName(moved, allowMissingColumns=True)

@@ -78,12 +78,12 @@ def _orders(raw: Tables, fact: DataFrame) -> DataFrame:
     }
     rule = first_match((applies, OUTCOMES.index(name)) for name, applies in rules.items())
     stored = {"orders": one, "qtd_itens": F.col("qtd_itens"), **{n: cents(n) for n in _AMOUNTS}}
-    sold = {"qtd_itens": one, "valor_produtos": cents("price"), "frete_total": cents("freight_value")}
+    sold = {"valor_produtos": cents("price"), "frete_total": cents("freight_value")}
 
     rows = side(fact, outcome=F.lit(0), **{f"stored_{n}": value for n, value in stored.items()})
     for other in (
         side(orders, orders=one, outcome=rule),
-        side(raw["raw_order_items"], orders=one, **sold),
+        side(raw["raw_order_items"], orders=one, qtd_itens=one, **sold),
         side(raw["raw_order_payments"], orders=one, valor_pago=cents("payment_value")),
     ):
         rows = rows.unionByName(other, allowMissingColumns=True)

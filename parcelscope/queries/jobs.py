@@ -112,7 +112,7 @@ def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
-    """Account for every raw order and cent against the fact, or that of the ``stored`` warehouse."""
+    """Account for every raw order and cent against the fact, or a ``stored`` warehouse's."""
     fact = _stored_fact(spark, stored or data_dir)
     return reconciliation.reconcile(raw_tables(spark, data_dir), fact)
 

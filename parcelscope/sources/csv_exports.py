@@ -89,7 +89,7 @@ def _records(lines: DataFrame, header_line: str, is_record: Column) -> DataFrame
     faults = by_record.agg(F.max("after_gap").alias("gap"), is_unclosed.alias("unclosed"))
     gap, unclosed = faults.agg(F.max("gap"), F.max(F.expr("if(unclosed, file_path, null)"))).first()
     if gap:
-        # Some quoted field holds a line that looks like a record, so no line's looks can be trusted.
+        # A quoted field holds a line that looks like a record, so no line's looks can be trusted.
         return _records(lines, header_line, F.lit(False))
     if unclosed:
         raise ValueError(f"{unclosed} has a quoted field that is not closed")

@@ -49,7 +49,8 @@ class _Table:
         """SQL that applies a relation of ``patches``, each row with its ``load``, to ``rows``."""
         columns = ", ".join(f"`{column}`" for column in self.columns)
         loads = ", ".join(f"'{_load_of(folder)}'" for folder in self.patches)
-        newest_first = f"PARTITION BY `{self.key}` ORDER BY array_position(array({loads}), load) DESC"
+        place = f"array_position(array({loads}), load)"
+        newest_first = f"PARTITION BY `{self.key}` ORDER BY {place} DESC"
         return (
             f"SELECT {columns} FROM {rows} r LEFT ANTI JOIN {patches} p USING (`{self.key}`)"
             f" UNION ALL SELECT {columns}"
@@ -81,8 +82,8 @@ class TableStore:
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a bucketed table for the keys in a frame. The table is not shuffled."""
-        table = self._table(name)
-        return self._current(name, lambda rows: rows_with_keys(rows, keys, table.key, table.buckets))
+        key, buckets = self._table(name).key, self._table(name).buckets
+        return self._current(name, lambda rows: rows_with_keys(rows, keys, key, buckets))
 
     def create(self, name: str, schema: StructType, bucket_by: str | None = None) -> None:
         """Start an empty table, unless it exists."""
@@ -119,8 +120,8 @@ class TableStore:
         """Rewrite a table once its patches are a fair share of it, or its loads are too many."""
         table = self._table(name)
         base, patches = (
-            sum(files.stored_bytes(self.spark, f"{self.root}/{name}/{folder}") for folder in folders)
-            for folders in (table.folders, table.patches)
+            sum(files.stored_bytes(self.spark, f"{self.root}/{name}/{folder}") for folder in part)
+            for part in (table.folders, table.patches)
         )
         loads = {_load_of(folder) for folder in (*table.folders, *table.patches)}
         if patches > max(MAX_PATCH_SHARE * base, LEAST_BYTES_TO_COMPACT) or len(loads) > MAX_LOADS:
@@ -188,7 +189,9 @@ class TableStore:
         loads = files.find(self.spark, f"{self.root}/*/load=*")
         return [x for x in loads if x not in used and _intended_release(x) <= self._number]
 
-    def _new_table(self, schema: StructType, partition_by: Sequence[str], key: str | None) -> _Table:
+    def _new_table(
+        self, schema: StructType, partition_by: Sequence[str], key: str | None
+    ) -> _Table:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if key else 0
         return _Table(_column_types(schema), partition_by, key=key, buckets=buckets)
 

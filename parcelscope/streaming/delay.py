@@ -40,7 +40,8 @@ def track_monthly_delay(
         batch = materialize(batch).withColumn("sign", F.lit(1))
         if not store[TABLE].where(F.col("batch") >= number).isEmpty():
             return
-        located = lookup_join(batch, customer_states(store, raw, batch), "customer_id", KEY, "inner")
+        states = customer_states(store, raw, batch)
+        located = lookup_join(batch, states, "customer_id", KEY, "inner")
         sums = {
             "orders": F.lit(1),
             "late_orders": F.col("flag_atraso"),

@@ -106,7 +106,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 def shuffled_scans(frame: DataFrame) -> list[str]:
-    """The file scans whose rows reach an exchange before any join or key filter has thinned them."""
+    """The file scans whose rows reach an exchange before a join or key filter has thinned them."""
 
     def walk(node, exposed: bool) -> list[str]:
         name, children = node.nodeName(), node.children()

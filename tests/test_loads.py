@@ -105,7 +105,7 @@ def test_a_ready_made_query_runs_from_the_command_line(spark, tiny_dir, capsys):
     assert "6-Sáb" in capsys.readouterr().out
 
 
-def test_ready_made_queries_read_only_the_stored_star(spark, tiny_dir, csv_dir, tmp_path, monkeypatch):
+def test_queries_read_only_the_stored_star(spark, tiny_dir, csv_dir, tmp_path, monkeypatch):
     root, opened, read = str(tmp_path / "warehouse"), set(), TableStore.__getitem__
     assert cli.main(["rebuild", root, csv_dir]) == 0
     monkeypatch.setattr(TableStore, "__getitem__", lambda *at: opened.add(at[1]) or read(*at))

@@ -30,13 +30,13 @@ def folder(spark, tmp_path_factory) -> str:
 
     def handled(approved: str, shipped: str) -> dict:
         return {
-            "order_approved_at": f"{approved} 00:00:00",
-            "order_delivered_carrier_date": f"{shipped} 00:00:00",
+            "order_approved_at": f"2018-{approved} 00:00:00",
+            "order_delivered_carrier_date": f"2018-{shipped} 00:00:00",
         }
 
-    market.order("a", "2018-01-07", 2, score=1, person="ana", **handled("2018-01-07", "2018-01-18"))
-    market.order("b", "2018-01-08", -8, score=5, person="bia", **handled("2018-01-11", "2018-01-14"))
-    market.order("c", "2018-04-01", -5, score=4, person="ana", **handled("2018-04-03", "2018-04-02"))
+    market.order("a", "2018-01-07", 2, score=1, person="ana", **handled("01-07", "01-18"))
+    market.order("b", "2018-01-08", -8, score=5, person="bia", **handled("01-11", "01-14"))
+    market.order("c", "2018-04-01", -5, score=4, person="ana", **handled("04-03", "04-02"))
     market.order("d", "2018-04-03", 10, person="caio", state="BA")
     market.order("canceled", "2017-12-01", paid=7.0, order_status="canceled")
     market.review("a", 3, "2018-02-01 00:00:00")
@@ -121,7 +121,10 @@ PAGES = {
             "Norte": (None, 1),
             "Sul": (None, 0),
         },
-        "state_map": {"Bahia": (1, 1, 30, 10, None, None), "São Paulo": (1 / 3, 3, 49 / 3, 2, 20, None)},
+        "state_map": {
+            "Bahia": (1, 1, 30, 10, None, None),
+            "São Paulo": (1 / 3, 3, 49 / 3, 2, 20, None),
+        },
         "route": {"RS → SP": (2, 0), " → BA": (1, 1), "AM → SP": (1, 1)},
         "customer_state": {"BA": (1,), "SP": (1 / 3,)},
         "seller_state": {None: (1,), "AM": (1,), "RS": (0,)},
@@ -187,7 +190,8 @@ def test_all_visuals_in_display_order(spark, folder):
 def test_one_visual_and_the_whole_dashboard_under_filters(spark, folder):
     late = {"situacao_entrega": "Atrasado"}
     states = pages.dashboard_visuals(spark, folder, late, "geography.seller_state")
-    assert (states.columns, rows(states)) == (["uf_seller", "late_rate"], [(None, 1.0), ("AM", 1.0)])
+    assert states.columns == ["uf_seller", "late_rate"]
+    assert rows(states) == [(None, 1.0), ("AM", 1.0)]
     cards = pages.sliced_dashboard(spark, folder).where("visual = 'cards'")
     cards = {row[:2]: row[2] for row in rows(cards, "page", "measure", "value")}
     assert (cards["executive", "orders"], cards["logistics", "avg_delay"]) == (2, 2)
