@@ -78,8 +78,8 @@ def mask_of_spans(token_offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Which tokens overlap any of the sorted, non-empty ``[start, end)`` spans."""
     firsts = np.searchsorted(token_offsets, spans[:, 0], "right") - 1
     ends = np.searchsorted(token_offsets, spans[:, 1], "left")
-    size = len(token_offsets)
-    return np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
+    opened, closed = (np.bincount(at, minlength=len(token_offsets)) for at in (firsts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def format_chats(
@@ -110,7 +110,8 @@ def format_chats(
     section = F.floor(F.col("turn") / SECTION_TURNS).alias("section")
     rows = turns.select(F.col("conv_id").cast("long"), section, "turn", utf8("role"), utf8("text"))
     order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-    return rows.repartition("conv_id", "section").sortWithinPartitions(order).mapInArrow(run, FORMATTED)
+    sections = rows.repartition("conv_id", "section").sortWithinPartitions(order)
+    return sections.mapInArrow(run, FORMATTED)
 
 
 def read_back(formatted: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

@@ -30,7 +30,8 @@ class Tree(NamedTuple):
                 leaves[rows] = ~node
             elif len(rows):
                 nearest = (vectors[rows] @ self.centres[node].T).argmax(axis=1)
-                pending += [(child, rows[nearest == n]) for n, child in enumerate(self.children[node])]
+                for place, child in enumerate(self.children[node]):
+                    pending.append((child, rows[nearest == place]))
         return leaves
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
@@ -51,7 +52,7 @@ class Tree(NamedTuple):
 
 
 def fit_tree(sample: np.ndarray, branching: int, leaf_rows: int, seed: int) -> Tree:
-    """Split a sample by spherical k-means until a part has ``leaf_rows`` rows or cannot be split."""
+    """Split a sample by spherical k-means until each part has ``leaf_rows`` or cannot be split."""
     centres, children, leaves = [], [], 0
     random = np.random.default_rng(seed)
     pending = [(sample, [0], 0)]

@@ -124,8 +124,9 @@ def calibrate(index: Index, queries: DataFrame, k: int, plan: SearchPlan) -> tup
 def search(index: Index, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """The ``k`` nearest rows in each query's first ``visits`` leaves."""
     probes = materialize(_probes(index, queries, k, visits))
-    lanes = probes.groupBy("cell").agg(F.ceil(F.count("*") / LANE_QUERIES).alias("lanes"))
-    lanes, lane = materialize(lanes), F.pmod(F.xxhash64("vec_id"), "lanes")
+    needed = F.ceil(F.count("*") / LANE_QUERIES).alias("lanes")
+    lanes = materialize(probes.groupBy("cell").agg(needed))
+    lane = F.pmod(F.xxhash64("vec_id"), "lanes")
     probes = lookup_join(probes, lanes, "cell", "vec_id").withColumn("lane", lane).drop("lanes")
 
     sizes = index.leaf_sizes
@@ -135,7 +136,8 @@ def search(index: Index, queries: DataFrame, k: int, visits: int) -> DataFrame:
     cell = F.floor((F.col("first") + F.pmod(F.xxhash64("vec_id"), "size")) / CELL_ROWS)
     rows = index.rows.join(layout, "leaf").withColumn("cell", cell)
     rows = lookup_join(rows, lanes, "cell", "vec_id", "inner")
-    rows = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("lanes")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    rows = rows.withColumn("lane", every_lane).drop("lanes")
     nothing = arrays.arrow_schema(_MATCHES).empty_table()
 
     def scan(asking: pa.Table, held: pa.Table) -> pa.Table:
@@ -164,8 +166,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _probes(index: Index, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """Each query once per ``cell`` that it needs, with the ``leaves`` it visits there."""
-    tree, sizes, cell_rows = index.tree, index.leaf_sizes, CELL_ROWS
-    firsts = arrays.offsets_of(sizes)
+    tree, firsts = index.tree, arrays.offsets_of(index.leaf_sizes)
 
     def route(query: np.ndarray) -> dict[int, list[int]]:
         """A query goes on past ``visits`` while it has not seen ``k`` rows besides its own."""
@@ -174,8 +175,10 @@ def _probes(index: Index, queries: DataFrame, k: int, visits: int) -> DataFrame:
             if turn >= visits and seen > k:
                 break
             first, end = firsts[leaf : leaf + 2].tolist()
+            if first == end:
+                continue
             seen += end - first
-            for cell in range(first // cell_rows, (end - 1) // cell_rows + 1) if end > first else ():
+            for cell in range(first // CELL_ROWS, (end - 1) // CELL_ROWS + 1):
                 cells.setdefault(cell, []).append(leaf)
         return cells
 
@@ -205,7 +208,8 @@ def _best(queries: pa.Table, rows: pa.Table, nearness: np.ndarray, k: int) -> pa
     for query, near in enumerate(nearness):
         near[row_ids == query_ids[query]] = -np.inf
         close = np.flatnonzero(near > np.partition(near, kth)[kth] - _ROUNDING)
-        exact = (stored[close] * asked[query]).sum(axis=1) / (stored_norms[close] * asked_norms[query])
+        products = (stored[close] * asked[query]).sum(axis=1)
+        exact = products / (stored_norms[close] * asked_norms[query])
         order = np.lexsort((row_ids[close], -exact))[:k]
         chosen.append(close[order])
         scores.append(exact[order])

@@ -60,7 +60,7 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the fixed forms."""
+    """Each document's secrets as ``kind:start:end``; the fixed forms counted and digested."""
     docs = read_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:

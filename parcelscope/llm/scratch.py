@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.sources.scratch import scratch_folder
+from parcelscope.sources import scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,12 +22,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write a frame under ``spark.checkpoint.dir``, tightly compressed, and continue from that.
-
-    ``folder`` is a scratch folder made earlier, for a result that must outlive the current scope.
-    """
-    spark = frame.sparkSession
-    folder = folder or scratch_folder(spark)
-    with releasing_shuffles(spark):
-        frame.write.mode("append").parquet(folder, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(folder)
+    """The library's ``materialize``, tightly compressed and releasing the shuffles behind it."""
+    with releasing_shuffles(frame.sparkSession):
+        return scratch.materialize(frame, folder, compression="zstd")

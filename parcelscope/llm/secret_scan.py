@@ -36,17 +36,17 @@ FORMS = {
 KINDS = (*FORMS, "credential")
 
 # Places where credentials stand: after a name, in a flag, in a header and in a URL.
-_NAME = r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)"
+_NAMES = "pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 CONTEXTS = (
-    rf"""{_NAME}["']?[ \t]*(?::=|=>|[:=])[ \t]*{_VALUE}""",
+    rf"""(?i:{_NAMES})["']?[ \t]*(?::=|=>|[:=])[ \t]*{_VALUE}""",
     rf"(?i:pass(?:word|phrase|code) (?:is|was):? |--password |\bbearer ){_VALUE}",
     r"://[^\s:/@]*:([^\s/@]+)@",
 )
 
 SECRETS = (
-    "doc_id long, "
-    "secrets array<struct<kind string, start long, end long, log10_guesses double, patterns string>>"
+    "doc_id long, secrets "
+    "array<struct<kind string, start long, end long, log10_guesses double, patterns string>>"
 )
 
 

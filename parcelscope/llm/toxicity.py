@@ -198,7 +198,6 @@ def _segments(tokens: words.Tokens, lexicon: Lexicon) -> list[list[tuple[int, in
     for keys in _keys(tokens):
         entry = np.where(entry >= 0, entry, arrays.positions_in(keys, lexicon.keys))
     hits = np.flatnonzero(entry >= 0)
-    scored = list(zip(hits.tolist(), lexicon.scores[entry[hits]].tolist()))
     bounds = np.searchsorted(hits, tokens.bounds)
     continuation_bytes = np.flatnonzero(tokens.data & 0xC0 == 0x80)
 
@@ -207,10 +206,12 @@ def _segments(tokens: words.Tokens, lexicon: Lexicon) -> list[list[tuple[int, in
 
     found = [[] for _ in bounds[1:]]
     for text in np.flatnonzero(np.diff(bounds)):
-        origin, own_hits = code_points(tokens.text_offsets[text]), scored[bounds[text] : bounds[text + 1]]
-        for first, last, total in maximal_segments(own_hits, lexicon.background):
-            start, end = code_points(tokens.starts[first]), code_points(tokens.ends[last])
-            found[text].append((start - origin, end - origin, total))
+        own, opening = hits[bounds[text] : bounds[text + 1]], tokens.bounds[text]
+        scored = zip((own - opening).tolist(), lexicon.scores[entry[own]].tolist())
+        origin = code_points(tokens.text_offsets[text])
+        for first, last, total in maximal_segments(scored, lexicon.background):
+            start, end = tokens.starts[opening + first], tokens.ends[opening + last]
+            found[text].append((code_points(start) - origin, code_points(end) - origin, total))
     return found
 
 

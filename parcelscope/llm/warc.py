@@ -114,7 +114,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
         storage, path = FileSystem.from_uri(f"{folder}/{entry['file']}")
         count, extra = 0, {"file": entry["file"]} | ({} if payloads else {"payload": None})
         with storage.open_input_stream(path, "gzip") as stream:
-            for count, record in enumerate(parse_records(io.BufferedReader(stream, SLICE_BYTES)), 1):
+            for record in parse_records(io.BufferedReader(stream, SLICE_BYTES)):
+                count += 1
                 yield record | extra
         if count != entry["records"]:
             raise ValueError(f"{path} has {count} records; the manifest says {entry['records']}.")
