@@ -122,6 +122,7 @@ def _token_ids(tokens: words.Tokens, vocabulary: np.ndarray) -> np.ndarray:
     hashes = tokens.hashes()
     first, last = (_CLASS_OF_BYTE[tokens.data[at]] for at in (tokens.starts, tokens.ends - 1))
     shapes = _FIRST_SHAPE + first * _CLASS_COUNT + last
-    shapes[1:][hashes[1:] == hashes[:-1]] = _REPEAT
+    repeats = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+    shapes[np.setdiff1d(repeats, tokens.bounds)] = _REPEAT
     known = arrays.positions_in(hashes, vocabulary)
     return np.where(known >= 0, _FIRST_WORD + known, shapes).astype(TOKEN)
