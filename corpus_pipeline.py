@@ -4,14 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor
 last return the columns of ``documents``; any other input column is dropped. An empty table passes
 through as an empty table. The filtering stages drop rows without a ``doc_id``, since no verdict
 can name them. The operators' modules say what becomes of null texts, languages and sources.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm import bpe, exact_dedup, mixing, near_dedup, quality, queries
 from parcelscope.llm.ranks import read_ranks
 from parcelscope.llm.scratch import materialize
+from parcelscope.session import get_spark
 from parcelscope.sources.scratch import scratch_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -74,3 +79,8 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     ids = verdicts.where("kept").select("doc_id")
     # Only the ids are hashed, so the texts pass through their shuffle without being sorted.
     return docs.select(COLUMNS).join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
+if __name__ == "__main__":
+    data_dir, output_dir = sys.argv[1:]
+    run(get_spark(), data_dir).write.parquet(output_dir)
