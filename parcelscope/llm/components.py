@@ -23,18 +23,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is named after that smallest node.
     """
     ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")]
-    edges = _contract(links.select(*ends, F.lit(True).alias("moved")))
-    while not edges.where("moved").isEmpty():
+    edges = _contract(links.select(*ends))
+    while not _are_stars(edges):
         onward = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("onward"))
         current = edges.select("node", F.col("parent").alias("via"))
         joined = lookup_join(current, onward, "via", "node")
-        parent, moved = F.coalesce("onward", "via"), F.col("onward").isNotNull()
-        edges = _contract(joined.select("node", parent.alias("parent"), moved.alias("moved")))
+        edges = _contract(joined.select("node", F.coalesce("onward", "via").alias("parent")))
     return edges.select("node", F.col("parent").alias("component"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one parent at most, and no parent has one."""
+    as_parent = edges.select(F.col("parent").alias("node"), "parent")
+    is_torn = (F.min("parent") < F.max("parent")).alias("torn")
+    nodes = edges.union(as_parent).groupBy("node").agg(is_torn)
+    return not nodes.agg(F.max("torn")).first()[0]
+
+
 def _contract(edges: DataFrame) -> DataFrame:
-    """Point each node at the smallest one it reaches within its batch, and flag any change."""
+    """Point each node at the smallest one it reaches within its batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
@@ -42,13 +49,11 @@ def _contract(edges: DataFrame) -> DataFrame:
             ids, ends = np.unique(both, return_inverse=True)
             nodes, parents = ends.reshape(2, -1)
             roots = _roots(len(ids), nodes, parents)
-            moved = batch["moved"].true_count > 0 or (roots[nodes] != parents).any()
             below = np.flatnonzero(roots != np.arange(len(ids)))
-            columns = [ids[below], ids[roots[below]], np.full(len(below), moved)]
-            yield pa.record_batch(columns, ["node", "parent", "moved"])
+            yield pa.record_batch([ids[below], ids[roots[below]]], ["node", "parent"])
 
     grouped = edges.repartition("node").sortWithinPartitions("node")
-    return materialize(grouped.mapInArrow(run, "node long, parent long, moved boolean"))
+    return materialize(grouped.mapInArrow(run, "node long, parent long"))
 
 
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -44,14 +44,11 @@ class Similarity:
 
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of distinct shingles, and its signature as a row of a matrix."""
-        hashes, bounds = self._shingle_hashes(texts)
-        filled = np.flatnonzero(np.diff(bounds))
-        sizes = np.zeros(len(texts), np.int64)
-        for text in filled:
-            ordered = np.sort(hashes[bounds[text] : bounds[text + 1]])
-            sizes[text] = 1 + np.count_nonzero(ordered[1:] != ordered[:-1])
+        sets = self.hashed_sets(texts)
+        sizes = np.array(list(map(len, sets)))
+        filled = np.flatnonzero(sizes)
         numbers = np.arange(1, self.values + 1, dtype=np.uint64) + self.seed * self.values
-        short, starts = hashes.astype(np.uint32), bounds[filled]
+        short, starts = np.concatenate(sets).astype(np.uint32), arrays.offsets_of(sizes)[filled]
         permuted, minima = np.empty_like(short), np.empty((self.values, len(filled)), np.uint32)
         for multiplier, row in zip(words.scramble(numbers).astype(np.uint32) | 1, minima):
             np.minimum.reduceat(np.multiply(short, multiplier, out=permuted), starts, out=row)
@@ -59,7 +56,8 @@ class Similarity:
         signatures[filled] = minima.T.astype(VALUE)
         return sizes, signatures
 
-    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles as 64-bit hashes."""
         tokens, spare = words.tokenize(texts, words.BETWEEN_WHITESPACE), self.shingle_words - 1
         # Zeros after each text keep windows inside it and fill up the texts that are too short.
         padded = np.insert(tokens.hashes().view(np.uint64), np.repeat(tokens.bounds[1:], spare), 0)
@@ -67,11 +65,12 @@ class Similarity:
         for offset in range(self.shingle_words):
             windows *= np.uint64(0x9E3779B97F4A7C15)
             windows += padded[offset : offset + len(windows)]
-        lengths = np.diff(tokens.bounds)
-        counts = np.maximum(lengths - spare, np.minimum(lengths, 1))
-        text, place = arrays.expand(counts)
-        firsts = tokens.bounds[:-1] + spare * np.arange(len(texts))
-        return words.scramble(windows[firsts[text] + place]), arrays.offsets_of(counts)
+        hashes, sets = words.scramble(windows).view(np.int64), []
+        for text, length in enumerate(np.diff(tokens.bounds).tolist()):
+            first = tokens.bounds[text] + spare * text
+            ordered = np.sort(hashes[first : first + max(length - spare, min(length, 1))])
+            sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
+        return sets
 
 
 def chance_of_reaching(threshold: float, compared: int) -> np.ndarray:

@@ -3,12 +3,14 @@
 1. Documents with the same word sequence collapse to one representative.
 2. Representatives that agree on a band of their signatures share a bucket. Each is first tried
    against its bucket's leader only, which joins most of any group of copies in linear work.
-3. What remains are pairs in one bucket but in different components. They are compared inside
-   tasks, in tiles of bounded size; the members of a bucket's largest component are not compared
-   with each other. Each member's most promising partner goes first, and then all that are left.
+3. Some buckets still span several components, and pairing their members off would be quadratic.
+   They are regrouped by their rarest shingles instead, of which any true link must share one (the
+   prefix and position filters of Xiao et al., 2008). These groups are compared inside tasks, in
+   tiles of bounded size. Each member's most promising partners go first, and then all the rest.
 
-A candidate is dropped only by the posterior bound, by its exact Jaccard similarity on the full
-sets, or because its ends are already connected. No bucket or partner list is capped.
+Every candidate faces the sequential test on its signatures, and every survivor is verified on its
+full sets. A pair is passed over only if its ends are already connected or if it provably cannot
+reach the threshold. No bucket or partner list is capped.
 
 A null text, or one without words, has no shingles and is its own component. So is a row with a null
 id, whose ``component_id`` is null. Rows that share an id are taken as repeats of one document;
@@ -24,7 +26,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm import arrays
@@ -37,6 +39,7 @@ from parcelscope.sources.files import input_bytes
 from parcelscope.sources.scratch import scratch_folder, scratch_scope
 
 TILE_ROWS = 512
+FIRST_PARTNERS = 16
 
 # Stored bytes of the documents that one task holds at a time while others are compared with them.
 _SHARD_BYTES = 2**20
@@ -53,8 +56,8 @@ def near_duplicates(docs: DataFrame, rules: Similarity = Similarity()) -> DataFr
     with scratch_scope():
         sketches = materialize(_sketch(docs, rules))
         distinct = sketches.where(F.col("digest").isNotNull()).groupBy("digest")
-        firsts = distinct.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-        representatives = materialize(firsts)
+        first, signature = F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        representatives = materialize(distinct.agg(first, signature))
         components = _link(docs, representatives.drop("digest"), rules)
         labels = _labelled(representatives, components).select("digest", "component")
         rows = sketches.select("doc_id", "n_shingles", "digest")
@@ -91,12 +94,15 @@ def _link(docs: DataFrame, signed: DataFrame, rules: Similarity) -> DataFrame:
     suspects = materialize(signed.join(members, "doc_id", "left_semi").join(docs, "doc_id"))
     followers = members.where(F.col("doc_id") != F.col("leader"))
     stars = followers.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    components = connected_components(_verified(_plausible(stars, suspects, rules), suspects, rules))
-
-    crowded = followers.where(F.col("size") > 2).select("bucket", "band", "doc_id")
-    for best_only in (True, False):
-        tiles = _tiles(crowded, components, suspects.select("doc_id", "signature"))
-        candidates = materialize(_plausible_in_tiles(tiles, rules, best_only))
+    links = _verified(_plausible(stars, suspects, rules), suspects, rules)
+    components = connected_components(links)
+
+    crowded = followers.where(F.col("size") > 2).select("bucket", "doc_id")
+    unsettled = suspects.join(_in_mixed_buckets(crowded, components), "doc_id", "left_semi")
+    prefixes = materialize(_rarest_shingles(unsettled, rules))
+    for partners in (FIRST_PARTNERS, math.inf):
+        tiles = _tiles(prefixes, components, suspects.select("doc_id", "signature"))
+        candidates = materialize(_plausible_in_tiles(tiles, rules, partners))
         any_held_back = candidates.agg(F.max("held_back")).first()[0]
         if any_held_back is None:
             break
@@ -118,9 +124,9 @@ def _shared_buckets(signed: DataFrame, rules: Similarity) -> DataFrame:
     width = rules.band_rows * VALUE.itemsize
     bands = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(rules.bands - 1))))
     values = F.substring("signature", F.col("band") * width + 1, width)
-    members = bands.select(F.xxhash64("band", values).alias("bucket"), "band", "doc_id")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
-    shared = materialize(buckets.where(F.col("size") > 1))
+    members = bands.select(F.xxhash64("band", values).alias("bucket"), "doc_id")
+    size, leader = F.count("*").alias("size"), F.min("doc_id").alias("leader")
+    shared = materialize(members.groupBy("bucket").agg(size, leader).where(F.col("size") > 1))
     return lookup_join(members, shared.hint("shuffle_hash"), "bucket", "doc_id", "inner")
 
 
@@ -185,56 +191,93 @@ def _filter_pairs(
     return ordered.mapInArrow(run, "a long, b long")
 
 
-def _tiles(members: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, copied into each tile they belong to.
+def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components."""
+    is_mixed = (F.min("component") < F.max("component")).alias("mixed")
+    mixed = _labelled(members, components).groupBy("bucket").agg(is_mixed).where("mixed")
+    return lookup_join(members, mixed, "bucket", "doc_id", "left_semi")
+
 
-    Those outside the bucket's largest component are hashed into its first ``outer`` blocks, and
-    the rest into further blocks. A tile pairs an outer block with itself or with a later block.
+def _rarest_shingles(docs: DataFrame, rules: Similarity) -> DataFrame:
+    """Each document under every ``shingle`` that could be the rarest it shares with a near copy.
+
+    Only the commoner shingles can then be shared as well. That limits how large a partner can be:
+    ``reach`` is the largest set ``size`` with which the threshold could still be met.
     """
-    labelled = _labelled(members, components)
-    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    outer = F.ceil((F.sum("n") - F.max("n")) / TILE_ROWS)
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
-        outer.alias("outer"),
-        F.ceil(F.max("n") / TILE_ROWS).alias("inner"),
-    )
-    mixed = buckets.where(F.col("outer") > 0)
-    rows = lookup_join(labelled, mixed, "bucket", "doc_id", "inner", keys_like=members)
 
-    lot, is_outer = F.xxhash64("doc_id"), F.col("component") != F.col("largest")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            sets = rules.hashed_sets(batch["text"])
+            sizes = np.array(list(map(len, sets)))
+            columns = [np.repeat(column, sizes) for column in (batch["doc_id"].to_numpy(), sizes)]
+            yield pa.record_batch([*columns, np.concatenate(sets)], ["doc_id", "size", "shingle"])
+
+    schema = "doc_id long, size long, shingle long"
+    shingles = materialize(docs.select("doc_id", "text").mapInArrow(run, schema))
+    counts = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = lookup_join(shingles, counts.hint("shuffle_hash"), "shingle", "doc_id", "inner")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    percent = rules.threshold_percent
+    reach = F.expr(f"overlap * {100 + percent} div {percent} - size").alias("reach")
+    ranked = shared.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+    enough = ranked.where(100 * F.col("overlap") >= percent * F.col("size"))
+    return enough.select("shingle", "doc_id", "size", reach)
+
+
+def _tiles(prefixes: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The documents under each shingle, copied into each tile that they belong to.
+
+    A group's inner members need no comparing with each other: they are in its largest component,
+    or can reach neither that nor one another. The outer ones are hashed into the first blocks, and
+    the inner ones into further blocks. A tile pairs an outer block with itself or a later block.
+    """
+    labelled = materialize(_labelled(prefixes, components))
+    part = F.struct(F.count("*"), F.col("component").alias("id"), F.min("size").alias("size"))
+    parts = labelled.groupBy("shingle", "component").agg(part.alias("part"))
+    groups = parts.groupBy("shingle").agg(F.max("part").alias("largest"), F.count("*").alias("n"))
+    rows = lookup_join(labelled, groups.where(F.col("n") > 1), "shingle", "doc_id", "inner")
+    least = F.col("largest.size")
+    is_out_of_reach = (F.col("reach") < least) & (least <= F.col("size"))
+    is_inner = (F.col("component") == F.col("largest.id")) | is_out_of_reach
+    rows = materialize(rows.select(*labelled.columns, (~is_inner).alias("is_outer")))
+
+    lot, is_outer = F.xxhash64("doc_id"), F.col("is_outer")
+    blocks = rows.groupBy("shingle").agg(
+        F.ceil(F.count_if(is_outer) / TILE_ROWS).alias("outer"),
+        F.ceil(F.count_if(~is_outer) / TILE_ROWS).alias("inner"),
+    )
+    rows = lookup_join(rows, blocks.where(F.col("outer") > 0), "shingle", "doc_id", "inner")
     block = F.when(is_outer, F.pmod(lot, "outer")).otherwise(F.pmod(lot, "inner") + F.col("outer"))
     last = F.col("outer") + F.when(is_outer, F.col("inner")).otherwise(0) - 1
     copies = rows.join(signatures, "doc_id").withColumn("block", block)
     copies = copies.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    tile = F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other"))
     side = F.signum(F.col("block") - F.col("other")).cast("int")
-    return copies.select(tile.alias("tile"), side.alias("side"), "band", "doc_id", "component", "signature")
+    facts = ["doc_id", "component", "size", "reach", "signature"]
+    return copies.select(tile.alias("tile"), side.alias("side"), *facts)
 
 
-def _plausible_in_tiles(tiles: DataFrame, rules: Similarity, best_only: bool) -> DataFrame:
-    """The surviving pairs ``a, b`` across components, each from the first band that it shares.
+def _plausible_in_tiles(tiles: DataFrame, rules: Similarity, partners: float) -> DataFrame:
+    """The pairs ``a, b`` across components that are within reach and survive the sequential test.
 
-    With ``best_only`` a row gives one pair per tile, marked ``held_back`` if it had more.
+    A row gives its best so many ``partners`` per tile, marked ``held_back`` if it had more.
     """
     test = SequentialTest(rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "tile"):
-            tile, side, band, doc_id, component = (column.to_numpy() for column in batch.columns[:5])
-            signatures = arrays.flat_bytes(batch["signature"])[0].view(VALUE).reshape(len(batch), -1)
-            by_band = signatures.reshape(len(batch), rules.bands, -1)
+            tile, side, doc_id, component, size, reach = (c.to_numpy() for c in batch.columns[:-1])
+            values = arrays.flat_bytes(batch["signature"])[0].view(VALUE).reshape(len(batch), -1)
             for a, b in _pairs_in_tiles(tile, side):
-                apart = component[a] != component[b]
-                a, b, agreed = test.survivors(signatures, a[apart], b[apart])
-                here = (by_band[a] == by_band[b]).all(axis=2).argmax(axis=1) == band[a]
-                a, b, held_back = a[here], b[here], np.zeros(here.sum(), bool)
-                if best_only:
-                    best_first = np.lexsort((-agreed[here], a))
-                    a, firsts, counts = np.unique(a, return_index=True, return_counts=True)
-                    b, held_back = b[best_first[firsts]], counts > 1
-                if len(a):
-                    yield pa.record_batch([doc_id[a], doc_id[b], held_back], ["a", "b", "held_back"])
+                in_reach = (size[a] <= reach[b]) & (size[b] <= reach[a])
+                is_open = in_reach & (component[a] != component[b])
+                a, b, agreed = test.survivors(values, a[is_open], b[is_open])
+                counts = np.unique(a, return_counts=True)[1]
+                row, place = arrays.expand(counts)
+                best = np.lexsort((-agreed, a))[place < partners]
+                if len(best):
+                    columns = [doc_id[a[best]], doc_id[b[best]], counts[row[best]] > partners]
+                    yield pa.record_batch(columns, ["a", "b", "held_back"])
 
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "side", "doc_id")
     return ordered.mapInArrow(run, "a long, b long, held_back boolean")
