@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from parcelscope.llm import arrays, words
 
-# Only the low bits of each minimum are kept. A chance agreement can add a candidate, never lose one.
+# Only the low bits of each minimum are kept. Chance agreement can add a candidate, never lose one.
 VALUE = np.dtype("<u2")
 
 
@@ -93,10 +93,8 @@ class SequentialTest:
     def __init__(self, rules: Similarity):
         ends = [*range(rules.batch_values, rules.values, rules.batch_values), rules.values]
         allowed, threshold = rules.miss_probability / len(ends), rules.threshold_percent / 100
-        self.batches = [
-            (start, end, min(int(np.searchsorted(chance_of_reaching(threshold, end), allowed)), end))
-            for start, end in zip([0, *ends], ends)
-        ]
+        needed = [(chance_of_reaching(threshold, end)[:-1] < allowed).sum() for end in ends]
+        self.batches = list(zip([0, *ends], ends, needed))
 
     def survivors(
         self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray

@@ -81,7 +81,8 @@ def _sketch(docs: DataFrame, rules: Similarity) -> DataFrame:
                 else None
                 for row, size in zip(batch.to_pylist(), sizes)
             ]
-            packed = arrays.binary_array(signatures.ravel(), np.arange(len(batch) + 1) * rules.values)
+            bounds = np.arange(len(batch) + 1) * rules.values
+            packed = arrays.binary_array(signatures.ravel(), bounds)
             columns = [batch["doc_id"], sizes, pa.array(digests, pa.binary()), packed]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "signature"])
 
