@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     folder, schema = files.qualify(spark, folder), arrow_schema(RECORDS)
 
     def records(entry: dict) -> Iterator[dict]:
-        storage, path = FileSystem.from_uri(f"{folder}/{entry['file']}")
+        storage, path = _locate(f"{folder}/{entry['file']}")
         count, extra = 0, {"file": entry["file"]} | ({} if payloads else {"payload": None})
         with storage.open_input_stream(path, "gzip") as stream:
             for record in parse_records(io.BufferedReader(stream, SLICE_BYTES)):
@@ -128,6 +129,10 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return manifest.repartition(shuffle_partitions(manifest), "file").mapInArrow(read, RECORDS)
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(path, safe=":/@"))
+
+
 def _revisit_notes(index: DataFrame, min_bytes: int) -> DataFrame:
     """Each page whose payload a later page also has, with that page's id and URL."""
     large = index.where((F.col("size") >= min_bytes) & F.col("page_id").isNotNull())
@@ -173,7 +178,7 @@ def _write_shard(
     folder: str, shard: int, members: Iterator[tuple[int | None, bytes]], max_bytes: int
 ) -> Iterator[dict]:
     """Write one shard's files and give their manifest rows. A record is never cut."""
-    storage, root = FileSystem.from_uri(folder)
+    storage, root = _locate(folder)
     storage.create_dir(root)
     pending, number = next(members, None), 0
     while pending:

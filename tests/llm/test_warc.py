@@ -77,8 +77,8 @@ def test_files_are_sorted_rolled_and_listed_in_the_manifest(spark, tmp_path):
 def test_bytes_do_not_depend_on_partitioning(spark, tmp_path):
     write_warc(many_pages(spark), str(tmp_path / "a"), SMALL_FILES)
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        write_warc(many_pages(spark).repartition(5), str(tmp_path / "b"), SMALL_FILES)
-    assert archive_bytes(tmp_path / "a") == archive_bytes(tmp_path / "b")
+        write_warc(many_pages(spark).repartition(5), str(tmp_path / "b é"), SMALL_FILES)
+    assert archive_bytes(tmp_path / "a") == archive_bytes(tmp_path / "b é") != {}
 
 
 def test_leftovers_of_a_stopped_run_are_ignored_and_damage_is_noticed(spark, tmp_path):
