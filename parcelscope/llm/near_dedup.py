@@ -20,7 +20,7 @@ each gets a result row. Other columns are ignored.
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -172,7 +172,7 @@ def _filter_pairs(
 
     def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for _, rows in groupby(arrays.rows_of(batches, column), itemgetter("shard")):
-            residents, prepared = {}, cache(prepare)
+            residents, prepared = {}, lru_cache(prepare)
             for row in rows:
                 if row["partners"] is None:
                     residents[row["doc_id"]] = row[column]
