@@ -58,17 +58,9 @@ class Similarity:
 
     def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as 64-bit hashes."""
-        tokens, spare = words.tokenize(texts, words.BETWEEN_WHITESPACE), self.shingle_words - 1
-        # Zeros after each text keep windows inside it and fill up the texts that are too short.
-        padded = np.insert(tokens.hashes().view(np.uint64), np.repeat(tokens.bounds[1:], spare), 0)
-        windows = np.zeros(len(padded) - spare, np.uint64)
-        for offset in range(self.shingle_words):
-            windows *= np.uint64(0x9E3779B97F4A7C15)
-            windows += padded[offset : offset + len(windows)]
-        hashes, sets = words.scramble(windows).view(np.int64), []
-        for text, length in enumerate(np.diff(tokens.bounds).tolist()):
-            first = tokens.bounds[text] + spare * text
-            ordered = np.sort(hashes[first : first + max(length - spare, min(length, 1))])
+        tokens, sets = words.tokenize(texts, words.BETWEEN_WHITESPACE), []
+        for hashes in words.window_hashes(tokens.hashes(), tokens.bounds, self.shingle_words):
+            ordered = np.sort(hashes)
             sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
         return sets
 

@@ -2,16 +2,17 @@
 
 Texts are cut into words, runs of symbols and line breaks, keeping case. Tokens that are frequent
 in the corpus stand for themselves. A rarer one stands for its shape, or for "the same again" when
-it repeats its predecessor, so every token of every text is modelled.
+it repeats its predecessor, and pays a fixed price for being one of the many tokens of that kind.
+So every token of every text is modelled, and a run of unknown words does not pass for fluent.
 
-A document is kept when its perplexity lies between two quantiles of its language, widened by a
-tolerance. The upper limit rejects noise. The lower one rejects text that is too predictable, as a
-run of unknown words is. A corpus without outliers loses nothing.
+A document is kept when its perplexity is at most a quantile of its language times a tolerance, so
+a corpus without outliers loses nothing. The model learns much-copied text by heart. To keep that
+from dragging a quantile down, documents that share a MinHash value count once towards it.
 
 A null text is the empty text; texts without tokens get a perplexity but are rejected, and do not
-count towards the quantiles. A null language is a language of its own. Without any trusted text all
-perplexities are equal and every text with tokens is kept. Ties at a limit are kept. Every input
-row gets a result row, repeated rows and null ids included. Other columns are ignored.
+count towards the quantiles. A null language is a language of its own. Without any trusted text
+only the share of rare tokens tells documents apart. Ties at a limit are kept. Every input row gets
+a result row, repeated rows and null ids included. Other columns are ignored.
 """
 
 import string
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm import arrays, words
@@ -43,19 +44,20 @@ _REPEAT = FIRST_TOKEN
 _FIRST_SHAPE = _REPEAT + 1
 _FIRST_WORD = _FIRST_SHAPE + _CLASS_COUNT**2
 
-# Quantiles are exact over log perplexities rounded to this many steps per unit.
+# Quantiles are exact over log perplexities rounded to this many steps per unit, which bounds the
+# distinct values that an aggregate holds for one language.
 _STEPS = 1000
+_FAMILY_WINDOW = 5
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``tolerance=1`` keeps just the documents between the two quantiles."""
+    """``tolerance=1`` keeps just the documents up to the quantile."""
 
     order: int = 3
     min_word_share: float = 2e-4
     min_word_count: int = 100
-    low_quantile: float = 0.25
-    high_quantile: float = 0.5
+    quantile: float = 0.5
     tolerance: float = 4.0
 
 
@@ -64,7 +66,7 @@ def classify_quality(
 ) -> DataFrame:
     """Train on the ``doc_id, lang, text`` rows named in ``trusted_ids``, then judge all rows.
 
-    Returns ``doc_id, lang, n_tokens, perplexity, low_limit, high_limit, kept``.
+    Returns ``doc_id, lang, n_tokens, perplexity, max_perplexity, kept``.
     """
     scores = scratch_folder(docs.sparkSession)
     with scratch_scope():
@@ -74,55 +76,57 @@ def classify_quality(
         encoded = materialize(encode(docs, vocabulary))
         trusted = encoded.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
         model = train(trusted, _FIRST_WORD + len(vocabulary), rules.order)
-        scored = materialize(perplexities(encoded, model), scores)
+        price = F.pow(1 / rules.min_word_share, F.col("n_rare") / (F.col("n_tokens") + 1))
+        scored = perplexities(encoded, model).withColumn("perplexity", F.col("perplexity") * price)
+        scored = materialize(scored.drop("n_rare"), scores)
     return apply_limits(scored, rules)
 
 
 def encode(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """``doc_id, lang`` with the ``block`` and ``tokens`` that the language model works on."""
+    """Each document with the ``block`` and ``tokens`` that the language model works on."""
+    ddl = "doc_id long, lang string, family long, n_rare long, block long, tokens binary"
+    schema = arrays.arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         for batch in arrays.slices(batches, "text"):
             tokens = words.tokenize(batch["text"], words.WORDS_SYMBOLS_AND_LINES, lower=False)
-            block = arrays.first_task_id() + seen // BLOCK_TOKENS
+            block = np.full(len(batch), arrays.first_task_id() + seen // BLOCK_TOKENS)
             seen += len(tokens.starts) + len(batch)
-            ids = arrays.binary_array(_token_ids(tokens, vocabulary), tokens.bounds)
-            columns = [batch["doc_id"], batch["lang"], np.full(len(batch), block), ids]
-            yield pa.record_batch(columns, ["doc_id", "lang", "block", "tokens"])
+            hashes = tokens.hashes()
+            ids = _token_ids(tokens, hashes, vocabulary)
+            rare = np.diff(arrays.offsets_of(ids < _FIRST_WORD)[tokens.bounds])
+            facts = [batch["doc_id"], batch["lang"], _families(hashes, tokens.bounds), rare]
+            yield pa.record_batch([*facts, block, arrays.binary_array(ids, tokens.bounds)], schema)
 
     columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), words.utf8("text")]
-    schema = "doc_id long, lang string, block long, tokens binary"
-    return docs.select(*columns).mapInArrow(run, schema)
+    return docs.select(*columns).mapInArrow(run, ddl)
 
 
 def apply_limits(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Add each language's limits and the verdict to ``doc_id, lang, n_tokens, perplexity``."""
+    """Judge rows of ``doc_id, lang, family, n_tokens, perplexity`` by their language's limit."""
     scored = scored.withColumn("language", F.concat_ws(":", F.lit("lang"), "lang"))
-    step = F.round(F.log("perplexity") * _STEPS)
     has_tokens = F.col("n_tokens") > 0
-    counts = scored.where(has_tokens).groupBy("language", step.alias("step")).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+    step = F.max(F.round(F.log("perplexity") * _STEPS)).alias("step")
+    families = scored.where(has_tokens).groupBy("language", "family").agg(step)
+    quantile = F.expr(f"percentile_disc({rules.quantile}) WITHIN GROUP (ORDER BY step)")
+    limit = F.exp((quantile + 0.5) / _STEPS) * rules.tolerance
+    limits = materialize(families.groupBy("language").agg(limit.alias("max_perplexity")))
+    judged = lookup_join(scored, limits, "language", row_origin("doc_id"))
+    kept = has_tokens & (F.col("perplexity") <= F.col("max_perplexity"))
+    return judged.drop("language", "family").withColumn("kept", kept)
 
-    def quantile(level: float, half_step: float):
-        found = F.min(F.when(F.col("share") >= level, F.col("step")))
-        return F.exp((found + half_step) / _STEPS)
 
-    limits = counts.withColumn("share", share).groupBy("language").agg(
-        (quantile(rules.low_quantile, -0.5) / rules.tolerance).alias("low_limit"),
-        (quantile(rules.high_quantile, 0.5) * rules.tolerance).alias("high_limit"),
-    )
-    judged = lookup_join(scored, materialize(limits), "language", row_origin("doc_id"))
-    kept = has_tokens & F.col("perplexity").between(F.col("low_limit"), F.col("high_limit"))
-    return judged.drop("language").withColumn("kept", kept)
-
-
-def _token_ids(tokens: words.Tokens, vocabulary: np.ndarray) -> np.ndarray:
-    hashes = tokens.hashes()
+def _token_ids(tokens: words.Tokens, hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     first, last = (_CLASS_OF_BYTE[tokens.data[at]] for at in (tokens.starts, tokens.ends - 1))
     shapes = _FIRST_SHAPE + first * _CLASS_COUNT + last
     repeats = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
     shapes[np.setdiff1d(repeats, tokens.bounds)] = _REPEAT
     known = arrays.positions_in(hashes, vocabulary)
     return np.where(known >= 0, _FIRST_WORD + known, shapes).astype(TOKEN)
+
+
+def _families(hashes: np.ndarray, bounds: np.ndarray) -> list[int]:
+    """The smallest hash among each text's windows of tokens, which its near copies mostly share."""
+    windows = words.window_hashes(hashes, bounds, _FAMILY_WINDOW)
+    return [own.min(initial=np.iinfo(np.int64).max) for own in windows]

@@ -1,6 +1,7 @@
 """Cutting UTF-8 texts into hashed tokens, a whole slice of documents at a time."""
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ NON_ASCII = bytes(range(128, 256))
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode() + NON_ASCII
 _SYMBOLS = bytes(range(256)).translate(None, WHITESPACE + _ALPHANUMERIC)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_classes(*classes: bytes) -> bytes:
@@ -78,7 +80,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     def block(at: np.ndarray, end: np.ndarray) -> np.ndarray:
         left = end - at
         content = eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]
-        return scramble(content + left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        return scramble(content + left.astype(np.uint64) * _GOLDEN_RATIO)
 
     hashes = block(starts, ends)
     long = np.flatnonzero(ends - starts > 8)
@@ -88,3 +90,18 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         tails = block(starts[long][span] + 8 * (place + 1), ends[long][span])
         hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
     return hashes.view(np.int64)
+
+
+def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Per text, a hash of each run of ``width`` tokens, or of all its tokens if they are fewer."""
+    spare = width - 1
+    # Zeros after each text keep windows inside it and fill up the texts that are too short.
+    padded = np.insert(hashes.view(np.uint64), np.repeat(bounds[1:], spare), 0)
+    windows = np.zeros(len(padded) - spare, np.uint64)
+    for offset in range(width):
+        windows *= _GOLDEN_RATIO
+        windows += padded[offset : offset + len(windows)]
+    windows = scramble(windows).view(np.int64)
+    for text, length in enumerate(np.diff(bounds).tolist()):
+        first = bounds[text] + spare * text
+        yield windows[first : first + max(length - spare, min(length, 1))]

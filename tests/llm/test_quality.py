@@ -8,7 +8,7 @@ import pytest
 from parcelscope.llm import kneser_ney, queries
 from parcelscope.llm.kneser_ney import END, FIRST_TOKEN, START
 from parcelscope.llm.quality import QualityRules, apply_limits, classify_quality, encode
-from tests.llm.corpus import documents, prose, table
+from tests.llm.corpus import documents, edited, prose, table
 from tests.llm.plain_sql import select
 from tests.support import keyed, rows
 
@@ -74,13 +74,14 @@ def test_a_text_is_encoded_alike_whatever_stands_before_it(spark):
 
 
 def test_limits_are_quantiles_of_each_language(spark, either_size):
-    scores = [(n, "en", 5, 10.0 * n) for n in range(1, 9)]
-    scores += [(10 + n, None, 5, 1000.0 * min(n, 2)) for n in range(1, 5)]
-    scores += [(20, "", 5, 7.0), (21, "en", 0, 30.0), (22, "xx", 0, 30.0)]
-    scored = table(spark, "doc_id long, lang string, n_tokens long, perplexity double", scores)
-    rules = QualityRules(low_quantile=0.25, high_quantile=0.5, tolerance=1)
-    verdicts = keyed(apply_limits(scored, rules), "doc_id", "kept")
-    assert verdicts == {row[0]: row[0] in (2, 3, 4, 11, 12, 13, 14, 20) for row in scores}
+    scores = [(n, "en", n, 5, 10.0 * n) for n in range(1, 8)]
+    scores += [(10 + n, None, n, 5, 1000.0 * min(n, 2)) for n in range(1, 5)]
+    scores += [(20, "", 0, 5, 7.0), (21, "en", 0, 0, 30.0), (22, "xx", 0, 0, 30.0)]
+    scores += [(30 + n, "en", 99, 5, 1.0) for n in range(20)]
+    columns = "doc_id long, lang string, family long, n_tokens long, perplexity double"
+    judged = apply_limits(table(spark, columns, scores), QualityRules(quantile=0.5, tolerance=1))
+    rejected = (4, 5, 6, 7, 21, 22)
+    assert keyed(judged, "doc_id", "kept") == {row[0]: row[0] not in rejected for row in scores}
 
 
 def test_noise_goes_and_odd_rows_get_a_verdict(spark):
@@ -89,6 +90,7 @@ def test_noise_goes_and_odd_rows_get_a_verdict(spark):
     odd += [(82, prose(82, 200_000), "en")]
     # Deliberately corrupted text, made up for the test.
     noise = [" | ".join(prose(1).split()), prose(2).upper().replace(" ", "!! "), "zug " * 60]
+    noise += [" ".join(word[::-1] for word in prose(3).lower().split() if word.isalpha())]
     rejected = [(100 + n, text, "en") for n, text in enumerate([*noise, None, "", " \t"])]
     trusted = table(spark, "doc_id long", [(n % 50,) for n in range(60)] + [(None,), (999,)])
 
@@ -98,9 +100,15 @@ def test_noise_goes_and_odd_rows_get_a_verdict(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_a_language_full_of_trusted_near_copies_keeps_them_and_its_other_documents(spark):
+    texts = [prose(n) for n in range(40)] + [edited(prose(99), n % 2, n) for n in range(200)]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(texts)])
+    assert rows(classify_quality(docs, docs.where("doc_id % 2 = 0")).where("NOT kept")) == []
+
+
 def test_without_trusted_text_or_documents(spark):
     nobody = table(spark, "doc_id long", [])
-    docs = documents(spark, [(1, "one", "en"), (2, "$$$ ###", "en")])
+    docs = documents(spark, [(1, "one", "en"), (2, "$$$", "en")])
     assert keyed(classify_quality(docs, nobody), "doc_id", "kept") == {1: True, 2: True}
     assert rows(classify_quality(documents(spark, []), nobody)) == []
 
