@@ -207,9 +207,11 @@ def _rows(star: Star, visuals: Mapping[str, Visual], filters: Filters | None) ->
     }
     colours = {name: F.col(visual.colour) for name, visual in visuals.items() if visual.colour}
     rows = evaluate(star, {name: visual.breakdown(filters) for name, visual in visuals.items()})
-    rows = rows.withColumns({"label": _per_breakdown(labels), "colour": _per_breakdown(colours)})
-    with_blanks = [name for name, visual in visuals.items() if visual.show_blank]
-    return rows.where(F.col("label").isNotNull() | F.col("breakdown").isin(with_blanks))
+    # Not one filter on the label: planning time doubles with each attribute that a filter reads.
+    for name, visual in visuals.items():
+        if not visual.show_blank:
+            rows = rows.where((F.col("breakdown") != name) | F.col(visual.by).isNotNull())
+    return rows.withColumns({"label": _per_breakdown(labels), "colour": _per_breakdown(colours)})
 
 
 def _page_and_visual(name: str) -> list[Column]:
