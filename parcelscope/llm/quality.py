@@ -1,7 +1,7 @@
 """A quality filter: perplexity under a language model of trusted text, judged per language.
 
 Texts are cut into words, runs of symbols and line breaks, keeping case. Tokens that are frequent
-in the corpus stand for themselves. A rarer one stands for its shape, or for "the same again" when
+in trusted text stand for themselves. A rarer one stands for its shape, or for "the same again" when
 it repeats its predecessor, and pays a fixed price for being one of the many tokens of that kind.
 So every token of every text is modelled, and a run of unknown words does not pass for fluent.
 
@@ -11,8 +11,8 @@ from dragging a quantile down, documents that share a MinHash value count once t
 
 A null text is the empty text; texts without tokens get a perplexity but are rejected, and do not
 count towards the quantiles. A null language is a language of its own. Without any trusted text
-only the share of rare tokens tells documents apart. Ties at a limit are kept. Every input row gets
-a result row, repeated rows and null ids included. Other columns are ignored.
+every text with tokens is kept. Ties at a limit are kept. Every input row gets a result row,
+repeated rows and null ids included. Other columns are ignored.
 """
 
 import string
@@ -68,15 +68,18 @@ def classify_quality(
 
     Returns ``doc_id, lang, n_tokens, perplexity, max_perplexity, kept``.
     """
-    scores = scratch_folder(docs.sparkSession)
+
+    def trusted(rows: DataFrame) -> DataFrame:
+        return rows.join(trusted_ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+
+    scores, classes = scratch_folder(docs.sparkSession), words.WORDS_SYMBOLS_AND_LINES
     with scratch_scope():
         vocabulary = frequent_tokens(
-            docs, words.WORDS_SYMBOLS_AND_LINES, False, rules.min_word_share, rules.min_word_count
+            trusted(docs), classes, False, rules.min_word_share, rules.min_word_count
         )
         encoded = materialize(encode(docs, vocabulary))
-        trusted = encoded.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
-        model = train(trusted, _FIRST_WORD + len(vocabulary), rules.order)
-        price = F.pow(1 / rules.min_word_share, F.col("n_rare") / (F.col("n_tokens") + 1))
+        model = train(trusted(encoded), _FIRST_WORD + len(vocabulary), rules.order)
+        price = F.pow(1 / rules.min_word_share, F.col("n_rare") / F.greatest("n_tokens", F.lit(1)))
         scored = perplexities(encoded, model).withColumn("perplexity", F.col("perplexity") * price)
         scored = materialize(scored.drop("n_rare"), scores)
     return apply_limits(scored, rules)

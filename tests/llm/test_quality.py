@@ -100,10 +100,11 @@ def test_noise_goes_and_odd_rows_get_a_verdict(spark):
     assert Counter(found) == Counter(expected)
 
 
-def test_a_language_full_of_trusted_near_copies_keeps_them_and_its_other_documents(spark):
+@pytest.mark.parametrize("trusted", ["doc_id % 2 = 0", "doc_id < 30"])
+def test_a_language_full_of_near_copies_keeps_them_and_its_other_documents(spark, trusted):
     texts = [prose(n) for n in range(40)] + [edited(prose(99), n % 2, n) for n in range(200)]
     docs = documents(spark, [(n, text, "en") for n, text in enumerate(texts)])
-    assert rows(classify_quality(docs, docs.where("doc_id % 2 = 0")).where("NOT kept")) == []
+    assert rows(classify_quality(docs, docs.where(trusted)).where("NOT kept")) == []
 
 
 def test_without_trusted_text_or_documents(spark):
