@@ -40,6 +40,8 @@ PRIOR_COUNT, PRIOR_WORDS = 0.5, 1000
 # this share of toxic text. The last also bounds the list, which is sent to every task.
 MIN_LOG_ODDS, MIN_G_STATISTIC, MIN_TOXIC_SHARE = 2.0, 15.0, 1e-6
 
+_SEGMENTS_FOR_A_TAIL = 500
+
 # The two low bits of a key say whether it is a word (0), one of the stems, or the count of words.
 _ALL_WORDS = 3
 _CELLS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
@@ -216,15 +218,22 @@ def _segments(tokens: words.Tokens, lexicon: Lexicon) -> list[list[tuple[int, in
 
 
 def _fit_tail(clean: DataFrame, significance: float) -> Tail:
-    """A shifted exponential by moments. The decay starts from 1, its value for exact log-odds."""
+    """An exponential through two high quantiles, decaying no faster than exact log-odds would.
+
+    Moments would not do: one clean text that repeats a listed word would flatten the whole tail.
+    """
     scores = clean.select(F.explode("segments.score").alias("score"))
-    count, mean, variance = scores.agg(F.count("*"), F.avg("score"), F.var_pop("score")).first()
+    levels = F.percentile(F.round("score", 2), [0.9, 0.99])
+    count, quantiles = scores.agg(F.count("*"), levels).first()
+    onset, far = quantiles or (0.0, 0.0)
     clean_words = clean.agg(F.sum("n_words")).first()[0] or 0
-    scale = math.sqrt((count * (variance or 0) + 1) / (count + 1))
-    onset = max((mean or 0) - scale, 0)
-    log_rate = math.log((count + 1) / (clean_words + 1)) + onset / scale
-    # Rounding hides the order in which the sums were added up.
-    return Tail(round(log_rate, 6), round(1 / scale, 6), significance)
+    # With few segments a quantile is a single outlier. Theory then prevails: scale 1, starting
+    # from the least score that a listed word can have.
+    trust = max(1 - _SEGMENTS_FOR_A_TAIL / (count + 1), 0)
+    scale = 1 + trust * max((far - onset) / math.log(10) - 1, 0)
+    onset = trust * onset + (1 - trust) * (MIN_LOG_ODDS + math.log(10))
+    log_rate = math.log((count / 10 + 1) / (clean_words + 1)) + onset / scale
+    return Tail(log_rate, 1 / scale, significance)
 
 
 def _fit_curve(held_out: DataFrame, tail: Tail) -> list[float]:

@@ -77,6 +77,15 @@ def test_too_few_labels(spark, labels, likely):
     assert [score > 0.3 for (score,) in scores] == [likely, likely]
 
 
+@pytest.mark.parametrize("ordinary", [3, 3000])
+def test_one_extreme_clean_text_does_not_flatten_the_tail(spark, ordinary):
+    scores = [*np.random.default_rng(0).exponential(size=ordinary).tolist(), 5000.0]
+    columns = "n_words long, segments array<struct<score double>>"
+    tail = toxicity._fit_tail(table(spark, columns, [(100, [(s,)]) for s in scores]), 0.01)
+    expected_above_fifteen = 100 * np.exp(tail.log_rate - 15 * tail.decay)
+    assert 0.85 < tail.decay <= 1 and expected_above_fifteen < 1e-4
+
+
 def test_a_sample_is_bounded_and_the_same_in_any_partitioning(spark):
     first, second = (rows(bounded_sample(spark.range(0, 9000, 1, n), "id", 50)) for n in (1, 7))
     assert len(first) == 50 and first == second
