@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from parcelscope.functions.columns import named
 from parcelscope.sources import files
 from parcelscope.sources.schemas import RAW_SCHEMAS
 from parcelscope.sources.scratch import materialize
@@ -85,18 +86,24 @@ def _records(lines: DataFrame, header_line: str, is_record: Column) -> DataFrame
     """The data records: the lines that look like one, and the other lines joined up."""
     pieces = _number_records(_other_lines(lines, is_record))
     is_unclosed = (F.min("inside") == 1) | (F.sum(F.octet_length("value")) > MAX_RECORD_BYTES)
-    by_record = pieces.groupBy("file_path", "record")
-    faults = by_record.agg(F.max("after_gap").alias("gap"), is_unclosed.alias("unclosed"))
-    gap, unclosed = faults.agg(F.max("gap"), F.max(F.expr("if(unclosed, file_path, null)"))).first()
+    is_header = F.col("record") == 0
+    faults = {
+        "gap": F.max("after_gap"),
+        "unclosed": is_unclosed,
+        "other_header": F.max(is_header & ~_text().eqNullSafe(header_line)),
+    }
+    by_record = pieces.groupBy("file_path", "record").agg(*named(faults))
+    files_at_fault = (F.max(F.when(F.col(fault), F.col("file_path"))) for fault in faults)
+    gap, unclosed, other_header = by_record.agg(*files_at_fault).first()
     if gap:
         # A quoted field holds a line that looks like a record, so no line's looks can be trusted.
         return _records(lines, header_line, F.lit(False))
     if unclosed:
         raise ValueError(f"{unclosed} has a quoted field that is not closed")
+    if other_header:
+        raise ValueError(f"{other_header} has a different header")
 
-    is_header, has_text = F.col("record") == 0, F.col("value").isNotNull()
-    wrong_header = F.raise_error(F.concat("file_path", F.lit(" has a different header")))
-    is_data = F.when(~is_header, has_text).when(~_text().eqNullSafe(header_line), wrong_header)
+    is_data = ~is_header & F.col("value").isNotNull()
     text = F.expr("listagg(value, '\n') WITHIN GROUP (ORDER BY file_block_start, line) AS value")
     joined = pieces.where(is_data).groupBy("file_path", "record").agg(text)
     return lines.where(is_record).union(joined.select("value"))

@@ -93,13 +93,16 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, text):
 
 @pytest.mark.usefixtures("split_size")
 @pytest.mark.parametrize(
-    ("second_file", "complaint"),
-    [([["b", "n", "a"], ["x", 1, "y"]], "header"), ([SCHEMA.names, ["x", 1]], "MALFORMED")],
+    ("second_file", "error", "complaint"),
+    [
+        ([["b", "n", "a"], ["x", 1, "y"]], ValueError, "2.csv has a different header"),
+        ([SCHEMA.names, ["x", 1]], (Py4JJavaError, PySparkException), "MALFORMED"),
+    ],
 )
-def test_one_bad_file_fails_the_whole_export(spark, tmp_path, second_file, complaint):
+def test_one_bad_file_fails_the_whole_export(spark, tmp_path, second_file, error, complaint):
     write_file(tmp_path / "1.csv", [SCHEMA.names, *table_of(["a\nb"] * 2_000)])
     write_file(tmp_path / "2.csv", second_file)
-    with pytest.raises((Py4JJavaError, PySparkException), match=complaint):
+    with pytest.raises(error, match=complaint):
         read_export(spark, str(tmp_path), SCHEMA).collect()
 
 
