@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from parcelscope.llm import arrays, words
 from parcelscope.llm.kneser_ney import BLOCK_TOKENS, FIRST_TOKEN, TOKEN, perplexities, train
 from parcelscope.llm.scratch import materialize
+from parcelscope.llm.subsets import Subset
 from parcelscope.llm.vocabulary import frequent_tokens
 from parcelscope.operators.joins import lookup_join, row_origin
 from parcelscope.sources.scratch import scratch_folder, scratch_scope
@@ -68,17 +69,14 @@ def classify_quality(
 
     Returns ``doc_id, lang, n_tokens, perplexity, max_perplexity, kept``.
     """
-
-    def trusted(rows: DataFrame) -> DataFrame:
-        return rows.join(trusted_ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-
     scores, classes = scratch_folder(docs.sparkSession), words.WORDS_SYMBOLS_AND_LINES
     with scratch_scope():
+        trusted = Subset(trusted_ids)
         vocabulary = frequent_tokens(
-            trusted(docs), classes, False, rules.min_word_share, rules.min_word_count
+            trusted.of(docs), classes, False, rules.min_word_share, rules.min_word_count
         )
         encoded = materialize(encode(docs, vocabulary))
-        model = train(trusted(encoded), _FIRST_WORD + len(vocabulary), rules.order)
+        model = train(trusted.of(encoded), _FIRST_WORD + len(vocabulary), rules.order)
         price = F.pow(1 / rules.min_word_share, F.col("n_rare") / F.greatest("n_tokens", F.lit(1)))
         scored = perplexities(encoded, model).withColumn("perplexity", F.col("perplexity") * price)
         scored = materialize(scored.drop("n_rare"), scores)
