@@ -33,6 +33,7 @@ from parcelscope.llm import arrays
 from parcelscope.llm.components import connected_components
 from parcelscope.llm.minhash import VALUE, SequentialTest, Similarity
 from parcelscope.llm.scratch import materialize
+from parcelscope.llm.subsets import Subset
 from parcelscope.llm.words import utf8
 from parcelscope.operators.joins import lookup_join, row_origin, shuffle_partitions
 from parcelscope.sources.files import input_bytes
@@ -92,7 +93,8 @@ def _sketch(docs: DataFrame, rules: Similarity) -> DataFrame:
 def _link(docs: DataFrame, signed: DataFrame, rules: Similarity) -> DataFrame:
     """The components of the verified links among the ``doc_id, signature`` rows."""
     members = materialize(_shared_buckets(signed, rules))
-    suspects = materialize(signed.join(members, "doc_id", "left_semi").join(docs, "doc_id"))
+    sharing = Subset(members.select("doc_id").distinct())
+    suspects = materialize(sharing.of(signed).join(sharing.of(docs), "doc_id"))
     followers = members.where(F.col("doc_id") != F.col("leader"))
     stars = followers.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     links = _verified(_plausible(stars, suspects, rules), suspects, rules)
