@@ -7,9 +7,9 @@ search. The three markers are special tokens, so no token straddles the edge of
 Inside roles and texts a backslash is doubled and a marker is broken by one, as in ``<\/turn>``.
 Dropping each backslash and keeping the character after it gives back the original.
 
-Conversations of ordinary length are one row. One that runs past ``SECTION_TURNS`` turn numbers or
-``PIECE_BYTES`` of text continues in further rows, cut between turns and spread over tasks. In
-the order of ``section, piece`` they join up to exactly the ids and mask of the whole.
+An ordinary conversation is one row, marked ``whole``. One with turn numbers outside the first
+``SECTION_TURNS``, or with over ``PIECE_BYTES`` of text, is cut between turns into rows that are
+spread over tasks. In the order of ``section, piece`` they join up to exactly its ids and mask.
 
 Turns are ordered by number with null last, and ties by role and then text. Repeated rows all stay.
 A null role or text is empty. Rows with a null ``conv_id`` form one conversation. Other columns are
@@ -25,23 +25,22 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm import arrays
 from parcelscope.llm.ranks import SPLIT_PATTERN
+from parcelscope.llm.scratch import materialize
 from parcelscope.llm.words import utf8
 
 OPEN, SAY, CLOSE = MARKERS = ("<turn>", "<say>", "</turn>")
 SECTION_TURNS = 4096
 PIECE_BYTES = 2**22
 
-FORMATTED = (
-    "conv_id long, section long, piece int, text string, "
-    "token_ids array<int>, loss_mask array<boolean>"
-)
+_PLACE = "conv_id long, section long, piece int, whole boolean"
+FORMATTED = f"{_PLACE}, text string, token_ids array<int>, loss_mask array<boolean>"
 _RESTORED = (
-    "conv_id long, section long, piece int, turns array<struct<role string, text string>>, "
+    f"{_PLACE}, turns array<struct<role string, text string>>, "
     "loss_text string, formatted_chars long"
 )
 _DIGESTS = (
@@ -99,17 +98,21 @@ def format_chats(
             tokenizer = tokenizer or tiktoken.Encoding(
                 "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(ranks), special_tokens=special
             )
-            for piece, (text, spans) in enumerate(_render(rows, loss_roles)):
+            for piece, (whole, text, spans) in enumerate(_render(rows, loss_roles)):
                 ids = tokenizer.encode_to_numpy(text, allowed_special="all").astype(np.int32)
                 mask = mask_of_spans(arrays.offsets_of(token_sizes[ids]), spans)
-                yield dict(zip(schema.names, (*key, piece, text, ids, mask)))
+                yield dict(zip(schema.names, (*key, piece, whole, text, ids, mask)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return arrays.batches_of(pieces(batches), schema, lambda piece: len(piece["text"]))
 
     section = F.floor(F.col("turn") / SECTION_TURNS).alias("section")
     rows = turns.select(F.col("conv_id").cast("long"), section, "turn", utf8("role"), utf8("text"))
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+    # A row without a role tells section 0 that its conversation has turns elsewhere.
+    elsewhere = rows.where(F.col("turn").isNull() | ~F.col("turn").between(0, SECTION_TURNS - 1))
+    notes = elsewhere.select("conv_id", F.lit(0).alias("section"), F.lit(b"").alias("text"))
+    rows = rows.unionByName(notes.distinct(), allowMissingColumns=True)
+    order = ["conv_id", "section", "turn", "role", "text"]
     sections = rows.repartition("conv_id", "section").sortWithinPartitions(order)
     return sections.mapInArrow(run, FORMATTED)
 
@@ -123,7 +126,7 @@ def read_back(formatted: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            keys = batch.select(["conv_id", "section", "piece"]).to_pylist()
+            keys = batch.select(["conv_id", "section", "piece", "whole"]).to_pylist()
             for key, ids, mask in zip(keys, batch["token_ids"], batch["loss_mask"]):
                 text = decode(ids.values)
                 yield key | {
@@ -141,18 +144,36 @@ def read_back(formatted: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 def digests(restored: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of each conversation that :func:`read_back` has restored.
 
-    A digest is sequential, so a conversation's rows stream through one task in constant memory.
+    A whole conversation is digested where it is, so its text is not shuffled again.
     """
+
+    def digested(text: Column) -> Column:
+        return F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
+
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    figures = {
+        "n_turns": F.size("turns").cast("long"),
+        "said": digested(F.array_join(lines, "")),
+        "loss_chars": F.length("loss_text").cast("long"),
+        "learnt": digested(F.col("loss_text")),
+    }
+    rows = materialize(restored.withColumns(figures).drop("turns", "loss_text"))
+    whole = rows.where("whole").select("conv_id", *figures, "formatted_chars")
+    return _digest_pieces(rows.where("NOT whole")).union(whole)
+
+
+def _digest_pieces(pieces: DataFrame) -> DataFrame:
+    """A digest is sequential, so a conversation's rows stream through a task in constant memory."""
     schema = arrays.arrow_schema(_DIGESTS)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, rows in groupby(arrays.rows_of(batches, "loss_text"), itemgetter("conv_id")):
+        for conv_id, rows in groupby(arrays.rows_of(batches, "said"), itemgetter("conv_id")):
             said, learnt, turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
             for row in rows:
-                said.update("".join("{role}\n{text}\n".format(**t) for t in row["turns"]).encode())
-                learnt.update(row["loss_text"].encode())
-                turns += len(row["turns"])
-                loss_chars += len(row["loss_text"])
+                said.update(row["said"].encode())
+                learnt.update(row["learnt"].encode())
+                turns += row["n_turns"]
+                loss_chars += row["loss_chars"]
                 chars += row["formatted_chars"]
             values = conv_id, turns, said.hexdigest(), loss_chars, learnt.hexdigest(), chars
             yield dict(zip(schema.names, values))
@@ -161,7 +182,7 @@ def digests(restored: DataFrame) -> DataFrame:
         return arrays.batches_of(summarise(batches), schema, lambda row: 0)
 
     order = ["conv_id", F.asc_nulls_last("section"), "piece"]
-    return restored.repartition("conv_id").sortWithinPartitions(order).mapInArrow(run, _DIGESTS)
+    return pieces.repartition("conv_id").sortWithinPartitions(order).mapInArrow(run, _DIGESTS)
 
 
 def _vocabulary(ranks: Mapping[bytes, int]) -> pa.Array:
@@ -171,22 +192,29 @@ def _vocabulary(ranks: Mapping[bytes, int]) -> pa.Array:
     return pa.array([*ordinary, *(marker.encode() for marker in MARKERS)], pa.binary())
 
 
-def _render(rows: Iterable[dict], loss_roles: Collection[str]) -> Iterator[tuple[str, np.ndarray]]:
-    """The rendered text and the byte spans to learn from, cut between turns if it gets too long."""
+def _render(
+    rows: Iterable[dict], loss_roles: Collection[str]
+) -> Iterator[tuple[bool, str, np.ndarray]]:
+    """A section's pieces: whether each is whole, its text, and the byte spans to learn from."""
 
-    def piece() -> tuple[str, np.ndarray]:
-        return rendered.decode(), np.array(spans, np.int64).reshape(-1, 2)
+    def piece() -> tuple[bool, str, np.ndarray]:
+        return whole, rendered.decode(), np.array(spans, np.int64).reshape(-1, 2)
 
-    rendered, spans = bytearray(), []
+    whole, rendered, spans = True, bytearray(), []
     for row in rows:
-        if len(rendered) >= PIECE_BYTES:
+        is_note, is_full = row["role"] is None, len(rendered) >= PIECE_BYTES
+        whole = whole and row["section"] == 0 and not is_note and not is_full
+        if is_note:
+            continue
+        if is_full:
             yield piece()
             rendered, spans = bytearray(), []
-        role, text = (row[name].decode(errors="replace") for name in ("role", "text"))
+        role, text = row["role"].decode(errors="replace"), row["text"].decode(errors="replace")
         rendered += f"{OPEN}{escape(role)}{SAY}".encode()
         start = len(rendered)
         rendered += escape(text).encode()
         if text and role in loss_roles:
             spans.append((start, len(rendered)))
         rendered += CLOSE.encode()
-    yield piece()
+    if rendered:
+        yield piece()

@@ -89,6 +89,19 @@ def test_the_rows_of_an_endless_conversation_join_up_to_the_whole(spark, ranks,
     assert keyed(restored, "conv_id", *DIGESTS) == plain_digests(turns)
 
 
+def test_only_a_row_with_all_of_its_conversation_is_whole(spark, ranks, monkeypatch):
+    numbers = {1: [0, 1], 2: [0, chat.SECTION_TURNS], 3: [-1, 0], 4: [0, None], 5: [None]}
+    turns = [(conv_id, n, "assistant", f"é{n}") for conv_id, own in numbers.items() for n in own]
+    turns += [(6, n, "assistant", prose(n)) for n in range(2)]
+    monkeypatch.setattr(chat, "PIECE_BYTES", 200)
+    formatted = chat.format_chats(table(spark, TURNS, turns), ranks)
+
+    cut = [(conv_id, False) for conv_id in (2, 2, 3, 3, 4, 4, 5, 6, 6)]
+    assert sorted(rows(formatted, "conv_id", "whole")) == [(1, True), *cut]
+    restored = chat.digests(chat.read_back(formatted, ranks))
+    assert keyed(restored, "conv_id", *DIGESTS) == plain_digests(turns)
+
+
 def test_all_conversations_are_read_back_unchanged(spark, data_dir):
     turns = select(data_dir, "SELECT conv_id, turn, role, text FROM conversations ORDER BY ALL")[1]
     found = queries.chat_digests(queries.read_table(spark, data_dir, "conversations"))
