@@ -10,44 +10,56 @@ where the last two terms are zero for an unseen context or n-gram. Unrolled, a d
 probability is a plain sum of one weight per n-gram of each order that occurs in it. The model is
 therefore a single table of weights, sharded by n-gram, and needs no chain of back-off lookups.
 
-Documents come as ``tokens`` (packed ids from ``FIRST_TOKEN`` up) in ``block``s of about
-``BLOCK_TOKENS``. A block asks for each of its n-grams once, so frequent n-grams are not hot keys.
-An n-gram is a number with one digit per token in base ``ids``; 0 is the empty n-gram.
+Documents come as ``tokens`` (packed 64-bit ids or hashes) in ``block``s of about ``BLOCK_TOKENS``.
+A block asks for each of its n-grams once, so frequent n-grams are not hot keys. An n-gram is keyed
+by the 64-bit hash of its tokens, last one first. Nothing is pruned, and no task holds the whole
+vocabulary, so the model grows with the training text.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelscope.llm import arrays
 from parcelscope.llm.scratch import materialize
 from parcelscope.operators.frames import union_all
+from parcelscope.operators.joins import lookup_join
 from parcelscope.sources.scratch import scratch_folder, scratch_scope
 
-TOKEN = np.dtype("<u2")
+TOKEN = np.dtype("<i8")
 START, END, FIRST_TOKEN = 1, 2, 3
-BLOCK_TOKENS = 2**23
+_BLOCK_BYTES = 2**24
+BLOCK_TOKENS = _BLOCK_BYTES // TOKEN.itemsize
 
 # For counts of 1, 2 and more, where there is too little text to estimate discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_MAX_TALLY = 2**21
+# The seed of Spark's ``xxhash64``, which is the key of the empty n-gram, and the primes of XXH64.
+_EMPTY = 42
+_P1, _P2, _P3 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+_P4, _P5 = map(np.uint64, (0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
 
 
 class Model(NamedTuple):
-    """``weights`` has one row of ``gram, weight`` per n-gram seen as an event or a context."""
+    """``weights`` has one row of ``gram, weight`` per n-gram seen as an event or a context.
+
+    Those of the highest order also have ``left_out``: their log probability, under the same
+    discounts, had they been seen once less. ``outcomes`` is the size of the uniform distribution.
+    ``repetition`` is the weight of a repetition that the training text does not have.
+    """
 
     weights: DataFrame
-    ids: int
+    outcomes: int
     order: int
+    repetition: float
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -59,160 +71,170 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def train(trusted: DataFrame, ids: int, order: int = 3) -> Model:
-    """Estimate a model from all n-grams of the ``tokens``, whose ids are all below ``ids``."""
-    if order < 1 or ids > 2**16 or ids**order >= 2**63:
-        raise ValueError(f"{order}-grams over {ids} ids do not fit in 63 bits.")
+def train(trusted: DataFrame, ids: int | None = None, order: int = 3) -> Model:
+    """Estimate a model from all n-grams of the ``tokens``.
+
+    It predicts every token seen, and one unknown token for the unseen ones. An unknown token that
+    repeats its predecessor, or an unseen n-gram that repeats a pair of tokens, also pays for one
+    uniform draw, so that a loop does not pass for fluent. With ``ids`` the vocabulary is closed and
+    runs from ``FIRST_TOKEN`` to below that number: no token is unknown, and repetition is free.
+    """
+    if order < 1:
+        raise ValueError(f"The order must be at least 1, not {order}.")
+    names = [f"back_{distance}" for distance in range(order)]
     result = scratch_folder(trusted.sparkSession)
     with scratch_scope():
-        levels = [materialize(_count_grams(trusted, ids, order)).withColumn("order", F.lit(order))]
-        for length in range(order - 1, 0, -1):
-            endings = levels[-1].groupBy((F.col("gram") % ids**length).alias("gram"))
-            levels.append(endings.agg(F.count("*").alias("n"), F.lit(length).alias("order")))
-        shares = materialize(_discounted_shares(materialize(union_all(levels)), ids))
-        return Model(materialize(_weights(shares, ids, order), result), ids, order)
+        counts, longer = {}, _events(trusted, names)
+        for length in range(order, 0, -1):
+            longer = materialize(longer.groupBy(names[:length]).agg(F.count("*").alias("n")))
+            counts[length] = longer
+        outcomes = counts[1].count() + 1 if ids is None else ids - END
+        uniform = [F.lit(1 / outcomes).alias(name) for name in ("probability", "left_out")]
+        level, terms = trusted.sparkSession.range(1).select(_key([]).alias("gram"), *uniform), []
+        for length in range(1, order + 1):
+            level, contexts = _interpolate(counts[length], names[:length], level)
+            terms.append(contexts)
+            if length < order:
+                level = materialize(level)
+                terms.append(level.select("gram", "weight"))
+        shorter = union_all(terms).groupBy("gram").agg(F.sum("weight").alias("weight"))
+        longest = level.select("gram", "weight", F.log("left_out").cast("float").alias("left_out"))
+        weights = longest.unionByName(shorter, allowMissingColumns=True)
+        weights = weights.withColumn("weight", F.col("weight").cast("float"))
+        repetition = -math.log(outcomes) if ids is None else 0.0
+        return Model(materialize(weights, result), outcomes, order, repetition)
 
 
 def perplexities(encoded: DataFrame, model: Model) -> DataFrame:
-    """The other columns of ``encoded`` with ``n_tokens`` and ``perplexity``.
+    """The other columns of ``encoded`` with ``n_tokens``, ``perplexity`` and ``left_out``.
 
-    The end of a document is predicted too, so an empty one has a perplexity.
+    The end of a document is predicted too, so an empty one has a perplexity. A document whose
+    n-grams were all seen in training scores far better than new text of its kind. ``left_out`` is
+    its perplexity with each n-gram in turn taken out of the counts, and null for other documents.
     """
-    ids, order = model.ids, model.order
+    outcomes, order, repetition = model.outcomes, model.order, model.repetition
     carried = encoded.drop("block", "tokens").schema
-    schema = StructType(list(carried)).add("n_tokens", "long").add("perplexity", "double")
+    schema = StructType(list(carried)).add("n_tokens", "long")
+    schema = schema.add("perplexity", "double").add("left_out", "double")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, runs in groupby(_block_runs(batches), itemgetter(0)):
-            for longest, _ in _tally(_grams(tokens, ids, order)[0] for _, tokens in runs):
-                wanted = np.concatenate([*_endings(longest, ids, order), _opening(ids, order)])
-                grams = np.sort(pa.array(wanted).unique().to_numpy())
-                yield pa.record_batch([np.full(len(grams), block), grams], ["block", "gram"])
+            wanted = [_endings(_grams(tokens, order)[0]).ravel() for _, tokens in runs]
+            grams = np.sort(np.concatenate([_opening(order), *wanted]))
+            grams = grams[np.append(True, grams[1:] != grams[:-1])]
+            yield pa.record_batch([np.full(len(grams), block), grams], ["block", "gram"])
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("gram")
-        known = np.append(answers["gram"].to_numpy(), ids**order)
+        known = answers["gram"].to_numpy()
+        # The last entries answer for unseen n-grams, whose position is -1.
         weights = np.append(answers["weight"].to_numpy(), 0.0)
-
-        def weight_of(grams: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(known, grams)
-            return np.where(known[at] == grams, weights[at], 0.0)
-
-        sums, events = [np.empty(0)], [np.empty(0, np.int64)]
-        for batch in arrays.slices(docs.to_batches(), "tokens", 2 * arrays.SLICE_BYTES):
-            grams, bounds = _grams(batch["tokens"], ids, order)
-            coded = pa.array(grams).dictionary_encode()
-            per_gram = sum(map(weight_of, _endings(coded.dictionary.to_numpy(), ids, order)))
-            sums.append(np.add.reduceat(per_gram[coded.indices.to_numpy()], bounds[:-1]))
+        left_out = np.append(answers["left_out"].to_numpy(), np.nan)
+        empty, *opening = weights[arrays.positions_in(_opening(order), known)]
+
+        sums, left_out_sums, events = [np.empty(0)], [np.empty(0)], [np.empty(0, np.int64)]
+        for batch in arrays.slices(docs.to_batches(), "tokens", _BLOCK_BYTES):
+            grams, bounds = _grams(batch["tokens"], max(order, 4))
+            at = arrays.positions_in(_endings(grams[:order]).ravel(), known).reshape(order, -1)
+            repeated = (at[0] < 0) & (grams[0] == grams[1])
+            repeated |= (at[-1] < 0) & (grams[0] == grams[2]) & (grams[1] == grams[3])
+            per_event = weights[at].sum(axis=0) + repetition * repeated
+            sums.append(np.add.reduceat(per_event, bounds[:-1]))
+            left_out_sums.append(np.add.reduceat(left_out[at[-1]], bounds[:-1]))
             events.append(np.diff(bounds))
         events = np.concatenate(events)
-        mean = (np.concatenate(sums) + weight_of(_opening(ids, order)).sum()) / events
-        perplexity = np.exp(math.log(_outcomes(ids)) - mean)
-        return pa.table([*docs.select(carried.names).columns, events - 1, perplexity], schema.names)
+        mean = empty + (np.concatenate(sums) + sum(opening)) / events
+        perplexity = np.exp(math.log(outcomes) - mean)
+        as_new = pa.array(np.exp(-np.concatenate(left_out_sums) / events), from_pandas=True)
+        columns = [*docs.select(carried.names).columns, events - 1, perplexity, as_new]
+        return pa.table(columns, schema.names)
 
     asked = encoded.select("block", "tokens").mapInArrow(ask, "block long, gram long")
     answers = asked.join(model.weights.hint("shuffle_hash"), "gram")
     return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
-def _outcomes(ids: int) -> int:
-    """How many ids can be predicted: all but 0 and the start."""
-    return ids - 2
-
-
-def _count_grams(trusted: DataFrame, ids: int, order: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = arrays.slices(batches, "tokens")
-        for grams, counts in _tally(_grams(part["tokens"], ids, order)[0] for part in parts):
-            yield pa.record_batch([grams, counts], ["gram", "n"])
-
-    partial = trusted.select("tokens").mapInArrow(count, "gram long, n long")
-    return partial.groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _discounted_shares(counts: DataFrame, ids: int) -> DataFrame:
-    """Each n-gram's discounted ``share`` of its context, and what the context ``passes`` down."""
-    n = F.col("n")
-    counts_of_counts = counts.groupBy("order").agg(*(F.count_if(n == k) for k in range(1, 5)))
-    discount = F.lit(None).cast("double")
-    for order, *rare in counts_of_counts.collect():
-        of_count = F.element_at(F.lit(list(discounts(*rare))), F.least(n, F.lit(3)).cast("int"))
-        discount = F.when(F.col("order") == order, of_count).otherwise(discount)
-    # A context has at most one row per id, which bounds the window.
-    context = Window.partitionBy("context")
-    total = F.sum(n).over(context)
-    return counts.withColumn("context", F.expr(f"gram div {ids}")).select(
-        "order",
+def _events(trusted: DataFrame, names: list[str]) -> DataFrame:
+    """One row per token and document end, with the tokens before it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "tokens"):
+            yield pa.record_batch(_grams(batch["tokens"], len(names))[0], names)
+
+    return trusted.select("tokens").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _interpolate(
+    counts: DataFrame, names: list[str], shorter: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The n-grams of one order with probability and gain, and the weights of their contexts."""
+    n, total, freed = F.col("n"), F.col("total"), F.col("freed")
+    rare = counts.agg(*(F.count_if(n == k) for k in range(1, 5))).first()
+
+    def discount(count: Column) -> Column:
+        return F.get(F.lit([0.0, *discounts(*rare)]), F.least(count, F.lit(3)).cast("int"))
+
+    keys = {"gram": _key(names), "context": _key(names[1:]), "ending": _key(names[:-1])}
+    grams = counts.withColumns(keys).drop(*names)
+    sums = F.sum(n).alias("total"), F.sum(discount(n)).alias("freed")
+    contexts = materialize(grams.groupBy("context").agg(*sums))
+    lower = shorter.select("gram", "probability", "left_out").toDF("ending", "lower", "lower_out")
+    if len(names) == 1:
+        # Both lookups have a single row, that of the empty n-gram.
+        rows = grams.join(F.broadcast(contexts), "context").join(F.broadcast(lower), "ending")
+    else:
+        # A frequent word stands next to much of the vocabulary, so both joins have hot keys.
+        rows = lookup_join(grams, contexts, "context", "gram", "inner")
+        rows = lookup_join(rows, lower, "ending", "gram", "inner", keys_like=grams)
+
+    own, inherited = n - discount(n), freed * F.col("lower")
+    # An n-gram that loses its only occurrence no longer counts as a continuation either.
+    below = F.when(n == 1, F.col("lower_out")).otherwise(F.col("lower"))
+    remaining = n - 1 - discount(n - 1) + (freed - discount(n) + discount(n - 1)) * below
+    level = rows.select(
         "gram",
-        "context",
-        ((n - discount) / total).alias("share"),
-        (F.sum(discount).over(context) / total).alias("passes"),
+        F.log1p(own / inherited).alias("weight"),
+        ((own + inherited) / total).alias("probability"),
+        F.when(total > 1, remaining / (total - 1)).otherwise(below).alias("left_out"),
     )
+    return level, contexts.select("context", F.log(freed / total)).toDF("gram", "weight")
 
 
-def _weights(shares: DataFrame, ids: int, order: int) -> DataFrame:
-    """Interpolate from the lowest order up, and sum each n-gram's gain and passed-down weight."""
-
-    def of_order(length: int) -> DataFrame:
-        return shares.where(F.col("order") == length)
-
-    def weighted(rows: DataFrame, gram: str, weight: Column) -> DataFrame:
-        return rows.select(F.col(gram).alias("gram"), weight.alias("weight"))
-
-    inherited = F.col("passes") * F.col("lower")
-    levels = [of_order(1).withColumn("lower", F.lit(1 / _outcomes(ids)))]
-    for length in range(1, order):
-        lower = (F.col("share") + inherited).alias("lower")
-        shorter = levels[-1].select(F.col("gram").alias("ending"), lower)
-        longer = of_order(length + 1).withColumn("ending", F.col("gram") % ids**length)
-        levels.append(longer.join(shorter, "ending"))
-    gains = [weighted(level, "gram", F.log1p(F.col("share") / inherited)) for level in levels]
-    contexts = shares.groupBy("context").agg(F.max("passes").alias("passes"))
-    terms = union_all([*gains, weighted(contexts, "context", F.log("passes"))])
-    return terms.groupBy("gram").agg(F.sum("weight").cast("float").alias("weight"))
-
-
-def _grams(tokens: pa.Array, ids: int, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each token and document end, and each document's run of them."""
+def _grams(tokens: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The tokens 0, 1, ... places before each token and document end, and each document's run."""
     data, offsets = arrays.flat_bytes(tokens)
     offsets = offsets // TOKEN.itemsize
-    events = np.insert(data.view(TOKEN), offsets[1:], END).astype(np.int64)
+    grams = [np.insert(data.view(TOKEN), offsets[1:], END)]
     bounds = offsets + np.arange(len(offsets))
-    grams, earlier = events.copy(), events
-    for distance in range(1, order):
-        earlier = np.roll(earlier, 1)
-        earlier[bounds[:-1]] = START
-        grams += earlier * ids**distance
+    for _ in range(1, order):
+        grams.append(np.roll(grams[-1], 1))
+        grams[-1][bounds[:-1]] = START
     return grams, bounds
 
 
-def _endings(grams: np.ndarray, ids: int, order: int) -> list[np.ndarray]:
-    """The last 0, 1, ... ``order`` tokens of each n-gram."""
-    return [grams % ids**length for length in range(order + 1)]
+def _key(names: Sequence[str]) -> Column:
+    return F.xxhash64(*names) if names else F.lit(_EMPTY).cast("long")
+
 
+def _endings(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """A row each for the last 1, 2, ... tokens of the n-grams: their keys, as by :func:`_key`."""
 
-def _opening(ids: int, order: int) -> np.ndarray:
-    """The contexts of a document's first token, which no earlier token has accounted for."""
-    return np.cumsum([START * ids**place for place in range(order - 1)], dtype=np.int64)
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return (values << bits) | (values >> (64 - bits))
 
+    def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        keys = (keys + _P5 + 8) ^ (rotated(tokens.view(np.uint64) * _P2, 31) * _P1)
+        keys = rotated(keys, 27) * _P1 + _P4
+        keys = (keys ^ (keys >> 33)) * _P2
+        keys = (keys ^ (keys >> 29)) * _P3
+        return keys ^ (keys >> 32)
 
-def _tally(parts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct values and their counts, given out whenever enough have piled up."""
+    _, *endings = accumulate(grams, extended, initial=np.full(1, _EMPTY, np.uint64))
+    return np.stack(endings).view(np.int64)
 
-    def merged(pile: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        values, counts = map(np.concatenate, zip(*pile))
-        order = np.argsort(values, kind="stable")
-        values, firsts = values[order], np.flatnonzero(np.diff(values[order], prepend=-1))
-        return values[firsts], np.add.reduceat(counts[order], firsts)
 
-    pile = []
-    for part in parts:
-        pile.append(np.unique(part, return_counts=True))
-        if sum(len(values) for values, _ in pile) >= _MAX_TALLY:
-            yield merged(pile)
-            pile = []
-    if pile:
-        yield merged(pile)
+def _opening(order: int) -> np.ndarray:
+    """The empty context, then the longer ones of a document's first token."""
+    return np.append(_EMPTY, _endings(np.full((order, 1), START, TOKEN))[:-1])
 
 
 def _block_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:

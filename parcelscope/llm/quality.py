@@ -1,13 +1,14 @@
 """A quality filter: perplexity under a language model of trusted text, judged per language.
 
-Texts are cut into words, runs of symbols and line breaks, keeping case. Tokens that are frequent
-in trusted text stand for themselves. A rarer one stands for its shape, or for "the same again" when
-it repeats its predecessor, and pays a fixed price for being one of the many tokens of that kind.
-So every token of every text is modelled, and a run of unknown words does not pass for fluent.
+Texts are cut into words, runs of symbols and line breaks, keeping case. Every token of the trusted
+text stands for itself, by its 64-bit hash, however rare it is. Only a token that the trusted text
+never has is unknown. It is less likely than any known one in the same place. Repetitions that the
+trusted text does not have cost extra, so a run of one word does not pass for fluent.
 
 A document is kept when its perplexity is at most a quantile of its language times a tolerance, so
-a corpus without outliers loses nothing. The model learns much-copied text by heart. To keep that
-from dragging a quantile down, documents that share a MinHash value count once towards it.
+a corpus without outliers loses nothing. The model learns the trusted text by heart. To keep that
+from dragging a quantile down, such text counts towards it with its leave-one-out perplexity, and
+documents that share a MinHash value count once.
 
 A null text is the empty text; texts without tokens get a perplexity but are rejected, and do not
 count towards the quantiles. A null language is a language of its own. Without any trusted text
@@ -15,36 +16,21 @@ every text with tokens is kept. Ties at a limit are kept. Every input row gets a
 repeated rows and null ids included. Other columns are ignored.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm import arrays, words
-from parcelscope.llm.kneser_ney import BLOCK_TOKENS, FIRST_TOKEN, TOKEN, perplexities, train
+from parcelscope.llm.kneser_ney import BLOCK_TOKENS, perplexities, train
 from parcelscope.llm.scratch import materialize
 from parcelscope.llm.subsets import Subset
-from parcelscope.llm.vocabulary import frequent_tokens
 from parcelscope.operators.joins import lookup_join, row_origin
 from parcelscope.sources.scratch import scratch_folder, scratch_scope
 
-# A rare token's shape is the class of its first and of its last byte; class 0 is "other".
-_SHAPE_CLASSES = (
-    string.ascii_lowercase.encode(),
-    string.ascii_uppercase.encode(),
-    string.digits.encode(),
-    words.NON_ASCII,
-)
-_CLASS_COUNT = len(_SHAPE_CLASSES) + 1
-_CLASS_OF_BYTE = np.frombuffer(words.byte_classes(*_SHAPE_CLASSES), np.uint8)
-_REPEAT = FIRST_TOKEN
-_FIRST_SHAPE = _REPEAT + 1
-_FIRST_WORD = _FIRST_SHAPE + _CLASS_COUNT**2
-
 # Quantiles are exact over log perplexities rounded to this many steps per unit, which bounds the
 # distinct values that an aggregate holds for one language.
 _STEPS = 1000
@@ -56,8 +42,6 @@ class QualityRules:
     """``tolerance=1`` keeps just the documents up to the quantile."""
 
     order: int = 3
-    min_word_share: float = 2e-4
-    min_word_count: int = 100
     quantile: float = 0.5
     tolerance: float = 4.0
 
@@ -69,23 +53,17 @@ def classify_quality(
 
     Returns ``doc_id, lang, n_tokens, perplexity, max_perplexity, kept``.
     """
-    scores, classes = scratch_folder(docs.sparkSession), words.WORDS_SYMBOLS_AND_LINES
+    scores = scratch_folder(docs.sparkSession)
     with scratch_scope():
-        trusted = Subset(trusted_ids)
-        vocabulary = frequent_tokens(
-            trusted.of(docs), classes, False, rules.min_word_share, rules.min_word_count
-        )
-        encoded = materialize(encode(docs, vocabulary))
-        model = train(trusted.of(encoded), _FIRST_WORD + len(vocabulary), rules.order)
-        price = F.pow(1 / rules.min_word_share, F.col("n_rare") / F.greatest("n_tokens", F.lit(1)))
-        scored = perplexities(encoded, model).withColumn("perplexity", F.col("perplexity") * price)
-        scored = materialize(scored.drop("n_rare"), scores)
-    return apply_limits(scored, rules)
-
-
-def encode(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+        encoded = materialize(encode(docs))
+        model = train(Subset(trusted_ids).of(encoded), order=rules.order)
+        scored = materialize(perplexities(encoded, model), scores)
+    return apply_limits(scored, rules, F.col("left_out")).drop("left_out")
+
+
+def encode(docs: DataFrame) -> DataFrame:
     """Each document with the ``block`` and ``tokens`` that the language model works on."""
-    ddl = "doc_id long, lang string, family long, n_rare long, block long, tokens binary"
+    ddl = "doc_id long, lang string, family long, block long, tokens binary"
     schema = arrays.arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,22 +73,29 @@ def encode(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             block = np.full(len(batch), arrays.first_task_id() + seen // BLOCK_TOKENS)
             seen += len(tokens.starts) + len(batch)
             hashes = tokens.hashes()
-            ids = _token_ids(tokens, hashes, vocabulary)
-            rare = np.diff(arrays.offsets_of(ids < _FIRST_WORD)[tokens.bounds])
-            facts = [batch["doc_id"], batch["lang"], _families(hashes, tokens.bounds), rare]
-            yield pa.record_batch([*facts, block, arrays.binary_array(ids, tokens.bounds)], schema)
+            facts = [batch["doc_id"], batch["lang"], _families(hashes, tokens.bounds), block]
+            yield pa.record_batch([*facts, arrays.binary_array(hashes, tokens.bounds)], schema)
 
     columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), words.utf8("text")]
     return docs.select(*columns).mapInArrow(run, ddl)
 
 
-def apply_limits(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Judge rows of ``doc_id, lang, family, n_tokens, perplexity`` by their language's limit."""
+def apply_limits(
+    scored: DataFrame, rules: QualityRules, left_out: Column | None = None
+) -> DataFrame:
+    """Judge rows of ``doc_id, lang, family, n_tokens, perplexity`` by their language's limit.
+
+    ``left_out`` is the leave-one-out perplexity of the rows that the model knows by heart.
+    """
+    left_out = F.lit(None).cast("double") if left_out is None else left_out
     scored = scored.withColumn("language", F.concat_ws(":", F.lit("lang"), "lang"))
     has_tokens = F.col("n_tokens") > 0
-    step = F.max(F.round(F.log("perplexity") * _STEPS)).alias("step")
-    families = scored.where(has_tokens).groupBy("language", "family").agg(step)
-    quantile = F.expr(f"percentile_disc({rules.quantile}) WITHIN GROUP (ORDER BY step)")
+    step = F.max(F.round(F.log(F.coalesce(left_out, "perplexity")) * _STEPS)).alias("step")
+    learnt = F.count(left_out).alias("learnt")
+    families = scored.where(has_tokens).groupBy("language", "family").agg(step, learnt)
+    # Text learnt twice is still known with one occurrence left out, so it is only a last resort.
+    of_all = f"percentile_disc({rules.quantile}) WITHIN GROUP (ORDER BY step)"
+    quantile = F.expr(f"coalesce({of_all} FILTER (WHERE learnt < 2), {of_all})")
     limit = F.exp((quantile + 0.5) / _STEPS) * rules.tolerance
     limits = materialize(families.groupBy("language").agg(limit.alias("max_perplexity")))
     judged = lookup_join(scored, limits, "language", row_origin("doc_id"))
@@ -118,15 +103,6 @@ def apply_limits(scored: DataFrame, rules: QualityRules) -> DataFrame:
     return judged.drop("language", "family").withColumn("kept", kept)
 
 
-def _token_ids(tokens: words.Tokens, hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    first, last = (_CLASS_OF_BYTE[tokens.data[at]] for at in (tokens.starts, tokens.ends - 1))
-    shapes = _FIRST_SHAPE + first * _CLASS_COUNT + last
-    repeats = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
-    shapes[np.setdiff1d(repeats, tokens.bounds)] = _REPEAT
-    known = arrays.positions_in(hashes, vocabulary)
-    return np.where(known >= 0, _FIRST_WORD + known, shapes).astype(TOKEN)
-
-
 def _families(hashes: np.ndarray, bounds: np.ndarray) -> list[int]:
     """The smallest hash among each text's windows of tokens, which its near copies mostly share."""
     windows = words.window_hashes(hashes, bounds, _FAMILY_WINDOW)

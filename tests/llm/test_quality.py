@@ -3,9 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from parcelscope.llm import kneser_ney, queries
+from parcelscope.llm import kneser_ney, queries, words
 from parcelscope.llm.kneser_ney import END, FIRST_TOKEN, START
 from parcelscope.llm.quality import QualityRules, apply_limits, classify_quality, encode
 from tests.llm.corpus import documents, edited, prose, table
@@ -68,9 +69,51 @@ def test_joined_weights_give_the_textbook_perplexity(spark, order):
 
 def test_a_text_is_encoded_alike_whatever_stands_before_it(spark):
     docs = documents(spark, [(n, "Echo Echo") for n in range(3)]).coalesce(1)
-    (tokens,) = {tokens for (tokens,) in rows(encode(docs, np.empty(0, np.int64)), "tokens")}
-    first, again = np.frombuffer(tokens, kneser_ney.TOKEN)
-    assert first != again
+    (tokens,) = {tokens for (tokens,) in rows(encode(docs), "tokens")}
+    (echo,) = words.tokenize(pa.array([b"Echo"]), words.WORDS_ONLY, lower=False).hashes()
+    assert np.frombuffer(tokens, kneser_ney.TOKEN).tolist() == [echo, echo]
+
+
+def test_a_phrase_of_rare_words_is_told_from_random_strings(spark):
+    seen = [f"w{n}x" for n in range(70_000)]
+    texts = [seen, seen[-20:], seen[:-21:-1], [f"q{n}z" for n in range(20)]]
+    docs = documents(spark, [(n, " ".join(text), "en") for n, text in enumerate(texts)])
+    found = keyed(classify_quality(docs, docs.where("doc_id = 0")), "doc_id", "perplexity")
+    in_order, backwards, unseen = found[1], found[2], found[3]
+    assert in_order < 3
+    assert min(backwards, unseen) > len(seen)
+
+
+def test_leaving_out_equals_counting_without_that_occurrence(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "discounts", lambda *_: (0.6, 1.1, 1.4))
+    chance = random.Random(0)
+    texts = [chance.choices(range(3, 12), range(9, 0, -1), k=25) for _ in range(6)] + [[40, 41]]
+    packed = [(n, 0, np.array(t, kneser_ney.TOKEN).tobytes()) for n, t in enumerate([*texts, [50]])]
+    encoded = table(spark, "doc_id long, block long, tokens binary", packed, clash=False)
+    model = kneser_ney.train(encoded.where("doc_id < 7"), IDS)
+    found = keyed(kneser_ney.perplexities(encoded, model), "doc_id", "left_out")
+
+    def log_without(gram: tuple) -> float:
+        less = TextbookModel(texts, 3)
+        less.counts[3] -= Counter([gram])
+        for length in (2, 1):
+            less.counts[length] = Counter(longer[1:] for longer in less.counts[length + 1])
+        return math.log(less.probability(gram))
+
+    grams = map(TextbookModel(texts, 3).grams, texts)
+    expected = [math.exp(-np.mean(list(map(log_without, own)))) for own in grams]
+    assert found.pop(7) is None
+    assert found == pytest.approx(dict(enumerate(expected)), rel=1e-5)
+
+
+@pytest.mark.parametrize("trusted, copies", [(50, 1), (50, 2), (60, 1)])
+def test_a_mostly_trusted_corpus_keeps_new_prose_and_drops_noise(spark, trusted, copies):
+    # The last three texts are deliberately corrupted, made up for the test.
+    texts = [*map(prose, range(60)), "zug " * 60, "kalo " * 60, "kalo, " * 60]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(texts)] * copies)
+    judged = classify_quality(docs, docs.where(f"doc_id < {trusted}"))
+    rejected = Counter(doc_id for (doc_id,) in rows(judged.where("NOT kept"), "doc_id"))
+    assert rejected == dict.fromkeys([60, 61, 62], copies)
 
 
 def test_limits_are_quantiles_of_each_language(spark, either_size):
