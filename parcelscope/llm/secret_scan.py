@@ -5,6 +5,7 @@ cloud ``access`` key id, and a long run of ``hex`` digits. Beyond those, any val
 credentials stand is a ``credential`` if guessing it would be costly. That finds passwords in
 prose, URLs, flags and headers, and passes over placeholders such as ``changeme``. The attacker's
 dictionary is the corpus itself, ranked by frequency, so the scan follows the corpus's languages.
+A text's own credentials do not count towards it, so being leaked often does not make one cheap.
 
 A null text is the empty text and has no secrets. Every input row gets a result row, repeated rows
 and null ids included. Spans of different kinds may overlap; they are ordered by start and then as
@@ -43,6 +44,8 @@ CONTEXTS = (
     rf"(?i:pass(?:word|phrase|code) (?:is|was):? |--password |\bbearer ){_VALUE}",
     r"://[^\s:/@]*:([^\s/@]+)@",
 )
+_PATTERNS = (*(pattern for pattern, _ in FORMS.values()), *CONTEXTS)
+_ANYTHING = "|".join(_PATTERNS)
 
 SECRETS = (
     "doc_id long, secrets "
@@ -52,7 +55,7 @@ SECRETS = (
 
 def corpus_dictionary(docs: DataFrame, min_share: float = 1e-6, min_count: int = 5) -> Dictionary:
     """Common passwords followed by the corpus's own words, at most ``1 / min_share`` of them."""
-    return ranked_dictionary(frequent_tokens(docs, words.WORDS_ONLY, True, min_share, min_count))
+    return ranked_dictionary(frequent_tokens(docs, _ordinary_words, min_share, min_count))
 
 
 def find_secrets(docs: DataFrame, dictionary: Dictionary, min_log10_guesses: float = 6) -> DataFrame:
@@ -62,13 +65,12 @@ def find_secrets(docs: DataFrame, dictionary: Dictionary, min_log10_guesses: flo
     the ``patterns`` that its cheapest segmentation uses.
     """
     schema = arrays.arrow_schema(SECRETS)
-    anything = "|".join([*(pattern for pattern, _ in FORMS.values()), *CONTEXTS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text", 8 * arrays.SLICE_BYTES):
             found = [[]] * len(batch)
             # One automaton passes over all texts, and Python sees only the few with a match.
-            for row in np.flatnonzero(pc.match_substring_regex(batch["text"], anything)):
+            for row in np.flatnonzero(pc.match_substring_regex(batch["text"], _ANYTHING)):
                 text = batch["text"][row].as_py().decode(errors="replace")
                 found[row] = _scan(text, dictionary, min_log10_guesses)
             yield pa.record_batch([batch["doc_id"], found], schema)
@@ -76,6 +78,19 @@ def find_secrets(docs: DataFrame, dictionary: Dictionary, min_log10_guesses: flo
     return docs.select(F.col("doc_id").cast("long"), words.utf8("text")).mapInArrow(run, SECRETS)
 
 
+def _ordinary_words(texts: pa.Array) -> np.ndarray:
+    """The hashed words of each text, except all mentions of those in its credential values."""
+    tokens = words.tokenize(texts, words.WORDS_ONLY)
+    hashes = tokens.hashes()
+    counted = np.ones(len(hashes), bool)
+    for row in np.flatnonzero(pc.match_substring_regex(texts, _ANYTHING)):
+        text, own = texts[row].as_py(), slice(*tokens.bounds[row : row + 2])
+        matches = (match for pattern in _PATTERNS for match in re.finditer(pattern.encode(), text))
+        values = pa.array([b" ".join(match[match.lastindex] for match in matches)])
+        counted[own] = ~np.isin(hashes[own], words.tokenize(values, words.WORDS_ONLY).hashes())
+    return hashes[counted]
+
+
 def _scan(text: str, dictionary: Dictionary, min_cost: float) -> list[tuple]:
     def spans(pattern: str) -> list[tuple[int, int]]:
         return [match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII)]

@@ -1,6 +1,6 @@
 """The frequent tokens of a corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.arrays import SLICE_BYTES, slices
 from parcelscope.llm.scratch import materialize
-from parcelscope.llm.words import tokenize, utf8
+from parcelscope.llm.words import utf8
 from parcelscope.sources.scratch import scratch_scope
 
 
 def frequent_tokens(
-    docs: DataFrame, classes: bytes, lower: bool, min_share: float, min_count: int
+    docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], min_share: float, min_count: int
 ) -> np.ndarray:
     """The hashes of the tokens that make up ``min_share`` of a corpus, most frequent first.
 
-    Counts are exact and cover every text. At most ``1 / min_share`` tokens can qualify, which is
-    what makes the result safe to hand to every task.
+    ``hashes_of`` gives the tokens to count in some UTF-8 texts. Counts are exact and cover every
+    text. At most ``1 / min_share`` tokens can qualify, which is what makes the result safe to hand
+    to every task.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 16 * SLICE_BYTES):
-            parts = (tokenize(part["text"], classes, lower) for part in slices([batch], "text"))
-            hashes = np.concatenate([tokens.hashes() for tokens in parts])
+            hashes = np.concatenate([hashes_of(part["text"]) for part in slices([batch], "text")])
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["token", "n"])
 
     partial = docs.select(utf8("text")).mapInArrow(count, "token long, n long")

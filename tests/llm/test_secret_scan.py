@@ -85,12 +85,23 @@ def test_costly_values_in_other_contexts_are_added_and_placeholders_are_not(spar
 
 
 def test_the_corpus_makes_its_words_cheap_but_not_a_much_leaked_key(spark):
-    texts = ["pwd: abgelaufen, pwd: q7zk2vx9"] * 6
+    texts = ["pwd: abgelaufen, pwd: q7zk2vx9"] * 6 + ["Der Code q7zk2vx9 ist abgelaufen."] * 6
     dictionary = corpus_dictionary(documents(spark, list(enumerate(texts))))
     assert len(secrets_of(spark, texts)[0]) == 2
     assert secrets_of(spark, texts, dictionary)[0] == [("credential", "q7zk2vx9")]
 
 
+def test_a_much_copied_password_of_letters_is_found_in_every_copy(spark):
+    cases = {
+        "é db://app:kqzvhxwmtjrb@host/x": "kqzvhxwmtjrb",
+        "pwd=ndwqzkfyvbxu": "ndwqzkfyvbxu",
+        "The password is xjfbqzrvmkwy. Once more: xjfbqzrvmkwy": "xjfbqzrvmkwy",
+    }
+    texts = list(cases) * 20
+    dictionary = corpus_dictionary(documents(spark, list(enumerate(texts))))
+    assert secrets_of(spark, texts, dictionary) == [[("credential", cases[t])] for t in texts]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "é " * 1_000_000 + HEX, "f" * 100_000]
     assert secrets_of(spark, texts) == [[], [], [("hex", HEX)], [("hex", texts[3])]]
