@@ -1,5 +1,6 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 # Text is worked on in slices of this size, which bounds a task's memory and suits the CPU cache.
 SLICE_BYTES = 2**20
 _ROW_BYTES = 256
+_PACKED_SHAPE = "<IB"
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -69,6 +71,21 @@ def slices(
             yield batch.slice(start, stop - start)
 
 
+def gathered(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes, most of which are in one column."""
+    pending, size = [], 0
+    for batch in slices(batches, column):
+        pending.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows sorted by an integer key, cut anew so that no key is split between two batches."""
     held = None
@@ -107,3 +124,41 @@ def batches_of(
 def positions_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     """The position of each key among the ``known`` ones, or -1."""
     return pc.index_in(pa.array(keys), pa.array(known)).fill_null(-1).to_numpy()
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct unsigned keys, a position of each, and every key's place among them."""
+    # Sorting values is ten times as fast as argsort, so positions ride in the keys' low bits.
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = np.arange(len(keys), dtype=np.uint64)
+    tagged |= keys & ~low
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    in_order = keys[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        settled = np.argsort(in_order, kind="stable")
+        order, in_order = order[settled], in_order[settled]
+    is_new = np.append(True, in_order[1:] != in_order[:-1])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return in_order[is_new], order[is_new], places
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed without loss. Their bytes are grouped by significance first."""
+    numbers = np.ravel(numbers).astype("<u8")
+    width = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width].ravel()
+    shape = struct.pack(_PACKED_SHAPE, len(numbers), width)
+    return shape + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """What :func:`pack` was given, as one row of signed 64-bit numbers."""
+    count, width = struct.unpack_from(_PACKED_SHAPE, packed)
+    compressed = packed[struct.calcsize(_PACKED_SHAPE) :]
+    planes = pa.decompress(compressed, count * width, "zstd", asbytes=True)
+    numbers = np.zeros((count, 8), np.uint8)
+    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
+        numbers[:, place] = plane
+    return numbers.view("<i8").ravel()

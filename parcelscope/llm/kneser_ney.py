@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney language model, estimated and applied by joins.
+"""An interpolated modified Kneser-Ney language model over sharded n-gram counts.
 
 The estimator is Chen and Goodman's (1998): three discounts per order, continuation counts below
 the highest order, and a uniform distribution at the bottom. With ``g`` the weight that a context
@@ -7,56 +7,39 @@ passes down, the log probability of an n-gram is
     log P(w | h) = log P(w | shorter h) + log g(h) + gain(h w),
 
 where the last two terms are zero for an unseen context or n-gram. Unrolled, a document's log
-probability is a plain sum of one weight per n-gram of each order that occurs in it. The model is
-therefore a single table of weights, sharded by n-gram, and needs no chain of back-off lookups.
+probability is a plain sum of one single-precision weight per n-gram of each order in it.
 
-Documents come as ``tokens`` (packed 64-bit ids or hashes) in ``block``s of about ``BLOCK_TOKENS``.
-A block asks for each of its n-grams once, so frequent n-grams are not hot keys. An n-gram is keyed
-by the 64-bit hash of its tokens, last one first. Nothing is pruned, and no task holds the whole
-vocabulary, so the model grows with the training text.
+Documents come as ``tokens`` (packed 64-bit ids or hashes). The model is stored as counts, which are
+far smaller than the weights, and these are worked out where a document is scored. Nothing is
+pruned, and no task holds the whole vocabulary, so the model grows with the training text.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from parcelscope.llm import arrays
-from parcelscope.llm.scratch import materialize
-from parcelscope.operators.frames import union_all
-from parcelscope.operators.joins import lookup_join
-from parcelscope.sources.scratch import scratch_folder, scratch_scope
+from parcelscope.llm import gram_counts
+from parcelscope.llm.gram_counts import END, FIRST_TOKEN, START, TOKEN, Block
 
-TOKEN = np.dtype("<i8")
-START, END, FIRST_TOKEN = 1, 2, 3
-_BLOCK_BYTES = 2**24
-BLOCK_TOKENS = _BLOCK_BYTES // TOKEN.itemsize
+__all__ = ["END", "FIRST_TOKEN", "START", "TOKEN", "Model", "discounts", "perplexities", "train"]
 
 # For counts of 1, 2 and more, where there is too little text to estimate discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# The seed of Spark's ``xxhash64``, which is the key of the empty n-gram, and the primes of XXH64.
-_EMPTY = 42
-_P1, _P2, _P3 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-_P4, _P5 = map(np.uint64, (0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-
 
 class Model(NamedTuple):
-    """``weights`` has one row of ``gram, weight`` per n-gram seen as an event or a context.
+    """The ``counts`` of all n-grams, and the ``discounts`` of each order, lowest first.
 
-    Those of the highest order also have ``left_out``: their log probability, under the same
-    discounts, had they been seen once less. ``outcomes`` is the size of the uniform distribution.
-    ``repetition`` is the weight of a repetition that the training text does not have.
+    ``outcomes`` is the size of the uniform distribution. ``repetition`` is the log weight of a
+    repetition that the training text does not have.
     """
 
-    weights: DataFrame
+    counts: gram_counts.Counts
+    discounts: list[tuple[float, ...]]
     outcomes: int
     order: int
     repetition: float
@@ -81,28 +64,11 @@ def train(trusted: DataFrame, ids: int | None = None, order: int = 3) -> Model:
     """
     if order < 1:
         raise ValueError(f"The order must be at least 1, not {order}.")
-    names = [f"back_{distance}" for distance in range(order)]
-    result = scratch_folder(trusted.sparkSession)
-    with scratch_scope():
-        counts, longer = {}, _events(trusted, names)
-        for length in range(order, 0, -1):
-            longer = materialize(longer.groupBy(names[:length]).agg(F.count("*").alias("n")))
-            counts[length] = longer
-        outcomes = counts[1].count() + 1 if ids is None else ids - END
-        uniform = [F.lit(1 / outcomes).alias(name) for name in ("probability", "left_out")]
-        level, terms = trusted.sparkSession.range(1).select(_key([]).alias("gram"), *uniform), []
-        for length in range(1, order + 1):
-            level, contexts = _interpolate(counts[length], names[:length], level)
-            terms.append(contexts)
-            if length < order:
-                level = materialize(level)
-                terms.append(level.select("gram", "weight"))
-        shorter = union_all(terms).groupBy("gram").agg(F.sum("weight").alias("weight"))
-        longest = level.select("gram", "weight", F.log("left_out").cast("float").alias("left_out"))
-        weights = longest.unionByName(shorter, allowMissingColumns=True)
-        weights = weights.withColumn("weight", F.col("weight").cast("float"))
-        repetition = -math.log(outcomes) if ids is None else 0.0
-        return Model(materialize(weights, result), outcomes, order, repetition)
+    counts = gram_counts.count(trusted, order)
+    outcomes = counts.tallies[0].distinct + 1 if ids is None else ids - END
+    repetition = -math.log(outcomes) if ids is None else 0.0
+    by_order = [discounts(*tally.rare) for tally in counts.tallies]
+    return Model(counts, by_order, outcomes, order, repetition)
 
 
 def perplexities(encoded: DataFrame, model: Model) -> DataFrame:
@@ -112,134 +78,77 @@ def perplexities(encoded: DataFrame, model: Model) -> DataFrame:
     n-grams were all seen in training scores far better than new text of its kind. ``left_out`` is
     its perplexity with each n-gram in turn taken out of the counts, and null for other documents.
     """
-    outcomes, order, repetition = model.outcomes, model.order, model.repetition
-    carried = encoded.drop("block", "tokens").schema
-    schema = StructType(list(carried)).add("n_tokens", "long")
+    counts, by_order, outcomes, order, repetition = model
+    summed, distinct, (once, twice, *_) = counts.tallies[0]
+    followers = np.vstack([once, twice, distinct - once - twice, summed - once - 2 * twice])
+    empty_context = _contexts(followers, by_order[0])
+    blocks = gram_counts.gather_blocks(encoded)
+    schema = StructType(list(blocks.schema["docs"].dataType.elementType))
     schema = schema.add("perplexity", "double").add("left_out", "double")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, runs in groupby(_block_runs(batches), itemgetter(0)):
-            wanted = [_endings(_grams(tokens, order)[0]).ravel() for _, tokens in runs]
-            grams = np.sort(np.concatenate([_opening(order), *wanted]))
-            grams = grams[np.append(True, grams[1:] != grams[:-1])]
-            yield pa.record_batch([np.full(len(grams), block), grams], ["block", "gram"])
-
-    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        known = answers["gram"].to_numpy()
-        # The last entries answer for unseen n-grams, whose position is -1.
-        weights = np.append(answers["weight"].to_numpy(), 0.0)
-        left_out = np.append(answers["left_out"].to_numpy(), np.nan)
-        empty, *opening = weights[arrays.positions_in(_opening(order), known)]
-
-        sums, left_out_sums, events = [np.empty(0)], [np.empty(0)], [np.empty(0, np.int64)]
-        for batch in arrays.slices(docs.to_batches(), "tokens", _BLOCK_BYTES):
-            grams, bounds = _grams(batch["tokens"], max(order, 4))
-            at = arrays.positions_in(_endings(grams[:order]).ravel(), known).reshape(order, -1)
-            repeated = (at[0] < 0) & (grams[0] == grams[1])
-            repeated |= (at[-1] < 0) & (grams[0] == grams[2]) & (grams[1] == grams[3])
-            per_event = weights[at].sum(axis=0) + repetition * repeated
-            sums.append(np.add.reduceat(per_event, bounds[:-1]))
-            left_out_sums.append(np.add.reduceat(left_out[at[-1]], bounds[:-1]))
-            events.append(np.diff(bounds))
-        events = np.concatenate(events)
-        mean = empty + (np.concatenate(sums) + sum(opening)) / events
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(row)
+        chance = left_out = np.full(len(block.tokens), 1 / outcomes)
+        total, freed, empty = empty_context
+        weights, seen = np.zeros(len(block.tokens)), []
+        for level, (found, at) in enumerate(block.counts(answers, order)):
+            n, taken = found[0][at], by_order[level]
+            weight, chance, left_out = _interpolate(n, total, freed, taken, chance, left_out)
+            if level + 1 < order:
+                total, freed, passed_down = _contexts(found[1:], by_order[level + 1])
+                before = np.roll(at, 1)
+                total, freed = total[before], freed[before]
+                weight += passed_down[at]
+            weights += weight.astype(np.float32)
+            seen.append(n > 0)
+        weights += repetition * _repeated(block, seen[0], seen[-1])
+        mean = empty.astype(np.float32) + _per_event(block, weights)
         perplexity = np.exp(math.log(outcomes) - mean)
-        as_new = pa.array(np.exp(-np.concatenate(left_out_sums) / events), from_pandas=True)
-        columns = [*docs.select(carried.names).columns, events - 1, perplexity, as_new]
+        left_out = np.log(np.where(seen[-1], left_out, np.nan)).astype(np.float32)
+        left_out[block.starts] = 0
+        as_new = np.exp(-_per_event(block, left_out))
+        columns = [*block.docs.flatten(), perplexity, pa.array(as_new, from_pandas=True)]
         return pa.table(columns, schema.names)
 
-    asked = encoded.select("block", "tokens").mapInArrow(ask, "block long, gram long")
-    answers = asked.join(model.weights.hint("shuffle_hash"), "gram")
-    return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
-
-
-def _events(trusted: DataFrame, names: list[str]) -> DataFrame:
-    """One row per token and document end, with the tokens before it."""
+    answers = gram_counts.look_up(blocks, counts)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "tokens"):
-            yield pa.record_batch(_grams(batch["tokens"], len(names))[0], names)
 
-    return trusted.select("tokens").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+def _contexts(followers: np.ndarray, taken: tuple[float, ...]) -> tuple[np.ndarray, ...]:
+    """Each context's total count, the part of it that discounts free, and its ``log g``."""
+    once, twice, more, rest = followers
+    total, freed = once + 2 * twice + rest, taken[0] * once + taken[1] * twice + taken[2] * more
+    return total, freed, np.log(np.divide(freed, total, out=np.ones(len(total)), where=total > 0))
 
 
 def _interpolate(
-    counts: DataFrame, names: list[str], shorter: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The n-grams of one order with probability and gain, and the weights of their contexts."""
-    n, total, freed = F.col("n"), F.col("total"), F.col("freed")
-    rare = counts.agg(*(F.count_if(n == k) for k in range(1, 5))).first()
-
-    def discount(count: Column) -> Column:
-        return F.get(F.lit([0.0, *discounts(*rare)]), F.least(count, F.lit(3)).cast("int"))
-
-    keys = {"gram": _key(names), "context": _key(names[1:]), "ending": _key(names[:-1])}
-    grams = counts.withColumns(keys).drop(*names)
-    sums = F.sum(n).alias("total"), F.sum(discount(n)).alias("freed")
-    contexts = materialize(grams.groupBy("context").agg(*sums))
-    lower = shorter.select("gram", "probability", "left_out").toDF("ending", "lower", "lower_out")
-    if len(names) == 1:
-        # Both lookups have a single row, that of the empty n-gram.
-        rows = grams.join(F.broadcast(contexts), "context").join(F.broadcast(lower), "ending")
-    else:
-        # A frequent word stands next to much of the vocabulary, so both joins have hot keys.
-        rows = lookup_join(grams, contexts, "context", "gram", "inner")
-        rows = lookup_join(rows, lower, "ending", "gram", "inner", keys_like=grams)
-
-    own, inherited = n - discount(n), freed * F.col("lower")
+    n: np.ndarray,
+    total: np.ndarray,
+    freed: np.ndarray,
+    taken: tuple[float, ...],
+    lower: np.ndarray,
+    lower_out: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """Each token's gain and probability one order up, and the latter were ``n`` one less."""
+    discount = np.array([0.0, *taken])
+    lost, lost_without = discount.take(n, mode="clip"), discount.take(n - 1, mode="clip")
+    own, inherited = n - lost, np.where(total > 0, freed, 1) * lower
     # An n-gram that loses its only occurrence no longer counts as a continuation either.
-    below = F.when(n == 1, F.col("lower_out")).otherwise(F.col("lower"))
-    remaining = n - 1 - discount(n - 1) + (freed - discount(n) + discount(n - 1)) * below
-    level = rows.select(
-        "gram",
-        F.log1p(own / inherited).alias("weight"),
-        ((own + inherited) / total).alias("probability"),
-        F.when(total > 1, remaining / (total - 1)).otherwise(below).alias("left_out"),
-    )
-    return level, contexts.select("context", F.log(freed / total)).toDF("gram", "weight")
-
-
-def _grams(tokens: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The tokens 0, 1, ... places before each token and document end, and each document's run."""
-    data, offsets = arrays.flat_bytes(tokens)
-    offsets = offsets // TOKEN.itemsize
-    grams = [np.insert(data.view(TOKEN), offsets[1:], END)]
-    bounds = offsets + np.arange(len(offsets))
-    for _ in range(1, order):
-        grams.append(np.roll(grams[-1], 1))
-        grams[-1][bounds[:-1]] = START
-    return grams, bounds
-
-
-def _key(names: Sequence[str]) -> Column:
-    return F.xxhash64(*names) if names else F.lit(_EMPTY).cast("long")
-
-
-def _endings(grams: Sequence[np.ndarray]) -> np.ndarray:
-    """A row each for the last 1, 2, ... tokens of the n-grams: their keys, as by :func:`_key`."""
-
-    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
-        return (values << bits) | (values >> (64 - bits))
-
-    def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        keys = (keys + _P5 + 8) ^ (rotated(tokens.view(np.uint64) * _P2, 31) * _P1)
-        keys = rotated(keys, 27) * _P1 + _P4
-        keys = (keys ^ (keys >> 33)) * _P2
-        keys = (keys ^ (keys >> 29)) * _P3
-        return keys ^ (keys >> 32)
-
-    _, *endings = accumulate(grams, extended, initial=np.full(1, _EMPTY, np.uint64))
-    return np.stack(endings).view(np.int64)
+    below = np.where(n == 1, lower_out, lower)
+    remaining = n - 1 - lost_without + (freed - lost + lost_without) * below
+    left_out = np.divide(remaining, total - 1, out=below, where=total > 1)
+    return np.log1p(own / inherited), (own + inherited) / np.maximum(total, 1), left_out
 
 
-def _opening(order: int) -> np.ndarray:
-    """The empty context, then the longer ones of a document's first token."""
-    return np.append(_EMPTY, _endings(np.full((order, 1), START, TOKEN))[:-1])
+def _repeated(block: Block, known: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Where an unknown token repeats the last one, or an unseen n-gram repeats a pair."""
+    tokens = block.tokens
+    echo = tokens == np.roll(tokens, 2)
+    echo[block.starts] = False
+    return (~known & (tokens == np.roll(tokens, 1))) | (~seen & echo & np.roll(echo, 1))
 
 
-def _block_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
-    for batch in arrays.slices(batches, "tokens"):
-        blocks = batch["block"].to_numpy()
-        cuts = [0, *np.flatnonzero(np.diff(blocks)) + 1, len(blocks)]
-        for start, stop in zip(cuts, cuts[1:]):
-            yield blocks[start], batch["tokens"][start:stop]
+def _per_event(block: Block, terms: np.ndarray) -> np.ndarray:
+    """Each document's sum of terms, divided among its tokens and its end."""
+    events = np.diff(block.starts, append=len(terms)) - 1
+    return np.add.reduceat(terms, block.starts, dtype=np.float64) / events

@@ -16,6 +16,7 @@ every text with tokens is kept. Ties at a limit are kept. Every input row gets a
 repeated rows and null ids included. Other columns are ignored.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,10 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm import arrays, words
-from parcelscope.llm.kneser_ney import BLOCK_TOKENS, perplexities, train
+from parcelscope.llm.kneser_ney import perplexities, train
 from parcelscope.llm.scratch import materialize
 from parcelscope.llm.subsets import Subset
 from parcelscope.operators.joins import lookup_join, row_origin
+from parcelscope.sources.files import input_bytes
 from parcelscope.sources.scratch import scratch_folder, scratch_scope
 
 # Quantiles are exact over log perplexities rounded to this many steps per unit, which bounds the
@@ -36,6 +38,11 @@ from parcelscope.sources.scratch import scratch_folder, scratch_scope
 _STEPS = 1000
 _FAMILY_WINDOW = 5
 
+# Scoring shuffles about four times the stored size of its texts. A larger corpus is therefore
+# scored in portions, and the files of each are released before the next.
+PORTION_BYTES = 2**25
+MAX_PORTIONS = 8
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -54,26 +61,25 @@ def classify_quality(
     Returns ``doc_id, lang, n_tokens, perplexity, max_perplexity, kept``.
     """
     scores = scratch_folder(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long"), "lang", "text")
     with scratch_scope():
-        encoded = materialize(encode(docs))
-        model = train(Subset(trusted_ids).of(encoded), order=rules.order)
-        scored = materialize(perplexities(encoded, model), scores)
+        model = train(encode(Subset(trusted_ids).of(docs)), order=rules.order)
+        for portion in _portions(docs):
+            with scratch_scope():
+                scored = materialize(perplexities(encode(portion), model), scores)
     return apply_limits(scored, rules, F.col("left_out")).drop("left_out")
 
 
 def encode(docs: DataFrame) -> DataFrame:
-    """Each document with the ``block`` and ``tokens`` that the language model works on."""
-    ddl = "doc_id long, lang string, family long, block long, tokens binary"
+    """Each document with the ``tokens`` that the language model works on."""
+    ddl = "doc_id long, lang string, family long, tokens binary"
     schema = arrays.arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
         for batch in arrays.slices(batches, "text"):
             tokens = words.tokenize(batch["text"], words.WORDS_SYMBOLS_AND_LINES, lower=False)
-            block = np.full(len(batch), arrays.first_task_id() + seen // BLOCK_TOKENS)
-            seen += len(tokens.starts) + len(batch)
             hashes = tokens.hashes()
-            facts = [batch["doc_id"], batch["lang"], _families(hashes, tokens.bounds), block]
+            facts = [batch["doc_id"], batch["lang"], _families(hashes, tokens.bounds)]
             yield pa.record_batch([*facts, arrays.binary_array(hashes, tokens.bounds)], schema)
 
     columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), words.utf8("text")]
@@ -103,6 +109,18 @@ def apply_limits(
     return judged.drop("language", "family").withColumn("kept", kept)
 
 
+def _portions(docs: DataFrame) -> list[DataFrame]:
+    """Frames of about equal size that together hold every row once."""
+    size = input_bytes(docs)
+    count = MAX_PORTIONS if size is None else min(math.ceil(size / PORTION_BYTES), MAX_PORTIONS)
+    if count <= 1:
+        return [docs]
+    # Each input split holds little of a portion, so a task reads several to fill its blocks.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, (size or 0) // count // 2**23)
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+    return [docs.where(lot == n).coalesce(tasks) for n in range(count)]
+
+
 def _families(hashes: np.ndarray, bounds: np.ndarray) -> list[int]:
     """The smallest hash among each text's windows of tokens, which its near copies mostly share."""
     windows = words.window_hashes(hashes, bounds, _FAMILY_WINDOW)

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelscope.llm import kneser_ney, queries, words
+from parcelscope.llm import arrays, gram_counts, kneser_ney, quality, queries, words
 from parcelscope.llm.kneser_ney import END, FIRST_TOKEN, START
 from parcelscope.llm.quality import QualityRules, apply_limits, classify_quality, encode
+from parcelscope.sources import files, scratch
 from tests.llm.corpus import documents, edited, prose, table
 from tests.llm.plain_sql import select
 from tests.support import keyed, rows
@@ -116,6 +117,42 @@ def test_a_mostly_trusted_corpus_keeps_new_prose_and_drops_noise(spark, trusted,
     assert rejected == dict.fromkeys([60, 61, 62], copies)
 
 
+@pytest.mark.parametrize("numbers", [[], [0, 0], [1, 255, 256, 2**40], [-(2**63), -1, 2**63 - 1]])
+def test_packed_numbers_come_back_unchanged(numbers):
+    assert arrays.unpack(arrays.pack(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_keys_that_differ_only_in_their_low_bits_stay_distinct():
+    keys = np.array([2**63 + 1, 3, 2**63, 1, 3, 2**63 + 1, 0], np.uint64)
+    found, firsts, places = arrays.distinct(keys)
+    assert found.tolist() == keys[firsts].tolist() == sorted(set(keys.tolist()))
+    assert found[places].tolist() == keys.tolist()
+
+
+def test_the_stored_model_takes_under_ten_bytes_per_n_gram(spark):
+    texts = np.random.default_rng(0).integers(FIRST_TOKEN, 5000, (40, 5000), kneser_ney.TOKEN)
+    encoded = table(spark, "tokens binary", [(text.tobytes(),) for text in texts], clash=False)
+    windows = (zip(*(text[at:] for at in range(n))) for text in texts.tolist() for n in (1, 2, 3))
+    with scratch.scratch_scope():
+        shared = scratch.scratch_folder(spark).rpartition("/")[0]
+        before = files.stored_bytes(spark, shared)
+        kneser_ney.train(encoded)
+        assert files.stored_bytes(spark, shared) - before < 10 * len(set().union(*windows))
+
+
+def test_working_in_portions_changes_no_score_and_leaves_no_table(spark, monkeypatch):
+    texts = [*map(prose, range(30)), "", None, "zug " * 9, prose(1)]
+    docs = documents(spark, [(n, text, "en") for n, text in [*enumerate(texts), (None, prose(40))]])
+    trusted, tables = docs.where("doc_id % 3 = 0"), spark.sql("SHOW TABLES").count()
+    at_once = Counter(rows(classify_quality(docs.coalesce(1), trusted)))
+    monkeypatch.setattr(quality, "PORTION_BYTES", files.input_bytes(docs) // 2)
+    monkeypatch.setattr(gram_counts, "PASS_TOKENS", 1000)
+    monkeypatch.setattr(gram_counts, "SHARD_TOKENS", 50)
+    assert Counter(rows(classify_quality(docs, trusted))) == at_once
+    assert at_once.total() == len(texts) + 1
+    assert spark.sql("SHOW TABLES").count() == tables
+
+
 def test_limits_are_quantiles_of_each_language(spark, either_size):
     scores = [(n, "en", n, 5, 10.0 * n) for n in range(1, 8)]
     scores += [(10 + n, None, n, 5, 1000.0 * min(n, 2)) for n in range(1, 5)]
