@@ -60,21 +60,30 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``; the fixed forms counted and digested."""
+    """Each document's secrets as ``kind:start:end``; the fixed forms counted and digested.
+
+    A fixed form is reported as its whole match, so an assignment runs from its name to its value.
+    """
     docs = read_table(spark, data_dir, "documents")
 
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), secret["kind"]).alias("rank")
+        rest = (secret[name].alias(name) for name in ("end", "kind"))
+        return F.struct(secret["match_start"].alias("start"), rank, *rest)
+
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+        return F.filter("matches", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    return secret_scan.find_secrets(docs, secret_scan.corpus_dictionary(docs)).select(
+    found = secret_scan.find_secrets(docs, secret_scan.corpus_dictionary(docs))
+    return found.withColumn("matches", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORMS),
         F.sha2(listed(of_kinds(*secret_scan.FORMS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        listed(F.col("matches")).alias("spans"),
         F.array_max("secrets.log10_guesses").alias("max_log10_guesses"),
     )
 

@@ -49,7 +49,8 @@ _ANYTHING = "|".join(_PATTERNS)
 
 SECRETS = (
     "doc_id long, secrets "
-    "array<struct<kind string, start long, end long, log10_guesses double, patterns string>>"
+    "array<struct<kind string, start long, end long, log10_guesses double, patterns string,"
+    " match_start long>>"
 )
 
 
@@ -62,7 +63,8 @@ def find_secrets(docs: DataFrame, dictionary: Dictionary, min_log10_guesses: flo
     """The ``secrets`` of each ``doc_id, text`` row.
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points, its guess cost, and
-    the ``patterns`` that its cheapest segmentation uses.
+    the ``patterns`` that its cheapest segmentation uses. ``match_start`` is where its whole form
+    begins: at the name for an assignment, and at ``start`` for all other kinds.
     """
     schema = arrays.arrow_schema(SECRETS)
 
@@ -92,21 +94,22 @@ def _ordinary_words(texts: pa.Array) -> np.ndarray:
 
 
 def _scan(text: str, dictionary: Dictionary, min_cost: float) -> list[tuple]:
-    def spans(pattern: str) -> list[tuple[int, int]]:
-        return [match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII)]
+    def matches(pattern: str) -> Iterator[re.Match]:
+        return re.finditer(pattern, text, re.ASCII)
 
-    def rated(kind: str, start: int, end: int) -> tuple:
+    def rated(kind: str, start: int, end: int, match_start: int) -> tuple:
         pieces = cheapest_segmentation(text[start:end].encode(), dictionary)
         patterns = "+".join(dict.fromkeys(piece.pattern for piece in pieces))
-        return kind, start, end, sum(piece.cost for piece in pieces), patterns
+        return kind, start, end, sum(piece.cost for piece in pieces), patterns, match_start
 
     found, covered = [], np.zeros(len(text), bool)
     for kind, (pattern, least) in FORMS.items():
-        for start, end in spans(pattern):
+        for match in matches(pattern):
+            start, end = match.span(1)
             if end - start >= least:
-                found.append(rated(kind, start, end))
+                found.append(rated(kind, start, end, match.start()))
                 covered[start:end] = True
-    values = {span for pattern in CONTEXTS for span in spans(pattern)}
-    further = (rated("credential", a, b) for a, b in values if not covered[a:b].all())
+    values = {match.span(match.lastindex) for pattern in CONTEXTS for match in matches(pattern)}
+    further = (rated("credential", a, b, a) for a, b in values if not covered[a:b].all())
     found.extend(secret for secret in further if secret[3] >= min_cost)
     return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))

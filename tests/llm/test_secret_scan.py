@@ -111,6 +111,20 @@ def test_odd_rows(spark):
     assert rows(find_secrets(empty, corpus_dictionary(empty))) == []
 
 
+def test_the_query_reports_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = {
+        f'é😀 "API_Key" :  "{HEX}"': "assign:4:41,hex:17:41",
+        f"{HEX}apikey=abcdef": "hex:0:25,assign:24:37",
+        "AKIA" + "Q7" * 8 + "TOKEN=abcdef": "access:0:25,assign:20:32",
+        "password=abcde": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = keyed(queries.secret_spans(spark, tmp_path), "doc_id", "spans", "base_sha256")
+    expected = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in cases.values()]
+    assert found == dict(enumerate(expected))
+
+
 def test_the_query_matches_plain_patterns(spark, data_dir):
     names = "(?ai)(password|passwd|secret|token|api_?key)"
     forms = [
@@ -121,7 +135,7 @@ def test_the_query_matches_plain_patterns(spark, data_dir):
     expected = {}
     for doc_id, text in select(data_dir, "SELECT doc_id, text FROM documents")[1]:
         found = [
-            [(kind, *m.span(group)) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+            [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
             for kind, pattern, group, least in forms
         ]
         in_order = sorted(sum(found, []), key=lambda span: span[1])
