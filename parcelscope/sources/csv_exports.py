@@ -7,7 +7,7 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from parcelscope.functions.columns import named
 from parcelscope.sources import files
@@ -33,6 +33,9 @@ MAX_RECORD_BYTES = 64 * 2**20
 # A quote opens a field only at the field's start; anywhere else it is an ordinary character.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|(?!"))[^,]*+'
+# Without stray quotes, so that the last line of a longer field never passes for a whole record.
+_REGULAR_FIELD = rf'(?:{_OPEN_FIELD}"|[^,"]*+)'
+_NUMBER_FIELD = r'(?:"[-+.0-9Ee]*+"|[-+.0-9Ee]*+)'
 _SPLIT = ["file_path", "file_block_start"]
 
 
@@ -72,8 +75,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     types = {field.name: field.dataType for field in schema}
     fields = StructType([StructField(name, types.get(name, StringType())) for name in header])
     parsed = F.from_csv(_text(), fields.toDDL(), {"escape": DIALECT["escape"], "mode": "FAILFAST"})
-    is_whole = F.col("value").rlike(rf"\A(?:{_FIELD},){{{len(header) - 1}}}+{_FIELD}\z")
-    records = _records(lines, header_line, is_whole & (_text() != header_line))
+    records = _records(lines, header_line, _looks_whole(fields) & (_text() != header_line))
     rows = records.where(_text() != "").select(parsed.alias("row")).select("row.*")
     return rows.select(*schema.names, *(f"`{name}`" for name in header if name not in schema.names))
 
@@ -82,6 +84,19 @@ def _text() -> Column:
     return F.rtrim("value", F.lit("\r"))
 
 
+def _looks_whole(fields: StructType) -> Column:
+    """Whether a line has all fields, with numbers where they are due.
+
+    Counting commas alone would let a line of prose inside a quoted field pass for a record, and
+    one such line sends the whole export through the shuffle.
+    """
+    shapes = (
+        _NUMBER_FIELD if isinstance(field.dataType, NumericType) else _REGULAR_FIELD
+        for field in fields
+    )
+    return _text().rlike(rf"\A{','.join(shapes)}\z")
+
+
 def _records(lines: DataFrame, header_line: str, is_record: Column) -> DataFrame:
     """The data records: the lines that look like one, and the other lines joined up."""
     pieces = _number_records(_other_lines(lines, is_record))
@@ -167,6 +182,6 @@ def _carry_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     return counted.withColumns({"from_outside": after[0], "from_inside": after[1]}).drop("flips")
 
 
-def write_export(frame: DataFrame, path: str) -> None:
+def write_export(frame: DataFrame, path: str, compression: str = "none") -> None:
     """Write a table to a new folder of CSV files that :func:`read_export` reads back unchanged."""
-    frame.write.options(**DIALECT, lineSep="\n").csv(path)
+    frame.write.options(**DIALECT, lineSep="\n", compression=compression).csv(path)

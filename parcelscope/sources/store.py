@@ -235,7 +235,7 @@ class TableStore:
         if table.buckets:
             write_buckets(frame, load, table.key, table.buckets)
         else:
-            frame.write.partitionBy(*partition_by).parquet(load)
+            frame.write.partitionBy(*partition_by).parquet(load, compression="zstd")
         written = files.find(self.spark, load + "".join(f"/{column}=*" for column in partition_by))
         return [path.removeprefix(base) for path in written]
 

@@ -10,7 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelscope.sources import csv_exports
 from parcelscope.sources.csv_exports import find_exports, read_export, write_export
+from parcelscope.sources.scratch import materialize
 from tests.support import rows, settings
 
 SCHEMA = StructType().add("a", "string").add("n", "long").add("b", "string")
@@ -65,6 +67,28 @@ def test_an_export_reads_back_unchanged(spark, tmp_path_factory, values):
             assert rows(loaded.orderBy("n")) == as_loaded(table_of(values))
 
 
+@pytest.mark.parametrize("prose", ["first\nslow, wet, torn\nlast", "first\nsizes,2,3"])
+def test_commas_in_prose_do_not_shuffle_the_whole_file(spark, tmp_path, monkeypatch, prose):
+    set_aside = []
+
+    def counted(lines):
+        set_aside.append(lines.count())
+        return materialize(lines)
+
+    monkeypatch.setattr(csv_exports, "materialize", counted)
+    table = [("a", number, prose if number == 250 else "b") for number in range(500)]
+    path = write_file(tmp_path / "t.csv", [SCHEMA.names, *table])
+    assert rows(read_export(spark, path, SCHEMA).orderBy("n")) == table
+    assert sum(set_aside) < 10
+
+
+def test_a_compressed_export_reads_back_unchanged(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    write_export(spark.createDataFrame(table_of(AWKWARD), SCHEMA), str(path), "gzip")
+    assert {file.suffix for file in path.glob("part-*")} == {".gz"}
+    assert rows(read_export(spark, str(path), SCHEMA).orderBy("n")) == as_loaded(table_of(AWKWARD))
+
+
 def test_columns_are_matched_by_the_header(spark, tmp_path):
     path = write_file(tmp_path / "t.csv", [["b", "extra", "n", "a"], ["B", "more", "00123", "A"]])
     loaded = read_export(spark, path, SCHEMA)
