@@ -4,6 +4,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from parcelscope.llm import quality
+from parcelscope.sources import files, scratch
 from tests.llm.corpus import documents, edited, prose, table
 from tests.support import rows
 
@@ -40,5 +42,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     ] * 2
 
 
+def test_the_quality_stage_stores_little_more_than_its_text(spark, tmp_path, monkeypatch):
+    texts, perplexities, held = [prose(n, 1000) for n in range(300)], quality.perplexities, []
+    folder = store(spark, tmp_path, list(enumerate(texts)), range(100))
+    shared = scratch.scratch_folder(spark).rpartition("/")[0]
+    before = files.stored_bytes(spark, shared)
+
+    def measured(encoded, model):
+        scores = perplexities(encoded, model)
+        held.append(files.stored_bytes(spark, shared) - before)
+        return scores
+
+    monkeypatch.setattr(quality, "perplexities", measured)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.filter_quality(spark, docs, folder).count() == len(texts)
+    assert max(held) < 1.5 * sum(map(len, texts))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, store(spark, tmp_path, [], range(0)))) == []
