@@ -133,32 +133,48 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tagged = np.arange(len(keys), dtype=np.uint64)
     tagged |= keys & ~low
     tagged.sort()
-    order = (tagged & low).view(np.int64)
+    tagged &= low
+    order = tagged.view(np.int64)
     in_order = keys[order]
     if (in_order[1:] < in_order[:-1]).any():
         settled = np.argsort(in_order, kind="stable")
         order, in_order = order[settled], in_order[settled]
     is_new = np.append(True, in_order[1:] != in_order[:-1])
-    places = np.empty(len(keys), np.int64)
-    places[order] = np.cumsum(is_new) - 1
-    return in_order[is_new], order[is_new], places
+    in_order = in_order[is_new]
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return in_order, order[is_new], places
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from zero up, in the smallest type that holds them all."""
+    return counts.astype(_holding(_byte_width(counts)))
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers, compressed without loss. Their bytes are grouped by significance first."""
-    numbers = np.ravel(numbers).astype("<u8")
-    width = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width].ravel()
+    numbers = np.ravel(numbers).view(f"<u{numbers.itemsize}")
+    width = _byte_width(numbers)
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T[:width].ravel()
     shape = struct.pack(_PACKED_SHAPE, len(numbers), width)
     return shape + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """What :func:`pack` was given, as one row of signed 64-bit numbers."""
+    """What :func:`pack` was given, as one row in the smallest type. Widen it to calculate."""
     count, width = struct.unpack_from(_PACKED_SHAPE, packed)
-    compressed = packed[struct.calcsize(_PACKED_SHAPE) :]
+    compressed = memoryview(packed)[struct.calcsize(_PACKED_SHAPE) :]
     planes = pa.decompress(compressed, count * width, "zstd", asbytes=True)
-    numbers = np.zeros((count, 8), np.uint8)
+    numbers = np.zeros((count, _holding(width).itemsize), np.uint8)
     for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
         numbers[:, place] = plane
-    return numbers.view("<i8").ravel()
+    return numbers.view(_holding(width)).ravel()
+
+
+def _byte_width(numbers: np.ndarray) -> int:
+    return max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
+
+
+def _holding(width: int) -> np.dtype:
+    """The smallest type of at least so many bytes. Only the widest is signed."""
+    return np.dtype({1: "<u1", 2: "<u2", 3: "<u4", 4: "<u4"}.get(width, "<i8"))

@@ -11,7 +11,8 @@ sum of those larger counts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ START, END, FIRST_TOKEN = 1, 2, 3
 
 BLOCK_TOKENS = 2**20
 SHARD_TOKENS = 2**21
+PASSAGE_TOKENS = 2**15
 
 # Larger corpora are counted some shards at a time, so that only part of the shuffle is on disk.
 PASS_TOKENS = 2**23
@@ -58,6 +60,21 @@ class Counts(NamedTuple):
     tallies: list[Tally]
 
 
+class Encoder(NamedTuple):
+    """``run`` turns batches of documents into batches of ``schema``, which has ``tokens``."""
+
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: StructType
+
+
+class Passage(NamedTuple):
+    """A few whole documents of a block. ``counts`` has, for each length, a column per token."""
+
+    tokens: np.ndarray
+    starts: np.ndarray
+    counts: Iterator[np.ndarray]
+
+
 class Block:
     """The ``tokens`` of some documents end to end, each between a ``START`` and an ``END``."""
 
@@ -68,7 +85,7 @@ class Block:
         bounds = arrays.offsets_of(sizes)
         vocabulary, codes = (arrays.unpack(row[name][0].as_py()) for name in ("words", "codes"))
         edges, marks = np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(sizes))
-        self.tokens = np.insert(vocabulary[codes], edges, marks)
+        self.tokens = np.insert(vocabulary.astype(TOKEN)[codes], edges, marks)
         self.starts = arrays.offsets_of(sizes + 2)[:-1]
 
     def grams(self, order: int) -> Iterator[np.ndarray]:
@@ -80,47 +97,65 @@ class Block:
             keys[self.starts] = single[self.starts]
             yield keys
 
-    def counts(self, answers: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, a column of counts per distinct n-gram, and the column of each token."""
-        for length, keys in enumerate(self.grams(order), 1):
-            yield _joined(answers, length, _width(length, order)), arrays.distinct(keys)[2]
+    def passages(self, answers: pa.Table, order: int) -> Iterator[Passage]:
+        """All documents in turn, with the counts of the n-grams that end at each token.
+
+        The counts stay narrow for the block as a whole, and are widened for one slice at a time.
+        """
+        places = [arrays.distinct(keys)[2] for keys in self.grams(order)]
+        found = [_joined(answers, n, _width(n, order)).T.copy() for n in range(1, order + 1)]
+
+        def counts(span: slice) -> Iterator[np.ndarray]:
+            for own, at in zip(found, places):
+                yield own.take(at[span], axis=0).T.astype(np.int64, order="C")
 
+        edges = np.append(self.starts, len(self.tokens))
+        for first, stop in arrays.bounded_ranges(np.diff(edges), PASSAGE_TOKENS):
+            span = slice(edges[first], edges[stop])
+            yield Passage(self.tokens[span], edges[first:stop] - span.start, counts(span))
 
-def gather_blocks(encoded: DataFrame) -> DataFrame:
-    """One stored row per :class:`Block`. Its ``docs`` keep all other columns, and ``n_tokens``."""
-    facts = StructType(list(encoded.drop("tokens").schema)).add("n_tokens", "long")
+
+def gather_blocks(docs: DataFrame, encoder: Encoder | None = None) -> DataFrame:
+    """One stored row per :class:`Block`. Its ``docs`` keep all other columns, and ``n_tokens``.
+
+    Without an ``encoder`` the documents must have ``tokens``. With one, the tokens are made where
+    they are packed, which saves each task a second Python process and their trip through Spark.
+    """
+    encode, encoded = encoder or Encoder(iter, docs.schema)
+    facts = StructType([each for each in encoded if each.name != "tokens"]).add("n_tokens", "long")
     columns = StructType.fromDDL("block long, size long, words binary, codes binary")
     schema = to_arrow_schema(columns.add("docs", ArrayType(facts)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = arrays.gathered(batches, "tokens", BLOCK_TOKENS * TOKEN.itemsize)
+        gathered = arrays.gathered(encode(batches), "tokens", BLOCK_TOKENS * TOKEN.itemsize)
         for block, batch in enumerate(gathered, arrays.first_task_id()):
             data, offsets = arrays.flat_bytes(batch["tokens"])
             coded = pa.array(data.view(TOKEN)).dictionary_encode()
             packed = [[arrays.pack(part.to_numpy())] for part in (coded.dictionary, coded.indices)]
             fields = [*batch.drop_columns("tokens").columns, np.diff(offsets) // TOKEN.itemsize]
-            docs = pa.StructArray.from_arrays(fields, type=schema.field("docs").type.value_type)
-            listed = pa.ListArray.from_arrays([0, len(docs)], docs)
-            yield pa.record_batch([[block], [len(coded) + len(docs)], *packed, listed], schema)
+            own = pa.StructArray.from_arrays(fields, type=schema.field("docs").type.value_type)
+            listed = pa.ListArray.from_arrays([0, len(own)], own)
+            yield pa.record_batch([[block], [len(coded) + len(own)], *packed, listed], schema)
 
-    blocks = BucketedRows(encoded.sparkSession, columns, "block", shuffle_partitions(encoded))
-    return blocks.append(encoded.mapInArrow(run, columns))
+    blocks = BucketedRows(docs.sparkSession, columns, "block", shuffle_partitions(docs))
+    return blocks.append(docs.mapInArrow(run, columns))
 
 
-def count(encoded: DataFrame, order: int) -> Counts:
+def count(docs: DataFrame, order: int, encoder: Encoder | None = None) -> Counts:
     """Count all n-grams of the ``tokens``, from the longest down.
 
     A shard reports each sum back to just one of the blocks that have the n-gram. That block then
     credits it to the two shorter n-grams inside it, so no tokens need to travel with a hash.
     """
-    spark, tallies = encoded.sparkSession, []
-    sums = BucketedRows(spark, StructType.fromDDL(_SUMS), "shard", shuffle_partitions(encoded))
+    spark, tallies = docs.sparkSession, []
+    sums = BucketedRows(spark, StructType.fromDDL(_SUMS), "shard", shuffle_partitions(docs))
     with scratch_scope():
-        blocks = gather_blocks(encoded.select("tokens"))
+        blocks = gather_blocks(docs if encoder else docs.select("tokens"), encoder)
         size = blocks.agg(F.sum("size")).first()[0] or 1
         shards = max(math.ceil(size / SHARD_TOKENS), spark.sparkContext.defaultParallelism)
-        passes = min(math.ceil(size / PASS_TOKENS), MAX_PASSES)
         for length in range(order, 0, -1):
+            # Distinct tokens are far fewer than longer n-grams, so one pass does for them.
+            passes = 1 if length == 1 else min(math.ceil(size / PASS_TOKENS), MAX_PASSES)
             for first in range(passes):
                 reports = sums.read().where(f"length = {length + 1} AND block IS NOT NULL")
                 due = range(first, shards, passes)
@@ -133,7 +168,7 @@ def count(encoded: DataFrame, order: int) -> Counts:
 
 
 def look_up(blocks: DataFrame, counts: Counts) -> DataFrame:
-    """By ``block``, the answers that :meth:`Block.counts` reads. The table is not shuffled."""
+    """By ``block``, the answers that :meth:`Block.passages` reads. The table is not shuffled."""
     order, shards, schema = len(counts.tallies), counts.shards, arrays.arrow_schema(_MESSAGES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,18 +187,25 @@ def look_up(blocks: DataFrame, counts: Counts) -> DataFrame:
                 known = _unpack_keys(row["grams"])
                 values = arrays.unpack(row["counts"]).reshape(-1, len(known))
             rows = _of_length(asked, length)
-            keys, _, places = _merged_keys(rows)
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            values = values.take(at, axis=1)
-            values *= known[at] == keys
-            for row, own in zip(rows, places):
-                answers.append(row | {"grams": None, "counts": arrays.pack(values.take(own, 1))})
+            sizes = np.array([len(row["grams"]) for row in rows])
+            for first, stop in arrays.bounded_ranges(sizes, arrays.SLICE_BYTES):
+                answers += _answers(rows[first:stop], known, values)
         return pa.Table.from_pylist(answers, schema)
 
     asked = blocks.mapInArrow(ask, _MESSAGES).groupBy("shard")
     return asked.cogroup(counts.table.groupBy("shard")).applyInArrow(answer, _MESSAGES)
 
 
+def _answers(rows: list[dict], known: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+    """The rows with counts in place of their ``grams``: zeros for those that are not ``known``."""
+    keys, _, places = _merged_keys(rows)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    found = values.take(at, axis=1)
+    found *= known[at] == keys
+    for row, own in zip(rows, places):
+        yield row | {"grams": None, "counts": arrays.pack(found.take(own, 1))}
+
+
 def _block_counts(
     blocks: DataFrame, reports: DataFrame, length: int, order: int, shards: range
 ) -> DataFrame:
@@ -172,17 +214,17 @@ def _block_counts(
 
     def run(row: pa.Table, reported: pa.Table) -> pa.Table:
         block = Block(row)
-        grams = list(block.grams(min(length + 1, order)))
-        keys, _, at = arrays.distinct(grams[length - 1])
+        grams = islice(block.grams(order), length - 1, None)
+        keys, at = arrays.distinct(next(grams))[::2]
 
         def times(places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(places, weights, len(keys)).astype(np.int64)
+            return arrays.narrowed(np.bincount(places, weights, len(keys)))
 
         if length == order:
             values = [times(np.delete(at, block.starts))]
         else:
             (n,) = _joined(reported, length + 1, 1)
-            ends, n = arrays.distinct(grams[length])[1][n > 0], n[n > 0]
+            ends, n = arrays.distinct(next(grams))[1][n > 0], n[n > 0]
             contexts = [at[ends[chosen] - 1] for chosen in (n == 1, n == 2, n > 2)]
             values = [times(at[ends]), *map(times, contexts), times(contexts[2], n[n > 2])]
         return pa.Table.from_pylist(_deal(block, length, keys, shards, np.stack(values)), schema)
@@ -198,13 +240,12 @@ def _sum_by_shard(partial: DataFrame) -> DataFrame:
     def run(messages: pa.Table) -> pa.Table:
         rows = messages.to_pylist()
         keys, firsts, places = _merged_keys(rows)
-        width = len(arrays.unpack(rows[0]["counts"])) // len(places[0])
-        sums = np.zeros((width, len(keys)), np.int64)
-        for row, own in zip(rows, places):
-            sums[:, own] += arrays.unpack(row["counts"]).reshape(width, -1)
+        sizes = [len(own) for own in places]
+        shares = (arrays.unpack(row["counts"]).reshape(-1, n) for row, n in zip(rows, sizes))
+        sums = np.stack([_added(parts, places, len(keys)) for parts in zip(*shares)])
 
-        *cuts, received = np.cumsum([len(own) for own in places])
-        n, reported = sums[0], np.zeros(received, np.int64)
+        *cuts, received = np.cumsum(sizes)
+        n, reported = sums[0], np.zeros(received, sums.dtype)
         reported[firsts] = n
         for row, own in zip(rows, np.split(reported, cuts)):
             row.update(grams=None, counts=arrays.pack(own))
@@ -215,6 +256,14 @@ def _sum_by_shard(partial: DataFrame) -> DataFrame:
     return partial.groupBy("shard").applyInArrow(run, _SUMS)
 
 
+def _added(parts: Iterable[np.ndarray], places: list[np.ndarray], size: int) -> np.ndarray:
+    """The sum at each of ``size`` places. No part names a place twice."""
+    sums = np.zeros(size, np.int64)
+    for part, own in zip(parts, places):
+        sums[own] += part
+    return arrays.narrowed(sums)
+
+
 def _deal(
     block: Block, length: int, keys: np.ndarray, shards: range, values: np.ndarray | None = None
 ) -> list[dict]:
@@ -238,8 +287,10 @@ def _deal(
 def _merged_keys(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """:func:`arrays.distinct` over the ``grams`` of all rows, with the places cut up by row."""
     parts = [_unpack_keys(row["grams"]) for row in rows]
-    keys, firsts, places = arrays.distinct(np.concatenate(parts))
-    return keys, firsts, np.split(places, np.cumsum([len(part) for part in parts])[:-1])
+    cuts, keys = np.cumsum([len(part) for part in parts])[:-1], np.concatenate(parts)
+    parts.clear()
+    keys, firsts, places = arrays.distinct(keys)
+    return keys, firsts, np.split(places, cuts)
 
 
 def _joined(messages: pa.Table, length: int, width: int) -> np.ndarray:
@@ -261,4 +312,5 @@ def _pack_keys(keys: np.ndarray) -> bytes:
 
 
 def _unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(arrays.unpack(packed).view(np.uint64))
+    steps = arrays.unpack(packed).astype(np.int64, copy=False).view(np.uint64)
+    return np.cumsum(steps, out=steps)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from parcelscope.llm import gram_counts
-from parcelscope.llm.gram_counts import END, FIRST_TOKEN, START, TOKEN, Block
+from parcelscope.llm.gram_counts import END, FIRST_TOKEN, START, TOKEN, Block, Encoder, Passage
 
 __all__ = ["END", "FIRST_TOKEN", "START", "TOKEN", "Model", "discounts", "perplexities", "train"]
 
@@ -35,7 +35,8 @@ class Model(NamedTuple):
     """The ``counts`` of all n-grams, and the ``discounts`` of each order, lowest first.
 
     ``outcomes`` is the size of the uniform distribution. ``repetition`` is the log weight of a
-    repetition that the training text does not have.
+    repetition that the training text does not have. ``encoder`` makes the tokens of documents that
+    do not come with them.
     """
 
     counts: gram_counts.Counts
@@ -43,6 +44,7 @@ class Model(NamedTuple):
     outcomes: int
     order: int
     repetition: float
+    encoder: Encoder | None = None
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -54,8 +56,10 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def train(trusted: DataFrame, ids: int | None = None, order: int = 3) -> Model:
-    """Estimate a model from all n-grams of the ``tokens``.
+def train(
+    trusted: DataFrame, ids: int | None = None, order: int = 3, encoder: Encoder | None = None
+) -> Model:
+    """Estimate a model from all n-grams of the ``tokens``, which an ``encoder`` may supply.
 
     It predicts every token seen, and one unknown token for the unseen ones. An unknown token that
     repeats its predecessor, or an unseen n-gram that repeats a pair of tokens, also pays for one
@@ -64,49 +68,51 @@ def train(trusted: DataFrame, ids: int | None = None, order: int = 3) -> Model:
     """
     if order < 1:
         raise ValueError(f"The order must be at least 1, not {order}.")
-    counts = gram_counts.count(trusted, order)
+    counts = gram_counts.count(trusted, order, encoder)
     outcomes = counts.tallies[0].distinct + 1 if ids is None else ids - END
     repetition = -math.log(outcomes) if ids is None else 0.0
     by_order = [discounts(*tally.rare) for tally in counts.tallies]
-    return Model(counts, by_order, outcomes, order, repetition)
+    return Model(counts, by_order, outcomes, order, repetition, encoder)
 
 
-def perplexities(encoded: DataFrame, model: Model) -> DataFrame:
-    """The other columns of ``encoded`` with ``n_tokens``, ``perplexity`` and ``left_out``.
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """The encoded documents with ``n_tokens``, ``perplexity`` and ``left_out`` for ``tokens``.
 
     The end of a document is predicted too, so an empty one has a perplexity. A document whose
     n-grams were all seen in training scores far better than new text of its kind. ``left_out`` is
     its perplexity with each n-gram in turn taken out of the counts, and null for other documents.
     """
-    counts, by_order, outcomes, order, repetition = model
+    counts, by_order, outcomes, order, repetition, encoder = model
     summed, distinct, (once, twice, *_) = counts.tallies[0]
     followers = np.vstack([once, twice, distinct - once - twice, summed - once - 2 * twice])
     empty_context = _contexts(followers, by_order[0])
-    blocks = gram_counts.gather_blocks(encoded)
+    blocks = gram_counts.gather_blocks(docs, encoder)
     schema = StructType(list(blocks.schema["docs"].dataType.elementType))
     schema = schema.add("perplexity", "double").add("left_out", "double")
 
-    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(row)
-        chance = left_out = np.full(len(block.tokens), 1 / outcomes)
+    def score_passage(passage: Passage) -> np.ndarray:
+        chance = left_out = np.full(len(passage.tokens), 1 / outcomes)
         total, freed, empty = empty_context
-        weights, seen = np.zeros(len(block.tokens)), []
-        for level, (found, at) in enumerate(block.counts(answers, order)):
-            n, taken = found[0][at], by_order[level]
+        weights, seen = np.zeros(len(passage.tokens)), []
+        for level, found in enumerate(passage.counts):
+            n, taken = found[0], by_order[level]
             weight, chance, left_out = _interpolate(n, total, freed, taken, chance, left_out)
             if level + 1 < order:
                 total, freed, passed_down = _contexts(found[1:], by_order[level + 1])
-                before = np.roll(at, 1)
-                total, freed = total[before], freed[before]
-                weight += passed_down[at]
+                total, freed = np.roll(total, 1), np.roll(freed, 1)
+                weight += passed_down
             weights += weight.astype(np.float32)
             seen.append(n > 0)
-        weights += repetition * _repeated(block, seen[0], seen[-1])
-        mean = empty.astype(np.float32) + _per_event(block, weights)
+        weights += repetition * _repeated(passage, seen[0], seen[-1])
+        mean = empty.astype(np.float32) + _per_event(passage, weights)
         perplexity = np.exp(math.log(outcomes) - mean)
         left_out = np.log(np.where(seen[-1], left_out, np.nan)).astype(np.float32)
-        left_out[block.starts] = 0
-        as_new = np.exp(-_per_event(block, left_out))
+        left_out[passage.starts] = 0
+        return np.stack([perplexity, np.exp(-_per_event(passage, left_out))])
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(row)
+        perplexity, as_new = np.hstack([*map(score_passage, block.passages(answers, order))])
         columns = [*block.docs.flatten(), perplexity, pa.array(as_new, from_pandas=True)]
         return pa.table(columns, schema.names)
 
@@ -140,15 +146,15 @@ def _interpolate(
     return np.log1p(own / inherited), (own + inherited) / np.maximum(total, 1), left_out
 
 
-def _repeated(block: Block, known: np.ndarray, seen: np.ndarray) -> np.ndarray:
+def _repeated(passage: Passage, known: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Where an unknown token repeats the last one, or an unseen n-gram repeats a pair."""
-    tokens = block.tokens
+    tokens = passage.tokens
     echo = tokens == np.roll(tokens, 2)
-    echo[block.starts] = False
+    echo[passage.starts] = False
     return (~known & (tokens == np.roll(tokens, 1))) | (~seen & echo & np.roll(echo, 1))
 
 
-def _per_event(block: Block, terms: np.ndarray) -> np.ndarray:
+def _per_event(passage: Passage, terms: np.ndarray) -> np.ndarray:
     """Each document's sum of terms, divided among its tokens and its end."""
-    events = np.diff(block.starts, append=len(terms)) - 1
-    return np.add.reduceat(terms, block.starts, dtype=np.float64) / events
+    events = np.diff(passage.starts, append=len(terms)) - 1
+    return np.add.reduceat(terms, passage.starts, dtype=np.float64) / events

@@ -24,8 +24,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelscope.llm import arrays, words
+from parcelscope.llm.gram_counts import Encoder
 from parcelscope.llm.kneser_ney import perplexities, train
 from parcelscope.llm.scratch import materialize
 from parcelscope.llm.subsets import Subset
@@ -63,27 +65,16 @@ def classify_quality(
     scores = scratch_folder(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "lang", "text")
     with scratch_scope():
-        model = train(encode(Subset(trusted_ids).of(docs)), order=rules.order)
+        model = train(_texts(Subset(trusted_ids).of(docs)), order=rules.order, encoder=_encoder())
         for portion in _portions(docs):
             with scratch_scope():
-                scored = materialize(perplexities(encode(portion), model), scores)
+                scored = materialize(perplexities(_texts(portion), model), scores)
     return apply_limits(scored, rules, F.col("left_out")).drop("left_out")
 
 
 def encode(docs: DataFrame) -> DataFrame:
     """Each document with the ``tokens`` that the language model works on."""
-    ddl = "doc_id long, lang string, family long, tokens binary"
-    schema = arrays.arrow_schema(ddl)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text"):
-            tokens = words.tokenize(batch["text"], words.WORDS_SYMBOLS_AND_LINES, lower=False)
-            hashes = tokens.hashes()
-            facts = [batch["doc_id"], batch["lang"], _families(hashes, tokens.bounds)]
-            yield pa.record_batch([*facts, arrays.binary_array(hashes, tokens.bounds)], schema)
-
-    columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), words.utf8("text")]
-    return docs.select(*columns).mapInArrow(run, ddl)
+    return _texts(docs).mapInArrow(*_encoder())
 
 
 def apply_limits(
@@ -109,6 +100,26 @@ def apply_limits(
     return judged.drop("language", "family").withColumn("kept", kept)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """The columns that the encoder reads."""
+    columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), words.utf8("text")]
+    return docs.select(*columns)
+
+
+def _encoder() -> Encoder:
+    ddl = "doc_id long, lang string, family long, tokens binary"
+    schema = arrays.arrow_schema(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            tokens = words.tokenize(batch["text"], words.WORDS_SYMBOLS_AND_LINES, lower=False)
+            hashes = tokens.hashes()
+            facts = [batch["doc_id"], batch["lang"], _families(hashes, tokens.bounds)]
+            yield pa.record_batch([*facts, arrays.binary_array(hashes, tokens.bounds)], schema)
+
+    return Encoder(run, StructType.fromDDL(ddl))
+
+
 def _portions(docs: DataFrame) -> list[DataFrame]:
     """Frames of about equal size that together hold every row once."""
     size = input_bytes(docs)

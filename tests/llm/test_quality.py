@@ -1,14 +1,17 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from parcelscope.llm import arrays, gram_counts, kneser_ney, quality, queries, words
 from parcelscope.llm.kneser_ney import END, FIRST_TOKEN, START
 from parcelscope.llm.quality import QualityRules, apply_limits, classify_quality, encode
+from parcelscope.llm.scratch import BucketedRows
 from parcelscope.sources import files, scratch
 from tests.llm.corpus import documents, edited, prose, table
 from tests.llm.plain_sql import select
@@ -153,6 +156,54 @@ def test_working_in_portions_changes_no_score_and_leaves_no_table(spark, monkeyp
     assert spark.sql("SHOW TABLES").count() == tables
 
 
+def test_a_block_is_counted_and_scored_in_little_memory(spark, monkeypatch):
+    texts = np.random.default_rng(0).integers(FIRST_TOKEN, 5000, (100, 5000), kneser_ney.TOKEN)
+    encoded = table(spark, "tokens binary", [(text.tobytes(),) for text in texts], clash=False)
+    apply, limit = PandasCogroupedOps.applyInArrow, 120 * texts.size
+
+    def apply_within_limit(groups, run, schema):
+        def traced(left, right):
+            tracemalloc.start()
+            result, (_, peak) = run(left, right), tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > limit:
+                raise MemoryError(f"A task took {peak} bytes, more than {limit}.")
+            return result
+
+        return apply(groups, traced, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_within_limit)
+    with scratch.scratch_scope():
+        model = kneser_ney.train(encoded.coalesce(1))
+        assert len(rows(kneser_ney.perplexities(encoded.coalesce(1), model))) == len(texts)
+
+
+def test_texts_become_blocks_in_a_single_python_process(spark, monkeypatch):
+    append, python_steps = BucketedRows.append, []
+
+    def counted(stored, frame):
+        python_steps.append(frame._jdf.queryExecution().analyzed().toString().count("MapInArrow"))
+        return append(stored, frame)
+
+    monkeypatch.setattr(BucketedRows, "append", counted)
+    docs = documents(spark, [(n, prose(n), "en") for n in range(3)])
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert classify_quality(docs, docs).count() == 3
+    assert max(python_steps) == 1
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+
+
+def test_counts_that_outgrow_their_type_stay_exact_across_passages(spark):
+    texts = [[3] * 40_000 + [4, 5] * 200, [], [3] * 40_000 + [4, 5] * 100, [5, 4, 3, 3, 6]]
+    packed = [(n, np.array(text, kneser_ney.TOKEN).tobytes()) for n, text in enumerate(texts)]
+    encoded = table(spark, "doc_id long, tokens binary", packed, clash=False)
+    with scratch.scratch_scope():
+        model = kneser_ney.train(encoded.where("doc_id < 3").repartitionByRange(3, "doc_id"), IDS)
+        found = keyed(kneser_ney.perplexities(encoded.coalesce(1), model), "doc_id", "perplexity")
+    textbook = TextbookModel(texts[:3], 3)
+    assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-5)
+
+
 def test_limits_are_quantiles_of_each_language(spark, either_size):
     scores = [(n, "en", n, 5, 10.0 * n) for n in range(1, 8)]
     scores += [(10 + n, None, n, 5, 1000.0 * min(n, 2)) for n in range(1, 5)]
