@@ -17,7 +17,7 @@ from parcelscope.llm import bpe, exact_dedup, mixing, near_dedup, quality, queri
 from parcelscope.llm.ranks import read_ranks
 from parcelscope.llm.scratch import materialize
 from parcelscope.session import get_spark
-from parcelscope.sources.scratch import scratch_folder, scratch_scope
+from parcelscope.sources.scratch import Succession, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -66,11 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet``, writing and rereading each one's result."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents.parquet``, writing and rereading each one's result.
+
+    A result is about as large as the corpus, so it is removed once the next has been written.
+    """
+    docs, results = queries.read_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        result = scratch_folder(spark)
-        with scratch_scope():
+        with results.next_folder(spark) as result, scratch_scope():
             docs = materialize(stage(spark, docs, sf_dir), result)
     return docs
 

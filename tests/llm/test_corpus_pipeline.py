@@ -1,5 +1,7 @@
 import hashlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -59,5 +61,18 @@ def test_the_quality_stage_stores_little_more_than_its_text(spark, tmp_path, mon
     assert max(held) < 1.5 * sum(map(len, texts))
 
 
+def test_the_results_of_earlier_stages_do_not_pile_up(spark, tmp_path, monkeypatch):
+    folder, read = store(spark, tmp_path, [(n, prose(n)) for n in range(20)], range(5)), []
+
+    def keep_all(spark, docs, sf_dir):
+        read.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep_all", keep_all)] * 3)
+    result = corpus_pipeline.run(spark, folder)
+    assert sorted(rows(result, "doc_id", "text")) == [(n, prose(n)) for n in range(20)]
+    assert [file.exists() for file in read] == [True, False, False]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, store(spark, tmp_path, [], range(0)))) == []
